@@ -1,0 +1,61 @@
+"""Cut a very large CSV file into records with many tasks.
+
+Quoted fields may hold line breaks, so Spark's CSV reader gives each file to one task. Here the
+file is read as plain lines, block by block, and the few records that span lines are put together
+again. Only a line with an odd number of quotes can start or end such a record.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.operators.running import look_back_in_slices
+
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
+
+def split_records(spark: SparkSession, paths: list[str], header: bool = True) -> DataFrame:
+    """One row ``(file_path, record_text)`` per record of the files. Blank lines are skipped."""
+    lines = _with_quote_state(spark, paths)
+    spans_lines = F.col("continues") | F.col("opens")
+    single = lines.where(~spans_lines).select("file_path", "line_no", "text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    joined = (
+        lines.where(spans_lines)
+        .groupBy("file_path", F.col("opens_before") + (~F.col("continues")).cast("int"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
+        .select(single.columns)
+    )
+    return (
+        single.union(joined)
+        .where(F.col("line_no") >= int(header))
+        .select("file_path", F.regexp_replace("text", r"\r\z", "").alias("record_text"))
+        .where(F.col("record_text") != "")
+    )
+
+
+def _with_quote_state(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files' lines, with whether each ``opens`` a quoted field or ``continues`` one."""
+    odd_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
+        odd_quotes.alias("odd_quotes"),
+        (odd_quotes & F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).alias("opens"),
+    )
+    in_file = {"keys": ["file_path"], "slice_column": "block", "order": [F.col("position")]}
+    counted = look_back_in_slices(
+        lines, **in_file, sums={"line_no": F.lit(1), "opens_before": F.col("opens").cast("int")}
+    )
+    # An odd line that cannot open a field leaves none open: it closes one or holds a stray quote.
+    # From there on, the lines that can open a field take turns to open and to close one.
+    settles = F.col("odd_quotes") & ~F.col("opens")
+    settled = look_back_in_slices(
+        counted, **in_file, latest={"opens_settled": F.when(settles, F.col("opens_before"))}
+    )
+    unsettled = F.col("opens_before") - F.coalesce("opens_settled", F.lit(0))
+    return settled.withColumn("continues", unsettled % 2 == 1)
