@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("bronze", "silver", "gold", "plans", "streaming", "quality", "analytics")
+PACKAGES = ("bronze", "silver", "gold", "plans", "streaming", "quality", "analytics", "models")
 
 
 def jobs_of(package: str) -> dict[str, Job]:
