@@ -9,28 +9,35 @@ from __future__ import annotations
 from larder.gold.report import Report
 from larder.operators.grid import each_day_sql, each_item_sql, spread_sql
 
-# Testing every batch against every day would be a range join. Instead, the batches that expire
-# together are summed, and each sum is dealt out to just the days of its warning period. The period
-# is first cut to the calendar, so an absurd countdown or expiry date costs nothing.
-_EXPIRING_PER_DAY = """
-    SELECT snapshot_date, store_id, ingredient_id,
-           sum(cost) AS cost, sum(quantity) AS quantity, sum(batches) AS batches
+_FIRST_DAY = "(SELECT min(date) FROM {dim_date})"
+_LAST_DAY = "(SELECT max(date) FROM {dim_date})"
+_DAYS = "(SELECT date AS snapshot_date FROM {dim_date})"
+_STORES = "(SELECT store_id, store_name FROM {dim_stores})"
+_INGREDIENTS = "(SELECT ingredient_id, ingredient_name, category FROM {dim_ingredients})"
+
+# The batches that expire together, summed, with their warning period in days before expiry. The
+# period is cut to the calendar, so an absurd countdown or expiry date costs nothing.
+_WARNINGS = f"""
+    SELECT *,
+           greatest(datediff(expiry_date, {_LAST_DAY}), 0) AS fewest_days,
+           least(datediff(expiry_date, {_FIRST_DAY}), expiry_countdown_days) AS most_days
     FROM (
-        SELECT *,
-               greatest(datediff(expiry_date, (SELECT max(date) FROM {dim_date})), 0) AS fewest_days,
-               least(datediff(expiry_date, (SELECT min(date) FROM {dim_date})),
-                     expiry_countdown_days) AS most_days
-        FROM (
-            SELECT store_id, ingredient_id, expiry_date, count(*) AS batches,
-                   sum(quantity_remaining * cost_per_unit) AS cost,
-                   sum(quantity_remaining) AS quantity
-            FROM {dim_batches}
-            WHERE expiry_date >= (SELECT min(date) FROM {dim_date})
-            GROUP BY ALL
-        )
-        JOIN {dim_ingredients} USING (ingredient_id)
-        WHERE expiry_countdown_days >= 0
+        SELECT store_id, ingredient_id, expiry_date, count(*) AS batches,
+               sum(quantity_remaining * cost_per_unit) AS cost,
+               sum(quantity_remaining) AS quantity
+        FROM {{dim_batches}}
+        WHERE expiry_date IS NOT NULL
+        GROUP BY ALL
     )
+    JOIN {{dim_ingredients}} USING (ingredient_id)
+    WHERE expiry_countdown_days >= 0"""
+
+# Testing every batch against every day would be a range join. Instead each sum is dealt out to
+# just the days of its period, after the one shuffle that all the later steps share.
+_EXPIRING_PER_DAY = f"""
+    SELECT snapshot_date, store_id, ingredient_id,
+           struct(sum(cost) AS cost, sum(quantity) AS quantity, sum(batches) AS batches) AS figures
+    FROM ({spread_sql(f"({_WARNINGS})", "store_id, ingredient_id", "{tasks}")})
     LATERAL VIEW explode(
         IF(fewest_days <= most_days,
            sequence(date_sub(expiry_date, int(most_days)), date_sub(expiry_date, fewest_days)),
@@ -38,25 +45,37 @@ _EXPIRING_PER_DAY = """
     ) AS snapshot_date
     GROUP BY ALL"""
 
-_COLUMNS = """
-    snapshot_date, store_id, store_name, ingredient_id, ingredient_name, category,
-    coalesce(cost, 0) AS expiring_cost,
-    coalesce(quantity, 0) AS remaining_quantity,
-    coalesce(batches, 0) AS batch_count_near_expiry,
-    {run_time} AS processed_at"""
+_SHELVES = each_item_sql(
+    f"({spread_sql(_STORES, 'store_id', '{tasks}')})", _INGREDIENTS, "ingredient_id"
+)
+# The figures join the shelves as one map each, with at most an entry per day of the calendar's
+# span. So the full grid, by far the largest table here, is produced last and is never shuffled.
+_SHELVES_WITH_FIGURES = f"""
+    SELECT *
+    FROM ({_SHELVES})
+    LEFT JOIN (
+        SELECT store_id, ingredient_id,
+               map_from_entries(collect_list(struct(snapshot_date, figures))) AS by_day
+        FROM ({_EXPIRING_PER_DAY})
+        GROUP BY ALL
+    ) USING (store_id, ingredient_id)"""
+
+
+def _columns(figures: str) -> str:
+    return f"""
+        snapshot_date, store_id, store_name, ingredient_id, ingredient_name, category,
+        coalesce({figures}.cost, 0) AS expiring_cost,
+        coalesce({figures}.quantity, 0) AS remaining_quantity,
+        coalesce({figures}.batches, 0) AS batch_count_near_expiry,
+        {{run_time}} AS processed_at"""
 
-_STORES = spread_sql("(SELECT store_id, store_name FROM {dim_stores})", "store_id", "{tasks}")
-_INGREDIENTS = "(SELECT ingredient_id, ingredient_name, category FROM {dim_ingredients})"
-_SHELVES = each_item_sql(f"({_STORES})", _INGREDIENTS, "ingredient_id")
-_DAYS = "(SELECT date AS snapshot_date FROM {dim_date})"
 
 EXPIRY_COST_METRICS = Report(
     name="expiry_cost_metrics",
     comment="Value, quantity and batches near expiry for every day, store and ingredient",
     query=f"""
-        SELECT {_COLUMNS}
-        FROM ({each_day_sql(f"({_SHELVES})", _DAYS, "snapshot_date")})
-        LEFT JOIN ({_EXPIRING_PER_DAY}) USING (snapshot_date, store_id, ingredient_id)""",
+        SELECT {_columns("by_day[snapshot_date]")}
+        FROM ({each_day_sql(f"({_SHELVES_WITH_FIGURES})", _DAYS, "snapshot_date")})""",
     amount="expiring_cost",
     order=("snapshot_date", "store_id", "category", "ingredient_id"),
 )
@@ -65,10 +84,10 @@ NEAR_EXPIRY = Report(
     name="near_expiry",
     comment="The rows of the expiry report that have a batch, without building the empty ones",
     query=f"""
-        SELECT {_COLUMNS}
+        SELECT {_columns("figures")}
         FROM ({_EXPIRING_PER_DAY})
         JOIN {_DAYS} USING (snapshot_date)
         JOIN {_INGREDIENTS} USING (ingredient_id)
-        JOIN {{dim_stores}} USING (store_id)""",
+        JOIN {_STORES} USING (store_id)""",
     amount="expiring_cost",
 )

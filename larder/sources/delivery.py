@@ -6,13 +6,13 @@ and ``record_text``. It can be parsed as it is, or unpacked into a landing area.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.sources import csv
-from larder.sources.landing import VOLUME_MARK, encode_name
+from larder.sources.landing import landed_path
 from larder.sources.schemas import SOURCES, Source
 from larder.storage.filesystem import FileSystem, escape_glob, unique_name
 
@@ -66,25 +66,27 @@ def unpack(
     files = FileSystem(delivery.sparkSession, landing)
     staging = f"{landing}/_unpacking-{unique_name()}"
     volume = F.floor((F.col("record_no") - 1) / records_per_volume)
-    path = F.concat(
-        encode_name("folder"),
-        F.lit("/"),
-        encode_name("file_name"),
-        F.when(volume > 0, F.concat(F.lit(VOLUME_MARK), volume)).otherwise(""),
-    )
+    part = F.concat_ws("~", F.url_encode("folder"), F.url_encode("file_name"), volume)
     (
-        delivery.select(path.alias("path"), "record_no", "record_id", "record_text")
-        .repartition("path")
-        .sortWithinPartitions("path", "record_no", "record_id")
-        .select("path", "record_text")
-        .write.partitionBy("path")
+        delivery.repartition("folder", "file_name", volume)
+        .withColumn("part", part)
+        .sortWithinPartitions("part", "record_no", "record_id")
+        .select("part", "record_text")
+        .write.partitionBy("part")
+        .option("maxRecordsPerFile", 0)
         .text(staging, compression="none", lineSep="\n")
     )
     destinations = {
-        written: f"{landing}/{unquote(written.split('/')[-2].removeprefix('path='))}"
-        for written in files.matches(f"{escape_glob(staging)}/path=*/part-*")
+        written: f"{landing}/{_destination(written)}"
+        for written in files.matches(f"{escape_glob(staging)}/part=*/part-*")
     }
     for folder in {destination.rpartition("/")[0] for destination in destinations.values()}:
         files.make_folder(folder)
     for written, destination in destinations.items():
         files.move(written, destination)
+
+
+def _destination(written: str) -> str:
+    part = unquote(written.split("/")[-2].removeprefix("part="))
+    folder, file_name, volume = map(unquote_plus, part.split("~"))
+    return landed_path(folder, file_name, int(volume))

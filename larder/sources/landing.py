@@ -7,8 +7,10 @@ come in volumes that are cut between records: ``x.csv`` with the header, then ``
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,13 @@ VOLUME_MARK = "~"
 LARGE_FILE_BYTES = 1 << 30
 
 
-def encode_name(name: Column | str) -> Column:
-    """A name from the data as one harmless path segment: no separators, not hidden, not ``..``."""
-    encoded = F.url_encode(name)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F")):
-        encoded = F.regexp_replace(encoded, pattern, escape)
-    return encoded
+def landed_path(folder: str, file_name: str, volume: int = 0) -> str:
+    """Where a file belongs below the landing area. No name can hide the file or lead outside."""
+
+    def segment(name: str) -> str:
+        return re.sub(f"^[._]|{VOLUME_MARK}", lambda odd: f"%{ord(odd[0]):X}", quote(name, safe=""))
+
+    return f"{segment(folder)}/{segment(file_name)}{f'{VOLUME_MARK}{volume}' if volume else ''}"
 
 
 def _decode(text: Column) -> Column:
