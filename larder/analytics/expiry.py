@@ -1,10 +1,11 @@
-"""Summaries of the stock near expiry. They read only the report's rows that have a batch."""
+"""Stock near and past expiry. ``near_expiry`` is the expiry report without its empty rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.analytics.stock import IS_USAGE, SHELF
 from larder.functions.measures import sum_or_zero
 from larder.operators.grid import each_day
 from larder.operators.latest import top_per_key
@@ -41,3 +42,23 @@ def most_at_stake(near_expiry: DataFrame, count: int = 5) -> DataFrame:
         "expiring_cost",
         "remaining_quantity",
     )
+
+
+def used_after_expiry(movements: DataFrame, dim_batches: DataFrame) -> DataFrame:
+    """The batches that a kitchen drew from after their expiry date, with how much and how late.
+
+    Usage is summed per batch and day first, so even the busiest batch has few rows in the join.
+    """
+    return (
+        movements.where(f"{IS_USAGE} AND quantity_change < 0")
+        .groupBy("batch_id", "transaction_date")
+        .agg(F.count("*").alias("movements"), F.sum(-F.col("quantity_change")).alias("used"))
+        .join(dim_batches, "batch_id")
+        .where("transaction_date > expiry_date")
+        .groupBy("batch_id", *SHELF, "expiry_date")
+        .agg(
+            F.sum("movements").alias("movement_count"),
+            F.sum("used").alias("quantity_used"),
+            F.datediff(F.max("transaction_date"), "expiry_date").alias("most_days_over"),
+        )
+    )

@@ -54,7 +54,9 @@ def trace_lots(ledger: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every batch that stock of an original batch has reached, with its lot and what is left."""
     reached = reach_from_roots(transfer_graph(ledger)).where("node LIKE 'B%'")
     traced = reached.selectExpr(
-        "substring(root, 2) AS origin_batch_id", "substring(node, 2) AS batch_id", "int(hops) AS hops"
+        "substring(root, 2) AS origin_batch_id",
+        "substring(node, 2) AS batch_id",
+        "int(hops) AS hops",
     )
     batches = current_versions(snapshots, INVENTORY_BATCHES)
     lots = batches.selectExpr("batch_id AS origin_batch_id", "supplier_batch_number AS lot")

@@ -1,4 +1,4 @@
-"""How suppliers deliver, and what the stores should order next."""
+"""How suppliers deliver, what they charge, and what the stores should order next."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.analytics.stock import SHELF
+from larder.functions.dates import month_start
 from larder.functions.measures import sum_or_zero, sum_where
 from larder.gold.stock import IN_STOCK
 from larder.operators.grid import each_item
@@ -15,7 +16,9 @@ from larder.silver.facts import delivery_status
 
 def supplier_scorecard(orders: DataFrame, lines: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
     """Each supplier's punctuality, completeness and spend, counted as in the purchasing fact."""
-    counted = "received_date IS NOT NULL AND quantity_ordered + quantity_received IS NOT NULL"
+    counted = " AND ".join(
+        f"{name} IS NOT NULL" for name in ("received_date", "quantity_ordered", "quantity_received")
+    )
     deliveries = counted_join(
         orders.select("purchase_order_id", "supplier_id", "expected_delivery_date"),
         lines.selectExpr(
@@ -54,6 +57,31 @@ def supplier_scorecard(orders: DataFrame, lines: DataFrame, dim_suppliers: DataF
     )
 
 
+def price_variance(orders: DataFrame, lines: DataFrame, dim_ingredients: DataFrame) -> DataFrame:
+    """Per month, supplier and ingredient, what was paid above the ingredient's standard cost."""
+    receipts = lines.where(
+        "received_date IS NOT NULL AND quantity_received > 0 AND unit_cost IS NOT NULL"
+    ).select(
+        "purchase_order_id",
+        month_start("received_date").alias("month_start"),
+        "ingredient_id",
+        F.col("quantity_received").alias("quantity"),
+        (F.col("quantity_received") * F.col("unit_cost")).alias("spend"),
+    )
+    suppliers = orders.select("purchase_order_id", "supplier_id")
+    paid = (
+        counted_join(suppliers, receipts, "purchase_order_id", sums=["quantity", "spend"])
+        .groupBy("month_start", "supplier_id", "ingredient_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("spend").alias("spend"))
+    )
+    standards = dim_ingredients.select("ingredient_id", "cost_per_unit")
+    return paid.join(standards, "ingredient_id", "left").selectExpr(
+        *paid.columns,
+        "quantity * cost_per_unit AS standard_cost",
+        "spend - quantity * cost_per_unit AS price_variance",
+    )
+
+
 def reorder_list(
     dim_stores: DataFrame,
     dim_ingredients: DataFrame,
@@ -75,7 +103,8 @@ def reorder_list(
         on_hand.unionByName(on_order, allowMissingColumns=True)
         .groupBy(*SHELF)
         .agg(
-            F.sum("quantity_remaining").alias("on_hand"), F.sum("quantity_ordered").alias("on_order")
+            F.sum("quantity_remaining").alias("on_hand"),
+            F.sum("quantity_ordered").alias("on_order"),
         )
     )
     limits = dim_ingredients.where("minimum_stock_level IS NOT NULL").select(
@@ -85,7 +114,7 @@ def reorder_list(
     available = F.round(F.col("on_hand") + F.col("on_order"), 9)
     room = F.ceil(F.col("maximum_stock_level") - available)
     return (
-        each_item(dim_stores.select("store_id"), limits, "ingredient_id")
+        each_item(dim_stores.select("store_id"), limits)
         .join(cover, SHELF, "left")
         .fillna(0, ["on_hand", "on_order"])
         .where(available < F.col("minimum_stock_level"))

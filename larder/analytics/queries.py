@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import (
@@ -19,6 +21,7 @@ from larder.gold.expiry import NEAR_EXPIRY
 from larder.gold.revenue import BRANCH_REVENUE_PROFIT, TOTAL_REVENUE_PROFIT
 from larder.gold.stock import STOCK_LEVEL_METRICS
 from larder.gold.waste import WASTE_COST_METRICS
+from larder.sources.extract import EXTRACT_TIME
 from larder.tables import Tables
 
 
@@ -113,6 +116,12 @@ def top_ingredients_near_expiry(spark: SparkSession, data_dir: str) -> DataFrame
     return expiry.most_at_stake(Tables(spark, data_dir).gold(NEAR_EXPIRY))
 
 
+def expired_stock_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that were used in a kitchen after their expiry date."""
+    silver = Tables(spark, data_dir).silver
+    return expiry.used_after_expiry(silver("fact_inventory_transactions"), silver("dim_batches"))
+
+
 def stock_level_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, how many ingredients are low, optimal, overstocked or not stocked at all."""
     tables = Tables(spark, data_dir)
@@ -129,6 +138,14 @@ def daily_stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.closing_stock(silver("fact_inventory_transactions"), silver("dim_date"))
 
 
+def stockout_periods(
+    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """When each store ran out of an ingredient, and for how long."""
+    movements = Tables(spark, data_dir).silver("fact_inventory_transactions")
+    return stock.stockouts(movements, today=run_time.date())
+
+
 def fifo_stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's remaining stock, valued first in, first out from the ledger's receipts."""
     return stock.fifo_valuation(Tables(spark, data_dir).silver("fact_inventory_transactions"))
@@ -145,6 +162,12 @@ def supplier_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame
     return purchasing.supplier_scorecard(*tables.purchases(), tables.silver("dim_suppliers"))
 
 
+def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier charged above or below standard cost, per month and ingredient."""
+    tables = Tables(spark, data_dir)
+    return purchasing.price_variance(*tables.purchases(), tables.silver("dim_ingredients"))
+
+
 def reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store should order, counting both stock on hand and open orders."""
     tables = Tables(spark, data_dir)
@@ -168,7 +191,7 @@ def recipe_costing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingredient_usage_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingredient use implied by sales and recipes against the use booked, per store and week."""
+    """Per store and week, the ingredient use that sales imply against the use that was booked."""
     tables = Tables(spark, data_dir)
     return recipes.usage_variance(
         *tables.sales(),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.analytics.stock import SHELF
+from larder.analytics.stock import IS_USAGE, SHELF
 from larder.functions.dates import month_start, week_start
 from larder.functions.measures import sum_or_zero, sum_where, weighted_mean
 from larder.operators.grid import each_day
@@ -79,7 +79,7 @@ def usage_variance(
         .join(recipes.join(_required(links), "recipe_id"), "product_id")
         .selectExpr("week_start", *SHELF, "portions * per_portion AS expected")
     )
-    booked = movements.where("transaction_type = 'usage'").select(
+    booked = movements.where(IS_USAGE).select(
         week_start("transaction_date").alias("week_start"),
         *SHELF,
         (-F.col("quantity_change")).alias("booked"),

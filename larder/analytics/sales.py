@@ -114,13 +114,13 @@ def sale_value_quantiles(transactions: DataFrame) -> DataFrame:
     sales = transactions.where("store_id IS NOT NULL AND total_amount IS NOT NULL")
     figures = [
         F.count("*").alias("sale_count"),
-        F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("value"),
+        F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("at"),
     ]
     return (
         sales.groupBy("store_id")
         .agg(*figures)
         .unionByName(sales.agg(*figures), allowMissingColumns=True)
-        .selectExpr("store_id", "sale_count", "value[0] AS p50", "value[1] AS p90", "value[2] AS p99")
+        .selectExpr("store_id", "sale_count", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions.measures import sum_or_zero
@@ -11,10 +13,13 @@ from larder.operators.running import look_back
 from larder.session import shuffle_partitions
 from larder.silver.dimensions import tie_break
 from larder.sources.schemas import INVENTORY_BATCHES
+from larder.storage.scratch import materialize
 
 SHELF = ["store_id", "ingredient_id"]
 #: The movements that bring stock in.
 IS_RECEIPT = "transaction_type IN ('purchase', 'transfer_in') AND quantity_change > 0"
+#: The movements that book what the kitchen used.
+IS_USAGE = "transaction_type = 'usage'"
 
 
 def store_overview(
@@ -37,58 +42,84 @@ def store_overview(
     )
 
 
-def closing_stock(movements: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Each shelf's net change and closing quantity on every calendar day since its first movement.
+def _shelf_days() -> WindowSpec:
+    return Window.partitionBy(*SHELF).orderBy("transaction_date")
+
 
-    Movements are summed per day first, so a shelf's window has at most one row per date. Each of
-    those rows then stands for the days up to the next movement.
+def _balances(movements: DataFrame) -> DataFrame:
+    """Each shelf's ``change`` and ``closing_quantity`` on the days on which it had movements.
+
+    Movements are summed per day first, so a shelf's window has at most one row per date.
     """
-    days = Window.partitionBy(*SHELF).orderBy("transaction_date")
-    first_day = dim_date.agg(F.min("date")).scalar()
-    last_day = dim_date.agg(F.max("date")).scalar()
     return (
         movements.dropna(subset=SHELF)
         .groupBy(*SHELF, "transaction_date")
         .agg(sum_or_zero("quantity_change").alias("change"))
         .repartition(shuffle_partitions(movements.sparkSession), *SHELF)
-        .withColumn("closing_quantity", F.sum("change").over(days))
-        .withColumn("next_movement", F.lead("transaction_date").over(days))
+        .withColumn("closing_quantity", F.sum("change").over(_shelf_days()))
+    )
+
+
+def closing_stock(movements: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Each shelf's net change and closing quantity on every calendar day since its first movement.
+
+    Each day with movements stands for the days up to the next one, so the grid is never shuffled.
+    """
+    first_day = dim_date.agg(F.min("date")).scalar()
+    last_day = dim_date.agg(F.max("date")).scalar()
+    return (
+        _balances(movements)
+        .withColumn("next_movement", F.lead("transaction_date").over(_shelf_days()))
         .withColumn("since", F.greatest("transaction_date", first_day))
         .withColumn("until", F.least(F.date_sub("next_movement", 1), last_day))
         .where("since <= until")
         .withColumn("date", F.explode(F.sequence("since", "until")))
         .join(dim_date, "date", "left_semi")
-        .selectExpr(
-            "date", *SHELF, "IF(date = transaction_date, change, 0) AS net_change", "closing_quantity"
-        )
+        .withColumn("net_change", F.expr("IF(date = transaction_date, change, 0)"))
+        .select("date", *SHELF, "net_change", "closing_quantity")
+    )
+
+
+def stockouts(movements: DataFrame, today: date) -> DataFrame:
+    """The periods in which a shelf closed each day with nothing on the books.
+
+    ``restocked_on`` is null for a period that is still running; its days count up to ``today``.
+    """
+    is_out = F.round("closing_quantity", 6) <= 0
+    return (
+        _balances(movements.where(F.col("transaction_date") <= today))
+        .withColumn("was_out", F.lag(is_out, default=False).over(_shelf_days()))
+        .where(is_out != F.col("was_out"))
+        .withColumn("restocked_on", F.lead("transaction_date").over(_shelf_days()))
+        .where(is_out)
+        .select(*SHELF, F.col("transaction_date").alias("out_since"), "restocked_on")
+        .withColumn("days_out", F.datediff(F.coalesce("restocked_on", F.lit(today)), "out_since"))
     )
 
 
 def fifo_valuation(movements: DataFrame) -> DataFrame:
     """The value of each shelf's stock if the oldest leaves first, so that the newest remains.
 
-    The stock on hand heads each shelf's list of receipts as a debt, which the receipts pay off
-    from the newest on. One running sum so tells how much of each receipt is still needed.
+    All other movements are summed into one row that heads the shelf's receipts. The receipts make
+    up for it from the oldest on, so one running sum tells how much of each is left over.
     """
-    shelved = movements.dropna(subset=SHELF)
-    debts = shelved.groupBy(*SHELF).agg(sum_or_zero(-F.col("quantity_change")).alias("quantity"))
-    age = ["transaction_date", "ledger_id", "unit_cost"]
-    receipts = shelved.where(f"{IS_RECEIPT} AND unit_cost IS NOT NULL").selectExpr(
-        *SHELF, *age, "quantity_change AS quantity"
-    )
-    layers = look_back(
-        receipts.unionByName(debts, allowMissingColumns=True),
-        SHELF,
-        [F.desc_nulls_first(column) for column in age],
-        sums={"balance": F.col("quantity")},
-        merge_ties=lambda rows: rows.groupBy(*SHELF, *age).agg(F.sum("quantity").alias("quantity")),
+    is_receipt = F.expr(f"{IS_RECEIPT} AND unit_cost IS NOT NULL")
+    receipt = F.when(is_receipt, F.struct("transaction_date", "ledger_id", "unit_cost"))
+    layers = materialize(
+        movements.dropna(subset=SHELF)
+        .groupBy(*SHELF, receipt.alias("receipt"))
+        .agg(sum_or_zero("quantity_change").alias("quantity"))
     )
-    is_debt = F.col("ledger_id").isNull()
-    covered = F.when(~is_debt, F.least("quantity", F.greatest(-F.col("balance"), F.lit(0))))
-    return layers.groupBy(*SHELF).agg(
-        F.sum(F.when(is_debt, -F.col("quantity"))).alias("on_hand"),
-        sum_or_zero(covered).alias("valued_quantity"),
-        sum_or_zero(covered * F.col("unit_cost")).alias("fifo_value"),
+    left_over = "IF(receipt IS NULL, 0, least(quantity, greatest(balance + quantity, 0)))"
+    return (
+        look_back(layers, SHELF, [F.asc_nulls_first("receipt")], {"balance": F.col("quantity")})
+        .withColumn("left_over", F.expr(left_over))
+        .groupBy(*SHELF)
+        .agg(
+            F.sum("quantity").alias("on_hand"),
+            F.sum("left_over").alias("valued_quantity"),
+            sum_or_zero(F.col("left_over") * F.col("receipt.unit_cost")).alias("fifo_value"),
+        )
     )
 
 

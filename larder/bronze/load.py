@@ -19,7 +19,7 @@ from larder.concurrency import in_parallel
 from larder.functions.measures import sum_or_zero
 from larder.sources.landing import list_files, read_landed
 from larder.sources.schemas import SOURCE_OF_FILE, SOURCES
-from larder.storage.filesystem import escape_glob, unique_name
+from larder.storage.filesystem import escape_glob
 from larder.storage.warehouse import Warehouse
 
 #: How many files are taken on at a time. A stop costs at most this much work.
@@ -108,8 +108,7 @@ def _open_table(warehouse: Warehouse, source: str) -> None:
 
 def _load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> None:
     table = warehouse.table("bronze", source)
-    label = unique_name()
-    folder = f"{table.root}/{label}"
+    folder = table.new_folder()
     outcome = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
     checked = read_landed(warehouse.spark, files, SOURCES[source])
     checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{folder}/rows")
@@ -125,16 +124,14 @@ def _load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> None:
         for file in files
     )
     table.files.write_text(f"{folder}/{_FILE_LIST}", "\n".join(map(json.dumps, entries)))
-    table.attach(label, f"{folder}/{_ACCEPTED}", SOURCES[source].ddl)
+    table.add_partition(f"{folder}/{_ACCEPTED}")
 
 
 def _load_folders(warehouse: Warehouse, sources: Iterable[str]) -> list[str]:
-    versions = (warehouse.table("bronze", source).version() for source in sources)
     return [
         escape_glob(folder.removesuffix(f"/{_ACCEPTED}"))
-        for version in versions
-        if version
-        for folder in version.folders.values()
+        for source in sources
+        for folder in warehouse.table("bronze", source).folders().values()
     ]
 
 

@@ -1,4 +1,7 @@
-"""Bronze jobs over the delivery of an extract. Each works in a new scratch warehouse."""
+"""Bronze jobs over the delivery of an extract.
+
+Each stores its tables below ``target``, or without one in a new scratch warehouse.
+"""
 
 from __future__ import annotations
 
@@ -20,22 +23,22 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.list_files(spark, Extract(spark, data_dir).land(verbatim=True)).drop("volumes")
 
 
-def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_layer_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load every landed file into its bronze table and report the outcome per file."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, target)
     load.reset_tables(warehouse)
     load.load_files(warehouse, Extract(spark, data_dir).land())
     return load.load_report(warehouse)
 
 
-def bronze_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load half the files, then the rest, then again, and report what each table ends up with."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, target)
     area = Extract(spark, data_dir).land()
     files = landing.list_files(spark, area).where(F.col("file_name").isin(*SOURCE_OF_FILE)).count()
     load.load_files(warehouse, area, max_files=files // 2)
     load.load_files(warehouse, area)
-    earlier = {source: warehouse.table("bronze", source).partitions() for source in SOURCES}
+    earlier = {source: warehouse.table("bronze", source).folders() for source in SOURCES}
     load.load_files(warehouse, area)
 
     def stored(source: str) -> DataFrame:
@@ -54,81 +57,93 @@ def bronze_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the delivery's bad records in a quarantine table, each with what is wrong with it."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, target)
     rejects = delivery.rejected_records(Extract(spark, data_dir).delivery())
     warehouse.table("bronze", "quarantine").replace(rejects)
     return warehouse.read("bronze", "quarantine")
 
 
-def load_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Land one source's files, load them and read its bronze table back."""
-    warehouse = Warehouse.in_scratch(spark)
+def load_source(spark: SparkSession, data_dir: str, source: str, target: str | None) -> DataFrame:
+    """Land one source's files, load those that are new and read its bronze table back."""
+    warehouse = Warehouse(spark, target)
     load.load_files(warehouse, Extract(spark, data_dir).land(source), [source])
     return warehouse.read("bronze", source)
 
 
-def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sale headers, with their payment details as JSON."""
-    return load_source(spark, data_dir, "transactions")
+    return load_source(spark, data_dir, "transactions", target)
 
 
-def bronze_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_transaction_lines(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Sale lines, with customizations as JSON and free-text notes."""
-    return load_source(spark, data_dir, "transaction_lines")
+    return load_source(spark, data_dir, "transaction_lines", target)
 
 
-def bronze_inventory_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_inventory_ledger(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stock movements from both parts of the ledger; a movement in both gives two rows."""
-    return load_source(spark, data_dir, "inventory_ledger")
+    return load_source(spark, data_dir, "inventory_ledger", target)
 
 
-def bronze_inventory_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_inventory_batches(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Every snapshot of every received batch."""
-    return load_source(spark, data_dir, "inventory_batches")
+    return load_source(spark, data_dir, "inventory_batches", target)
 
 
-def bronze_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_purchase_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Purchase order headers."""
-    return load_source(spark, data_dir, "purchase_orders")
+    return load_source(spark, data_dir, "purchase_orders", target)
 
 
-def bronze_purchase_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_purchase_order_lines(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Ordered and received quantities per order line."""
-    return load_source(spark, data_dir, "purchase_order_lines")
+    return load_source(spark, data_dir, "purchase_order_lines", target)
 
 
-def bronze_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_stores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every store, with its configuration as JSON."""
-    return load_source(spark, data_dir, "stores")
+    return load_source(spark, data_dir, "stores", target)
 
 
-def bronze_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_suppliers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every supplier, with delivery days and specialties as JSON."""
-    return load_source(spark, data_dir, "suppliers")
+    return load_source(spark, data_dir, "suppliers", target)
 
 
-def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every menu item, with its details as JSON."""
-    return load_source(spark, data_dir, "products")
+    return load_source(spark, data_dir, "products", target)
 
 
-def bronze_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingredients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every ingredient, with stock limits and expiry warning days."""
-    return load_source(spark, data_dir, "ingredients")
+    return load_source(spark, data_dir, "ingredients", target)
 
 
-def bronze_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_recipes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every recipe, with instructions that may span lines."""
-    return load_source(spark, data_dir, "recipes")
+    return load_source(spark, data_dir, "recipes", target)
 
 
-def bronze_recipe_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_recipe_ingredients(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The amount of each ingredient in each recipe."""
-    return load_source(spark, data_dir, "recipe_ingredients")
+    return load_source(spark, data_dir, "recipe_ingredients", target)
 
 
-def bronze_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_dates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The calendar, with holidays and weather; values that are too wide reject their day."""
-    return load_source(spark, data_dir, "dates")
+    return load_source(spark, data_dir, "dates", target)

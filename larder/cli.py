@@ -17,10 +17,16 @@ from larder.storage.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    """Carry out one command and print or store its result."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         _list_jobs()
         return
+    if options.command == "run":
+        accepted = inspect.signature(all_jobs()[options.job]).parameters
+        for name in _job_options(options).keys() - accepted:
+            parser.error(f"{options.job} has no use for --{name.replace('_', '-')}")
     result = options.action(build_session(options.master), options)
     if options.output:
         result.write.parquet(options.output)
@@ -31,64 +37,78 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _rebuild(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build all three layers afresh from the landed files."""
     run_time = options.run_time or datetime.now()
-    return inventory(
-        rebuild_warehouse(spark, options.landing, options.target, run_time, options.name)
-    )
+    return inventory(rebuild_warehouse(spark, options.landing, options.target, run_time))
 
 
 def _update(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the landed files that are new, then rebuild silver and gold."""
-    warehouse = Warehouse(spark, options.target, options.name)
+    warehouse = Warehouse(spark, options.target)
     update_warehouse(warehouse, options.landing, options.run_time or datetime.now())
     return load_report(warehouse)
 
 
 def _rejects(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the records that the loads skipped."""
-    return rejected_rows(Warehouse(spark, options.target, options.name))
+    return rejected_rows(Warehouse(spark, options.target))
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the folders that no table uses any more."""
+    tables = Warehouse(spark, options.target).stored_tables()
+    folders = [(table.name, folder) for table in tables for folder in table.superseded_folders()]
+    return spark.createDataFrame(folders, "table_name string, folder string")
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Query a built warehouse's tables, views and functions."""
-    open_warehouse(spark, options.target, options.name)
+    open_warehouse(spark, options.target)
     return spark.sql(options.query)
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run one job on a folder of data."""
-    job = all_jobs()[options.job]
-    if options.run_time and "run_time" in inspect.signature(job).parameters:
-        return job(spark, options.folder, run_time=options.run_time)
-    return job(spark, options.folder)
+    """Run one job on a warehouse or an extract."""
+    return all_jobs()[options.job](spark, options.folder, **_job_options(options))
+
+
+def _job_options(options: Namespace) -> dict[str, object]:
+    given = {"target": options.target, "run_time": options.run_time}
+    return {name: value for name, value in given.items() if value is not None}
 
 
 def _list_jobs() -> None:
     for package in PACKAGES:
         print(package)
         for name, job in jobs_of(package).items():
-            print(f"  {name:30} {inspect.getdoc(job).splitlines()[0]}")
+            print(f"  {name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _parser() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master, if spark-submit does not give one")
-    shared.add_argument("--name", default="larder", help="start of the three namespaces' names")
-    shared.add_argument("--run-time", type=datetime.fromisoformat, help="such as 2024-04-05T06:00")
     shared.add_argument("--output", help="write the whole result to this new Parquet folder")
     shared.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
-
+    arguments = {
+        "landing": {"help": "the folder in which the CSV files land"},
+        "target": {"help": "the warehouse's folder"},
+        "query": {"help": "a Spark SQL query"},
+        "job": {"help": "a name that the command list shows", "choices": all_jobs()},
+        "folder": {"help": "a warehouse or an extract"},
+        "--target": {"help": "the warehouse that a storing job writes to; by default a trial one"},
+        "--run-time": {"help": "such as 2024-04-05T06:00", "type": datetime.fromisoformat},
+    }
     parser = ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Name the jobs that run accepts.")
-    for action, positionals in (
-        (_rebuild, ["landing", "target"]),
-        (_update, ["landing", "target"]),
-        (_rejects, ["target"]),
-        (_sql, ["target", "query"]),
-        (_run, ["job", "folder"]),
+    commands.add_parser("list", help="Name and describe the jobs that run accepts.")
+    for name, action, wanted in (
+        ("rebuild", _rebuild, ["landing", "target", "--run-time"]),
+        ("update", _update, ["landing", "target", "--run-time"]),
+        ("rejects", _rejects, ["target"]),
+        ("superseded", _superseded, ["target"]),
+        ("sql", _sql, ["target", "query"]),
+        ("run", _run, ["job", "folder", "--target", "--run-time"]),
     ):
-        command = commands.add_parser(action.__name__[1:], parents=[shared], help=action.__doc__)
+        command = commands.add_parser(name, parents=[shared], help=action.__doc__)
         command.set_defaults(action=action)
-        for name in positionals:
-            command.add_argument(name, metavar=name, choices=all_jobs() if name == "job" else None)
+        for flag in wanted:
+            command.add_argument(flag, metavar=flag.lstrip("-").upper(), **arguments[flag])
     return parser

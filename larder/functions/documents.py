@@ -11,7 +11,7 @@ from larder.functions.values import STRICT_JSON, ValueType
 
 
 def unpack_json(rows: DataFrame, document: str, **fields: tuple[str, ValueType]) -> DataFrame:
-    """Add one column per ``name=(path, type)``, parsing the ``document`` column once per row.
+    """Replace the column ``document``, parsed once per row, by one per ``name=(path, type)``.
 
     Paths are case-sensitive and dotted for nested objects. Every leaf is read as text and then
     converted, so quoted numbers and booleans count, and one unreadable field spoils no other.
@@ -19,7 +19,7 @@ def unpack_json(rows: DataFrame, document: str, **fields: tuple[str, ValueType])
     schema = _text_struct(path.split(".") for path, _ in fields.values())
     parsed = F.expr(f"from_json({document}, '{schema}', {STRICT_JSON})")
     values = {name: F.expr(kind.read(f"_parsed.{path}")) for name, (path, kind) in fields.items()}
-    return rows.withColumn("_parsed", parsed).withColumns(values).drop("_parsed")
+    return rows.withColumn("_parsed", parsed).withColumns(values).drop("_parsed", document)
 
 
 def _text_struct(paths: Iterable[list[str]]) -> str:
@@ -42,13 +42,14 @@ def json_members(document: Column) -> Column:
 
     def describe(parsed: Column) -> Column:
         def member(key: Column) -> Column:
-            value = F.element_at(parsed["values"], F.array_position(parsed["keys"], key).cast("int"))
+            value = parsed["values"][F.array_position(parsed["keys"], key) - 1]
             return F.struct(
                 F.substr(key, F.lit(2)).alias("json_key"), _value_type(value).alias("value_type")
             )
 
         return F.transform(F.array_distinct(parsed["keys"]), member)
 
+    # Passing the lists through a one-element array has them computed once instead of once per key.
     return F.transform(F.array(F.struct(keys.alias("keys"), values.alias("values"))), describe)[0]
 
 

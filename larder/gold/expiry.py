@@ -7,75 +7,96 @@ through that date, whatever its status, and counts with the quantity of its late
 from __future__ import annotations
 
 from larder.gold.report import Report
-from larder.operators.grid import each_day_sql, each_item_sql, spread_sql
 
-_FIRST_DAY = "(SELECT min(date) FROM {dim_date})"
-_LAST_DAY = "(SELECT max(date) FROM {dim_date})"
-_DAYS = "(SELECT date AS snapshot_date FROM {dim_date})"
-_STORES = "(SELECT store_id, store_name FROM {dim_stores})"
-_INGREDIENTS = "(SELECT ingredient_id, ingredient_name, category FROM {dim_ingredients})"
-
-# The batches that expire together, summed, with their warning period in days before expiry. The
-# period is cut to the calendar, so an absurd countdown or expiry date costs nothing.
-_WARNINGS = f"""
-    SELECT *,
-           greatest(datediff(expiry_date, {_LAST_DAY}), 0) AS fewest_days,
-           least(datediff(expiry_date, {_FIRST_DAY}), expiry_countdown_days) AS most_days
-    FROM (
+# Testing every batch against every day would be a range join. Instead the batches that expire
+# together are summed, and each sum is dealt out to just the days of its warning period. The period
+# is cut to the calendar, so an absurd countdown or expiry date costs nothing.
+_WITH_EXPIRING = """
+    WITH expiring_together AS (
         SELECT store_id, ingredient_id, expiry_date, count(*) AS batches,
                sum(quantity_remaining * cost_per_unit) AS cost,
                sum(quantity_remaining) AS quantity
-        FROM {{dim_batches}}
-        WHERE expiry_date IS NOT NULL
+        FROM {dim_batches}
+        WHERE expiry_date >= (SELECT min(date) FROM {dim_date})
         GROUP BY ALL
-    )
-    JOIN {{dim_ingredients}} USING (ingredient_id)
-    WHERE expiry_countdown_days >= 0"""
-
-# Testing every batch against every day would be a range join. Instead each sum is dealt out to
-# just the days of its period, after the one shuffle that all the later steps share.
-_EXPIRING_PER_DAY = f"""
-    SELECT snapshot_date, store_id, ingredient_id,
-           struct(sum(cost) AS cost, sum(quantity) AS quantity, sum(batches) AS batches) AS figures
-    FROM ({spread_sql(f"({_WARNINGS})", "store_id, ingredient_id", "{tasks}")})
-    LATERAL VIEW explode(
-        IF(fewest_days <= most_days,
-           sequence(date_sub(expiry_date, int(most_days)), date_sub(expiry_date, fewest_days)),
-           NULL)
-    ) AS snapshot_date
-    GROUP BY ALL"""
+    ),
+    warnings AS (
+        SELECT /*+ REPARTITION({tasks}, store_id, ingredient_id) */ *,
+               greatest(datediff(expiry_date, (SELECT max(date) FROM {dim_date})), 0) AS least_left,
+               least(datediff(expiry_date, (SELECT min(date) FROM {dim_date})),
+                     expiry_countdown_days) AS most_left
+        FROM expiring_together
+        JOIN {dim_ingredients} USING (ingredient_id)
+        WHERE expiry_countdown_days >= 0
+    ),
+    warning_days AS (
+        SELECT *, date_sub(expiry_date, days_left) AS snapshot_date
+        FROM (SELECT * FROM warnings WHERE least_left <= most_left)
+        LATERAL VIEW explode(sequence(least_left, int(most_left))) AS days_left
+    ),
+    expiring AS (
+        SELECT snapshot_date, store_id, ingredient_id,
+               sum(cost) AS cost, sum(quantity) AS quantity, sum(batches) AS batches
+        FROM warning_days
+        SEMI JOIN {dim_date} ON date = snapshot_date
+        GROUP BY ALL
+    )"""
 
-_SHELVES = each_item_sql(
-    f"({spread_sql(_STORES, 'store_id', '{tasks}')})", _INGREDIENTS, "ingredient_id"
-)
-# The figures join the shelves as one map each, with at most an entry per day of the calendar's
-# span. So the full grid, by far the largest table here, is produced last and is never shuffled.
-_SHELVES_WITH_FIGURES = f"""
-    SELECT *
-    FROM ({_SHELVES})
-    LEFT JOIN (
+# Each store meets the ingredients in blocks of about a thousand. Each resulting shelf receives its
+# busy days as one array and fills in the quiet ones itself, so the full grid, by far the largest
+# table here, is produced last and is never shuffled.
+_EVERY_DAY_AND_SHELF = """,
+    busy_days AS (
         SELECT store_id, ingredient_id,
-               map_from_entries(collect_list(struct(snapshot_date, figures))) AS by_day
-        FROM ({_EXPIRING_PER_DAY})
+               collect_list(struct(snapshot_date AS date, cost, quantity, batches)) AS busy
+        FROM expiring
         GROUP BY ALL
-    ) USING (store_id, ingredient_id)"""
-
-
-def _columns(figures: str) -> str:
-    return f"""
-        snapshot_date, store_id, store_name, ingredient_id, ingredient_name, category,
-        coalesce({figures}.cost, 0) AS expiring_cost,
-        coalesce({figures}.quantity, 0) AS remaining_quantity,
-        coalesce({figures}.batches, 0) AS batch_count_near_expiry,
-        {{run_time}} AS processed_at"""
+    ),
+    block_count AS (SELECT count(*) DIV 1000 + 1 FROM {dim_ingredients}),
+    ingredient_blocks AS (
+        SELECT block, collect_list(struct(ingredient_id, ingredient_name, category)) AS ingredients
+        FROM (
+            SELECT *, pmod(xxhash64(ingredient_id), (SELECT * FROM block_count)) AS block
+            FROM {dim_ingredients}
+        )
+        GROUP BY block
+    ),
+    store_blocks AS (
+        SELECT *, explode(sequence(0, (SELECT * FROM block_count) - 1)) AS block
+        FROM (SELECT /*+ REPARTITION({tasks}, store_id) */ * FROM {dim_stores})
+    ),
+    shelves AS (
+        SELECT store_id, store_name, inline(ingredients)
+        FROM store_blocks
+        JOIN ingredient_blocks USING (block)
+    ),
+    shelf_days AS (
+        SELECT *, coalesce(busy, array()) AS known,
+               array_except((SELECT collect_set(date) FROM {dim_date}), known.date) AS quiet
+        FROM shelves
+        LEFT JOIN busy_days USING (store_id, ingredient_id)
+    )
+    SELECT snapshot_date, store_id, store_name, ingredient_id, ingredient_name, category,
+           coalesce(figures.cost, 0) AS expiring_cost,
+           coalesce(figures.quantity, 0) AS remaining_quantity,
+           coalesce(figures.batches, 0) AS batch_count_near_expiry,
+           {run_time} AS processed_at
+    FROM shelf_days
+    LATERAL VIEW inline(arrays_zip(concat(known.date, quiet), known)) AS snapshot_date, figures"""
 
+_ONLY_DAYS_WITH_BATCHES = """
+    SELECT snapshot_date, store_id, store_name, ingredient_id, ingredient_name, category,
+           coalesce(cost, 0) AS expiring_cost,
+           coalesce(quantity, 0) AS remaining_quantity,
+           batches AS batch_count_near_expiry
+    FROM expiring
+    JOIN {dim_ingredients} USING (ingredient_id)
+    JOIN {dim_stores} USING (store_id)"""
 
 EXPIRY_COST_METRICS = Report(
     name="expiry_cost_metrics",
     comment="Value, quantity and batches near expiry for every day, store and ingredient",
-    query=f"""
-        SELECT {_columns("by_day[snapshot_date]")}
-        FROM ({each_day_sql(f"({_SHELVES_WITH_FIGURES})", _DAYS, "snapshot_date")})""",
+    query=_WITH_EXPIRING + _EVERY_DAY_AND_SHELF,
     amount="expiring_cost",
     order=("snapshot_date", "store_id", "category", "ingredient_id"),
 )
@@ -83,11 +104,6 @@ EXPIRY_COST_METRICS = Report(
 NEAR_EXPIRY = Report(
     name="near_expiry",
     comment="The rows of the expiry report that have a batch, without building the empty ones",
-    query=f"""
-        SELECT {_columns("figures")}
-        FROM ({_EXPIRING_PER_DAY})
-        JOIN {_DAYS} USING (snapshot_date)
-        JOIN {_INGREDIENTS} USING (ingredient_id)
-        JOIN {_STORES} USING (store_id)""",
+    query=_WITH_EXPIRING + _ONLY_DAYS_WITH_BATCHES,
     amount="expiring_cost",
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
@@ -15,7 +14,7 @@ from larder.operators.keys import key_violations
 from larder.storage import catalog
 from larder.storage.warehouse import Warehouse
 
-# A report comes after those that it reads.
+#: The published reports by name. A report comes after those that it reads.
 REPORTS = {
     report.name: report
     for report in (
@@ -30,6 +29,8 @@ REPORTS = {
         stock.STOCK_LEVEL_METRICS,
     )
 }
+#: The silver tables that the reports read.
+SILVER_INPUTS = {name for report in REPORTS.values() for name in report.inputs} - REPORTS.keys()
 
 
 class CalendarKeyError(ValueError):
@@ -45,30 +46,16 @@ def check_calendar(calendar: DataFrame) -> None:
         )
 
 
-def silver_inputs(name: str) -> set[str]:
-    """The silver tables that a report reads, directly or through other reports."""
-    return set().union(
-        *(silver_inputs(item) if item in REPORTS else {item} for item in REPORTS[name].inputs)
-    )
-
-
-def publish_reports(
-    warehouse: Warehouse, run_time: datetime | None = None, names: Iterable[str] = REPORTS
-) -> None:
-    """Create or replace the views of some reports, and of the reports that those read.
-
-    A faulty calendar stops the job before any view is touched.
-    """
-    wanted = {item for name in names for item in [name, *REPORTS[name].inputs]}
-    reports = [report for report in REPORTS.values() if report.name in wanted]
-    if any("dim_date" in report.inputs for report in reports):
-        check_calendar(warehouse.read("silver", "dim_date"))
-    for report in reports:
-        inputs = {item: _catalog_name(warehouse, item) for item in report.inputs}
-        query = report.sql(warehouse.spark, inputs, run_time)
-        catalog.register_view(
-            warehouse.spark, _catalog_name(warehouse, report.name), report.comment, query
-        )
+def publish_reports(warehouse: Warehouse, run_time: datetime | None = None) -> None:
+    """Create or replace the nine views. A faulty calendar stops the job before any is touched."""
+    check_calendar(warehouse.read("silver", "dim_date"))
+    names = {
+        **{name: f"{warehouse.namespace('silver')}.{name}" for name in SILVER_INPUTS},
+        **{name: f"{warehouse.namespace('gold')}.{name}" for name in REPORTS},
+    }
+    for report in REPORTS.values():
+        query = report.sql(warehouse.spark, names, run_time)
+        catalog.register_view(warehouse.spark, names[report.name], report.comment, query)
 
 
 def read_report(warehouse: Warehouse, name: str) -> DataFrame:
@@ -87,7 +74,3 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         for name, report in REPORTS.items()
     )
     return reduce(DataFrame.union, totals)
-
-
-def _catalog_name(warehouse: Warehouse, name: str) -> str:
-    return f"{warehouse.namespace('gold' if name in REPORTS else 'silver')}.{name}"

@@ -1,42 +1,40 @@
-"""Gold jobs over a folder of bronze tables. Each publishes into a new scratch warehouse."""
+"""Gold jobs over a warehouse or an extract."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.gold import publish
-from larder.silver.build import SILVER_TABLES, store_tables
+from larder.gold.publish import REPORTS, SILVER_INPUTS, control_totals, publish_reports
+from larder.silver.build import store_tables
 from larder.sources.extract import EXTRACT_TIME
 from larder.storage.warehouse import Warehouse
 from larder.tables import Tables
 
 
-def _published(
-    spark: SparkSession, data_dir: str, names: Collection[str], run_time: datetime
-) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark)
-    needed = set().union(*map(publish.silver_inputs, names))
-    tables = [name for name in SILVER_TABLES if name in needed]
-    store_tables(warehouse, Tables(spark, data_dir).bronze, run_time, tables)
-    publish.publish_reports(warehouse, run_time, names)
-    return warehouse
-
-
 def gold_layer_publish(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Publish all nine reports and give the row count and control sum of each."""
-    return publish.control_totals(_published(spark, data_dir, publish.REPORTS, run_time))
+    """Store what the nine reports read, publish them, and give each one's rows and control sum.
+
+    Without a ``target`` the job works in a new scratch warehouse.
+    """
+    warehouse = Warehouse(spark, target)
+    store_tables(warehouse, Tables(spark, data_dir).bronze, run_time, SILVER_INPUTS)
+    publish_reports(warehouse, run_time)
+    return control_totals(warehouse)
 
 
 def publish_report(
     spark: SparkSession, data_dir: str, name: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Store the silver tables that one report needs, publish it and read it."""
-    return publish.read_report(_published(spark, data_dir, [name], run_time), name)
+    """Make one report a view of this session, under its name, and give its rows in order.
+
+    It runs the same query as the view in a warehouse, but stores nothing.
+    """
+    report = REPORTS[name]
+    return report.in_order(Tables(spark, data_dir, run_time).gold(report, as_view=True))
 
 
 def branch_revenue_profit(spark: SparkSession, data_dir: str) -> DataFrame:

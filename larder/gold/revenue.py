@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from larder.gold.report import Report
-from larder.operators.grid import each_day_sql, spread_sql
-
-_STORES = spread_sql("{dim_stores}", "store_id", "{tasks}")
 
+# Sales are summed before they meet the stores. Each store then unfolds the calendar, which travels
+# as one array of at most 366 dates a year; the hint gives the multiplied rows enough tasks.
 BRANCH_REVENUE_PROFIT = Report(
     name="branch_revenue_profit",
     comment="Revenue and profit of every store on every calendar day",
-    query=f"""
+    query="""
+        WITH sales AS (
+            SELECT to_date(transaction_datetime) AS date, store_id, sum(line_total) AS revenue
+            FROM {fact_sales_transactions}
+            GROUP BY ALL
+        ),
+        store_days AS (
+            SELECT *, explode((SELECT collect_set(date) FROM {dim_date})) AS date
+            FROM (SELECT /*+ REPARTITION({tasks}, store_id) */ * FROM {dim_stores})
+        )
         SELECT concat(date_format(date, 'yyyyMMdd'), substring(store_id, 5)) AS rev_prf_id,
                date, store_id, store_name,
                coalesce(revenue, 0) AS tot_rev,
                coalesce(revenue * fixed_profit_rate, 0) AS tot_prf
-        FROM ({each_day_sql(f"({_STORES})", "{dim_date}")})
-        LEFT JOIN (
-            SELECT to_date(transaction_datetime) AS date, store_id, sum(line_total) AS revenue
-            FROM {{fact_sales_transactions}}
-            GROUP BY ALL
-        ) USING (date, store_id)""",
+        FROM store_days
+        LEFT JOIN sales USING (date, store_id)""",
     amount="tot_rev",
     order=("date", "store_id"),
 )

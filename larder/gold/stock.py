@@ -6,15 +6,11 @@ from larder.gold.report import Report
 
 #: The batches that count as stock. A null status does not; lower-case ``expired`` does.
 IN_STOCK = "status != 'EXPIRED'"
-
-
-def stock_status_sql(quantity: str) -> str:
-    """How ``quantity`` stands to the ingredient's limits; a null limit is never breached."""
-    return (
-        f"CASE WHEN {quantity} < minimum_stock_level THEN 'LOW_STOCK'"
-        f" WHEN {quantity} > maximum_stock_level THEN 'OVER_STOCK' ELSE 'OPTIMAL' END"
-    )
-
+#: How the quantity on hand stands to the ingredient's limits. A null limit is never breached.
+STOCK_STATUS = """
+    CASE WHEN total_quantity_on_hand < minimum_stock_level THEN 'LOW_STOCK'
+         WHEN total_quantity_on_hand > maximum_stock_level THEN 'OVER_STOCK'
+         ELSE 'OPTIMAL' END"""
 
 # Batches are summed before they meet the dimensions. The ids shown are the dimensions' own, so the
 # second grouping gathers the stock of unknown or closed stores and ingredients under null.
@@ -22,25 +18,26 @@ STOCK_LEVEL_METRICS = Report(
     name="stock_level_metrics",
     comment="Quantity, value and status of the stock of each store and ingredient",
     query=f"""
-        SELECT store_id, store_name, ingredient_id, ingredient_name, unit_of_measure, category,
-               quantity AS total_quantity_on_hand, minimum_stock_level, maximum_stock_level,
-               {stock_status_sql("quantity")} AS stock_status,
-               cost AS inventory_value, batches AS batch_count
-        FROM (
+        WITH holdings AS (
+            SELECT store_id AS held_at, ingredient_id AS held, count(*) AS batches,
+                   sum(quantity_remaining) AS quantity,
+                   sum(quantity_remaining * cost_per_unit) AS cost
+            FROM {{dim_batches}}
+            WHERE {IN_STOCK}
+            GROUP BY ALL
+        ),
+        shelves AS (
             SELECT store_id, store_name, ingredient_id, ingredient_name, unit_of_measure, category,
+                   sum(quantity) AS total_quantity_on_hand,
                    minimum_stock_level, maximum_stock_level,
-                   sum(quantity) AS quantity, sum(cost) AS cost, sum(batches) AS batches
-            FROM (
-                SELECT store_id AS held_at, ingredient_id AS held, count(*) AS batches,
-                       sum(quantity_remaining) AS quantity,
-                       sum(quantity_remaining * cost_per_unit) AS cost
-                FROM {{dim_batches}}
-                WHERE {IN_STOCK}
-                GROUP BY ALL
-            )
+                   sum(cost) AS cost, sum(batches) AS batches
+            FROM holdings
             LEFT JOIN {{dim_ingredients}} ON ingredient_id = held
             LEFT JOIN {{dim_stores}} ON store_id = held_at
             GROUP BY ALL
-        )""",
+        )
+        SELECT * EXCEPT (cost, batches), {STOCK_STATUS} AS stock_status,
+               cost AS inventory_value, batches AS batch_count
+        FROM shelves""",
     amount="inventory_value",
 )

@@ -6,9 +6,10 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Job = Callable[[SparkSession, str], DataFrame]
+#: Takes a session and a folder, and perhaps optionally a ``target`` and a ``run_time``.
+Job = Callable[..., DataFrame]
 
 PACKAGES = ("bronze", "silver", "gold", "plans", "streaming", "quality", "analytics", "models")
 
@@ -16,18 +17,17 @@ PACKAGES = ("bronze", "silver", "gold", "plans", "streaming", "quality", "analyt
 def jobs_of(package: str) -> dict[str, Job]:
     """The public functions of a package's ``queries`` that need only a session and a folder."""
     module = import_module(f"larder.{package}.queries")
-    return {
-        name: function
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and _required(function) == ["spark", "data_dir"]
-        if not name.startswith("_")
-    }
+    return {name: member for name, member in vars(module).items() if _is_job(member)}
 
 
 def all_jobs() -> dict[str, Job]:
+    """The jobs of all packages."""
     return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}
 
 
-def _required(function: Callable[..., object]) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"]

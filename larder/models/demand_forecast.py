@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.analytics.stock import IS_RECEIPT, SHELF
+from larder.analytics.stock import IS_RECEIPT, IS_USAGE, SHELF
 from larder.functions.measures import or_zero
 from larder.models.learning import finite, fit_linear
 from larder.operators.grid import each_item
@@ -29,14 +29,12 @@ def forecast_demand(
 
     Only movements before ``start`` are learnt from. The baseline is the last four weeks' mean.
     """
-    shelves = each_item(
-        dim_stores.select("store_id"), dim_ingredients.select("ingredient_id"), "ingredient_id"
-    )
+    shelves = each_item(dim_stores.select("store_id"), dim_ingredients.select("ingredient_id"))
     states = _with_peers(materialize(_weekly_states(shelves, movements, start)))
     examples = states.where("weeks_back > 0 AND baseline + peer_use + stock > 0")
     forecast = F.col("baseline")
     if not examples.isEmpty():
-        # Errors grow with a shelf's turnover; the weights keep a few large ones from ruling the fit.
+        # Errors grow with turnover; the weights keep a few busy shelves from ruling the fit.
         weight = 1 / (1 + F.abs("peer_use"))
         forecast = fit_linear(examples, _features(), F.col("actual"), 0.01, weight, intercept=False)
     return states.where("weeks_back = 0").select(
@@ -75,7 +73,7 @@ def _weekly_states(shelves: DataFrame, movements: DataFrame, start: date) -> Dat
             *SHELF,
             "quantity_change",
             f"floor(datediff(transaction_date, DATE '{start}') / 7) AS week",
-            "IF(transaction_type = 'usage', -quantity_change, 0) AS used",
+            f"IF({IS_USAGE}, -quantity_change, 0) AS used",
             f"IF({IS_RECEIPT}, quantity_change, 0) AS received",
         )
         .groupBy(*SHELF)

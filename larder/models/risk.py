@@ -37,7 +37,8 @@ def waste_risk(
     batches = dim_batches.where(F.col("expiry_date") < end).join(spoiled, "batch_id", "left")
     stores = dim_stores.select("store_id", "store_profile", "waste_rate")
     ingredients = dim_ingredients.select("ingredient_id", "category", "maximum_stock_level")
-    described = lookup(lookup(batches, stores, "store_id", "left"), ingredients, "ingredient_id", "left")
+    placed = lookup(batches, stores, "store_id", "left")
+    described = lookup(placed, ingredients, "ingredient_id", "left")
     categories = ["store_id", "store_profile", "ingredient_id", "category"]
     # Numbers are scaled so that a weight of ordinary size is enough to express their effect.
     numbers = {

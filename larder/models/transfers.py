@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.analytics.stock import SHELF
+from larder.analytics.stock import IS_USAGE, SHELF
 from larder.functions.measures import sum_or_zero
 from larder.gold.stock import IN_STOCK
 from larder.operators.allocation import allocate
@@ -48,8 +48,8 @@ def plan_transfers(
         materialize(_offers(usable, shelves, today)),
         needs.where("amount > 0"),
         ["ingredient_id"],
-        offer_order=[F.col("expiry_date"), F.col("batch_id")],
-        need_order=[F.desc("daily_use"), F.col("store_id")],
+        offer_order=["expiry_date", "batch_id"],
+        need_order=[F.desc("daily_use"), "store_id"],
     )
     return allocations.selectExpr(
         "ingredient_id",
@@ -75,7 +75,7 @@ def _shelves(
 ) -> DataFrame:
     """The usable stock, daily use and limits of each shelf that has stock or use."""
     recent = F.datediff(F.lit(today), "transaction_date").between(1, USAGE_DAYS)
-    used = movements.where("transaction_type = 'usage'").where(recent)
+    used = movements.where(IS_USAGE).where(recent)
     limits = dim_ingredients.select(
         "ingredient_id", "minimum_stock_level", "maximum_stock_level", "expiry_countdown_days"
     )
@@ -108,9 +108,8 @@ def _offers(usable: DataFrame, shelves: DataFrame, today: date) -> DataFrame:
             _steps(F.col("on_hand") - F.col("maximum_stock_level")).alias("surplus"),
         )
     )
-    order = [F.col("expiry_date"), F.col("batch_id")]
     return (
-        look_back(candidates, SHELF, order, sums={"offered": F.col("held")})
+        look_back(candidates, SHELF, ["expiry_date", "batch_id"], sums={"offered": F.col("held")})
         .withColumn("amount", F.expr("least(held, surplus - offered)"))
         .where("amount > 0")
         .drop("held", "surplus", "offered")

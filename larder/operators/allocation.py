@@ -1,4 +1,4 @@
-"""Share out offers among needs in order of priority, without pairing every offer with every need."""
+"""Share out offers among needs in order of priority, without pairing each offer with each need."""
 
 from __future__ import annotations
 
@@ -15,14 +15,14 @@ def allocate(
     offers: DataFrame,
     needs: DataFrame,
     keys: Sequence[str],
-    offer_order: Sequence[Column],
-    need_order: Sequence[Column],
+    offer_order: Sequence[Column | str],
+    need_order: Sequence[Column | str],
 ) -> DataFrame:
     """Rows ``(*keys, offer, need, amount)``; ``offer`` and ``need`` are the input rows as structs.
 
-    Both inputs have a positive whole ``amount``, and neither order may tie. Within a key, offers
-    are laid end to end on a line, and so are needs. Each stretch on which one offer lies beside
-    one need is an allocation, so there are fewer of them than offers and needs together.
+    Both inputs have a positive whole ``amount``. Within a key, offers are laid end to end on a
+    line, and so are needs. Each stretch on which one offer lies beside one need is an allocation,
+    so there are fewer of them than offers and needs together.
     """
     marks = materialize(
         _marks(offers, keys, offer_order, "offer")
@@ -33,7 +33,7 @@ def allocate(
     stretches = look_back(
         marks,
         keys,
-        [F.col("position")],
+        ["position"],
         latest={"since": F.col("position"), "giver": F.col("offer"), "taker": F.col("need")},
     )
     return stretches.where("position <= giver.until AND position <= taker.until").selectExpr(
@@ -41,7 +41,9 @@ def allocate(
     )
 
 
-def _marks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], side: str) -> DataFrame:
+def _marks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], side: str
+) -> DataFrame:
     """A mark that carries the row where it starts on the line, and a bare one where it ends."""
     placed = look_back(rows, keys, order, sums={"_start": F.col("amount")})
     until = F.col("_start") + F.col("amount")

@@ -2,12 +2,13 @@
 
 The growing side stays partitioned, and each of its rows unfolds a short array. The work is
 proportional to the rows of the finished report, and nothing that grows with the chain is
-collected or broadcast. The builders return SQL so that stored views can use them too.
+collected or broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.session import shuffle_partitions
 
@@ -15,52 +16,34 @@ from larder.session import shuffle_partitions
 ITEMS_PER_BLOCK = 1000
 
 
-def spread_sql(rows: str, key: str, tasks: int | str) -> str:
-    """``rows`` over a fixed number of tasks.
-
-    Spark sizes tasks by their input, which is too few for rows that are about to multiply.
-    """
-    return f"SELECT /*+ REPARTITION({tasks}, {key}) */ * FROM {rows}"
-
-
-def each_day_sql(rows: str, calendar: str, day: str = "date") -> str:
-    """Each of ``rows`` once for every different date in the column ``day`` of ``calendar``.
+def each_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each of ``rows`` once for every different date in the one column of ``calendar``.
 
     The dates travel as one array, which is bounded: a century has 36,525 of them.
     """
-    return f"SELECT *, explode((SELECT collect_set({day}) FROM {calendar})) AS {day} FROM {rows}"
+    (day,) = calendar.columns
+    return _spread(rows).withColumn(day, F.explode(calendar.agg(F.collect_set(day)).scalar()))
 
 
-def each_item_sql(rows: str, items: str, key: str, block_size: int = ITEMS_PER_BLOCK) -> str:
-    """Each of ``rows`` once for every row of the list ``items``, whose ``key`` is unique.
+def each_item(rows: DataFrame, items: DataFrame, block_size: int = ITEMS_PER_BLOCK) -> DataFrame:
+    """Each of ``rows`` once for every row of the list ``items``.
 
     The list is counted and packed into as many blocks as it needs, so it may have any length.
     """
-    blocks = f"(SELECT count(*) DIV {block_size} + 1 FROM {items})"
-    return f"""
-        SELECT holder.*, inline(items)
-        FROM (SELECT struct(*) AS holder, explode(sequence(0L, {blocks} - 1)) AS block FROM {rows})
-        JOIN (
-            SELECT block, collect_list(item) AS items
-            FROM (SELECT pmod(xxhash64({key}), {blocks}) AS block, struct(*) AS item FROM {items})
-            GROUP BY block
-        ) USING (block)"""
-
-
-def each_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each of ``rows`` once for every different date in the one column of ``calendar``."""
-    (day,) = calendar.columns
-    query = each_day_sql("{rows}", "{calendar}", day)
-    return rows.sparkSession.sql(query, rows=_spread(rows), calendar=calendar)
-
-
-def each_item(
-    rows: DataFrame, items: DataFrame, key: str, block_size: int = ITEMS_PER_BLOCK
-) -> DataFrame:
-    """Each of ``rows`` once for every row of the list ``items``, whose ``key`` is unique."""
-    query = each_item_sql("{rows}", "{items}", key, block_size)
-    return rows.sparkSession.sql(query, rows=_spread(rows), items=items)
+    blocks = items.agg(F.floor(F.count("*") / block_size) + 1).scalar()
+    packed = (
+        items.withColumn("_block", F.pmod(F.xxhash64(*items.columns), blocks))
+        .groupBy("_block")
+        .agg(F.collect_list(F.struct(*items.columns)).alias("_items"))
+    )
+    return (
+        _spread(rows)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(packed, "_block")
+        .select(*rows.columns, F.inline("_items"))
+    )
 
 
 def _spread(rows: DataFrame) -> DataFrame:
+    """Spark sizes tasks by their input, which gives too few for rows that are about to multiply."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)

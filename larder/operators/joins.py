@@ -1,19 +1,60 @@
-"""Joins of headers to lines and of events to versions that do not multiply rows needlessly."""
+"""Joins of headers to lines and of events to versions that hold up when one key has most rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.running import largest_group, look_back
+from larder.operators.running import look_back
+from larder.operators.skew import hot_key_hashes, piece_count
+from larder.storage.scratch import materialize
+
+How = Literal["inner", "left"]
 
 #: Up to this many versions of a key, testing each event against all of them is the cheaper way.
 MAX_VERSIONS_TO_TEST = 64
 
 
-def lookup(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(headers: DataFrame, lines: DataFrame, key: str, how: How = "inner") -> DataFrame:
+    """Join the headers and lines that have a ``key``, spreading each hot key over all tasks.
+
+    The rows of a key that is hot on one side are dealt into pieces, and its rows on the other side
+    are copied to every piece. Spark's own skew handling cannot do that for the lines of a left
+    join. Without hot keys this is the plain join.
+    """
+    headers, lines = headers.dropna(subset=key), lines.dropna(subset=key)
+    sides = headers.select(key, F.lit("headers")).union(lines.select(key, F.lit("lines")))
+    hot = hot_key_hashes(sides.toDF("key", "side"), ["key", "side"])
+    if not hot:
+        return headers.join(lines, key, how)
+    many_lines = F.xxhash64(key, F.lit("lines")).isin(hot)
+    many_headers = F.xxhash64(key, F.lit("headers")).isin(hot) & ~many_lines
+    headers = _with_pieces(headers, dealt=many_headers, copied=many_lines)
+    lines = _with_pieces(lines, dealt=many_lines, copied=many_headers)
+    return (
+        headers.join(lines.withColumn("_matched", F.lit(True)), [key, "_piece"], how)
+        # A copy that meets no line in its piece is not a header without lines.
+        .where(F.col("_matched") | ~many_lines)
+        .drop("_piece", "_matched")
+    )
+
+
+def _with_pieces(rows: DataFrame, dealt: Column, copied: Column) -> DataFrame:
+    count = F.lit(piece_count(rows.sparkSession))
+    # Unlike a random number, this is the same when a lost task is run again.
+    own_piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), count)
+    pieces = (
+        F.when(dealt, F.array(own_piece))
+        .when(copied, F.sequence(F.lit(0), count - 1))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return rows.withColumn("_piece", F.explode(pieces))
+
+
+def lookup(rows: DataFrame, entries: DataFrame, key: str, how: How = "inner") -> DataFrame:
     """Join ``rows`` to ``entries``, which have just been reduced to one row per text ``key``.
 
     Spark splits a skewed partition of a join only if both sides come straight from a shuffle,
@@ -24,7 +65,7 @@ def lookup(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") ->
 
 
 def counted_join(
-    headers: DataFrame, lines: DataFrame, key: str, sums: Sequence[str] = (), how: str = "inner"
+    headers: DataFrame, lines: DataFrame, key: str, sums: Sequence[str] = (), how: How = "inner"
 ) -> DataFrame:
     """What a join of headers and lines adds up to, without listing its pairs.
 
@@ -32,10 +73,9 @@ def counted_join(
     of the result stands for ``line_count`` rows of the plain join, and its ``sums`` are their
     totals. So copies on both sides multiply as numbers instead of as rows.
     """
-    has_key = F.col(key).isNotNull()
-    copies = headers.where(has_key).groupBy(*headers.columns).agg(F.count("*").alias("_copies"))
+    copies = headers.dropna(subset=key).groupBy(*headers.columns).agg(F.count("*").alias("_copies"))
     totals = (
-        lines.where(has_key)
+        lines.dropna(subset=key)
         .groupBy(*(column for column in lines.columns if column not in sums))
         .agg(F.count("*").alias("line_count"), *(F.sum(column).alias(column) for column in sums))
     )
@@ -59,19 +99,31 @@ def as_of_join(
 
     ``versions`` has one row per non-null ``key`` and ``since``. Events without one get nulls.
     """
+    long_histories = versions.groupBy(key).count().where(F.col("count") > max_versions)
+    join = _join_to_periods if long_histories.isEmpty() else _join_along_timeline
     added = [column for column in versions.columns if column != key]
-    if largest_group(versions, [key]) <= max_versions:
-        until = F.lead(since).over(Window.partitionBy(key).orderBy(since))
-        periods = versions.withColumn("_until", until).withColumnRenamed(key, "_key")
-        in_force = F.expr(f"{key} = _key AND {since} <= {time} AND coalesce({time} < _until, true)")
-        return events.join(periods, in_force, "left").select(*events.columns, *added)
-    # Long histories: sort versions and event times into one line and carry each version forward.
-    timeline = versions.select(
-        key, F.col(since).alias(time), F.struct(*added).alias("_version")
-    ).unionByName(events.select(key, time).dropna().distinct(), allowMissingColumns=True)
-    is_event = F.col("_version").isNull()
-    carried = look_back(
-        timeline, [key], [F.col(time), is_event], latest={"_found": F.col("_version")}
+    return join(events, versions, key, time, since).select(*events.columns, *added)
+
+
+def _join_to_periods(
+    events: DataFrame, versions: DataFrame, key: str, time: str, since: str
+) -> DataFrame:
+    """Test each event against the period of each version of its key."""
+    until = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    # Once stored, the periods have a known size, and a shuffle of their own if they are many.
+    periods = materialize(versions.withColumn("_until", until).withColumnRenamed(key, "_key"))
+    in_force = F.expr(f"{key} = _key AND {since} <= {time} AND coalesce({time} < _until, true)")
+    return events.join(periods, in_force, "left")
+
+
+def _join_along_timeline(
+    events: DataFrame, versions: DataFrame, key: str, time: str, since: str
+) -> DataFrame:
+    """Sort versions and events into one line per key, and carry each version forward."""
+    version = F.struct(*versions.drop(key).columns).alias("_version")
+    timeline = versions.select(key, F.col(since).alias(time), version).unionByName(
+        events, allowMissingColumns=True
     )
-    found = carried.where(is_event).select(key, time, "_found.*")
-    return events.join(found, [key, time], "left").select(*events.columns, *added)
+    is_event = F.col("_version").isNull()
+    carried = look_back(timeline, [key], [time, is_event], latest={"_found": F.col("_version")})
+    return carried.where(is_event).select(*events.columns, "_found.*")

@@ -1,106 +1,98 @@
 """Running sums and previous values over ordered groups of any size.
 
-A window gives each group to one task. When a group is too large for that, the rows are cut into
-consecutive slices. Each slice is scanned by itself, and a summary of one row per slice carries
-the totals and last values from slice to slice.
+A window gives each group to one task. The groups that are too large for that are cut into
+consecutive slices instead. Each slice is scanned by itself, and a summary of one row per slice
+carries the totals and last values from slice to slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.measures import or_zero
-from larder.session import shuffle_partitions
+from larder.operators.skew import hot_key_hashes, piece_count
 from larder.storage.scratch import materialize
 
-#: The session setting for the largest group that is left to a single task.
-MAX_GROUP_ROWS = "spark.larder.maxGroupRows"
-
-
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows of the most frequent key."""
-    return rows.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
+Named = Mapping[str, Column]
 
 
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-    merge_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    order: Sequence[Column | str],
+    sums: Named | None = None,
+    latest: Named | None = None,
 ) -> DataFrame:
     """Add columns that describe the rows before each row of its group.
 
     Each of ``sums`` adds up an expression over the earlier rows, giving 0 if there are none.
     Each of ``latest`` is the last non-null value that an expression had on an earlier row.
-    If rows of a group can tie in ``order``, ``merge_ties`` has to reduce them to one.
+    Rows that tie in ``order`` follow each other in any order. ``rows`` is read more than once.
     """
     sums, latest = sums or {}, latest or {}
-    spark = rows.sparkSession
-    if largest_group(rows, keys) <= int(spark.conf.get(MAX_GROUP_ROWS, "200000")):
-        # One shuffle serves both the merging and the window.
-        merged = merge_ties(rows.repartition(*keys))
-        return merged.withColumns(_over(_before(keys, order), sums, latest))
-    # The bounds of the ranges are sampled, so the slices are stored before they are read twice.
-    ranges = merge_ties(rows).repartitionByRange(shuffle_partitions(spark), *keys, *order)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    return look_back_in_slices(sliced, keys, "_slice", order, sums, latest).drop("_slice")
-
-
-def look_back_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_column: str,
-    order: Sequence[Column],
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """``look_back`` over groups that are ordered by ``slice_column`` and then by ``order``."""
-    sums, latest = sums or {}, latest or {}
-    in_slice = [*keys, slice_column]
-    place = F.row_number().over(Window.partitionBy(*in_slice).orderBy(*order))
-    summaries = (
-        rows.withColumn("_place", place)
-        .groupBy(*in_slice)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(
-                F.max_by(value, F.when(value.isNotNull(), F.col("_place"))).alias(name)
-                for name, value in latest.items()
-            ),
+    in_group = _earlier(keys, order, sums, latest)
+    hot = hot_key_hashes(rows, keys)
+    if not hot:
+        return rows.withColumns(in_group)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    sliced = _look_back_in_slices(_slices(rows.where(is_hot), keys, order), sums, latest)
+    return rows.where(~is_hot).withColumns(in_group).unionByName(sliced)
+
+
+def _earlier(
+    keys: Sequence[str], order: Sequence[Column | str], sums: Named, latest: Named
+) -> dict[str, Column]:
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: or_zero(F.sum(value).over(window)) for name, value in sums.items()},
+        **{name: F.last(value, ignorenulls=True).over(window) for name, value in latest.items()},
+    }
+
+
+def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``_slice``, which is a group and a number, and its ``_position`` in it.
+
+    Spark draws the bounds of the slices anew for each query, so the outcome is stored.
+    """
+    group = F.struct(*keys).alias("group")
+    # The partition that a row came from breaks ties, so that even a mass of copies is cut up.
+    return materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(piece_count(rows.sparkSession), *keys, *order, "_origin")
+        .sortWithinPartitions(*keys, *order)
+        .select(
+            *rows.columns,
+            F.struct(group, F.spark_partition_id().alias("number")).alias("_slice"),
+            F.monotonically_increasing_id().alias("_position"),
         )
     )
-    earlier_slices = _over(
-        _before(keys, [F.col(slice_column)]),
+
+
+def _look_back_in_slices(rows: DataFrame, sums: Named, latest: Named) -> DataFrame:
+    summaries = rows.groupBy("_slice").agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(
+            F.max_by(value, F.when(value.isNotNull(), F.col("_position"))).alias(name)
+            for name, value in latest.items()
+        ),
+    )
+    earlier_slices = _earlier(
+        ["_slice.group"],
+        ["_slice.number"],
         {name: F.col(name) for name in sums},
         {name: F.col(name) for name in latest},
     )
-    carried = summaries.select(
-        F.struct(*in_slice).alias("_part"),
-        F.struct(*(value.alias(name) for name, value in earlier_slices.items())).alias("_carried"),
+    # One row per slice: the size follows the number of tasks, not the data.
+    carried = summaries.withColumns(earlier_slices).select(
+        "_slice", F.struct(*earlier_slices).alias("_carried")
     )
     return (
-        rows.withColumns(_over(_before(in_slice, order), sums, latest))
-        .withColumn("_part", F.struct(*in_slice))
-        .join(carried, "_part")
+        rows.withColumns(_earlier(["_slice"], ["_position"], sums, latest))
+        .join(F.broadcast(carried), "_slice")
         .withColumns({name: F.col(name) + F.col("_carried")[name] for name in sums})
         .withColumns({name: F.coalesce(name, F.col("_carried")[name]) for name in latest})
-        .drop("_part", "_carried")
+        .drop("_slice", "_position", "_carried")
     )
-
-
-def _before(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _over(
-    window: WindowSpec, sums: Mapping[str, Column], latest: Mapping[str, Column]
-) -> dict[str, Column]:
-    return {
-        **{name: or_zero(F.sum(value).over(window)) for name, value in sums.items()},
-        **{name: F.last(value, ignorenulls=True).over(window) for name, value in latest.items()},
-    }

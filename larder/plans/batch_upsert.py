@@ -21,6 +21,11 @@ from larder.storage.scratch import materialize
 from larder.storage.table import Table, partition_label, partition_labels
 
 
+def takes_merges(dimension: Table) -> bool:
+    """Whether the dimension is stored with the dates of its snapshots."""
+    return dimension.version() is not None and "created_at" in dimension.read().columns
+
+
 def store_batches(dimension: Table, snapshots: DataFrame, run_time: datetime) -> None:
     """Store the latest snapshot of each batch in the form that ``merge_batches`` needs."""
     current = current_versions(snapshots, INVENTORY_BATCHES)
@@ -32,10 +37,10 @@ def merge_batches(dimension: Table, snapshots: DataFrame, run_time: datetime) ->
 
     The outcome is that of a rebuild from all snapshots, so stale and repeated ones change nothing.
     """
-    stored = dimension.read()
-    if "created_at" not in stored.columns:
+    if not takes_merges(dimension):
         raise ValueError(f"{dimension.name} has no snapshot dates; store it with store_batches")
-    changes = materialize(_changes(stored, materialize(current_versions(snapshots, INVENTORY_BATCHES))))
+    delivered = materialize(current_versions(snapshots, INVENTORY_BATCHES))
+    changes = materialize(_changes(dimension.read(), delivered))
     month = month_start("received_date")
     # A corrected receipt date moves a batch, so both its old and its new month are rewritten.
     places = changes.select(F.explode(F.array(partition_label(month), "stored_in")).alias("place"))
@@ -56,6 +61,7 @@ def _changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         *INVENTORY_BATCHES.columns, F.lit(False).alias("is_new")
     )
     stored_in = F.when(~F.col("is_new"), partition_label(month_start("received_date")))
+    # A batch has at most two rows here: its stored and its delivered winner.
     candidates = rivals.unionByName(delivered.withColumn("is_new", F.lit(True))).withColumn(
         "stored_in", F.max(stored_in).over(Window.partitionBy("batch_id"))
     )

@@ -1,37 +1,40 @@
 """Keep a stored report of sums up to date as rows arrive, however late and in whatever order.
 
-Each arrival is condensed and added to a log under a label of its own. The report records which
-version of the log it reflects, and catches up by adding the difference that the newer entries
-make. Both steps are atomic and skip what is already done, so an arrival may be offered again after
-a stop and still counts once. Only the report's partitions that change are rewritten.
+Each arrival is condensed and kept in a log beside the report. For the ids that it mentions, their
+figures so far are taken out of the report and their new figures are put in. Only the partitions
+that change are rewritten. They are committed together with the arrival's label, so an arrival may
+be offered again after a stop and still counts once.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from larder.storage.filesystem import escape_glob
 from larder.storage.scratch import materialize
-from larder.storage.table import partition_labels
-from larder.storage.warehouse import Warehouse
+from larder.storage.table import Table, partition_labels
 
 _MERGED = "merged-"
 
 
 class IncrementalReport(ABC):
-    """The report ``gold.<name>`` and its log ``silver.<name>_log``."""
+    """A report that is stored in ``table`` and takes in one arrival after another."""
 
-    #: The column by which new entries of the log relate to earlier ones.
+    #: The column by which new rows relate to earlier ones.
     entry_id: str
-    #: The key of the report, and its columns that differences are added to.
+    #: The key of the report, and its columns that add up.
     keys: tuple[str, ...]
     sums: tuple[str, ...]
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self.log = warehouse.table("silver", f"{name}_log")
-        self.report = warehouse.table("gold", name)
+    def __init__(self, table: Table) -> None:
+        self.table = table
 
     @abstractmethod
     def partition_by(self) -> Column:
@@ -39,59 +42,71 @@ class IncrementalReport(ABC):
 
     @abstractmethod
     def condense(self, rows: DataFrame) -> DataFrame:
-        """Reduce arriving rows to what the log has to remember of them."""
+        """Reduce rows to what has to be remembered of them, keeping their columns."""
 
     @abstractmethod
-    def difference(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
-        """Rows of ``keys`` and ``sums``: what ``new`` entries add, given the ``earlier`` ones."""
+    def figures(self, entries: DataFrame) -> DataFrame:
+        """What condensed rows contribute to the report: rows of ``keys`` and ``sums``."""
 
     @abstractmethod
     def finish(self, totals: DataFrame) -> DataFrame:
         """The report's rows for the totals per key."""
 
-    def first_report(self, entries: DataFrame) -> DataFrame:
-        """The report for the first entries of the log."""
-        return self.finish(self._total(self.difference(entries.limit(0), entries)))
+    def first_report(self, totals: DataFrame) -> DataFrame:
+        """The report's rows for the totals of the first arrival."""
+        return self.finish(totals)
+
+    def read(self) -> DataFrame:
+        """The report as it stands."""
+        return self.table.read()
 
     def add(self, label: str, rows: DataFrame) -> None:
         """Count ``rows`` in the report, unless an arrival with this label has been counted."""
-        if label not in self.log.partitions():
-            self.log.append(label, self.condense(rows))
-        self._catch_up()
+        log = self.table.log()
+        if label in log:
+            self.table.publish()
+            return
+        entries, folder = self.condense(rows), self.table.new_folder()
+        entries.write.parquet(folder)
+        new = self._entries([folder], entries.schema)
+        if not log:
+            report = self.first_report(self._total(self.figures(new)))
+            self.table.replace(report, self.partition_by(), {label: folder})
+            return
+        change = materialize(self._change(self._entries(log.values(), entries.schema), new))
+        touched = partition_labels(change, self.partition_by())
+        totals = self._total(self.table.read(touched).select(change.columns).union(change))
+        self.table.replace_partitions(
+            touched, self.finish(totals), self.partition_by(), {**log, label: folder}
+        )
 
     def merge_log(self, keep: str, at: int) -> None:
-        """Once there are ``at`` arrivals besides ``keep``, merge them into one set of files.
+        """Once there are ``at`` arrivals besides ``keep``, merge them into files sorted by id.
 
         Their labels are forgotten, so they must not be offered again.
         """
-        self._catch_up()
-        arrivals = {label for label in self.log.partitions() if not label.startswith(_MERGED)}
-        if len(small := arrivals - {keep}) >= at:
-            merged = self.log.read(small).orderBy(self.entry_id)
-            self.log.append(f"{_MERGED}{keep}", merged, instead_of=small)
-
-    def _catch_up(self) -> None:
-        log, report = self.log.version(), self.report.version()
-        if report is None:
-            self.report.replace(self.first_report(self.log.read()), self.partition_by(), log.number)
-            return
-        unseen = log.folders.keys() - self.log.version(report.reflects).folders
-        waiting = {label for label in unseen if not label.startswith(_MERGED)}
-        if not waiting:
-            self.report.publish()
-            return
-        new = self.log.read(waiting)
-        earlier = self._related(self.log.read(log.folders.keys() - waiting), new)
-        change = materialize(self._total(self.difference(earlier, new)))
-        touched = partition_labels(change, self.partition_by())
-        totals = self._total(self.report.read(touched).select(change.columns).union(change))
-        self.report.replace_partitions(touched, self.finish(totals), self.partition_by(), log.number)
-
-    def _related(self, entries: DataFrame, new: DataFrame) -> DataFrame:
+        log = dict(self.table.log())
+        small = [label for label in log if label != keep and not label.startswith(_MERGED)]
+        if len(small) >= at:
+            folder = self.table.new_folder()
+            entries = self.table.spark.read.parquet(*(escape_glob(log.pop(name)) for name in small))
+            self.condense(entries).orderBy(self.entry_id).write.parquet(folder)
+            self.table.replace_log({**log, f"{_MERGED}{keep}": folder})
+
+    def _entries(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self.table.spark.read.schema(schema).parquet(*map(escape_glob, folders))
+
+    def _change(self, logged: DataFrame, new: DataFrame) -> DataFrame:
+        """What the ``new`` entries add to each key whose sums they change."""
         # Ids mostly rise with time, so their range lets the scan skip most of the log's files.
         lowest, highest = new.agg(F.min(self.entry_id), F.max(self.entry_id)).first()
-        in_range = entries.where(F.col(self.entry_id).between(lowest, highest))
-        return in_range.join(new, self.entry_id, "left_semi")
+        in_range = logged.where(F.col(self.entry_id).between(lowest, highest))
+        earlier = materialize(in_range.join(new, self.entry_id, "left_semi"))
+        before = self.figures(self.condense(earlier))
+        after = self.figures(self.condense(earlier.unionByName(new)))
+        taken_back = before.withColumns({name: -F.col(name) for name in self.sums})
+        changes = reduce(or_, (F.col(name) != 0 for name in self.sums))
+        return self._total(after.unionByName(taken_back)).where(changes)
 
     def _total(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums))

@@ -1,4 +1,4 @@
-"""Multi-step jobs over an extract. Each works in a new scratch warehouse."""
+"""Multi-step jobs over an extract. Without a ``target``, each works in a new scratch warehouse."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import batch_upsert, rebuild
+from larder.plans.batch_upsert import merge_batches, store_batches, takes_merges
+from larder.plans.rebuild import inventory, rebuild_warehouse
 from larder.plans.revenue_refresh import BranchRevenueRefresh, sale_parts
 from larder.sources.extract import EXTRACT_TIME, Extract
 from larder.sources.schemas import INVENTORY_BATCHES
@@ -15,23 +16,24 @@ from larder.tables import Tables
 
 
 def warehouse_full_rebuild(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Build all three layers from the delivery alone, and list the 35 objects with their sizes."""
-    scratch = Warehouse.in_scratch(spark)
-    landing = Extract(spark, data_dir).land()
-    warehouse = rebuild.rebuild_warehouse(spark, landing, scratch.target, run_time, scratch.name)
-    return rebuild.inventory(warehouse)
+    return inventory(rebuild_warehouse(spark, Extract(spark, data_dir).land(), target, run_time))
 
 
 def dim_batches_upsert(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Merge the delivered snapshots into the batch dimension and show what became of each batch."""
+    """Merge the delivered snapshots into the batch dimension and show what became of each batch.
+
+    The first run on a target stores the dimension from the extract's bronze table.
+    """
     extract = Extract(spark, data_dir)
-    dimension = Warehouse.in_scratch(spark).table("silver", "dim_batches")
-    batch_upsert.store_batches(dimension, extract.bronze("inventory_batches"), run_time)
-    changes = batch_upsert.merge_batches(dimension, extract.delivered("inventory_batches"), run_time)
+    dimension = Warehouse(spark, target).table("silver", "dim_batches")
+    if not takes_merges(dimension):
+        store_batches(dimension, extract.bronze("inventory_batches"), run_time)
+    changes = merge_batches(dimension, extract.delivered("inventory_batches"), run_time)
     return (
         dimension.read()
         .select(INVENTORY_BATCHES.columns)
@@ -40,15 +42,17 @@ def dim_batches_upsert(
     )
 
 
-def branch_revenue_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the branch revenue report, then bring it up to date with the delivered sales."""
-    extract, tables = Extract(spark, data_dir), Tables(spark, data_dir)
-    warehouse, name = Warehouse.in_scratch(spark), "branch_revenue_refreshed"
-    revenue = BranchRevenueRefresh(
-        warehouse, name, tables.silver("dim_date"), tables.silver("dim_stores")
-    )
-    for label, read in (("history", extract.bronze), ("delivery", extract.delivered)):
+def branch_revenue_late_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Bring the stored branch revenue report up to date with the delivered sales.
+
+    The first run on a target stores the report from the extract's bronze tables. A delivery that
+    the report has already taken in adds nothing.
+    """
+    extract, silver = Extract(spark, data_dir), Tables(spark, data_dir).silver
+    table = Warehouse(spark, target).table("gold", "branch_revenue_refreshed")
+    revenue = BranchRevenueRefresh(table, silver("dim_date"), silver("dim_stores"))
+    for label, read in (("history", extract.bronze), (extract.delivery_id(), extract.delivered)):
         revenue.add(label, sale_parts(read("transactions"), read("transaction_lines")))
-    return warehouse.read("gold", name).selectExpr(
-        "date", "store_id", "tot_rev", "tot_prf", "line_count AS added_lines"
-    )
+    return revenue.read()

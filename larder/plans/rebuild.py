@@ -17,13 +17,13 @@ from larder.storage.warehouse import Warehouse
 
 
 def rebuild_warehouse(
-    spark: SparkSession, landing: str, target: str, run_time: datetime, name: str = "larder"
+    spark: SparkSession, landing: str, target: str | None, run_time: datetime
 ) -> Warehouse:
-    """Build all three layers afresh from the files in ``landing``.
+    """Build all three layers below ``target`` afresh from the files in ``landing``.
 
     Nothing of an earlier run is reused, so the job can simply be run again after a stop.
     """
-    warehouse = Warehouse(spark, target, name)
+    warehouse = Warehouse(spark, target)
     warehouse.reset()
     load.reset_tables(warehouse)
     update_warehouse(warehouse, landing, run_time)
@@ -31,7 +31,10 @@ def rebuild_warehouse(
 
 
 def update_warehouse(warehouse: Warehouse, landing: str, run_time: datetime) -> None:
-    """Load the files that are new, then rebuild silver and gold. The reports stay readable."""
+    """Load the files that are new, then rebuild silver and gold. The reports stay readable.
+
+    A faulty calendar stops the job before silver is touched, since published views read silver.
+    """
     load.load_files(warehouse, landing)
     bronze = partial(warehouse.read, "bronze")
     publish.check_calendar(bronze("dates"))
@@ -39,14 +42,14 @@ def update_warehouse(warehouse: Warehouse, landing: str, run_time: datetime) ->
     publish.publish_reports(warehouse, run_time)
 
 
-def open_warehouse(spark: SparkSession, target: str, name: str = "larder") -> Warehouse:
+def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
     """Make a built warehouse known to a session whose catalog does not outlive it."""
-    warehouse = Warehouse(spark, target, name)
-    for layer, tables in (("bronze", SOURCES), ("silver", SILVER_TABLES)):
-        for table in tables:
-            warehouse.table(layer, table).publish()
+    warehouse = Warehouse(spark, target)
+    for table in warehouse.stored_tables():
+        table.publish()
     register_format_phone(spark, warehouse.namespace("silver"))
-    publish.publish_reports(warehouse)
+    if all(warehouse.table("silver", name).version() for name in publish.SILVER_INPUTS):
+        publish.publish_reports(warehouse)
     return warehouse
 
 

@@ -6,20 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import week_start
-from larder.functions.measures import or_zero, sum_or_zero, sum_where
+from larder.functions.measures import or_zero, sum_or_zero
 from larder.gold.revenue import BRANCH_REVENUE_PROFIT
-from larder.operators.joins import lookup
 from larder.plans.incremental import IncrementalReport
-from larder.storage.warehouse import Warehouse
+from larder.storage.table import Table
 
 
 def sale_parts(transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """Headers and lines as rows of one table or stream. Only a header has a store and a date."""
     headers = transactions.selectExpr(
         "transaction_id", "store_id", "to_date(transaction_datetime) AS date"
-    ).where("store_id IS NOT NULL AND date IS NOT NULL")
-    both = headers.unionByName(lines.select("transaction_id", "line_total"), True)
-    return both.where("transaction_id IS NOT NULL")
+    ).dropna()
+    amounts = lines.dropna(subset="transaction_id").select("transaction_id", "line_total")
+    return headers.unionByName(amounts, allowMissingColumns=True).withColumn("parts", F.lit(1))
 
 
 class BranchRevenue(IncrementalReport):
@@ -33,10 +32,8 @@ class BranchRevenue(IncrementalReport):
     keys = ("date", "store_id")
     sums = ("line_count", "tot_rev")
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, dim_date: DataFrame, dim_stores: DataFrame
-    ) -> None:
-        super().__init__(warehouse, name)
+    def __init__(self, table: Table, dim_date: DataFrame, dim_stores: DataFrame) -> None:
+        super().__init__(table)
         self.dim_date = dim_date
         self.dim_stores = dim_stores
 
@@ -45,32 +42,16 @@ class BranchRevenue(IncrementalReport):
 
     def condense(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("transaction_id", "store_id", "date").agg(
-            F.count("*").alias("parts"), sum_or_zero("line_total").alias("amount")
+            sum_or_zero("line_total").alias("line_total"), F.sum("parts").alias("parts")
         )
 
-    def difference(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
-        entries = earlier.withColumn("is_new", F.lit(False)).unionByName(
-            new.withColumn("is_new", F.lit(True))
+    def figures(self, entries: DataFrame) -> DataFrame:
+        headers = entries.where("store_id IS NOT NULL").selectExpr(
+            "transaction_id", *self.keys, "parts AS copies"
         )
-        lines = (
-            entries.where("store_id IS NULL")
-            .groupBy("transaction_id")
-            .agg(
-                F.sum("parts").alias("all_lines"),
-                F.sum("amount").alias("all_amount"),
-                sum_where(F.col("is_new"), "parts").alias("new_lines"),
-                sum_where(F.col("is_new"), "amount").alias("new_amount"),
-            )
-        )
-        # A new header meets all the lines of its sale, an earlier one only those that are new.
-        return (
-            lookup(entries.where("store_id IS NOT NULL"), lines, "transaction_id")
-            .selectExpr(
-                *self.keys,
-                "parts * IF(is_new, all_lines, new_lines) AS line_count",
-                "parts * IF(is_new, all_amount, new_amount) AS tot_rev",
-            )
-            .where("line_count > 0")
+        lines = entries.where("store_id IS NULL").select("transaction_id", "parts", "line_total")
+        return headers.join(lines, "transaction_id").selectExpr(
+            *self.keys, "copies * parts AS line_count", "copies * line_total AS tot_rev"
         )
 
     def finish(self, totals: DataFrame) -> DataFrame:
@@ -85,15 +66,21 @@ class BranchRevenue(IncrementalReport):
 class BranchRevenueRefresh(BranchRevenue):
     """The full branch report, with a row for every day and store, refreshed by deliveries.
 
-    The first arrival is the history that the report starts from. ``line_count`` counts only the
-    sale lines that later deliveries added, and so shows which figures have been restated.
+    The first arrival is the history that the report starts from. ``added_lines`` counts only the
+    sale lines that later deliveries brought, and so shows which figures have been restated.
     """
 
-    def first_report(self, entries: DataFrame) -> DataFrame:
-        sales = self.difference(entries.limit(0), entries).selectExpr(
-            "store_id", "date AS transaction_datetime", "tot_rev AS line_total"
-        )
+    def first_report(self, totals: DataFrame) -> DataFrame:
         report = BRANCH_REVENUE_PROFIT.over(
-            dim_date=self.dim_date, dim_stores=self.dim_stores, fact_sales_transactions=sales
+            dim_date=self.dim_date,
+            dim_stores=self.dim_stores,
+            fact_sales_transactions=totals.selectExpr(
+                "store_id", "date AS transaction_datetime", "tot_rev AS line_total"
+            ),
         )
         return report.selectExpr(*self.keys, "0L AS line_count", "tot_rev", "tot_prf")
+
+    def read(self) -> DataFrame:
+        return self.table.read().selectExpr(
+            *self.keys, "tot_rev", "tot_prf", "line_count AS added_lines"
+        )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.quality import integrity, json_drift, reconciliation
+from larder.quality import integrity, json_drift, reconciliation, timeliness
 from larder.tables import Tables
 
 
@@ -30,8 +30,7 @@ def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose header and lines disagree, so that revenue or tax is lost or doubled."""
-    bronze = Tables(spark, data_dir).bronze
-    return reconciliation.unbalanced_sales(bronze("transactions"), bronze("transaction_lines"))
+    return reconciliation.unbalanced_sales(*Tables(spark, data_dir).sales())
 
 
 def ledger_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +44,20 @@ def waste_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.waste_log_against_ledger(
         silver("fact_inventory_transactions"), silver("fact_waste_tracking")
     )
+
+
+def purchase_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose quantity on the order differs from what was booked into stock."""
+    bronze = Tables(spark, data_dir).bronze
+    order_lines, ledger = bronze("purchase_order_lines"), bronze("inventory_ledger")
+    return reconciliation.unbooked_receipts(order_lines, ledger)
+
+
+def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-to-store transfers in which stock was lost or gained on the way."""
+    return reconciliation.unbalanced_transfers(Tables(spark, data_dir).bronze("inventory_ledger"))
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the event sales, stock movements and orders reach the warehouse."""
+    return timeliness.arrival_delays(Tables(spark, data_dir).bronze)

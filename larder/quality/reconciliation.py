@@ -45,17 +45,16 @@ def unbalanced_sales(transactions: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def balance_gaps(ledger: DataFrame) -> DataFrame:
-    """The ledger entries whose booked balance does not follow from their batch's previous one."""
+    """The ledger entries whose booked balance does not follow from their batch's previous one.
+
+    A repeated entry follows its twin in the order, so the same sort also removes the repeats.
+    """
     order = ["transaction_date", "ledger_id", "quantity_change", "quantity_after"]
-    entries = look_back(
-        ledger.select("batch_id", *order).dropna(),
-        ["batch_id"],
-        [F.col(column) for column in order],
-        latest={"previous_after": F.col("quantity_after")},
-        merge_ties=DataFrame.distinct,
-    )
+    entries, entry = ledger.select("batch_id", *order).dropna(), F.struct(*order)
     return (
-        entries.withColumn("previous_after", or_zero("previous_after"))
+        look_back(entries, ["batch_id"], order, latest={"previous": entry})
+        .where(~F.col("previous").eqNullSafe(entry))
+        .select(*entries.columns, or_zero("previous.quantity_after").alias("previous_after"))
         .selectExpr("*", "quantity_after - previous_after - quantity_change AS gap")
         .where(F.abs("gap") > QUANTITY_TOLERANCE)
     )
@@ -82,3 +81,44 @@ def waste_log_against_ledger(movements: DataFrame, waste_log: DataFrame) -> Data
         .agg(F.sum("booked").alias("ledger_quantity"), F.sum("logged").alias("logged_quantity"))
         .withColumn("outcome", outcome)
     )
+
+
+def unbooked_receipts(order_lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ingredients of each order for which purchasing and the ledger show other quantities."""
+    received = order_lines.where("received_date IS NOT NULL").selectExpr(
+        "purchase_order_id", "ingredient_id", "double(quantity_received) AS received_quantity"
+    )
+    booked = ledger.where("transaction_type = 'purchase'").selectExpr(
+        "reference_id AS purchase_order_id", "ingredient_id", "quantity_change AS booked_quantity"
+    )
+    return _disagreements(["purchase_order_id", "ingredient_id"], received=received, booked=booked)
+
+
+def unbalanced_transfers(ledger: DataFrame) -> DataFrame:
+    """The transfers that took another quantity out of one store than they brought into the next."""
+    sent = ledger.where("transaction_type = 'transfer_out'").selectExpr(
+        "reference_id AS transfer_id", "-quantity_change AS sent_quantity"
+    )
+    received = ledger.where("transaction_type = 'transfer_in'").selectExpr(
+        "reference_id AS transfer_id", "quantity_change AS received_quantity"
+    )
+    return _disagreements(["transfer_id"], sent=sent, received=received)
+
+
+def _disagreements(keys: list[str], **sides: DataFrame) -> DataFrame:
+    """The ``keys`` for which two sides' columns ``<side>_quantity`` add up differently.
+
+    A side without rows has a null total, and the ``problem`` is then ``not_<side>``.
+    """
+    columns = {side: f"{side}_quantity" for side in sides}
+    one, other = (rows.fillna(0, columns[side]) for side, rows in sides.items())
+    totals = (
+        one.unionByName(other, allowMissingColumns=True)
+        .dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(*(F.sum(column).alias(column) for column in columns.values()))
+    )
+    one_total, other_total = map(or_zero, columns.values())
+    absent = (F.when(F.col(column).isNull(), f"not_{side}") for side, column in columns.items())
+    different = totals.where(F.abs(one_total - other_total) > QUANTITY_TOLERANCE)
+    return different.withColumn("problem", F.coalesce(*absent, F.lit("different")))

@@ -8,15 +8,18 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins carry no broadcast hints: Spark picks the strategy from measured sizes and splits
-    # skewed partitions, even where the split costs a further shuffle.
+    # No table that can grow carries a broadcast hint: Spark picks the strategy from measured sizes
+    # and splits skewed partitions, even where the split costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load writes accepted and rejected rows side by side instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams accept rows however late they come, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

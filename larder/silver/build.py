@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import reduce
 
@@ -47,14 +47,14 @@ def derive(name: str, bronze: Bronze, run_time: datetime) -> DataFrame:
 
 
 def store_tables(
-    warehouse: Warehouse, bronze: Bronze, run_time: datetime, names: Iterable[str]
+    warehouse: Warehouse, bronze: Bronze, run_time: datetime, names: Collection[str]
 ) -> None:
     """Replace some silver tables. They read only bronze, so they are built side by side."""
 
     def store(name: str) -> None:
         warehouse.table("silver", name).replace(derive(name, bronze, run_time))
 
-    in_parallel(warehouse.spark, store, names)
+    in_parallel(warehouse.spark, store, sorted(names, key=list(SILVER_TABLES).index))
 
 
 def rebuild_silver(warehouse: Warehouse, bronze: Bronze, run_time: datetime) -> None:

@@ -136,4 +136,4 @@ def dim_date(dates: DataFrame) -> DataFrame:
         weather_code=("weather_code", BIGINT),
     )
     described = unpacked.withColumn("weather_description", describe_weather("weather_code"))
-    return described.drop("weather", "weather_code")
+    return described.drop("weather_code")

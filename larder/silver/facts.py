@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.documents import unpack_json
 from larder.functions.measures import pro_rata
 from larder.functions.values import BOOLEAN, TEXT
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, salted_join
 from larder.silver.audit import with_audit
 
 
@@ -65,31 +65,27 @@ def fact_sales_transactions(
     JSON is unpacked before the join: once per header, and only the wanted fields are shuffled.
     """
     line_tax = pro_rata("tax_amount", part="line_total", whole="total_amount")
-    return (
-        with_payment(transactions)
-        .join(with_customization(lines), "transaction_id")
-        .select(
-            "transaction_id",
-            "store_id",
-            "staff_id",
-            "product_id",
-            "transaction_datetime",
-            "quantity",
-            "unit_price",
-            "line_total",
-            line_tax.alias("line_tax"),
-            (F.col("line_total") + line_tax).alias("line_total_with_tax"),
-            "order_source",
-            "preparation_notes",
-            "customization_spice_level",
-            "customization_no_rice",
-            "customization_extra_sauce",
-            "payment_method",
-            "payment_card_type",
-            "payment_mobile_provider",
-        )
-        .transform(with_audit, run_time)
-    )
+    sold = salted_join(with_payment(transactions), with_customization(lines), "transaction_id")
+    return sold.select(
+        "transaction_id",
+        "store_id",
+        "staff_id",
+        "product_id",
+        "transaction_datetime",
+        "quantity",
+        "unit_price",
+        "line_total",
+        line_tax.alias("line_tax"),
+        (F.col("line_total") + line_tax).alias("line_total_with_tax"),
+        "order_source",
+        "preparation_notes",
+        "customization_spice_level",
+        "customization_no_rice",
+        "customization_extra_sauce",
+        "payment_method",
+        "payment_card_type",
+        "payment_mobile_provider",
+    ).transform(with_audit, run_time)
 
 
 def sale_totals(transactions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -119,28 +115,24 @@ def delivery_status() -> Column:
 
 def fact_purchase_orders(orders: DataFrame, lines: DataFrame, run_time: datetime) -> DataFrame:
     """Each order line with its order and its punctuality; an order without lines gives one row."""
-    return (
-        orders.where("purchase_order_id IS NOT NULL")
-        .join(lines, "purchase_order_id", "left")
-        .select(
-            "purchase_order_line_id",
-            "purchase_order_id",
-            "store_id",
-            "supplier_id",
-            "ingredient_id",
-            "quantity_ordered",
-            "quantity_received",
-            "unit_cost",
-            "line_total",
-            "order_date",
-            "expected_delivery_date",
-            "received_date",
-            days_variance(run_time).alias("days_variance"),
-            delivery_status().alias("delivery_status"),
-            "status",
-        )
-        .transform(with_audit, run_time)
-    )
+    ordered = salted_join(orders, lines, "purchase_order_id", "left")
+    return ordered.select(
+        "purchase_order_line_id",
+        "purchase_order_id",
+        "store_id",
+        "supplier_id",
+        "ingredient_id",
+        "quantity_ordered",
+        "quantity_received",
+        "unit_cost",
+        "line_total",
+        "order_date",
+        "expected_delivery_date",
+        "received_date",
+        days_variance(run_time).alias("days_variance"),
+        delivery_status().alias("delivery_status"),
+        "status",
+    ).transform(with_audit, run_time)
 
 
 def fact_waste_tracking(waste_log: DataFrame, run_time: datetime) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Silver jobs over a folder of bronze tables. Each stores into a new scratch warehouse."""
+"""Silver jobs over a warehouse or an extract.
+
+Each stores its tables below ``target``, or without one in a new scratch warehouse.
+"""
 
 from __future__ import annotations
 
@@ -14,18 +17,20 @@ from larder.tables import Tables
 
 
 def silver_layer_rebuild(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Store all twelve silver tables and count the rows and ids of each."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, target)
     build.rebuild_silver(warehouse, Tables(spark, data_dir).bronze, run_time)
     return build.table_counts(warehouse)
 
 
-def format_phone_function(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_phone_function(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Register the phone formatter for SQL and call it on every store and supplier record."""
     tables = Tables(spark, data_dir)
-    formatter = register_format_phone(spark, Warehouse.in_scratch(spark).namespace("silver"))
+    formatter = register_format_phone(spark, Warehouse(spark, target).namespace("silver"))
     return spark.sql(
         f"""
         SELECT *, {formatter}(phone_raw) AS phone
@@ -40,69 +45,93 @@ def format_phone_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_table(
-    spark: SparkSession, data_dir: str, name: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, name: str, target: str | None, run_time: datetime
 ) -> DataFrame:
-    """Store one silver table and read it back."""
-    warehouse = Warehouse.in_scratch(spark)
+    """Replace one silver table and read it back."""
+    warehouse = Warehouse(spark, target)
     build.store_tables(warehouse, Tables(spark, data_dir).bronze, run_time, [name])
     return warehouse.read("silver", name)
 
 
-def dim_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_suppliers(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The latest active record of each supplier, with a formatted phone number."""
-    return store_table(spark, data_dir, "dim_suppliers")
+    return store_table(spark, data_dir, "dim_suppliers", target, run_time)
 
 
-def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_stores(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The latest active record of each store, with its configuration unpacked."""
-    return store_table(spark, data_dir, "dim_stores")
+    return store_table(spark, data_dir, "dim_stores", target, run_time)
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The last updated record of each menu item, with margin and nutrition."""
-    return store_table(spark, data_dir, "dim_products")
+    return store_table(spark, data_dir, "dim_products", target, run_time)
 
 
-def dim_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_ingredients(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The latest active record of each ingredient."""
-    return store_table(spark, data_dir, "dim_ingredients")
+    return store_table(spark, data_dir, "dim_ingredients", target, run_time)
 
 
-def dim_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_batches(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The latest snapshot of each received batch."""
-    return store_table(spark, data_dir, "dim_batches")
+    return store_table(spark, data_dir, "dim_batches", target, run_time)
 
 
-def dim_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_recipes(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The most recently created record of each recipe."""
-    return store_table(spark, data_dir, "dim_recipes")
+    return store_table(spark, data_dir, "dim_recipes", target, run_time)
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """The calendar, with the weather unpacked and put into words."""
-    return store_table(spark, data_dir, "dim_date")
+    return store_table(spark, data_dir, "dim_date", target, run_time)
 
 
-def fact_inventory_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_inventory_transactions(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Every identified, dated stock movement with its signed value."""
-    return store_table(spark, data_dir, "fact_inventory_transactions")
+    return store_table(spark, data_dir, "fact_inventory_transactions", target, run_time)
 
 
-def fact_sales_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_transactions(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Each sale line with its header, its share of the tax, its customization and the payment."""
-    return store_table(spark, data_dir, "fact_sales_transactions")
+    return store_table(spark, data_dir, "fact_sales_transactions", target, run_time)
 
 
-def fact_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_purchase_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Each order line with its order, its days early or late and its delivery status."""
-    return store_table(spark, data_dir, "fact_purchase_orders")
+    return store_table(spark, data_dir, "fact_purchase_orders", target, run_time)
 
 
-def fact_waste_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_waste_tracking(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Every identified, dated waste event that staff reported."""
-    return store_table(spark, data_dir, "fact_waste_tracking")
+    return store_table(spark, data_dir, "fact_waste_tracking", target, run_time)
 
 
-def bridge_recipes_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_recipes_ingredients(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Every identified link between a recipe and an ingredient."""
-    return store_table(spark, data_dir, "bridge_recipes_ingredients")
+    return store_table(spark, data_dir, "bridge_recipes_ingredients", target, run_time)

@@ -6,6 +6,7 @@ and ``record_text``. It can be parsed as it is, or unpacked into a landing area.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ from larder.storage.filesystem import FileSystem, escape_glob, unique_name
 DELIVERY_DDL = (
     "record_id bigint, folder string, file_name string, record_no bigint, record_text string"
 )
-RECORDS_PER_VOLUME = 500_000
+#: A file with more records than this is landed in several volumes.
+RECORDS_PER_VOLUME = 100_000
 
 
 def records_of(delivery: DataFrame, source: Source) -> DataFrame:
@@ -55,15 +57,14 @@ def unpack(
     verbatim: bool = False,
     records_per_volume: int = RECORDS_PER_VOLUME,
 ) -> None:
-    """Write the delivery's files into the landing area. Existing files are never replaced.
+    """Write the delivery's files into the landing area. Files that are already there stay.
 
     A long file is cut into volumes, so that neither writing nor reading it falls to one task.
-    Spark writes into a hidden folder, and each file gets its name only when it is complete.
+    Spark writes into a hidden folder, and each volume gets its name only when it is complete.
     CSV readers pass over blank lines, so unless ``verbatim``, an empty record is written in quotes.
     """
     if not verbatim:
         delivery = delivery.replace("", '""', "record_text")
-    files = FileSystem(delivery.sparkSession, landing)
     staging = f"{landing}/_unpacking-{unique_name()}"
     volume = F.floor((F.col("record_no") - 1) / records_per_volume)
     part = F.concat_ws("~", F.url_encode("folder"), F.url_encode("file_name"), volume)
@@ -76,14 +77,18 @@ def unpack(
         .option("maxRecordsPerFile", 0)
         .text(staging, compression="none", lineSep="\n")
     )
-    destinations = {
-        written: f"{landing}/{_destination(written)}"
-        for written in files.matches(f"{escape_glob(staging)}/part=*/part-*")
-    }
-    for folder in {destination.rpartition("/")[0] for destination in destinations.values()}:
+    _move_into_place(FileSystem(delivery.sparkSession, landing), staging, landing)
+
+
+def _move_into_place(files: FileSystem, staging: str, landing: str) -> None:
+    written = files.matches(f"{escape_glob(staging)}/part=*/part-*")
+    sources = {f"{landing}/{_destination(path)}": path for path in written}
+    for folder in {destination.rpartition("/")[0] for destination in sources}:
         files.make_folder(folder)
-    for written, destination in destinations.items():
-        files.move(written, destination)
+    # In this order a file's first volume comes last, which tells a load that the file is whole.
+    for destination in sorted(sources, reverse=True):
+        with suppress(FileExistsError):
+            files.move(sources[destination], destination)
 
 
 def _destination(written: str) -> str:

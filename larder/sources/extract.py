@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources import delivery
+from larder.sources.landing import file_stream
 from larder.sources.schemas import SOURCES
 from larder.storage.filesystem import escape_glob
 from larder.storage.scratch import scratch_folder
@@ -16,7 +17,6 @@ from larder.storage.scratch import scratch_folder
 EXTRACT_TIME = datetime(2024, 4, 5)
 #: The sources that an extract holds only as records of its delivery.
 DELIVERED_ONLY = ("recipes", "recipe_ingredients", "waste_tracking")
-FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -35,14 +35,11 @@ class Extract:
             return self.delivered(source)
         return self.spark.read.schema(SOURCES[source].ddl).parquet(self._path(f"raw_{source}"))
 
-    def stream(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream(self, source: str) -> DataFrame:
         """The rows of a bronze table as a stream that also picks up files added later."""
         # Given as a pattern, the path of a stream may also be a single file.
-        return (
-            self.spark.readStream.schema(SOURCES[source].ddl)
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .parquet(self._path(f"{{raw_{source}}}"))
-        )
+        pattern = self._path(f"{{raw_{source}}}")
+        return file_stream(self.spark).schema(SOURCES[source].ddl).parquet(pattern)
 
     def delivery(self) -> DataFrame:
         """Every record of the delivery, as text."""
@@ -52,12 +49,19 @@ class Extract:
         """The typed rows that the delivery brings for a source."""
         return delivery.accepted_records(self.delivery(), SOURCES[source])
 
-    def land(self, source: str | None = None, verbatim: bool = False) -> str:
-        """Unpack the delivery, or one source's files, into a new landing area; return its path."""
+    def delivery_id(self) -> str:
+        """A name that depends only on the delivery's content, to recognize it if it comes again."""
+        (checksum,) = self.delivery().selectExpr("hex(bit_xor(xxhash64(*)))").first()
+        return f"delivery-{checksum}"
+
+    def land(
+        self, source: str | None = None, landing: str | None = None, verbatim: bool = False
+    ) -> str:
+        """Unpack the delivery, or one source's files; return the landing area, by default new."""
         records = self.delivery()
         if source:
             records = delivery.records_of(records, SOURCES[source])
-        landing = scratch_folder(self.spark, "landing")
+        landing = landing or scratch_folder(self.spark, "landing")
         delivery.unpack(records, landing, verbatim)
         return landing
 

@@ -2,7 +2,8 @@
 
 A landed file is known by its folder, relative to the landing area, and its name. A long file may
 come in volumes that are cut between records: ``x.csv`` with the header, then ``x.csv~1``,
-``x.csv~2`` and so on. Characters that file systems dislike are percent-encoded in names.
+``x.csv~2`` and so on. It has landed once ``x.csv`` is there, so that volume must come last.
+Characters that file systems dislike are percent-encoded in names.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from larder.sources import csv
 from larder.sources.large_files import split_records
@@ -21,8 +23,10 @@ from larder.sources.schemas import Source
 from larder.storage.filesystem import FileSystem, escape_glob
 
 VOLUME_MARK = "~"
-#: Up to this size a file is read by one task and without a shuffle; beyond it, by many.
-LARGE_FILE_BYTES = 1 << 30
+#: The session setting for the size up to which one task reads a file; beyond it, many do.
+LARGE_FILE_BYTES = "spark.larder.largeFileBytes"
+#: The session setting for the most files that a stream takes into one micro-batch.
+FILES_PER_BATCH = "spark.larder.filesPerBatch"
 
 
 def landed_path(folder: str, file_name: str, volume: int = 0) -> str:
@@ -62,16 +66,13 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
             F.sum("volume.size_bytes").alias("size_bytes"),
             F.collect_list("volume").alias("volumes"),
         )
+        .where(F.array_contains("volumes.has_header", True))
     )
 
 
-def read_landed(
-    spark: SparkSession,
-    files: Sequence[Row],
-    source: Source,
-    large_file_bytes: int = LARGE_FILE_BYTES,
-) -> DataFrame:
+def read_landed(spark: SparkSession, files: Sequence[Row], source: Source) -> DataFrame:
     """The checked rows of some of the files that ``list_files`` found."""
+    large_file_bytes = int(spark.conf.get(LARGE_FILE_BYTES, str(512 << 20)))
     groups: dict[tuple[bool, bool], list[str]] = {}
     for file in files:
         for volume in file.volumes:
@@ -86,19 +87,20 @@ def read_landed(
     return reduce(DataFrame.unionByName, checked)
 
 
-def stream_landed(
-    spark: SparkSession, landing: str, source: Source, files_per_batch: int
-) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for streams of files that takes a bounded number at a time, and files of any age."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(
+        maxFilesPerTrigger=spark.conf.get(FILES_PER_BATCH, "1000"), maxFileAge="36500d"
+    )
+
+
+def stream_landed(spark: SparkSession, landing: str, source: Source) -> DataFrame:
     """The checked rows of a source's files as a stream, in the order in which they land."""
 
     def volumes(suffix: str, header: bool) -> DataFrame:
-        reader = spark.readStream.options(
-            recursiveFileLookup=True,
-            pathGlobFilter=f"{{{','.join(source.file_names)}}}{suffix}",
-            maxFilesPerTrigger=files_per_batch,
-            # By default Spark ignores a file that is a week older than the newest one it has seen.
-            maxFileAge="36500d",
-        )
+        names = f"{{{','.join(source.file_names)}}}{suffix}"
+        reader = file_stream(spark).options(recursiveFileLookup=True, pathGlobFilter=names)
         return csv.read_files(reader, escape_glob(landing), source, header)
 
     return volumes("", header=True).unionByName(volumes(f"{VOLUME_MARK}[0-9]*", header=False))

@@ -1,8 +1,9 @@
-"""Cut a very large CSV file into records with many tasks.
+"""Cut very large CSV files into records with many tasks.
 
 Quoted fields may hold line breaks, so Spark's CSV reader gives each file to one task. Here the
-file is read as plain lines, block by block, and the few records that span lines are put together
-again. Only a line with an odd number of quotes can start or end such a record.
+files are read as plain lines, block by block, and the records that span lines are put together
+again. Only a line with an odd number of quotes can start or end such a record, so only those
+lines have to be sorted.
 """
 
 from __future__ import annotations
@@ -10,52 +11,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.running import look_back_in_slices
+from larder.functions.measures import or_zero
+from larder.operators.running import look_back
+from larder.storage.scratch import materialize
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+_LINE = ["file_path", "line_no"]
 
 
 def split_records(spark: SparkSession, paths: list[str], header: bool = True) -> DataFrame:
     """One row ``(file_path, record_text)`` per record of the files. Blank lines are skipped."""
-    lines = _with_quote_state(spark, paths)
-    spans_lines = F.col("continues") | F.col("opens")
-    single = lines.where(~spans_lines).select("file_path", "line_no", "text")
+    lines = _numbered_lines(spark, paths)
+    shared = materialize(_lines_of_long_records(lines))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = (
-        lines.where(spans_lines)
-        .groupBy("file_path", F.col("opens_before") + (~F.col("continues")).cast("int"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["text"], "\n").alias("text"))
-        .select(single.columns)
+    long_records = (
+        lines.join(shared, _LINE)
+        .groupBy("file_path", F.col("first_line").alias("line_no"))
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
     )
     return (
-        single.union(joined)
+        lines.join(shared, _LINE, "left_anti")
+        .select(long_records.columns)
+        .union(long_records)
         .where(F.col("line_no") >= int(header))
         .select("file_path", F.regexp_replace("text", r"\r\z", "").alias("record_text"))
         .where(F.col("record_text") != "")
     )
 
 
-def _with_quote_state(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files' lines, with whether each ``opens`` a quoted field or ``continues`` one."""
-    odd_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-        odd_quotes.alias("odd_quotes"),
-        (odd_quotes & F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).alias("opens"),
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files' lines, each with its ``line_no`` from 0 and whether it has ``odd_quotes``."""
+    # Spark may cut the files into other blocks for each query, so the positions are stored.
+    lines = materialize(
+        spark.read.text(paths, lineSep="\n").select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("text"),
+            (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("odd_quotes"),
+        )
     )
-    in_file = {"keys": ["file_path"], "slice_column": "block", "order": [F.col("position")]}
-    counted = look_back_in_slices(
-        lines, **in_file, sums={"line_no": F.lit(1), "opens_before": F.col("opens").cast("int")}
+    sizes = lines.groupBy("file_path", "block").agg(
+        F.min("position").alias("first_position"), F.count("*").alias("lines")
+    )
+    blocks = look_back(sizes, ["file_path"], ["block"], sums={"lines_before": F.col("lines")})
+    return lines.join(materialize(blocks), ["file_path", "block"]).selectExpr(
+        "file_path", "lines_before + position - first_position AS line_no", "text", "odd_quotes"
+    )
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each line that shares its record with other lines, with the record's ``first_line``."""
+    may_open = F.col("may_open")
+    odd_lines = look_back(
+        lines.where("odd_quotes").select(
+            *_LINE, F.col("text").rlike(_ENDS_IN_OPEN_FIELD).alias("may_open")
+        ),
+        ["file_path"],
+        ["line_no"],
+        sums={"openers": may_open.cast("int")},
+        latest={"first_line": F.col("line_no")},
     )
     # An odd line that cannot open a field leaves none open: it closes one or holds a stray quote.
-    # From there on, the lines that can open a field take turns to open and to close one.
-    settles = F.col("odd_quotes") & ~F.col("opens")
-    settled = look_back_in_slices(
-        counted, **in_file, latest={"opens_settled": F.when(settles, F.col("opens_before"))}
+    # From there on, the odd lines that can open a field take turns to open and to close one.
+    settled = look_back(
+        materialize(odd_lines),
+        ["file_path"],
+        ["line_no"],
+        latest={"settled_openers": F.when(~may_open, F.col("openers"))},
+    )
+    closes = (F.col("openers") - or_zero("settled_openers")) % 2 == 1
+    return settled.where(closes).select(
+        "file_path", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no")
     )
-    unsettled = F.col("opens_before") - F.coalesce("opens_settled", F.lit(0))
-    return settled.withColumn("continues", unsettled % 2 == 1)

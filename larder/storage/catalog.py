@@ -18,6 +18,7 @@ def quote(text: str) -> str:
 
 
 def create_namespace(spark: SparkSession, name: str, comment: str, location: str) -> None:
+    """Create a namespace unless it exists."""
     spark.sql(
         f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {quote(comment)} LOCATION {quote(location)}"
     )
@@ -34,6 +35,7 @@ def clear_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def register_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
+    """Create or replace a view."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {quote(comment)} AS {query}")
 
 
@@ -73,8 +75,8 @@ def repoint_table(
     def partition(label: str) -> str:
         return "" if label == WHOLE else f"PARTITION ({PARTITION} = {quote(label)})"
 
-    added = [f"{partition(label)} LOCATION {quote(after[label])}" for label in after.keys() - before]
-    dropped = [partition(label) for label in before.keys() - after]
+    added = [f"{partition(new)} LOCATION {quote(after[new])}" for new in after.keys() - before]
+    dropped = [partition(old) for old in before.keys() - after]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
     for label in before.keys() & after.keys():
@@ -87,5 +89,5 @@ def repoint_table(
 
 def _unregister(spark: SparkSession, name: str) -> None:
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not one of the warehouse's tables; dropping it would lose data")
+        raise ValueError(f"{name} is not a table of the warehouse; dropping it would lose data")
     spark.sql(f"DROP TABLE {name}")

@@ -44,6 +44,7 @@ class FileSystem:
         return found[len(found) - 1].getPath().toString() if found else None
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents unless they exist."""
         self._hadoop.mkdirs(self._path(path))
 
     def move(self, source: str, destination: str) -> None:
@@ -55,6 +56,7 @@ class FileSystem:
             raise OSError(f"could not move {source} to {destination}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.storage import catalog
-from larder.storage.catalog import PARTITION
+from larder.storage.catalog import PARTITION, WHOLE
 from larder.storage.filesystem import FileSystem, escape_glob, unique_name
 
+Folders = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -26,15 +28,14 @@ class Version:
 
     number: int
     columns: str
-    #: The folder of each partition. An unpartitioned table has the one label ``catalog.WHOLE``.
-    folders: dict[str, str]
-    #: For a table derived from another, the version of the other that it is up to date with.
-    reflects: int = 0
+    #: The folder of each partition. An unpartitioned table has the one label ``WHOLE``.
+    folders: Folders
+    #: For a table that is kept up to date, the folder of each input that it has taken in.
+    log: Folders
 
     def same_shape(self, other: Version) -> bool:
         """Whether both have the same columns and are both partitioned or both not."""
-        whole = catalog.WHOLE
-        return self.columns == other.columns and (whole in self.folders) == (whole in other.folders)
+        return self.columns == other.columns and (WHOLE in self.folders) == (WHOLE in other.folders)
 
 
 def partition_label(value: Column) -> Column:
@@ -56,21 +57,24 @@ class Table:
         self.root = root
         self.files = FileSystem(spark, root)
 
-    def version(self, number: int | None = None) -> Version | None:
-        """The given version, by default the newest; None if there is no such version."""
-        name = "[0-9]*" if number is None else f"{number:012d}"
-        path = self.files.last_match(f"{escape_glob(self.root)}/_versions/{name}.json")
+    def version(self) -> Version | None:
+        """The table's current state, None if it has never been stored."""
+        path = self.files.last_match(f"{escape_glob(self.root)}/_versions/[0-9]*.json")
         return Version(**json.loads(self.files.read_text(path))) if path else None
 
-    def partitions(self) -> set[str]:
+    def folders(self) -> Folders:
+        """The folder of each partition, by its label."""
+        current = self.version()
+        return current.folders if current else {}
+
+    def log(self) -> Folders:
+        """The folder of each input that the table has taken in, by its label."""
         current = self.version()
-        return set(current.folders) if current else set()
+        return current.log if current else {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions as they are now, whatever is written later."""
-        current = self.version()
-        if current is None:
-            raise FileNotFoundError(f"table {self.name} has not been stored in {self.root}")
+        current = self._stored_version()
         folders = [
             escape_glob(folder)
             for label, folder in current.folders.items()
@@ -78,34 +82,41 @@ class Table:
         ]
         return self.spark.read.schema(current.columns).parquet(*folders)
 
+    def new_folder(self) -> str:
+        """A path for files that count for nothing until a change refers to them."""
+        return f"{self.root}/{unique_name()}"
+
     def reset(self, columns: str) -> None:
         """Start again as an empty partitioned table with the given DDL columns."""
-        self._commit(columns, {})
+        self._commit(columns, {}, {})
 
     def replace(
-        self, rows: DataFrame, partition_by: Column | None = None, reflects: int = 0
+        self, rows: DataFrame, partition_by: Column | None = None, log: Folders | None = None
     ) -> None:
         """Make ``rows`` the table's whole content."""
-        if partition_by is None:
-            folders = {catalog.WHOLE: self._write(rows)}
-        else:
-            folders = self._write_partitioned(rows, partition_by)
-        self._commit(_columns(rows), folders, reflects)
+        self._commit(_columns(rows), self._write(rows, partition_by), log or {})
 
     def replace_partitions(
-        self, labels: Collection[str], rows: DataFrame, partition_by: Column, reflects: int = 0
+        self,
+        labels: Collection[str],
+        rows: DataFrame,
+        partition_by: Column,
+        log: Folders | None = None,
     ) -> None:
         """Make ``rows`` the content of the partitions ``labels``; the others keep their files."""
-        written = self._write_partitioned(rows, partition_by) if labels else {}
-        self._commit(_columns(rows), {**self._folders_except(labels), **written}, reflects)
+        kept = {label: folder for label, folder in self.folders().items() if label not in labels}
+        written = self._write(rows, partition_by) if labels else {}
+        self._commit(_columns(rows), {**kept, **written}, log or {})
 
-    def append(self, label: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
-        """Add ``rows`` as the partition ``label``, optionally in place of other partitions."""
-        self._commit(_columns(rows), {**self._folders_except(instead_of), label: self._write(rows)})
+    def add_partition(self, folder: str) -> None:
+        """Add a complete folder of Parquet files as a new partition."""
+        current = self._stored_version()
+        self._commit(current.columns, {**current.folders, unique_name(): folder}, current.log)
 
-    def attach(self, label: str, folder: str, columns: str) -> None:
-        """Add a folder of Parquet files that is already complete as the partition ``label``."""
-        self._commit(columns, {**self._folders_except(()), label: folder})
+    def replace_log(self, log: Folders) -> None:
+        """Record that the inputs behind the present rows now lie in other folders."""
+        current = self._stored_version()
+        self._commit(current.columns, current.folders, log)
 
     def publish(self) -> None:
         """Bring the catalog entry in line with what is stored, as a new session has to."""
@@ -113,27 +124,32 @@ class Table:
         if current and not self._is_published(current):
             self._register(current)
 
-    def _folders_except(self, labels: Collection[str]) -> dict[str, str]:
-        current = self.version()
-        folders = current.folders if current else {}
-        return {label: folder for label, folder in folders.items() if label not in labels}
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or unfinished changes that the table does not use any more."""
+        used = [*self.folders().values(), *self.log().values()]
+        written = self.files.matches(f"{escape_glob(self.root)}/[0-9a-f]*")
+        return [folder for folder in written if not any(path.startswith(folder) for path in used)]
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.root}/{unique_name()}"
-        rows.write.parquet(folder)
-        return folder
+    def _stored_version(self) -> Version:
+        current = self.version()
+        if current is None:
+            raise FileNotFoundError(f"table {self.name} has not been stored in {self.root}")
+        return current
 
-    def _write_partitioned(self, rows: DataFrame, partition_by: Column) -> dict[str, str]:
-        folder = f"{self.root}/{unique_name()}"
+    def _write(self, rows: DataFrame, partition_by: Column | None) -> Folders:
+        folder = self.new_folder()
+        if partition_by is None:
+            rows.write.parquet(folder)
+            return {WHOLE: folder}
         labelled = rows.withColumn(PARTITION, partition_label(partition_by))
         # Rebalancing merges small partitions into one file and spreads large ones over many tasks.
         labelled.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
         written = self.files.matches(f"{escape_glob(folder)}/{PARTITION}=*")
         return {path.rpartition("=")[2]: path for path in written}
 
-    def _commit(self, columns: str, folders: Mapping[str, str], reflects: int = 0) -> None:
+    def _commit(self, columns: str, folders: Folders, log: Folders) -> None:
         current = self.version()
-        version = Version(current.number + 1 if current else 1, columns, dict(folders), reflects)
+        version = Version(current.number + 1 if current else 1, columns, folders, log)
         path = f"{self.root}/_versions/{version.number:012d}.json"
         self.files.write_text(path, json.dumps(asdict(version), indent=1))
         if current and current.same_shape(version) and self._is_published(current):

@@ -7,10 +7,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.storage import catalog
-from larder.storage.filesystem import FileSystem, unique_name
+from larder.storage.filesystem import FileSystem, escape_glob, unique_name
 from larder.storage.scratch import scratch_folder
 from larder.storage.table import Table
 
+#: The session setting for the start of the three namespaces' names.
+WAREHOUSE_NAME = "spark.larder.warehouseName"
+
 LAYERS = {
     "bronze": "Typed rows as they were delivered",
     "silver": "Cleaned dimensions and facts",
@@ -19,31 +22,43 @@ LAYERS = {
 
 
 class Warehouse:
-    """Tables stored below ``target``, known to SQL as ``<name>_<layer>.<table>``."""
+    """Tables stored below ``target``, known to SQL as ``<name>_<layer>.<table>``.
+
+    Without a target it is a new, empty warehouse in the shared scratch folder, with namespaces of
+    its own, so a trial run never touches real tables.
+    """
 
-    def __init__(self, spark: SparkSession, target: str, name: str = "larder") -> None:
+    def __init__(self, spark: SparkSession, target: str | None = None) -> None:
+        name = spark.conf.get(WAREHOUSE_NAME, "larder")
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"{name!r} is not usable as the start of a namespace's name")
+        if target is None:
+            target, name = scratch_folder(spark, "warehouse"), f"{name}_{unique_name()}"
         self.spark = spark
         self.target = FileSystem(spark, target).absolute(target)
         self.name = name
         for layer, comment in LAYERS.items():
             catalog.create_namespace(spark, self.namespace(layer), comment, self.folder(layer))
 
-    @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared scratch folder, with namespaces of its own."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"larder_{unique_name()}")
-
     def namespace(self, layer: str) -> str:
+        """The name of a layer in the catalog."""
         return f"{self.name}_{layer}"
 
     def folder(self, *names: str) -> str:
+        """A path below the target."""
         return "/".join([self.target, *names])
 
     def table(self, layer: str, name: str) -> Table:
+        """A table of a layer, whether or not it has been stored yet."""
         return Table(self.spark, f"{self.namespace(layer)}.{name}", self.folder(layer, name))
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been stored below the target."""
+        found = FileSystem(self.spark, self.target).matches(
+            f"{escape_glob(self.target)}/*/*/_versions"
+        )
+        return [self.table(*path.split("/")[-3:-1]) for path in found]
+
     def read(self, layer: str, name: str) -> DataFrame:
         """A table or view by its name in the catalog, without any partition column."""
         return self.spark.table(f"{self.namespace(layer)}.{name}").drop(catalog.PARTITION)

@@ -1,19 +1,21 @@
-"""Reports over feeds in which a later version of a record replaces an earlier one."""
+"""Reports over feeds in which a later version of a record replaces an earlier one.
 
-from __future__ import annotations
+When a record's latest version changes, the old one's figures leave the report and the new one's
+enter it. A stale or repeated version changes nothing.
+"""
 
-from abc import abstractmethod
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import hour_start, week_start
 from larder.functions.measures import or_zero
-from larder.gold.stock import IN_STOCK, stock_status_sql
+from larder.gold.stock import IN_STOCK, STOCK_STATUS
 from larder.plans.incremental import IncrementalReport
 from larder.silver.dimensions import current_versions
-from larder.sources.schemas import INVENTORY_BATCHES, TRANSACTIONS, Source
-from larder.storage.warehouse import Warehouse
+from larder.sources.schemas import INVENTORY_BATCHES, TRANSACTIONS
+from larder.storage.table import Table
 
 #: The stock report is stored in this many parts, by store.
 STORE_BUCKETS = 16
@@ -24,47 +26,21 @@ def _exact(amount: str) -> Column:
     return or_zero(F.col(amount).try_cast("decimal(38, 15)"))
 
 
-class CorrectedReport(IncrementalReport):
-    """A report in which each record counts by its latest version.
-
-    When a record's latest version changes, the old one's figures are taken out of the report and
-    the new one's are put in. A stale or repeated version does both with the same figures.
-    """
-
-    source: Source
-
-    @property
-    def entry_id(self) -> str:
-        return self.source.columns[0]
-
-    @abstractmethod
-    def figures(self, records: DataFrame) -> DataFrame:
-        """What each record contributes: rows of ``keys`` and ``sums``."""
-
-    def condense(self, rows: DataFrame) -> DataFrame:
-        return current_versions(rows, self.source)
-
-    def first_report(self, entries: DataFrame) -> DataFrame:
-        return self.finish(self._total(self.figures(self.condense(entries))))
-
-    def difference(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
-        before = self.figures(self.condense(earlier))
-        after = self.figures(self.condense(earlier.unionByName(new)))
-        return after.unionByName(before.withColumns({name: -F.col(name) for name in self.sums}))
-
-
-class HourlyTakings(CorrectedReport):
+class HourlyTakings(IncrementalReport):
     """Sales, takings and tax per store and clock hour, from sale headers."""
 
-    source = TRANSACTIONS
+    entry_id = "transaction_id"
     keys = ("store_id", "hour_start")
     sums = ("sale_count", "takings", "tax")
 
     def partition_by(self) -> Column:
         return week_start("hour_start")
 
-    def figures(self, records: DataFrame) -> DataFrame:
-        return records.where("store_id IS NOT NULL AND transaction_datetime IS NOT NULL").select(
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return current_versions(rows, TRANSACTIONS)
+
+    def figures(self, entries: DataFrame) -> DataFrame:
+        return entries.dropna(subset=["store_id", "transaction_datetime"]).select(
             "store_id",
             hour_start("transaction_datetime").alias("hour_start"),
             F.lit(1).alias("sale_count"),
@@ -76,30 +52,30 @@ class HourlyTakings(CorrectedReport):
         return totals.where("sale_count > 0")
 
     def read(self) -> DataFrame:
-        """The report as it stands."""
         amounts = {name: F.col(name).cast("double") for name in ("takings", "tax")}
-        return self.report.read().withColumns(amounts)
+        return self.table.read().withColumns(amounts)
 
 
-class StockLevels(CorrectedReport):
+class StockLevels(IncrementalReport):
     """Batches, quantity and stock status per store and ingredient, from batch snapshots."""
 
-    source = INVENTORY_BATCHES
+    entry_id = "batch_id"
     keys = ("store_id", "ingredient_id")
     sums = ("batch_count", "measured_batches", "quantity")
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, dim_stores: DataFrame, dim_ingredients: DataFrame
-    ) -> None:
-        super().__init__(warehouse, name)
+    def __init__(self, table: Table, dim_stores: DataFrame, dim_ingredients: DataFrame) -> None:
+        super().__init__(table)
         self.dim_stores = dim_stores
         self.dim_ingredients = dim_ingredients
 
     def partition_by(self) -> Column:
         return F.pmod(F.xxhash64("store_id"), F.lit(STORE_BUCKETS))
 
-    def figures(self, records: DataFrame) -> DataFrame:
-        return records.where(IN_STOCK).select(
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return current_versions(rows, INVENTORY_BATCHES)
+
+    def figures(self, entries: DataFrame) -> DataFrame:
+        return entries.where(IN_STOCK).select(
             *self.keys,
             F.lit(1).alias("batch_count"),
             F.col("quantity_remaining").isNotNull().cast("int").alias("measured_batches"),
@@ -107,19 +83,15 @@ class StockLevels(CorrectedReport):
         )
 
     def finish(self, totals: DataFrame) -> DataFrame:
-        on_hand = "IF(measured_batches > 0, double(quantity), NULL)"
+        on_hand = F.when(F.col("measured_batches") > 0, F.col("quantity").cast("double"))
         return (
             totals.where("batch_count > 0")
             .join(self.dim_stores, "store_id", "left_semi")
             .join(self.dim_ingredients, "ingredient_id")
-            .selectExpr(
-                *self.keys,
-                *self.sums,
-                f"{on_hand} AS total_quantity_on_hand",
-                f"{stock_status_sql(on_hand)} AS stock_status",
-            )
+            .withColumn("total_quantity_on_hand", on_hand)
+            .withColumn("stock_status", F.expr(STOCK_STATUS))
+            .select(*self.keys, *self.sums, "total_quantity_on_hand", "stock_status")
         )
 
     def read(self) -> DataFrame:
-        """The report as it stands."""
-        return self.report.read().drop("measured_batches", "quantity")
+        return self.table.read().drop("measured_batches", "quantity")

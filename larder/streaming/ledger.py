@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.silver.facts import valued_movements
 from larder.sources import csv
-from larder.sources.extract import FILES_PER_BATCH
 from larder.sources.landing import stream_landed
 from larder.sources.schemas import INVENTORY_LEDGER
 from larder.storage.warehouse import Warehouse
@@ -15,17 +14,12 @@ from larder.streaming.run import resumable
 LIVE_MOVEMENTS = "live_inventory_transactions"
 
 
-def ingest_ledger(
-    warehouse: Warehouse,
-    landing: str,
-    every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Append the valued movements of landed ledger files to ``silver.live_inventory_transactions``.
+def ingest_ledger(warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
+    """Append the valued movements of landed ledger files to the silver table ``LIVE_MOVEMENTS``.
 
     The stream has no state and no shuffle. Spark's file sink commits each batch exactly once.
     """
-    checked = stream_landed(warehouse.spark, landing, INVENTORY_LEDGER, files_per_batch)
+    checked = stream_landed(warehouse.spark, landing, INVENTORY_LEDGER)
     movements = valued_movements(csv.accepted(checked, INVENTORY_LEDGER))
     table = warehouse.table("silver", LIVE_MOVEMENTS)
     writer = resumable(movements, table.root, every)

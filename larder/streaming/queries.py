@@ -1,4 +1,8 @@
-"""Streams over an extract. Each runs in a new scratch warehouse until its input is worked off."""
+"""Streams over an extract. Each works off the files that have arrived and then stops.
+
+Run again on the same ``target``, a stream resumes with the files that have been added since.
+Without a target it starts from nothing in a new scratch warehouse.
+"""
 
 from __future__ import annotations
 
@@ -14,56 +18,53 @@ from larder.streaming.waste import track_waste
 from larder.tables import Tables
 
 
-def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delivered ledger files into a table of valued movements."""
-    warehouse = Warehouse.in_scratch(spark)
-    ingest_ledger(warehouse, Extract(spark, data_dir).land("inventory_ledger")).awaitTermination()
+def stream_ledger_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Land the delivered ledger files and stream them into a table of valued movements."""
+    warehouse = Warehouse(spark, target)
+    landing = Extract(spark, data_dir).land("inventory_ledger", warehouse.folder("landing"))
+    ingest_ledger(warehouse, landing).awaitTermination()
+    spark.catalog.refreshTable(warehouse.table("silver", LIVE_MOVEMENTS).name)
     return warehouse.read("silver", LIVE_MOVEMENTS)
 
 
-def stream_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_branch_revenue(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Daily branch revenue from separate streams of sale headers and lines."""
-    extract, tables = Extract(spark, data_dir), Tables(spark, data_dir)
-    revenue = BranchRevenue(
-        Warehouse.in_scratch(spark),
-        "live_branch_revenue",
-        tables.silver("dim_date"),
-        tables.silver("dim_stores"),
-    )
-    parts = sale_parts(extract.stream("transactions"), extract.stream("transaction_lines"))
+    stream, silver = Extract(spark, data_dir).stream, Tables(spark, data_dir).silver
+    table = Warehouse(spark, target).table("gold", "live_branch_revenue")
+    revenue = BranchRevenue(table, silver("dim_date"), silver("dim_stores"))
+    parts = sale_parts(stream("transactions"), stream("transaction_lines"))
     keep_current(revenue, parts).awaitTermination()
-    return revenue.report.read()
+    return revenue.read()
 
 
-def stream_hourly_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_takings(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Hourly takings per store from a till feed that resends and corrects its sale headers."""
-    takings = HourlyTakings(Warehouse.in_scratch(spark), "live_hourly_takings")
+    takings = HourlyTakings(Warehouse(spark, target).table("gold", "live_hourly_takings"))
     keep_current(takings, Extract(spark, data_dir).stream("transactions")).awaitTermination()
     return takings.read()
 
 
-def stream_waste_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_waste_cost(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Waste cost per day, store and category from a stream of ledger rows, late ones included."""
-    tables = Tables(spark, data_dir)
-    report = Warehouse.in_scratch(spark).table("gold", "live_waste_cost")
+    silver = Tables(spark, data_dir).silver
+    table = Warehouse(spark, target).table("gold", "live_waste_cost")
+    ledger = Extract(spark, data_dir).stream("inventory_ledger")
     track_waste(
-        report,
-        Extract(spark, data_dir).stream("inventory_ledger"),
-        tables.silver("dim_date"),
-        tables.silver("dim_stores"),
-        tables.silver("dim_ingredients"),
+        table, ledger, silver("dim_date"), silver("dim_stores"), silver("dim_ingredients")
     ).awaitTermination()
-    return report.read()
+    return table.read()
 
 
-def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_levels(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each store's stock status from a stream of batch snapshots that may come out of order."""
-    tables = Tables(spark, data_dir)
-    levels = StockLevels(
-        Warehouse.in_scratch(spark),
-        "live_stock_levels",
-        tables.silver("dim_stores"),
-        tables.silver("dim_ingredients"),
-    )
+    silver = Tables(spark, data_dir).silver
+    table = Warehouse(spark, target).table("gold", "live_stock_levels")
+    levels = StockLevels(table, silver("dim_stores"), silver("dim_ingredients"))
     keep_current(levels, Extract(spark, data_dir).stream("inventory_batches")).awaitTermination()
     return levels.read()

@@ -35,4 +35,4 @@ def keep_current(
         report.add(label, batch)
         report.merge_log(keep=label, at=batches_per_merge)
 
-    return resumable(stream, report.report.root, every).foreachBatch(add).start()
+    return resumable(stream, report.table.root, every).foreachBatch(add).start()

@@ -60,5 +60,6 @@ def _upsert(report: Table, updated: DataFrame) -> None:
     updated = materialize(updated)
     weeks = partition_labels(updated, week)
     stored = report.read(weeks)
-    kept = stored.join(updated, [stored[key].eqNullSafe(updated[key]) for key in _KEYS], "left_anti")
+    same_key = [stored[key].eqNullSafe(updated[key]) for key in _KEYS]
+    kept = stored.join(updated, same_key, "left_anti")
     report.replace_partitions(weeks, kept.unionByName(updated), week)

@@ -26,18 +26,30 @@ class Tables:
         self.run_time = run_time
 
     def bronze(self, source: str) -> DataFrame:
+        """The typed, uncleaned rows of a source."""
         stored = self._table("bronze", source)
         if stored.version():
             return stored.read()
         return Extract(self.spark, self.folder).bronze(source)
 
     def silver(self, name: str) -> DataFrame:
+        """A cleaned dimension or fact."""
         stored = self._table("silver", name)
         return stored.read() if stored.version() else derive(name, self.bronze, self.run_time)
 
-    def gold(self, report: Report) -> DataFrame:
-        """A report's rows, unsorted and without publishing anything."""
-        return report.over(self.run_time, **{name: self._input(name) for name in report.inputs})
+    def gold(self, report: Report, as_view: bool = False) -> DataFrame:
+        """A report's rows, unsorted.
+
+        With ``as_view``, it and the reports that it reads also become views of the session.
+        """
+        inputs = {
+            name: self.gold(REPORTS[name], as_view) if name in REPORTS else self._for_reports(name)
+            for name in report.inputs
+        }
+        rows = report.over(self.run_time, **inputs)
+        if as_view:
+            rows.createOrReplaceTempView(report.name)
+        return rows
 
     def sales(self) -> tuple[DataFrame, DataFrame]:
         """Sale headers and their lines."""
@@ -47,9 +59,7 @@ class Tables:
         """Purchase orders and their lines."""
         return self.bronze("purchase_orders"), self.bronze("purchase_order_lines")
 
-    def _input(self, name: str) -> DataFrame:
-        if name in REPORTS:
-            return self.gold(REPORTS[name])
+    def _for_reports(self, name: str) -> DataFrame:
         if name == "fact_sales_transactions" and not self._table("silver", name).version():
             # The reports only sum this fact, so there is no need to derive it line by line.
             return sale_totals(*self.sales())

@@ -21,8 +21,9 @@ MOMENTS = [
     for day in (date(2024, 3, 10), *CALENDAR[:5], date(2024, 2, 28))
     for clock in (time(2, 30), time.min, time.max)
 ]
+TEXTS = ["b", "a", "B", 'say "hi", twice', "two\nlines", "back\\slash\\", " NULL", "é", "😀", "～"]
 VALUES_BY_TYPE = {
-    "string": ["b", "a", "B", 'say "hi", twice', "two\nlines", "back\\slash\\", " NULL", "é", "😀", "～"],
+    "string": TEXTS,
     "double": [2.5, 0.0, -1.25, 8.0, 0.125, 40.0],
     "bigint": [3, 0, -1, 10, 25],
     "int": [1, 4],
@@ -47,10 +48,10 @@ VALUES_BY_COLUMN = {
     "phone": ["(02) 5550-1234", "+61", "6125550123", "０２ ５５５０ 1234", "02+5550+1234", "n/a"],
 }
 DOCUMENTS = [
-    '{"profile": "mall", "method": "card", "spice_level": "mild", "no_rice": true, "weather_code": 3}',
+    '{"profile":"mall","method":"card","spice_level":"mild","no_rice":true,"weather_code":3}',
     '{"seating_capacity": 40.5, "waste_rate": "0.05", "weather_code": 60.5, "spice_level": 2}',
     '{"seating_capacity": "-2.5", "waste_rate": "high", "weather_code": "95", "no_rice": "true"}',
-    '{"nutritional_info": {"calories": "310.5", "carbs": 1e1, "protein": null}, "spice_level": "B"}',
+    '{"nutritional_info":{"calories":"310.5","carbs":1e1,"protein":null},"spice_level":"B"}',
     '{"nutritional_info": [1, {"calories": 5}], "popularity_score": 0.5, "temp_max_c": -3}',
     '{"nutritional_info": "none", "spice_level": 4, "extra_sauce": "maybe", "card_type": "d\\"x"}',
     '{"Profile": "mall", "METHOD": "cash", "method": null, "extra_sauce": true, "tr\\u00e8s": {}}',

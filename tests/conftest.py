@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from larder.operators.skew import HOT_KEY_ROWS
 from larder.session import build_session
 from larder.storage.warehouse import Warehouse
+from tests.awkward import write_awkward_extract
+from tests.support import write_extract
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(folder),
+            "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.checkpoint.dir": str(folder / "shared"),
             # A zone with daylight saving shows up anything that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -34,9 +38,19 @@ def samples():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def extracts(samples, tmp_path_factory):
+    """The folders of a realistic extract, of one full of odd rows and of one without any rows."""
+    return {
+        "sample": str(samples / "sf0.01"),
+        "awkward": write_awkward_extract(tmp_path_factory.mktemp("awkward"), seed=1),
+        "empty": write_extract(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def warehouse(spark):
-    return Warehouse.in_scratch(spark)
+    return Warehouse(spark)
 
 
 @pytest.fixture
@@ -55,3 +69,9 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Have small inputs take the routes of large ones: no broadcasts, and hot keys are split."""
+    configure({HOT_KEY_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})

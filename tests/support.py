@@ -49,7 +49,8 @@ def write_extract(folder, files=None, **tables):
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     for source in SOURCES.keys() - DELIVERED_ONLY:
-        pq.write_table(arrow_table(source, tables.pop(source, [])), folder / f"raw_{source}.parquet")
+        rows = arrow_table(source, tables.pop(source, []))
+        pq.write_table(rows, folder / f"raw_{source}.parquet")
     assert not tables
     records = [
         {"folder": place, "file_name": name, "record_no": number, "record_text": text}
@@ -103,7 +104,18 @@ def assert_as_specified(result, name, folder):
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def _physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result):
     """Run ``result`` and give the physical plan that Spark settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return _physical_plan(result).split("== Initial Plan ==")[0]
+
+
+def assert_scalable(result):
+    """The plan pairs no rows without a key and sends none through Python one at a time."""
+    plan = _physical_plan(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
