@@ -7,7 +7,8 @@ import pytest
 
 from larder.operators.skew import HOT_KEY_ROWS
 from larder.session import build_session
-from larder.storage.warehouse import Warehouse
+from larder.storage.filesystem import unique_name
+from larder.storage.warehouse import WAREHOUSE_NAME, Warehouse
 from tests.awkward import write_awkward_extract
 from tests.support import write_extract
 
@@ -75,3 +76,15 @@ def configure(spark):
 def as_if_large(configure):
     """Have small inputs take the routes of large ones: no broadcasts, and hot keys are split."""
     configure({HOT_KEY_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def own_namespaces(configure):
+    """Keep a test's warehouse apart from those of other tests in the catalog."""
+    configure({WAREHOUSE_NAME: f"test_{unique_name()}"})
+
+
+@pytest.fixture
+def target(tmp_path, own_namespaces):
+    """The folder of a warehouse that several runs share."""
+    return str(tmp_path / "warehouse")

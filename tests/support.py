@@ -1,7 +1,9 @@
 """Build small inputs and compare results."""
 
 import math
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -119,3 +121,19 @@ def assert_scalable(result):
     plan = _physical_plan(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+def stop_at(owner, method, call=1):
+    """A context in which the given call of a method raises ``Stop`` instead of running."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) == call:
+            raise Stop(f"stopped at {method}")
+        return original(*arguments, **options)
+
+    return patch.object(owner, method, interrupted)
