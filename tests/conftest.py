@@ -34,16 +34,12 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples():
-    """The folder that holds the sample extracts."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def extracts(samples, tmp_path_factory):
-    """The folders of a realistic extract, of one full of odd rows and of one without any rows."""
+def extracts(tmp_path_factory):
+    """The folders of two realistic extracts, of one full of odd rows and of one without any rows."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
         "awkward": write_awkward_extract(tmp_path_factory.mktemp("awkward"), seed=1),
         "empty": write_extract(tmp_path_factory.mktemp("empty")),
     }

@@ -42,6 +42,12 @@ def arrow_table(source, rows):
     return pa.Table.from_pylist(rows, schema)
 
 
+def csv_record(source, row):
+    """One record of a source from a dict of values that need no quotes."""
+    values = (row.get(column) for column in SOURCES[source].columns)
+    return ",".join("" if value is None else str(value) for value in values)
+
+
 def frame(spark, source, rows):
     return spark.createDataFrame(arrow_table(source, rows), SOURCES[source].ddl)
 
