@@ -3,7 +3,8 @@
 One shelf's history is short and lumpy, so a single regression is fitted over all shelves. It sees
 the shelf's recent use, the use that the store's size and the ingredient's popularity suggest, and
 the stock that is there to be used. Its examples are the same features as they stood at the start
-of each of the last few weeks, with the use that then followed.
+of each of the last few weeks, with the use that then followed. The busier a shelf is, the less the
+other shelves can tell about it, and the more its forecast rests on its own recent use instead.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from larder.models.learning import finite, fit_linear
 from larder.operators.grid import each_item
 from larder.storage.scratch import materialize
 
+#: The regression learns from this many past weeks.
 TRAINING_WEEKS = 4
+#: A shelf's own recent use counts half once it rests on this many movements.
+MOVEMENTS_FOR_HALF_TRUST = 300
 
 
 def forecast_demand(
@@ -32,16 +36,23 @@ def forecast_demand(
     shelves = each_item(dim_stores.select("store_id"), dim_ingredients.select("ingredient_id"))
     states = _with_peers(materialize(_weekly_states(shelves, movements, start)))
     examples = states.where("weeks_back > 0 AND baseline + peer_use + stock > 0")
-    forecast = F.col("baseline")
-    if not examples.isEmpty():
-        # Errors grow with turnover; the weights keep a few busy shelves from ruling the fit.
-        weight = 1 / (1 + F.abs("peer_use"))
-        forecast = fit_linear(examples, _features(), F.col("actual"), 0.01, weight, intercept=False)
+    forecast = F.col("baseline") if examples.isEmpty() else _fit(examples)
     return states.where("weeks_back = 0").select(
         *SHELF, "actual", "baseline", F.greatest(finite(forecast), F.lit(0)).alias("forecast")
     )
 
 
+def _fit(examples: DataFrame) -> Column:
+    """The forecast as an expression over a shelf's state."""
+    trust = F.col("movements") / (F.col("movements") + MOVEMENTS_FOR_HALF_TRUST)
+    own_part = trust * (F.col("last_week") + F.col("baseline")) / 2
+    features = [(1 - trust) * feature for feature in _features()]
+    # Errors grow with turnover; the weights keep a few busy shelves from ruling the fit.
+    weight = 1 / (1 + F.abs("peer_use"))
+    rest = F.col("actual") - own_part
+    return own_part + fit_linear(examples, features, rest, 0.01, weight, intercept=False)
+
+
 def _features() -> list[Column]:
     stock, turnover = F.col("stock"), F.col("turnover")
     return [
@@ -65,6 +76,7 @@ def _weekly_states(shelves: DataFrame, movements: DataFrame, start: date) -> Dat
             sum(IF(week = {-back}, used, 0)) AS actual,
             sum(IF(week = {-back - 1}, used, 0)) AS last_week,
             sum(IF(week BETWEEN {-back - 4} AND {-back - 1}, used, 0)) / 4 AS baseline,
+            count_if(week BETWEEN {-back - 4} AND {-back - 1} AND used > 0) AS movements,
             sum(IF(week = {-back - 1}, received, 0)) AS received,
             greatest(sum(IF(week < {-back}, quantity_change, 0)), 0) AS stock)""")
 

@@ -35,9 +35,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def extracts(tmp_path_factory):
-    """The folders of two realistic extracts, of one full of odd rows and of one without any rows."""
+    """The folders of three realistic extracts, of one full of odd rows and of an empty one."""
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
+        "small": str(samples / "sf0.001"),
         "sample": str(samples / "sf0.01"),
         "large": str(samples / "sf0.1"),
         "awkward": write_awkward_extract(tmp_path_factory.mktemp("awkward"), seed=1),

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from larder.sources.extract import DELIVERED_ONLY
 from larder.sources.schemas import SOURCES
-from larder.specification import specification
+from larder.specification import specification, with_statements
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -49,6 +49,7 @@ def csv_record(source, row):
 
 
 def frame(spark, source, rows):
+    """A bronze table from rows given as dicts."""
     return spark.createDataFrame(arrow_table(source, rows), SOURCES[source].ddl)
 
 
@@ -81,7 +82,13 @@ def duck(folder):
     return connection
 
 
+def query_specified(query, folder):
+    """The rows of a DuckDB query that may read the jobs' statements as tables."""
+    return duck(folder).sql(with_statements(query)).fetchall()
+
+
 def rows_of(result, *columns):
+    """All or some columns of a DataFrame as a list of tuples."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
