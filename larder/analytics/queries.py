@@ -62,7 +62,7 @@ def product_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line with the list price in force when it was sold, and the discount granted."""
     tables = Tables(spark, data_dir)
-    return sales.discounts(tables.silver("fact_sales_transactions"), tables.bronze("products"))
+    return sales.discounts(*tables.sales(), tables.bronze("products"))
 
 
 def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

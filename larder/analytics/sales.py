@@ -1,7 +1,7 @@
 """What sells, how it is ordered and paid, and at what price.
 
 These take sale headers and lines rather than the sales fact. They count as the fact does, one sale
-line for each pair of header and line, but sum each side before the two are joined.
+line for each pair of header and line, but narrow or sum each side before the two are joined.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import month_start, week_start
 from larder.functions.measures import pro_rata, sum_or_zero
-from larder.operators.joins import as_of_join, counted_join, lookup
+from larder.operators.joins import as_of_join, counted_join, lookup, salted_join
 from larder.silver.facts import with_customization, with_payment
 
 #: A quantile's rank is off by at most one part in this many.
@@ -91,8 +91,8 @@ def monthly_margins(
     )
 
 
-def discounts(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each row of the sales fact with the list price in force at the time, and the discount.
+def discounts(transactions: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sale line with the list price in force at the time, and the discount granted.
 
     ``products`` is the bronze table, since the dimension has forgotten the earlier prices.
     """
@@ -101,12 +101,21 @@ def discounts(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id", F.col("updated_at").alias("price_since"))
         .agg(F.min("selling_price").alias("list_price"))
     )
-    sold = ["transaction_id", "product_id", "transaction_datetime", "quantity", "unit_price"]
-    priced = as_of_join(
-        sales.select(sold), prices, "product_id", time="transaction_datetime", since="price_since"
+    sold = salted_join(
+        transactions.select("transaction_id", "transaction_datetime"),
+        lines.select("transaction_id", "product_id", "quantity", "unit_price"),
+        "transaction_id",
+    )
+    return as_of_join(sold, prices, "product_id", "transaction_datetime", "price_since").selectExpr(
+        "transaction_id",
+        "product_id",
+        "transaction_datetime",
+        "quantity",
+        "unit_price",
+        "list_price",
+        "price_since",
+        "round((list_price - unit_price) * quantity, 6) AS discount",
     )
-    discount = "round((list_price - unit_price) * quantity, 6) AS discount"
-    return priced.selectExpr(*sold, "list_price", "price_since", discount)
 
 
 def sale_value_quantiles(transactions: DataFrame) -> DataFrame:
