@@ -21,7 +21,6 @@ from larder.gold.expiry import NEAR_EXPIRY
 from larder.gold.revenue import BRANCH_REVENUE_PROFIT, TOTAL_REVENUE_PROFIT
 from larder.gold.stock import STOCK_LEVEL_METRICS
 from larder.gold.waste import WASTE_COST_METRICS
-from larder.sources.extract import EXTRACT_TIME
 from larder.tables import Tables
 
 
@@ -139,11 +138,11 @@ def daily_stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stockout_periods(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """When each store ran out of an ingredient, and for how long."""
-    movements = Tables(spark, data_dir).silver("fact_inventory_transactions")
-    return stock.stockouts(movements, today=run_time.date())
+    tables = Tables(spark, data_dir, run_time)
+    return stock.stockouts(tables.silver("fact_inventory_transactions"), tables.today)
 
 
 def fifo_stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:

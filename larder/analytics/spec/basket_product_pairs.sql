@@ -1,7 +1,8 @@
 WITH items AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets FROM basket_items)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_baskets,
        a.baskets AS baskets_a, b.baskets AS baskets_b, count(*) / a.baskets AS confidence,
-       count(*) * (SELECT count(DISTINCT transaction_id) FROM items) / (a.baskets * b.baskets) AS lift
+       count(*) * (SELECT count(DISTINCT transaction_id) FROM items)
+           / (a.baskets * b.baskets) AS lift
 FROM items a
 JOIN items b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
 GROUP BY 1, 2, 4, 5

@@ -12,7 +12,8 @@ WITH RECURSIVE links AS (
     JOIN links ON sender = batches[-1]
     WHERE NOT list_contains(batches, receiver)
 ), reached AS (
-    SELECT batches[1] AS origin_batch_id, batches[-1] AS batch_id, min(len(batches) - 1)::INT AS hops
+    SELECT batches[1] AS origin_batch_id, batches[-1] AS batch_id,
+           min(len(batches) - 1)::INT AS hops
     FROM paths
     GROUP BY ALL
 )

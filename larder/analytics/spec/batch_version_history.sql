@@ -7,12 +7,14 @@ WITH daily AS (
     SELECT batch_id, status, quantity_remaining, run, min(created_at) AS valid_from
     FROM (
         SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY created_at)
-                - row_number() OVER (PARTITION BY batch_id, status, quantity_remaining ORDER BY created_at) AS run
+                - row_number() OVER (PARTITION BY batch_id, status, quantity_remaining
+                                     ORDER BY created_at) AS run
         FROM daily
     )
     GROUP BY ALL
 )
-SELECT batch_id, row_number() OVER history::INT AS version_no, status, quantity_remaining, valid_from,
+SELECT batch_id, row_number() OVER history::INT AS version_no, status, quantity_remaining,
+       valid_from,
        lead(valid_from) OVER history AS valid_to
 FROM periods
 WINDOW history AS (PARTITION BY batch_id ORDER BY valid_from)

@@ -7,14 +7,17 @@ WITH stock AS (
     SELECT store_id, ingredient_id, unit_cost, quantity_change AS received,
            sum(quantity_change) OVER (
                PARTITION BY store_id, ingredient_id
-               ORDER BY transaction_date DESC, ledger_id DESC, unit_cost DESC ROWS UNBOUNDED PRECEDING
+               ORDER BY transaction_date DESC, ledger_id DESC, unit_cost DESC
+               ROWS UNBOUNDED PRECEDING
            ) - quantity_change AS newer
     FROM fact_inventory_transactions
-    WHERE transaction_type IN ('purchase', 'transfer_in') AND quantity_change > 0 AND unit_cost IS NOT NULL
+    WHERE transaction_type IN ('purchase', 'transfer_in')
+      AND quantity_change > 0 AND unit_cost IS NOT NULL
 )
 SELECT store_id, ingredient_id, on_hand,
        greatest(least(on_hand, ifnull(sum(received), 0)), 0) AS valued_quantity,
-       ifnull(sum(least(received, on_hand - newer) * unit_cost) FILTER (newer < on_hand), 0) AS fifo_value
+       ifnull(sum(least(received, on_hand - newer) * unit_cost) FILTER (newer < on_hand), 0)
+           AS fifo_value
 FROM stock
 NATURAL LEFT JOIN receipts
 GROUP BY 1, 2, 3

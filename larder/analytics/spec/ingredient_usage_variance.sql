@@ -2,7 +2,8 @@ WITH implied AS (
     SELECT date_trunc('week', transaction_datetime)::DATE AS week_start, store_id, ingredient_id,
            sum(quantity * quantity_required) AS expected
     FROM fact_sales_transactions
-    JOIN (SELECT product_id, max(recipe_id) AS recipe_id FROM dim_recipes GROUP BY 1) USING (product_id)
+    JOIN (SELECT product_id, max(recipe_id) AS recipe_id FROM dim_recipes GROUP BY 1)
+        USING (product_id)
     JOIN required_links USING (recipe_id)
     GROUP BY ALL
 ), used AS (

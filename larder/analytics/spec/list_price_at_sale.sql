@@ -1,4 +1,5 @@
-SELECT transaction_id, product_id, transaction_datetime, quantity, unit_price, list_price, price_since,
+SELECT transaction_id, product_id, transaction_datetime, quantity, unit_price,
+       list_price, price_since,
        round((list_price - unit_price) * quantity, 6) AS discount
 FROM fact_sales_transactions sale
 LEFT JOIN LATERAL (

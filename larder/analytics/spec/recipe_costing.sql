@@ -3,7 +3,8 @@ WITH receipts AS (
     FROM raw_purchase_order_lines
     WHERE received_date IS NOT NULL
 ), prices AS (
-    SELECT month_start, ingredient_id, sum(unit_cost * quantity_received) / sum(quantity_received) AS price
+    SELECT month_start, ingredient_id,
+           sum(unit_cost * quantity_received) / sum(quantity_received) AS price
     FROM receipts
     WHERE unit_cost IS NOT NULL AND quantity_received > 0
     GROUP BY ALL
@@ -17,6 +18,7 @@ WITH receipts AS (
     LEFT JOIN dim_ingredients USING (ingredient_id)
 )
 SELECT month_start, recipe_id, product_id, count(recipe_ingredient_id) AS link_count,
-       count(recipe_ingredient_id) - count(cost) AS unpriced_links, ifnull(sum(cost), 0) AS portion_cost
+       count(recipe_ingredient_id) - count(cost) AS unpriced_links,
+       ifnull(sum(cost), 0) AS portion_cost
 FROM costs
 GROUP BY ALL

@@ -19,7 +19,7 @@ from larder.concurrency import in_parallel
 from larder.functions.measures import sum_or_zero
 from larder.sources.landing import list_files, read_landed
 from larder.sources.schemas import SOURCE_OF_FILE, SOURCES
-from larder.storage.filesystem import escape_glob
+from larder.storage.filesystem import read_paths
 from larder.storage.warehouse import Warehouse
 
 #: How many files are taken on at a time. A stop costs at most this much work.
@@ -69,7 +69,7 @@ def load_history(warehouse: Warehouse, sources: Iterable[str] = SOURCES) -> Data
     """One row ``(folder, file_name, source, file_paths)`` per file that has been loaded."""
     lists = [f"{load}/{_FILE_LIST}" for load in _load_folders(warehouse, sources)]
     columns = "folder string, file_name string, source string, file_paths array<string>"
-    return warehouse.spark.read.schema(columns).json(lists)
+    return read_paths(warehouse.spark, lists, columns, "json")
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
@@ -129,7 +129,7 @@ def _load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> None:
 
 def _load_folders(warehouse: Warehouse, sources: Iterable[str]) -> list[str]:
     return [
-        escape_glob(folder.removesuffix(f"/{_ACCEPTED}"))
+        folder.removesuffix(f"/{_ACCEPTED}")
         for source in sources
         for folder in warehouse.table("bronze", source).folders().values()
     ]
@@ -137,7 +137,7 @@ def _load_folders(warehouse: Warehouse, sources: Iterable[str]) -> list[str]:
 
 def _read_loads(warehouse: Warehouse, outcomes: Sequence[str], columns: str) -> DataFrame:
     paths = [f"{load}/{rows}" for load in _load_folders(warehouse, SOURCES) for rows in outcomes]
-    return warehouse.spark.read.schema(columns).parquet(*paths)
+    return read_paths(warehouse.spark, paths, columns)
 
 
 def _loaded_paths(warehouse: Warehouse) -> DataFrame:

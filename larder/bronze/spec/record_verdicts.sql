@@ -13,14 +13,19 @@ WITH split AS (
     WHERE len(field) = len(layout)
 ), faults AS (
     SELECT record_id, arg_min(rule[1], place) AS column_name
-    FROM (SELECT *, text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AS is_number FROM cells)
+    FROM (
+        SELECT *, text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?' AS is_number
+        FROM cells
+    )
     WHERE text IS NOT NULL AND CASE rule[2]
         WHEN 'double' THEN is_number
-        WHEN 'integer' THEN is_number AND try_cast(try_cast(text AS DECIMAL(38, 0)) AS BIGINT) IS NOT NULL
+        WHEN 'integer' THEN is_number
+            AND try_cast(try_cast(text AS DECIMAL(38, 0)) AS BIGINT) IS NOT NULL
             AND abs(try_cast(text AS DECIMAL(38, 0))) < 10 ** coalesce(rule[3]::INT, 19)
         WHEN 'boolean' THEN lower(text) IN ('true', 'false', 'yes', 'no', '1', '0')
         WHEN 'date' THEN text SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(text AS DATE) IS NOT NULL
-        WHEN 'time' THEN text SIMILAR TO '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?'
+        WHEN 'time'
+            THEN text SIMILAR TO '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?'
             AND try_cast(text AS TIMESTAMP) IS NOT NULL
         WHEN 'json' THEN json_valid(text)
         WHEN 'text' THEN length(text) <= rule[3]::INT

@@ -1,5 +1,6 @@
 -- The files and fields of each source. A number after a type limits its characters or digits.
-SELECT source, string_split(files, ' ') AS file_names, regexp_split_to_array(fields, '\s+') AS layout
+SELECT source, string_split(files, ' ') AS file_names,
+       regexp_split_to_array(fields, '\s+') AS layout
 FROM (VALUES
     ('ingredients', 'ingredients.csv',
      'ingredient_id ingredient_name category unit_of_measure cost_per_unit:double supplier_id

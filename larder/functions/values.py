@@ -27,7 +27,8 @@ def _if_written_as(pattern: str, value: str) -> str:
     return rf"IF($text RLIKE r'\A{pattern}\z', {value}, NULL)"
 
 
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# No type needs a longer exponent, and rounding 1e-99999999 would stall a task for minutes.
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?"
 _DAY = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d++)?"
 

@@ -63,10 +63,11 @@ _EVERY_DAY_AND_SHELF = """,
     ),
     store_blocks AS (
         SELECT *, explode(sequence(0, (SELECT * FROM block_count) - 1)) AS block
-        FROM (SELECT /*+ REPARTITION({tasks}, store_id) */ * FROM {dim_stores})
+        FROM (SELECT /*+ REPARTITION({tasks}) */ * FROM {dim_stores})
     ),
     shelves AS (
-        SELECT store_id, store_name, inline(ingredients)
+        SELECT /*+ REPARTITION({tasks}, store_id, ingredient_id) */
+               store_id, store_name, inline(ingredients)
         FROM store_blocks
         JOIN ingredient_blocks USING (block)
     ),

@@ -8,26 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.gold.publish import REPORTS, SILVER_INPUTS, control_totals, publish_reports
 from larder.silver.build import store_tables
-from larder.sources.extract import EXTRACT_TIME
 from larder.storage.warehouse import Warehouse
 from larder.tables import Tables
 
 
 def gold_layer_publish(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store what the nine reports read, publish them, and give each one's rows and control sum.
 
     Without a ``target`` the job works in a new scratch warehouse.
     """
-    warehouse = Warehouse(spark, target)
-    store_tables(warehouse, Tables(spark, data_dir).bronze, run_time, SILVER_INPUTS)
-    publish_reports(warehouse, run_time)
+    tables, warehouse = Tables(spark, data_dir, run_time), Warehouse(spark, target)
+    store_tables(warehouse, tables.bronze, tables.run_time, SILVER_INPUTS)
+    publish_reports(warehouse, tables.run_time)
     return control_totals(warehouse)
 
 
 def publish_report(
-    spark: SparkSession, data_dir: str, name: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, name: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Make one report a view of this session, under its name, and give its rows in order.
 

@@ -18,57 +18,56 @@ from larder.models.risk import lateness_risk, waste_risk
 from larder.models.segments import segment_stores
 from larder.models.transfers import plan_transfers
 from larder.models.unusual_waste import unusual_weeks
-from larder.sources.extract import EXTRACT_TIME
 from larder.tables import Tables
 
 
 def store_revenue_forecast(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Each store's daily revenue over the last two weeks, forecast from the time before."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, run_time)
     return forecast_revenue(
         tables.gold(BRANCH_REVENUE_PROFIT),
         tables.silver("dim_date"),
         tables.silver("dim_stores"),
-        start=run_time.date() - timedelta(weeks=2),
+        start=tables.today - timedelta(weeks=2),
     )
 
 
 def ingredient_demand_forecast(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Each store's use of each ingredient in the last week, forecast from the time before."""
-    silver = Tables(spark, data_dir).silver
+    tables = Tables(spark, data_dir, run_time)
     return forecast_demand(
-        silver("fact_inventory_transactions"),
-        silver("dim_stores"),
-        silver("dim_ingredients"),
-        start=run_time.date() - timedelta(weeks=1),
+        tables.silver("fact_inventory_transactions"),
+        tables.silver("dim_stores"),
+        tables.silver("dim_ingredients"),
+        start=tables.today - timedelta(weeks=1),
     )
 
 
 def batch_waste_risk(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """For the batches that expired in the last four weeks, the risk of waste as seen on receipt."""
-    silver = Tables(spark, data_dir).silver
+    tables = Tables(spark, data_dir, run_time)
     return waste_risk(
-        silver("dim_batches"),
-        silver("fact_inventory_transactions"),
-        silver("dim_stores"),
-        silver("dim_ingredients"),
-        start=run_time.date() - timedelta(weeks=4),
-        end=run_time.date(),
+        tables.silver("dim_batches"),
+        tables.silver("fact_inventory_transactions"),
+        tables.silver("dim_stores"),
+        tables.silver("dim_ingredients"),
+        start=tables.today - timedelta(weeks=4),
+        end=tables.today,
     )
 
 
 def late_delivery_risk(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """For the orders of the last five weeks, the risk of a late delivery as seen on ordering."""
-    orders, lines = Tables(spark, data_dir).purchases()
-    return lateness_risk(orders, lines, start=run_time.date() - timedelta(weeks=5))
+    tables = Tables(spark, data_dir, run_time)
+    return lateness_risk(*tables.purchases(), start=tables.today - timedelta(weeks=5))
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +85,14 @@ def unusual_waste_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expiry_transfer_plan(
-    spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Transfers of stock near expiry from overstocked stores to stores that are short."""
-    silver = Tables(spark, data_dir).silver
+    tables = Tables(spark, data_dir, run_time)
     return plan_transfers(
-        silver("dim_batches"),
-        silver("fact_inventory_transactions"),
-        silver("dim_stores"),
-        silver("dim_ingredients"),
-        today=run_time.date(),
+        tables.silver("dim_batches"),
+        tables.silver("fact_inventory_transactions"),
+        tables.silver("dim_stores"),
+        tables.silver("dim_ingredients"),
+        today=tables.today,
     )

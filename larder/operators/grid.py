@@ -46,4 +46,4 @@ def each_item(rows: DataFrame, items: DataFrame, block_size: int = ITEMS_PER_BLO
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Spark sizes tasks by their input, which gives too few for rows that are about to multiply."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession))

@@ -23,19 +23,20 @@ def salted_join(headers: DataFrame, lines: DataFrame, key: str, how: How = "inne
 
     The rows of a key that is hot on one side are dealt into pieces, and its rows on the other side
     are copied to every piece. Spark's own skew handling cannot do that for the lines of a left
-    join. Without hot keys this is the plain join.
+    join. Without hot keys this is a plain sort-merge join, since both sides grow with the data.
     """
     headers, lines = headers.dropna(subset=key), lines.dropna(subset=key)
     sides = headers.select(key, F.lit("headers")).union(lines.select(key, F.lit("lines")))
     hot = hot_key_hashes(sides.toDF("key", "side"), ["key", "side"])
     if not hot:
-        return headers.join(lines, key, how)
+        return headers.hint("merge").join(lines, key, how)
     many_lines = F.xxhash64(key, F.lit("lines")).isin(hot)
     many_headers = F.xxhash64(key, F.lit("headers")).isin(hot) & ~many_lines
     headers = _with_pieces(headers, dealt=many_headers, copied=many_lines)
     lines = _with_pieces(lines, dealt=many_lines, copied=many_headers)
     return (
-        headers.join(lines.withColumn("_matched", F.lit(True)), [key, "_piece"], how)
+        headers.hint("merge")
+        .join(lines.withColumn("_matched", F.lit(True)), [key, "_piece"], how)
         # A copy that meets no line in its piece is not a header without lines.
         .where(F.col("_matched") | ~many_lines)
         .drop("_piece", "_matched")

@@ -9,15 +9,13 @@ be offered again after a stop and still counts once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from larder.storage.filesystem import escape_glob
+from larder.storage.filesystem import read_paths
 from larder.storage.scratch import materialize
 from larder.storage.table import Table, partition_labels
 
@@ -34,6 +32,7 @@ class IncrementalReport(ABC):
     sums: tuple[str, ...]
 
     def __init__(self, table: Table) -> None:
+        self.spark = table.spark
         self.table = table
 
     @abstractmethod
@@ -68,12 +67,12 @@ class IncrementalReport(ABC):
             return
         entries, folder = self.condense(rows), self.table.new_folder()
         entries.write.parquet(folder)
-        new = self._entries([folder], entries.schema)
+        new = read_paths(self.spark, [folder], entries.schema)
         if not log:
             report = self.first_report(self._total(self.figures(new)))
             self.table.replace(report, self.partition_by(), {label: folder})
             return
-        change = materialize(self._change(self._entries(log.values(), entries.schema), new))
+        change = materialize(self._change(read_paths(self.spark, log.values(), new.schema), new))
         touched = partition_labels(change, self.partition_by())
         totals = self._total(self.table.read(touched).select(change.columns).union(change))
         self.table.replace_partitions(
@@ -88,14 +87,11 @@ class IncrementalReport(ABC):
         log = dict(self.table.log())
         small = [label for label in log if label != keep and not label.startswith(_MERGED)]
         if len(small) >= at:
-            folder = self.table.new_folder()
-            entries = self.table.spark.read.parquet(*(escape_glob(log.pop(name)) for name in small))
+            parts = [log.pop(label) for label in small]
+            entries, folder = read_paths(self.spark, parts), self.table.new_folder()
             self.condense(entries).orderBy(self.entry_id).write.parquet(folder)
             self.table.replace_log({**log, f"{_MERGED}{keep}": folder})
 
-    def _entries(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        return self.table.spark.read.schema(schema).parquet(*map(escape_glob, folders))
-
     def _change(self, logged: DataFrame, new: DataFrame) -> DataFrame:
         """What the ``new`` entries add to each key whose sums they change."""
         # Ids mostly rise with time, so their range lets the scan skip most of the log's files.

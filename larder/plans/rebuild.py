@@ -48,7 +48,8 @@ def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
     for table in warehouse.stored_tables():
         table.publish()
     register_format_phone(spark, warehouse.namespace("silver"))
-    if all(warehouse.table("silver", name).version() for name in publish.SILVER_INPUTS):
+    has_inputs = all(warehouse.has("silver", name) for name in publish.SILVER_INPUTS)
+    if has_inputs and not all(warehouse.has("gold", name) for name in publish.REPORTS):
         publish.publish_reports(warehouse)
     return warehouse
 

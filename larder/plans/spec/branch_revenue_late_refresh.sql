@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT transaction_datetime::DATE AS date, store_id, line_total, new_header OR new_line AS is_new
+    SELECT transaction_datetime::DATE AS date, store_id, line_total,
+           new_header OR new_line AS is_new
     FROM (SELECT *, false AS new_header FROM raw_transactions
           UNION ALL SELECT *, true FROM bronze_transactions)
     JOIN (SELECT *, false AS new_line FROM raw_transaction_lines

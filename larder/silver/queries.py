@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.phone import register_format_phone
 from larder.silver import build
-from larder.sources.extract import EXTRACT_TIME
 from larder.storage.warehouse import Warehouse
 from larder.tables import Tables
 
 
 def silver_layer_rebuild(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store all twelve silver tables and count the rows and ids of each."""
-    warehouse = Warehouse(spark, target)
-    build.rebuild_silver(warehouse, Tables(spark, data_dir).bronze, run_time)
+    tables, warehouse = Tables(spark, data_dir, run_time), Warehouse(spark, target)
+    build.rebuild_silver(warehouse, tables.bronze, tables.run_time)
     return build.table_counts(warehouse)
 
 
@@ -48,90 +47,90 @@ def store_table(
     spark: SparkSession, data_dir: str, name: str, target: str | None, run_time: datetime
 ) -> DataFrame:
     """Replace one silver table and read it back."""
-    warehouse = Warehouse(spark, target)
-    build.store_tables(warehouse, Tables(spark, data_dir).bronze, run_time, [name])
+    tables, warehouse = Tables(spark, data_dir, run_time), Warehouse(spark, target)
+    build.store_tables(warehouse, tables.bronze, tables.run_time, [name])
     return warehouse.read("silver", name)
 
 
 def dim_suppliers(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The latest active record of each supplier, with a formatted phone number."""
     return store_table(spark, data_dir, "dim_suppliers", target, run_time)
 
 
 def dim_stores(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The latest active record of each store, with its configuration unpacked."""
     return store_table(spark, data_dir, "dim_stores", target, run_time)
 
 
 def dim_products(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The last updated record of each menu item, with margin and nutrition."""
     return store_table(spark, data_dir, "dim_products", target, run_time)
 
 
 def dim_ingredients(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The latest active record of each ingredient."""
     return store_table(spark, data_dir, "dim_ingredients", target, run_time)
 
 
 def dim_batches(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The latest snapshot of each received batch."""
     return store_table(spark, data_dir, "dim_batches", target, run_time)
 
 
 def dim_recipes(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The most recently created record of each recipe."""
     return store_table(spark, data_dir, "dim_recipes", target, run_time)
 
 
 def dim_date(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """The calendar, with the weather unpacked and put into words."""
     return store_table(spark, data_dir, "dim_date", target, run_time)
 
 
 def fact_inventory_transactions(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Every identified, dated stock movement with its signed value."""
     return store_table(spark, data_dir, "fact_inventory_transactions", target, run_time)
 
 
 def fact_sales_transactions(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Each sale line with its header, its share of the tax, its customization and the payment."""
     return store_table(spark, data_dir, "fact_sales_transactions", target, run_time)
 
 
 def fact_purchase_orders(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Each order line with its order, its days early or late and its delivery status."""
     return store_table(spark, data_dir, "fact_purchase_orders", target, run_time)
 
 
 def fact_waste_tracking(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Every identified, dated waste event that staff reported."""
     return store_table(spark, data_dir, "fact_waste_tracking", target, run_time)
 
 
 def bridge_recipes_ingredients(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Every identified link between a recipe and an ingredient."""
     return store_table(spark, data_dir, "bridge_recipes_ingredients", target, run_time)

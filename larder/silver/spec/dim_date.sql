@@ -7,7 +7,8 @@ codes(code, words) AS (VALUES
     (61, 'slight rain'), (63, 'moderate rain'), (65, 'heavy rain'),
     (71, 'slight snow'), (73, 'moderate snow'), (75, 'heavy snow'),
     (80, 'slight rain showers'), (81, 'moderate rain showers'), (82, 'violent rain showers'),
-    (95, 'thunderstorm'), (96, 'thunderstorm with slight hail'), (99, 'thunderstorm with heavy hail')
+    (95, 'thunderstorm'), (96, 'thunderstorm with slight hail'),
+    (99, 'thunderstorm with heavy hail')
 )
 SELECT unpacked.* EXCLUDE (weather),
        try_cast(weather ->> 'temp_max_c' AS DOUBLE) AS max_temp,

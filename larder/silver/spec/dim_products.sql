@@ -1,7 +1,8 @@
 SELECT DISTINCT ON (product_id)
        product_id, product_name, category, cost_price, selling_price,
        ifnull(selling_price - cost_price, 0) AS gross_profit,
-       IF(selling_price <> 0, round(gross_profit / selling_price * 100, 2), NULL) AS profit_margin_pct,
+       IF(selling_price <> 0, round(gross_profit / selling_price * 100, 2), NULL)
+           AS profit_margin_pct,
        prep_time_minutes,
        round(try_cast(details ->> '$.nutritional_info.calories' AS DOUBLE))::BIGINT AS calories,
        try_cast(details ->> '$.nutritional_info.carbs' AS DOUBLE) AS carbs,

@@ -1,5 +1,6 @@
 -- Every phone number that occurs, as typed and as formatted.
-SELECT typed, coalesce('+61 ' || rest[1:1] || ' ' || rest[2:5] || ' ' || rest[6:9], 'invalid') AS formatted
+SELECT typed,
+       coalesce('+61 ' || rest[1:1] || ' ' || rest[2:5] || ' ' || rest[6:9], 'invalid') AS formatted
 FROM (
     SELECT phone AS typed, array_to_string(regexp_extract_all(phone, '[0-9+]'), '') AS dialled,
            CASE WHEN dialled[1:3] = '+61' THEN dialled[4:]

@@ -6,8 +6,11 @@ UNION ALL SELECT 'dim_ingredients', count(*), count(DISTINCT #1) FROM dim_ingred
 UNION ALL SELECT 'dim_batches', count(*), count(DISTINCT #1) FROM dim_batches
 UNION ALL SELECT 'dim_recipes', count(*), count(DISTINCT #1) FROM dim_recipes
 UNION ALL SELECT 'dim_date', count(*), count(DISTINCT #1) FROM dim_date
-UNION ALL SELECT 'fact_inventory_transactions', count(*), count(DISTINCT #1) FROM fact_inventory_transactions
-UNION ALL SELECT 'fact_sales_transactions', count(*), count(DISTINCT #1) FROM fact_sales_transactions
+UNION ALL SELECT 'fact_inventory_transactions', count(*), count(DISTINCT #1)
+          FROM fact_inventory_transactions
+UNION ALL SELECT 'fact_sales_transactions', count(*), count(DISTINCT #1)
+          FROM fact_sales_transactions
 UNION ALL SELECT 'fact_purchase_orders', count(*), count(DISTINCT #1) FROM fact_purchase_orders
 UNION ALL SELECT 'fact_waste_tracking', count(*), count(DISTINCT #1) FROM fact_waste_tracking
-UNION ALL SELECT 'bridge_recipes_ingredients', count(*), count(DISTINCT #1) FROM bridge_recipes_ingredients
+UNION ALL SELECT 'bridge_recipes_ingredients', count(*), count(DISTINCT #1)
+          FROM bridge_recipes_ingredients

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def escape_glob(path: str) -> str:
@@ -18,6 +21,19 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def read_paths(
+    spark: SparkSession,
+    paths: Iterable[str],
+    schema: StructType | str | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The rows in exactly these files or folders. Given a schema, there may be none."""
+    patterns = [escape_glob(path) for path in paths]
+    if patterns:
+        return spark.read.load(patterns, file_format, schema)
+    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
@@ -33,6 +49,10 @@ class FileSystem:
         """How many folders below the root ``path`` lies."""
         return self._hadoop.makeQualified(self._path(path)).depth()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._hadoop.exists(self._path(path))
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order of name."""
         found = self._hadoop.globStatus(self._path(pattern)) or []
@@ -49,10 +69,9 @@ class FileSystem:
 
     def move(self, source: str, destination: str) -> None:
         """Give a file a name that is not yet taken."""
-        target = self._path(destination)
-        if self._hadoop.exists(target):
+        if self.exists(destination):
             raise FileExistsError(destination)
-        if not self._hadoop.rename(self._path(source), target):
+        if not self._hadoop.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
     def read_text(self, path: str) -> str:

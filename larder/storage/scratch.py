@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from larder.storage.filesystem import escape_glob, unique_name
+from larder.storage.filesystem import read_paths, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +30,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/larder/{application}/{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back, perhaps in another session.
 
     This cuts the lineage. Unlike an RDD checkpoint, the written table is compressed, can be read
     by column, and tells the optimizer its true size.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    return read_paths(reader or rows.sparkSession, [folder], rows.schema)
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

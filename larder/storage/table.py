@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.storage import catalog
 from larder.storage.catalog import PARTITION, WHOLE
-from larder.storage.filesystem import FileSystem, escape_glob, unique_name
+from larder.storage.filesystem import FileSystem, escape_glob, read_paths, unique_name
 
 Folders = Mapping[str, str]
 
@@ -75,12 +75,8 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions as they are now, whatever is written later."""
         current = self._stored_version()
-        folders = [
-            escape_glob(folder)
-            for label, folder in current.folders.items()
-            if partitions is None or label in partitions
-        ]
-        return self.spark.read.schema(current.columns).parquet(*folders)
+        labels = [label for label in current.folders if partitions is None or label in partitions]
+        return read_paths(self.spark, (current.folders[label] for label in labels), current.columns)
 
     def new_folder(self) -> str:
         """A path for files that count for nothing until a change refers to them."""

@@ -59,6 +59,10 @@ class Warehouse:
         )
         return [self.table(*path.split("/")[-3:-1]) for path in found]
 
+    def has(self, layer: str, name: str) -> bool:
+        """Whether the catalog knows a table or view."""
+        return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
+
     def read(self, layer: str, name: str) -> DataFrame:
         """A table or view by its name in the catalog, without any partition column."""
         return self.spark.table(f"{self.namespace(layer)}.{name}").drop(catalog.PARTITION)

@@ -46,7 +46,8 @@ def track_waste(
     def store(updated: DataFrame, _batch_id: int) -> None:
         # Stores are matched after the grouping, when even the busiest one has few rows left.
         known = updated.join(dim_stores, "store_id", "left_semi").select(updated.columns)
-        _upsert(report, known)
+        # A stream with state runs without adaptive execution, which the report's write relies on.
+        _upsert(report, materialize(known, reader=report.spark))
 
     return resumable(totals, report.root, every).outputMode("update").foreachBatch(store).start()
 
@@ -57,7 +58,6 @@ def _upsert(report: Table, updated: DataFrame) -> None:
     if report.version() is None:
         report.replace(updated, week)
         return
-    updated = materialize(updated)
     weeks = partition_labels(updated, week)
     stored = report.read(weeks)
     same_key = [stored[key].eqNullSafe(updated[key]) for key in _KEYS]

@@ -11,19 +11,23 @@ from larder.gold.report import Report
 from larder.silver.build import derive
 from larder.silver.facts import sale_totals
 from larder.sources.extract import EXTRACT_TIME, Extract
+from larder.storage.filesystem import FileSystem
 from larder.storage.table import Table
 
 
 class Tables:
     """The data in ``folder``, which is a warehouse's target or an extract.
 
-    Silver tables that are not stored there are derived from bronze as of ``run_time``.
+    Silver tables that are not stored there are derived from bronze as of ``run_time``. By default
+    that is the present for a warehouse and ``EXTRACT_TIME`` for an extract.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, run_time: datetime = EXTRACT_TIME) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None = None) -> None:
         self.spark = spark
-        self.folder = folder
-        self.run_time = run_time
+        self.folder = str(folder)
+        is_warehouse = FileSystem(spark, self.folder).exists(f"{folder}/bronze")
+        self.run_time = run_time or (datetime.now() if is_warehouse else EXTRACT_TIME)
+        self.today = self.run_time.date()
 
     def bronze(self, source: str) -> DataFrame:
         """The typed, uncleaned rows of a source."""

@@ -28,8 +28,8 @@ def _sales(warehouse):
 def test_tables_start_empty_with_their_declared_columns(warehouse):
     load.reset_tables(warehouse)
     for name, source in SOURCES.items():
-        stored = warehouse.read("bronze", name)
-        assert stored.dtypes == [(column, kind.spark_type) for column, kind in source.fields.items()]
+        declared = [(column, kind.spark_type) for column, kind in source.fields.items()]
+        assert warehouse.read("bronze", name).dtypes == declared
     assert load.load_report(warehouse).isEmpty()
 
 

@@ -109,7 +109,11 @@ def test_stock_of_a_closed_store_is_shown_under_null(spark, chain):
     columns = ("store_id", "total_quantity_on_hand", "stock_status", "inventory_value")
     assert_same_rows(
         rows_of(queries.stock_level_metrics(spark, chain), *columns),
-        [(ONE, 4.0, "LOW_STOCK", 8.0), (TWO, 60.0, "OVER_STOCK", 30.0), (None, 5.0, "OPTIMAL", 5.0)],
+        [
+            (ONE, 4.0, "LOW_STOCK", 8.0),
+            (TWO, 60.0, "OVER_STOCK", 30.0),
+            (None, 5.0, "OPTIMAL", 5.0),
+        ],
     )
 
 

@@ -73,7 +73,8 @@ def test_a_correction_leaves_no_trace_of_the_mistake(spark, warehouse):
 
     takings = HourlyTakings(warehouse.table("gold", "takings"))
     arrivals = {
-        "mistakes": [header("sound", 9, 0.1, 2), header("typo", 9, 1e15, 2), header("hour", 3, 5, 2)],
+        "sound": [header("sound", 9, 0.1, 2)],
+        "mistakes": [header("typo", 9, 1e15, 2), header("hour", 3, 5, 2)],
         "corrections": [header("typo", 9, 0.2, 3), header("hour", 15, 5, 3)],
         "stale": [header("typo", 9, 7, 1)],
         "nothing": [],

@@ -215,7 +215,7 @@ def test_the_surplus_that_expires_first_goes_to_the_fastest_user(spark, tmp_path
         ],
     )
     plan = queries.expiry_transfer_plan(spark, extract)
-    assert sorted(rows_of(plan, "batch_id", "from_store_id", "to_store_id", "quantity", "value")) == [
+    assert sorted(rows_of(plan.drop("ingredient_id", "expiry_date"))) == [
         ("soon", "full", "fast", 6, 12),
         ("soon", "full", "slow", 4, 8),
         ("tomorrow", "full", "fast", 10, 20),

@@ -63,8 +63,9 @@ def test_a_delivery_is_parsed_like_its_files(spark, tmp_path):
     files = {("day 1", "transaction_lines.csv"): [HEADER, *REJECTED, *ACCEPTED]}
     extract = _extract(spark, tmp_path, files)
     assert_same_rows(rows_of(extract.delivered("transaction_lines")), ACCEPTED.values())
+    rejects = delivery.rejected_records(extract.delivery())
     assert_same_rows(
-        rows_of(delivery.rejected_records(extract.delivery()), "record_no", "reason", "column_name"),
+        rows_of(rejects, "record_no", "reason", "column_name"),
         [(number, *fault) for number, fault in enumerate(REJECTED.values(), 2)],
     )
 
