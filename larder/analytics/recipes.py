@@ -72,11 +72,13 @@ def usage_variance(
     )
     portions = lines.select("transaction_id", "product_id", "quantity")
     recipes = dim_recipes.groupBy("product_id").agg(F.max("recipe_id").alias("recipe_id"))
+    # Stored, the menu has a known size, so the sales need not be shuffled by their few products.
+    menu = materialize(recipes.join(_required(links), "recipe_id"))
     expected = (
         counted_join(headers.dropna(), portions, "transaction_id", sums=["quantity"])
         .groupBy("week_start", "store_id", "product_id")
         .agg(F.sum("quantity").alias("portions"))
-        .join(recipes.join(_required(links), "recipe_id"), "product_id")
+        .join(menu, "product_id")
         .selectExpr("week_start", *SHELF, "portions * per_portion AS expected")
     )
     booked = movements.where(IS_USAGE).select(

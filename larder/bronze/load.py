@@ -9,7 +9,8 @@ that stops at any point leaves no part of a file behind, and the next run picks
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 
 from larder.concurrency import in_parallel
 from larder.functions.measures import sum_or_zero
+from larder.settings import FILES_PER_LOAD
 from larder.sources.landing import list_files, read_landed
 from larder.sources.schemas import SOURCE_OF_FILE, SOURCES
+from larder.storage.catalog import PARTITION
 from larder.storage.filesystem import read_paths
 from larder.storage.warehouse import Warehouse
 
-#: How many files are taken on at a time. A stop costs at most this much work.
-FILES_PER_STEP = 5000
-
+# What a load's folder holds.
 _ACCEPTED = "rows/outcome=accepted"
 _REJECTED = "rows/outcome=rejected"
 _FILE_LIST = "files.json"
@@ -39,24 +40,29 @@ def reset_tables(warehouse: Warehouse, sources: Iterable[str] = SOURCES) -> None
     )
 
 
+def pending_files(
+    warehouse: Warehouse, landing: str, sources: Collection[str] = SOURCES
+) -> DataFrame:
+    """The landed files of some sources that have not been loaded yet."""
+    file_names = [name for source in sources for name in SOURCES[source].file_names]
+    return (
+        list_files(warehouse.spark, landing)
+        .where(F.col("file_name").isin(file_names))
+        .join(load_history(warehouse, sources), ["folder", "file_name"], "left_anti")
+    )
+
+
 def load_files(
     warehouse: Warehouse,
     landing: str,
-    sources: Iterable[str] = SOURCES,
+    sources: Collection[str] = SOURCES,
     max_files: int | None = None,
 ) -> int:
-    """Load the files that are not loaded yet, or the first ``max_files``; return their number."""
-    sources = list(sources)
+    """Load the files that are not loaded yet, or only ``max_files``; return their number."""
     in_parallel(warehouse.spark, lambda source: _open_table(warehouse, source), sources)
-    file_names = [name for source in sources for name in SOURCES[source].file_names]
-    pending = (
-        list_files(warehouse.spark, landing)
-        .where(F.col("file_name").isin(file_names))
-        .join(load_history(warehouse, sources), ["folder", "file_name"], "left_anti")
-    )
-    waiting = islice(pending.toLocalIterator(), max_files)
+    waiting = islice(pending_files(warehouse, landing, sources).toLocalIterator(), max_files)
     loaded = 0
-    while step := list(islice(waiting, FILES_PER_STEP)):
+    while step := list(islice(waiting, FILES_PER_LOAD.of(warehouse.spark))):
         by_source: dict[str, list[Row]] = {}
         for file in step:
             by_source.setdefault(SOURCE_OF_FILE[file.file_name].name, []).append(file)
@@ -91,6 +97,30 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def load_labels(warehouse: Warehouse) -> list[str]:
+    """The label of each load so far, under which its rows are a partition of their table."""
+    return [label for source in SOURCES for label in warehouse.table("bronze", source).folders()]
+
+
+def table_report(warehouse: Warehouse, earlier_loads: Sequence[str]) -> DataFrame:
+    """For each bronze table, its files and rows, and the rows added since ``earlier_loads``."""
+
+    def stored(source: str) -> DataFrame:
+        return warehouse.spark.table(warehouse.table("bronze", source).name).agg(
+            F.lit(source).alias("source"),
+            F.count("*").alias("row_count"),
+            F.count_if(~F.col(PARTITION).isin(*earlier_loads)).alias("rows_added_last_run"),
+        )
+
+    files = load_history(warehouse).groupBy("source").agg(F.count("*").alias("files_loaded"))
+    return (
+        reduce(DataFrame.union, map(stored, SOURCES))
+        .join(files, "source", "left")
+        .fillna(0, "files_loaded")
+        .select("source", "files_loaded", "row_count", "rows_added_last_run")
+    )
+
+
 def rejected_rows(warehouse: Warehouse) -> DataFrame:
     """The records that the loads skipped, with their file, the reason and the column at fault."""
     columns = "file_path string, reason string, column_name string, record_text string"

@@ -5,16 +5,11 @@ Each stores its tables below ``target``, or without one in a new scratch warehou
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.bronze import load
 from larder.sources import delivery, landing
 from larder.sources.extract import Extract
-from larder.sources.schemas import SOURCE_OF_FILE, SOURCES
-from larder.storage.catalog import PARTITION
 from larder.storage.warehouse import Warehouse
 
 
@@ -24,7 +19,7 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_layer_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load every landed file into its bronze table and report the outcome per file."""
+    """Empty the bronze tables, load every landed file and report the outcome per file."""
     warehouse = Warehouse(spark, target)
     load.reset_tables(warehouse)
     load.load_files(warehouse, Extract(spark, data_dir).land())
@@ -35,26 +30,11 @@ def bronze_load_restart(spark: SparkSession, data_dir: str, target: str | None =
     """Load half the files, then the rest, then again, and report what each table ends up with."""
     warehouse = Warehouse(spark, target)
     area = Extract(spark, data_dir).land()
-    files = landing.list_files(spark, area).where(F.col("file_name").isin(*SOURCE_OF_FILE)).count()
-    load.load_files(warehouse, area, max_files=files // 2)
+    load.load_files(warehouse, area, max_files=load.pending_files(warehouse, area).count() // 2)
     load.load_files(warehouse, area)
-    earlier = {source: warehouse.table("bronze", source).folders() for source in SOURCES}
+    earlier_loads = load.load_labels(warehouse)
     load.load_files(warehouse, area)
-
-    def stored(source: str) -> DataFrame:
-        return spark.table(warehouse.table("bronze", source).name).agg(
-            F.lit(source).alias("source"),
-            F.count("*").alias("row_count"),
-            F.count_if(~F.col(PARTITION).isin(*earlier[source])).alias("rows_added_last_run"),
-        )
-
-    history = load.load_history(warehouse).groupBy("source").agg(F.count("*").alias("files_loaded"))
-    return (
-        reduce(DataFrame.union, map(stored, SOURCES))
-        .join(history, "source", "left")
-        .fillna(0, "files_loaded")
-        .select("source", "files_loaded", "row_count", "rows_added_last_run")
-    )
+    return load.table_report(warehouse, earlier_loads)
 
 
 def rejected_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import shuffle_partitions
-
-#: The session setting for the number of rows below which a key is never worth splitting.
-HOT_KEY_ROWS = "spark.larder.hotKeyRows"
+from larder.settings import HOT_KEY_ROWS
 
 # The sample holds about this many rows of the smallest key that could be hot.
 _SAMPLED_ROWS = 100
@@ -24,9 +22,8 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     There are fewer such keys than tasks, which bounds the list. Sizes are estimated from a sample;
     they only decide how work is divided, so a misjudged key costs time and never changes a result.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    fewest_rows = int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+    tasks = shuffle_partitions(rows.sparkSession)
+    fewest_rows = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS / fewest_rows)
     sizes = dict(
         rows.select(*keys)

@@ -44,7 +44,7 @@ def format_phone_function(
 
 
 def store_table(
-    spark: SparkSession, data_dir: str, name: str, target: str | None, run_time: datetime
+    spark: SparkSession, data_dir: str, name: str, target: str | None, run_time: datetime | None
 ) -> DataFrame:
     """Replace one silver table and read it back."""
     tables, warehouse = Tables(spark, data_dir, run_time), Warehouse(spark, target)

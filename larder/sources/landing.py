@@ -17,16 +17,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from larder.settings import FILES_PER_BATCH, LARGE_FILE_BYTES
 from larder.sources import csv
 from larder.sources.large_files import split_records
 from larder.sources.schemas import Source
 from larder.storage.filesystem import FileSystem, escape_glob
 
 VOLUME_MARK = "~"
-#: The session setting for the size up to which one task reads a file; beyond it, many do.
-LARGE_FILE_BYTES = "spark.larder.largeFileBytes"
-#: The session setting for the most files that a stream takes into one micro-batch.
-FILES_PER_BATCH = "spark.larder.filesPerBatch"
 
 
 def landed_path(folder: str, file_name: str, volume: int = 0) -> str:
@@ -72,7 +69,7 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, files: Sequence[Row], source: Source) -> DataFrame:
     """The checked rows of some of the files that ``list_files`` found."""
-    large_file_bytes = int(spark.conf.get(LARGE_FILE_BYTES, str(512 << 20)))
+    large_file_bytes = LARGE_FILE_BYTES.of(spark)
     groups: dict[tuple[bool, bool], list[str]] = {}
     for file in files:
         for volume in file.volumes:
@@ -89,10 +86,9 @@ def read_landed(spark: SparkSession, files: Sequence[Row], source: Source) -> Da
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for streams of files that takes a bounded number at a time, and files of any age."""
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(
-        maxFilesPerTrigger=spark.conf.get(FILES_PER_BATCH, "1000"), maxFileAge="36500d"
-    )
+    return reader.option("maxFileAge", "36500d")
 
 
 def stream_landed(spark: SparkSession, landing: str, source: Source) -> DataFrame:

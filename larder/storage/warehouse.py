@@ -6,14 +6,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.settings import WAREHOUSE_NAME
 from larder.storage import catalog
 from larder.storage.filesystem import FileSystem, escape_glob, unique_name
 from larder.storage.scratch import scratch_folder
 from larder.storage.table import Table
 
-#: The session setting for the start of the three namespaces' names.
-WAREHOUSE_NAME = "spark.larder.warehouseName"
-
+#: The layers, each with the comment of its namespace.
 LAYERS = {
     "bronze": "Typed rows as they were delivered",
     "silver": "Cleaned dimensions and facts",
@@ -29,7 +28,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
-        name = spark.conf.get(WAREHOUSE_NAME, "larder")
+        name = WAREHOUSE_NAME.of(spark)
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"{name!r} is not usable as the start of a namespace's name")
         if target is None:

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from larder.operators.skew import HOT_KEY_ROWS
 from larder.session import build_session
+from larder.settings import HOT_KEY_ROWS, WAREHOUSE_NAME
 from larder.storage.filesystem import unique_name
-from larder.storage.warehouse import WAREHOUSE_NAME, Warehouse
+from larder.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_extract
 from tests.support import write_extract
 
@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, so quick compilation beats thorough compilation.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.checkpoint.dir": str(folder / "shared"),
@@ -72,13 +76,13 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Have small inputs take the routes of large ones: no broadcasts, and hot keys are split."""
-    configure({HOT_KEY_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({HOT_KEY_ROWS.key: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture
 def own_namespaces(configure):
     """Keep a test's warehouse apart from those of other tests in the catalog."""
-    configure({WAREHOUSE_NAME: f"test_{unique_name()}"})
+    configure({WAREHOUSE_NAME.key: f"test_{unique_name()}"})
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@
 import pytest
 
 from larder.bronze import load
-from larder.sources.landing import LARGE_FILE_BYTES
+from larder.settings import FILES_PER_LOAD, LARGE_FILE_BYTES
 from larder.sources.schemas import SOURCES
 from larder.storage.table import Table
 from tests.support import Stop, assert_same_rows, rows_of, stop_at
@@ -46,9 +46,9 @@ def test_only_new_files_are_loaded_and_equal_records_all_stay(warehouse, tmp_pat
 
 @pytest.mark.parametrize("step", ["add_partition", "_is_published"])
 def test_a_stop_before_or_after_the_commit_loses_and_doubles_nothing(
-    warehouse, tmp_path, monkeypatch, step
+    warehouse, tmp_path, configure, step
 ):
-    monkeypatch.setattr(load, "FILES_PER_STEP", 1)
+    configure({FILES_PER_LOAD.key: "1"})
     for sale in "abc":
         _land(tmp_path, sale, sale, sale)
     with pytest.raises(Stop), stop_at(Table, step, call=2):
@@ -60,7 +60,7 @@ def test_a_stop_before_or_after_the_commit_loses_and_doubles_nothing(
 
 @pytest.mark.parametrize("large_file_bytes", ["1", "1000000"])
 def test_the_outcome_is_kept_for_each_file(warehouse, tmp_path, configure, large_file_bytes):
-    configure({LARGE_FILE_BYTES: large_file_bytes})
+    configure({LARGE_FILE_BYTES.key: large_file_bytes})
     _land(tmp_path, "day 1", "a", "b")
     (tmp_path / f"{SOURCE}.csv").write_text("only a header\n")
     (tmp_path / "notes.txt").write_text("not a source\n")

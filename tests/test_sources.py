@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from larder.settings import LARGE_FILE_BYTES
 from larder.sources import csv, delivery, landing
 from larder.sources.extract import Extract
 from larder.sources.large_files import split_records
@@ -40,7 +41,7 @@ def _extract(spark, folder, files):
 def test_files_are_read_by_position_and_bad_records_named(
     spark, tmp_path, configure, large_file_bytes, line_end
 ):
-    configure({landing.LARGE_FILE_BYTES: large_file_bytes})
+    configure({LARGE_FILE_BYTES.key: large_file_bytes})
     records = ["any,names", *REJECTED, *ACCEPTED, ""]
     (tmp_path / "transaction_lines.csv").write_bytes(line_end.join(records).encode())
     files = landing.list_files(spark, str(tmp_path)).collect()

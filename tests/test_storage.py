@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from larder.settings import WAREHOUSE_NAME
 from larder.storage.scratch import materialize, shared_folder
-from larder.storage.warehouse import LAYERS, WAREHOUSE_NAME, Warehouse
+from larder.storage.warehouse import LAYERS, Warehouse
 from tests.support import rows_of
 
 
@@ -94,7 +95,7 @@ def test_a_target_may_have_odd_characters(spark, tmp_path, own_namespaces):
 
 
 def test_a_warehouse_name_must_be_an_identifier(spark, configure):
-    configure({WAREHOUSE_NAME: "two words"})
+    configure({WAREHOUSE_NAME.key: "two words"})
     with pytest.raises(ValueError, match="two words"):
         Warehouse(spark)
 

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from larder.settings import FILES_PER_BATCH
 from larder.sources.extract import Extract
-from larder.sources.landing import FILES_PER_BATCH
 from larder.storage.table import Table
 from larder.streaming import queries
 from larder.streaming.corrections import HourlyTakings
@@ -63,7 +63,7 @@ def test_a_stream_resumes_after_stops_before_and_after_a_commit(
 
 
 def test_merging_the_log_changes_no_result(spark, extracts, tmp_path, warehouse, configure):
-    configure({FILES_PER_BATCH: "1"})
+    configure({FILES_PER_BATCH.key: "1"})
     feed = Feed(extracts["awkward"], tmp_path, ["transactions"], parts=4)
     while feed.waiting:
         feed.deliver_next()
