@@ -129,6 +129,7 @@ def rejected_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def _open_table(warehouse: Warehouse, source: str) -> None:
+    """Make a bronze table known to the catalog, creating it if need be."""
     table = warehouse.table("bronze", source)
     if table.version():
         table.publish()
@@ -137,6 +138,7 @@ def _open_table(warehouse: Warehouse, source: str) -> None:
 
 
 def _load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> None:
+    """Write the rows and the list of some files to a new folder, then add it to the table."""
     table = warehouse.table("bronze", source)
     folder = table.new_folder()
     outcome = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")

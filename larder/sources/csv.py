@@ -74,10 +74,12 @@ def verdict(source: Source, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 
 def _text_schema(source: Source) -> str:
+    """Every field as text, and the column that Spark fills when the field count is wrong."""
     return ", ".join(f"{name} string" for name in [*source.columns, _MALFORMED])
 
 
 def _split_record(source: Source) -> str:
+    """SQL that cuts ``record_text`` into a struct of the text schema."""
     # from_csv lets an empty record pass for any number of fields, and takes the noncharacter
     # U+FFFF for the end of a line.
     text = """IF(record_text = '', '""', replace(record_text, '\\uFFFF', '\\uFFFD'))"""
@@ -86,10 +88,13 @@ def _split_record(source: Source) -> str:
 
 
 def _without_tokens(field: str, null_tokens: Sequence[str]) -> str:
+    """SQL for a field's text, null where it is empty or a null token."""
     return f"IF({field} IN ({', '.join(map(quote, ['', *null_tokens]))}), NULL, {field})"
 
 
 def _fault(source: Source, malformed: str, texts: dict[str, str], values: dict[str, str]) -> str:
+    """SQL for ``(reason, column_name)``, given the SQL for each field's text and typed value."""
+
     def blame(reason: str, column: str) -> str:
         return f"named_struct('reason', '{reason}', 'column_name', CAST({column} AS string))"
 
@@ -110,6 +115,7 @@ def _check(
     kept: Sequence[str],
     null_tokens: Sequence[str],
 ) -> DataFrame:
+    """Turn rows of the text schema into checked rows, with the columns ``kept`` carried along."""
     texts = {name: _without_tokens(name, null_tokens) for name in source.columns}
     values = {name: f"_value_{name}" for name in source.columns}
     typed = [f"{kind.read(texts[name])} AS {values[name]}" for name, kind in source.fields.items()]

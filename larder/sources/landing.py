@@ -24,6 +24,8 @@ from larder.sources.schemas import Source
 from larder.storage.filesystem import FileSystem, escape_glob
 
 VOLUME_MARK = "~"
+# The folder, the file's name and the suffix of a later volume.
+_LANDED_PATH = rf"(?s)^(?:(.*)/)?(.*?)({VOLUME_MARK}\d+)?\z"
 
 
 def landed_path(folder: str, file_name: str, volume: int = 0) -> str:
@@ -35,38 +37,39 @@ def landed_path(folder: str, file_name: str, volume: int = 0) -> str:
     return f"{segment(folder)}/{segment(file_name)}{f'{VOLUME_MARK}{volume}' if volume else ''}"
 
 
-def _decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
     """One row ``(folder, file_name, size_bytes, volumes)`` per landed file; no file is opened."""
-    # The scheme, the host and the landing area's own folders.
-    root = rf"^[^/]*(//[^/]*)?(/[^/]+){{{FileSystem(spark, landing).depth(landing)}}}/"
-    relative = _decode(F.regexp_replace("_metadata.file_path", root, ""))
-    parts = rf"(?s)^(?:(.*)/)?(.*?)({VOLUME_MARK}\d+)?\z"
+    relative = _path_below(FileSystem(spark, landing).depth(landing))
+    folder, file_name, volume_suffix = (
+        F.regexp_extract(relative, _LANDED_PATH, group) for group in (1, 2, 3)
+    )
+    # Readers want the plain path, whereas the rows that they return name their file by its URI.
     volume = F.struct(
         "path",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("length").alias("size_bytes"),
-        (F.regexp_extract(relative, parts, 3) == "").alias("has_header"),
+        (volume_suffix == "").alias("has_header"),
     )
     return (
         spark.read.load(escape_glob(landing), "binaryFile", recursiveFileLookup=True)
-        .select(
-            _decode(F.regexp_extract(relative, parts, 1)).alias("folder"),
-            _decode(F.regexp_extract(relative, parts, 2)).alias("file_name"),
-            volume.alias("volume"),
-        )
-        .groupBy("folder", "file_name")
-        .agg(
-            F.sum("volume.size_bytes").alias("size_bytes"),
-            F.collect_list("volume").alias("volumes"),
-        )
+        .withColumn("volume", volume)
+        .groupBy(_decode(folder).alias("folder"), _decode(file_name).alias("file_name"))
+        .agg(F.sum("length").alias("size_bytes"), F.collect_list("volume").alias("volumes"))
         .where(F.array_contains("volumes.has_header", True))
     )
 
 
+def _path_below(depth: int) -> Column:
+    """A listed file's path without its scheme, its host and its first ``depth`` folders."""
+    start = rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
+    return _decode(F.regexp_replace("_metadata.file_path", start, ""))
+
+
+def _decode(text: Column) -> Column:
+    """Undo percent-encoding. A plus stays a plus, and text that is not encoded stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def read_landed(spark: SparkSession, files: Sequence[Row], source: Source) -> DataFrame:
     """The checked rows of some of the files that ``list_files`` found."""
     large_file_bytes = LARGE_FILE_BYTES.of(spark)

@@ -28,10 +28,12 @@ class Source:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the fields, in order."""
         return list(self.fields)
 
     @property
     def ddl(self) -> str:
+        """The schema of the source's bronze table. JSON is kept as text."""
         return ", ".join(f"{name} {kind.spark_type}" for name, kind in self.fields.items())
 
 
@@ -39,6 +41,7 @@ def _source(name: str, *file_names: str, **fields: ValueType) -> Source:
     return Source(name, file_names or (f"{name}.csv",), fields)
 
 
+# The layouts of the exported files. Unless named, a source's file is <source>.csv.
 INGREDIENTS = _source(
     "ingredients",
     ingredient_id=TEXT,

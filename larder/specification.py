@@ -23,23 +23,17 @@ def specified() -> set[str]:
 
 
 def specification(name: str) -> str:
-    """The statement ``name`` as a query that needs nothing but the extract's tables."""
-    return with_statements(f"SELECT * FROM {name}")
-
-
-def with_statements(query: str) -> str:
-    """``query`` with the statements that it reads as tables put in front.
+    """The statement ``name`` as one query, with the statements that it reads put in front.
 
     A name in braces is filled in where it stands, so that it sees the tables defined around it.
     """
-    steps = ",\n".join(f"{name} AS (\n{_statements()[name]}\n)" for name in _needed_by(query))
-    return re.sub(r"\{([a-z_]+)\}", lambda name: specification(name[1]), f"WITH {steps}\n{query}")
+    steps = ",\n".join(f"{step} AS (\n{_statements()[step]}\n)" for step in _steps(name))
+    query = f"WITH {steps}\nSELECT * FROM {name}"
+    return re.sub(r"\{([a-z_]+)\}", lambda nested: specification(nested[1]), query)
 
 
-def _needed_by(query: str) -> list[str]:
-    """The statements that a query reads, each after those that it reads itself."""
-    needed: list[str] = []
-    for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", query):
-        if name in _statements():
-            needed += [*_needed_by(_statements()[name]), name]
-    return list(dict.fromkeys(needed))
+def _steps(name: str) -> list[str]:
+    """A statement and all that it builds on, each after those that it reads."""
+    tables = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
+    earlier = [step for table in tables if table in _statements() for step in _steps(table)]
+    return list(dict.fromkeys([*earlier, name]))

@@ -109,6 +109,15 @@ class Table:
         current = self._stored_version()
         self._commit(current.columns, {**current.folders, unique_name(): folder}, current.log)
 
+    def sink_folder(self, stream: DataFrame) -> str:
+        """The one folder of a table that a stream appends to; the first call creates the table."""
+        if self.version() is None:
+            folder = self.new_folder()
+            self.files.make_folder(folder)
+            self._commit(_columns(stream), {WHOLE: folder}, {})
+        self.publish()
+        return self.folders()[WHOLE]
+
     def replace_log(self, log: Folders) -> None:
         """Record that the inputs behind the present rows now lie in other folders."""
         current = self._stored_version()

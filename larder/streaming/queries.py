@@ -25,8 +25,7 @@ def stream_ledger_ingest(
     warehouse = Warehouse(spark, target)
     landing = Extract(spark, data_dir).land("inventory_ledger", warehouse.folder("landing"))
     ingest_ledger(warehouse, landing).awaitTermination()
-    spark.catalog.refreshTable(warehouse.table("silver", LIVE_MOVEMENTS).name)
-    return warehouse.read("silver", LIVE_MOVEMENTS)
+    return warehouse.table("silver", LIVE_MOVEMENTS).read()
 
 
 def stream_branch_revenue(

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from larder.sources.extract import DELIVERED_ONLY
 from larder.sources.schemas import SOURCES
-from larder.specification import specification, with_statements
+from larder.specification import specification
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -82,9 +82,9 @@ def duck(folder):
     return connection
 
 
-def query_specified(query, folder):
-    """The rows of a DuckDB query that may read the jobs' statements as tables."""
-    return duck(folder).sql(with_statements(query)).fetchall()
+def specified_rows(name, folder):
+    """The rows of the statement ``name`` over an extract."""
+    return duck(folder).sql(specification(name)).fetchall()
 
 
 def rows_of(result, *columns):

@@ -1,7 +1,6 @@
 """Models beat their baselines on held-out weeks, see nothing of those weeks, and take odd data."""
 
 import math
-from collections import Counter
 from datetime import date, timedelta
 from itertools import product
 from pathlib import Path
@@ -14,39 +13,16 @@ from larder.jobs import jobs_of
 from larder.models import queries
 from larder.models.unusual_waste import unusual_weeks
 from larder.sources.extract import EXTRACT_TIME
-from tests.support import assert_same_rows, duck, query_specified, rows_of, write_extract
+from larder.tables import Tables
+from tests.support import assert_same_rows, duck, rows_of, specified_rows, write_extract
 
 TODAY = EXTRACT_TIME.date()
 # What each model has to return besides its prediction, which is its last column.
 KNOWN_COLUMNS = {
-    queries.store_revenue_forecast: """
-        SELECT date, store_id, tot_rev,
-               ifnull(avg(IF(date < '2024-03-22', tot_rev, NULL)) OVER (PARTITION BY store_id), 0)
-        FROM branch_revenue_profit
-        QUALIFY date BETWEEN '2024-03-22' AND '2024-04-04'""",
-    queries.ingredient_demand_forecast: """
-        SELECT store_id, ingredient_id,
-               ifnull(-sum(quantity_change) FILTER (day BETWEEN 0 AND 6), 0),
-               ifnull(-sum(quantity_change) FILTER (day BETWEEN -28 AND -1), 0) / 4
-        FROM (SELECT store_id, ingredient_id FROM dim_stores JOIN dim_ingredients ON true)
-        LEFT JOIN (
-            SELECT *, transaction_date - DATE '2024-03-29' AS day
-            FROM fact_inventory_transactions
-            WHERE transaction_type = 'usage'
-        ) USING (store_id, ingredient_id)
-        GROUP BY ALL""",
-    queries.batch_waste_risk: """
-        SELECT batch_id, EXISTS (
-            FROM fact_inventory_transactions
-            WHERE batch_id = batch.batch_id AND transaction_type = 'waste' AND quantity_change < 0)
-        FROM dim_batches batch
-        WHERE expiry_date BETWEEN '2024-03-08' AND '2024-04-04'""",
-    queries.late_delivery_risk: """
-        SELECT purchase_order_id, bool_or(received_date > expected_delivery_date)
-        FROM fact_purchase_orders
-        WHERE order_date IS NOT NULL AND received_date - expected_delivery_date IS NOT NULL
-        GROUP BY ALL
-        HAVING min(order_date) >= '2024-03-01'""",
+    queries.store_revenue_forecast: "revenue_actuals_and_baselines",
+    queries.ingredient_demand_forecast: "demand_actuals_and_baselines",
+    queries.batch_waste_risk: "batch_waste_outcomes",
+    queries.late_delivery_risk: "delivery_outcomes",
 }
 # Changes to tables that concern only what was not yet known when the prediction was made.
 HINDSIGHT = {
@@ -79,7 +55,7 @@ def _checked(spark, job, extract):
     """A model's rows, after checking all but the quality of its predictions."""
     result = job(spark, extract)
     rows = rows_of(result)
-    assert_same_rows([row[:-1] for row in rows], query_specified(KNOWN_COLUMNS[job], extract))
+    assert_same_rows([row[:-1] for row in rows], specified_rows(KNOWN_COLUMNS[job], extract))
     assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
     return pd.DataFrame(rows, columns=result.columns)
 
@@ -128,16 +104,7 @@ def test_model_copes_with_odd_data(spark, extracts, job, extract):
 
 
 def test_segments_are_settled_and_close_to_the_best_possible(spark, extracts):
-    counts = query_specified(
-        """
-        SELECT store_id, category, count(*)
-        FROM fact_sales_transactions
-        JOIN dim_stores USING (store_id)
-        JOIN dim_products USING (product_id)
-        WHERE category IS NOT NULL
-        GROUP BY ALL""",
-        extracts["small"],
-    )
+    counts = specified_rows("store_category_lines", extracts["small"])
     lines = pd.DataFrame(counts).pivot(index=0, columns=1, values=2).fillna(0)
     mixes = lines.div(lines.sum(axis=1), axis=0).to_numpy()
     rows = sorted(rows_of(queries.store_segments(spark, extracts["small"])))
@@ -224,8 +191,8 @@ def test_the_surplus_that_expires_first_goes_to_the_fastest_user(spark, tmp_path
 
 def test_no_transfer_sends_more_than_its_batch_holds(spark, extracts):
     plan = queries.expiry_transfer_plan(spark, extracts["large"]).collect()
-    holdings = "SELECT batch_id, quantity_remaining FROM dim_batches"
-    left = Counter(dict(query_specified(holdings, extracts["large"])))
+    batches = Tables(spark, extracts["large"]).silver("dim_batches")
+    left = dict(rows_of(batches, "batch_id", "quantity_remaining"))
     assert plan
     for transfer in plan:
         left[transfer.batch_id] -= transfer.quantity

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from larder.analytics.queries import approx_distinct_sales, approx_sale_value_quantiles
-from tests.support import duck, rows_of
+from tests.support import rows_of, specified_rows
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -14,12 +14,7 @@ def extract(request, extracts):
 
 
 def test_quantiles_are_real_values_within_half_a_percent_of_their_rank(spark, extract):
-    query = """
-        SELECT store_id, list(total_amount ORDER BY total_amount)
-        FROM raw_transactions
-        WHERE store_id IS NOT NULL AND total_amount IS NOT NULL
-        GROUP BY ROLLUP (store_id)"""
-    amounts = dict(duck(extract).sql(query).fetchall())
+    amounts = dict(specified_rows("sorted_sale_values", extract))
     for store, count, *estimates in rows_of(approx_sale_value_quantiles(spark, extract)):
         values = amounts.pop(store)
         assert count == len(values)
@@ -33,14 +28,7 @@ def test_quantiles_are_real_values_within_half_a_percent_of_their_rank(spark, ex
 
 
 def test_distinct_counts_are_within_five_percent(spark, extract):
-    query = """
-        SELECT product_id, date_trunc('week', transaction_datetime)::DATE AS week,
-               count(*), count(DISTINCT transaction_id)
-        FROM raw_transactions
-        JOIN raw_transaction_lines USING (transaction_id)
-        WHERE product_id IS NOT NULL AND transaction_datetime IS NOT NULL
-        GROUP BY CUBE (product_id, week)"""
-    exact = {row[:2]: row[2:] for row in duck(extract).sql(query).fetchall()}
+    exact = {row[:2]: row[2:] for row in specified_rows("exact_distinct_sales", extract)}
     for product, week, line_count, estimate in rows_of(approx_distinct_sales(spark, extract)):
         lines, sales = exact.pop((product, week))
         assert line_count == lines

@@ -2,7 +2,9 @@
 
 import os
 import random
+import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from larder.settings import FILES_PER_BATCH
 from larder.sources.extract import Extract
 from larder.storage.table import Table
+from larder.storage.warehouse import Warehouse
 from larder.streaming import queries
 from larder.streaming.corrections import HourlyTakings
 from larder.streaming.ledger import LIVE_MOVEMENTS, ingest_ledger
@@ -87,6 +90,18 @@ def test_each_ledger_file_is_taken_in_once_across_runs(spark, tmp_path, target):
     assert sorted(rows_of(stored, "ledger_id")) == [("a",), ("a",), ("a",), ("b",)]
 
 
+def test_a_ledger_batch_that_is_run_again_adds_no_rows(spark, tmp_path, target):
+    extract = write_extract(tmp_path, {("monday", "inventory_ledger_part1.csv"): _ledger_file("a")})
+    (file,) = queries.stream_ledger_ingest(spark, extract, target).inputFiles()
+    # What a crash can leave: a stray file of a failed task, and a batch not marked as done.
+    written = Path(urlparse(file).path)
+    shutil.copy(written, written.with_name("part-stray.parquet"))
+    (written.parents[1] / "_progress" / "commits" / "0").unlink()
+    (written.parents[1] / "_progress" / "commits" / ".0.crc").unlink()
+    assert queries.stream_ledger_ingest(spark, extract, target).count() == 1
+    assert Warehouse(spark, target).read("silver", LIVE_MOVEMENTS).count() == 1
+
+
 def test_a_running_stream_takes_a_file_however_old_it_is(spark, tmp_path, warehouse):
     def land(part, modified):
         draft = tmp_path / "_draft"
