@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.measures import sum_or_zero
 from larder.gold import expiry, revenue, stock, waste
-from larder.operators.keys import key_violations
+from larder.operators.keys import faulty_keys
 from larder.storage import catalog
 from larder.storage.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ class CalendarKeyError(ValueError):
 
 def check_calendar(calendar: DataFrame) -> None:
     """Raise unless every row of the calendar has a date of its own."""
-    example = key_violations(calendar.select("date"), "date").first()
+    example = faulty_keys(calendar, "date").first()
     if example:
         raise CalendarKeyError(
             f"the calendar has {example.row_count} row(s) dated {example.key_value or 'null'}"

@@ -34,9 +34,8 @@ def plan_transfers(
     ingredient takes what brings it to the minimum after the warning period's use, and never more
     than fits. The batches that expire first go to the stores that use the ingredient fastest.
     """
-    usable = dim_batches.where(
-        f"{IN_STOCK} AND quantity_remaining > 0 AND (expiry_date < DATE '{today}') IS NOT TRUE"
-    )
+    is_good = F.coalesce(F.col("expiry_date") >= today, F.lit(True))
+    usable = materialize(dim_batches.where(f"{IN_STOCK} AND quantity_remaining > 0").where(is_good))
     shelves = materialize(_shelves(usable, movements, dim_stores, dim_ingredients, today))
     room = F.least(
         F.expr("minimum_stock_level + daily_use * expiry_countdown_days"), "maximum_stock_level"

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.storage.scratch import materialize
+
+
+def faulty_keys(rows: DataFrame, key: str) -> DataFrame:
+    """One row ``(key_value, row_count)`` per repeated key, and one for null."""
+    counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+    return counts.where("row_count > 1 OR key_value IS NULL")
+
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """One row ``(key_value, row_count, distinct_rows)`` per repeated key, and one for null.
+    """The ``faulty_keys`` as text, with ``distinct_rows``, which is 1 for mere copies.
 
-    ``distinct_rows`` is 1 where the rows of a key are mere copies of each other.
+    The keys are counted first, so that only the few rows with a faulty one are compared in full.
     """
+    faulty = materialize(faulty_keys(rows, key).select("key_value"))
     return (
-        rows.groupBy(*rows.columns)
+        rows.join(faulty, F.col(key).eqNullSafe(F.col("key_value")), "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).cast("string").alias("key_value"))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1 OR key_value IS NULL")
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.measures import sum_where
+from larder.concurrency import in_parallel
+from larder.functions.measures import sum_or_zero, sum_where
 from larder.operators.keys import key_violations
 from larder.silver.build import Bronze
 from larder.sources.schemas import SOURCES
@@ -30,60 +31,49 @@ CHILDREN = (
 )
 
 
-def broken_keys(bronze: Bronze) -> DataFrame:
+def broken_keys(spark: SparkSession, bronze: Bronze) -> DataFrame:
     """Every repeated or null key of every keyed table."""
-    reports = (
-        key_violations(bronze(source), SOURCES[source].columns[0]).selectExpr(
-            f"'raw_{source}' AS table_name", "*"
-        )
-        for source in KEYED
-    )
-    return reduce(DataFrame.union, reports)
 
+    def report(source: str) -> DataFrame:
+        violations = key_violations(bronze(source), SOURCES[source].key)
+        return violations.select(F.lit(f"raw_{source}").alias("table_name"), "*")
 
-def orphan_counts(bronze: Bronze) -> DataFrame:
-    """For each column that names another table's id, how often it leads nowhere.
-
-    Each table is scanned once, and only one count per different id meets the parents.
-    """
-    is_unknown = F.col("id").isNotNull() & F.col("is_active").isNull()
-    return (
-        reduce(DataFrame.union, (_mentions(bronze(source), source) for source in CHILDREN))
-        .join(_known_ids(bronze), ["column_name", "id"], "left")
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("mentions").alias("row_count"),
-            sum_where(F.col("id").isNull(), "mentions").alias("null_rows"),
-            sum_where(is_unknown, "mentions").alias("unknown_rows"),
-            F.count_if(is_unknown).alias("unknown_ids"),
-            sum_where(~F.col("is_active"), "mentions").alias("inactive_rows"),
-        )
-    )
+    return reduce(DataFrame.union, in_parallel(spark, report, KEYED))
 
 
-def _mentions(rows: DataFrame, source: str) -> DataFrame:
-    parent_keys = {SOURCES[parent].columns[0] for parent in PARENTS if parent != source}
-    links = [column for column in rows.columns if column in parent_keys]
-    counted = (
-        rows.unpivot([], links, "column_name", "id")
-        .groupBy("column_name", "id")
-        .agg(F.count("*").alias("mentions"))
+def orphan_counts(bronze: Bronze) -> DataFrame:
+    """For each column that names another table's id, how often it leads nowhere."""
+    return reduce(DataFrame.union, (_links_to(bronze, parent) for parent in PARENTS))
+
+
+def _links_to(bronze: Bronze, parent: str) -> DataFrame:
+    """A parent's ids and all mentions of them meet in one grouping, so nothing is joined."""
+    key = SOURCES[parent].key
+    children = [child for child in CHILDREN if child != parent and key in SOURCES[child].fields]
+    ids = bronze(parent).selectExpr(f"{key} AS id", f"{_is_active(parent)} AS is_active")
+    for child in children:
+        mentions = bronze(child).selectExpr(f"{key} AS id", f"true AS {child}")
+        ids = ids.unionByName(mentions, allowMissingColumns=True)
+    per_id = ids.groupBy("id").agg(
+        F.bool_or("is_active").alias("is_active"),
+        *(F.count(child).alias(child) for child in children),
     )
-    # A count of 0 for each link keeps an empty table in the report.
-    nothing = ", ".join(f"('{link}', string(NULL), 0L)" for link in links)
-    listed = counted.union(rows.sparkSession.sql(f"VALUES {nothing}"))
-    return listed.withColumn("table_name", F.lit(f"raw_{source}"))
-
+    links = F.array(*(_link_counts(child, key) for child in children))
+    return per_id.agg(links.alias("links")).select(F.inline("links"))
 
-def _known_ids(bronze: Bronze) -> DataFrame:
-    def ids(source: str) -> DataFrame:
-        key = SOURCES[source].columns[0]
-        return bronze(source).selectExpr(
-            f"'{key}' AS column_name", f"{key} AS id", f"{_is_active(source)} AS is_active"
-        )
 
-    versions = reduce(DataFrame.union, map(ids, PARENTS))
-    return versions.groupBy("column_name", "id").agg(F.bool_or("is_active").alias("is_active"))
+def _link_counts(child: str, key: str) -> Column:
+    """One row of the report, from the column ``child`` that counts that table's mentions per id."""
+    is_unknown = F.col("id").isNotNull() & F.col("is_active").isNull()
+    return F.struct(
+        F.lit(f"raw_{child}").alias("table_name"),
+        F.lit(key).alias("column_name"),
+        sum_or_zero(child).alias("row_count"),
+        sum_where(F.col("id").isNull(), child).alias("null_rows"),
+        sum_where(is_unknown, child).alias("unknown_rows"),
+        F.count_if(is_unknown & (F.col(child) > 0)).alias("unknown_ids"),
+        sum_where(~F.col("is_active"), child).alias("inactive_rows"),
+    )
 
 
 def _is_active(source: str) -> str:
@@ -94,7 +84,7 @@ def row_accounting(bronze: Bronze) -> DataFrame:
     """For the versioned tables and the ledger, how many rows silver keeps, and drops and why."""
 
     def account(source: str) -> DataFrame:
-        key, active = SOURCES[source].columns[0], _is_active(source)
+        key, active = SOURCES[source].key, _is_active(source)
         if source in VERSIONED:
             undated, kept = "0L", f"count(DISTINCT IF({active}, {key}, NULL))"
         else:

@@ -10,7 +10,7 @@ from larder.tables import Tables
 
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys in the calendar and every other keyed bronze table."""
-    return integrity.broken_keys(Tables(spark, data_dir).bronze)
+    return integrity.broken_keys(spark, Tables(spark, data_dir).bronze)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

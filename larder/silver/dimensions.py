@@ -25,9 +25,9 @@ def tie_break(source: Source, time: str = "created_at") -> list[str]:
 
 
 def current_versions(rows: DataFrame, source: Source, time: str = "created_at") -> DataFrame:
-    """The latest row for each id, the id being the source's first column."""
-    key = source.columns[0]
-    return latest_per_key(rows.where(F.col(key).isNotNull()), [key], time, tie_break(source, time))
+    """The latest row for each id of a source."""
+    identified = rows.where(F.col(source.key).isNotNull())
+    return latest_per_key(identified, [source.key], time, tie_break(source, time))
 
 
 def dim_suppliers(suppliers: DataFrame, run_time: datetime) -> DataFrame:

@@ -31,6 +31,11 @@ class Source:
         """The names of the fields, in order."""
         return list(self.fields)
 
+    @property
+    def key(self) -> str:
+        """The first field, which holds the id."""
+        return self.columns[0]
+
     @property
     def ddl(self) -> str:
         """The schema of the source's bronze table. JSON is kept as text."""
