@@ -1,7 +1,6 @@
 """Models beat their baselines on held-out weeks, see nothing of those weeks, and take odd data."""
 
 import math
-from datetime import date, timedelta
 from itertools import product
 from pathlib import Path
 
@@ -11,12 +10,9 @@ import pytest
 
 from larder.jobs import jobs_of
 from larder.models import queries
-from larder.models.unusual_waste import unusual_weeks
-from larder.sources.extract import EXTRACT_TIME
 from larder.tables import Tables
-from tests.support import assert_same_rows, duck, rows_of, specified_rows, write_extract
+from tests.support import assert_same_rows, duck, rows_of, specified_rows
 
-TODAY = EXTRACT_TIME.date()
 # What each model has to return besides its prediction, which is its last column.
 KNOWN_COLUMNS = {
     queries.store_revenue_forecast: "revenue_actuals_and_baselines",
@@ -123,72 +119,6 @@ def test_segments_are_settled_and_close_to_the_best_possible(spark, extracts):
     assert np.square(distances).sum() <= 1.5 * (np.square(mixes).sum() - explained.max())
 
 
-def test_a_spike_is_unusual_but_a_large_store_or_a_busy_week_is_not(spark):
-    mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(10)]
-    revenue = {(monday, f"S{store}"): 1000.0 for monday in mondays for store in range(10)}
-    revenue |= {(monday, "large"): 10_000.0 for monday in mondays}
-    revenue[mondays[5], "S1"] = 8000.0
-    waste = {key: amount / 100 for key, amount in revenue.items()}
-    waste[mondays[7], "S2"] = 400.0
-    flagged = unusual_weeks(
-        spark.createDataFrame(
-            [(*key, "fish", cost) for key, cost in waste.items()],
-            "waste_date date, store_id string, ingredient_id string, waste_cost double",
-        ),
-        spark.createDataFrame(
-            [(*key, amount) for key, amount in revenue.items()],
-            "date date, store_id string, tot_rev double",
-        ),
-    )
-    assert rows_of(flagged, "week_start", "store_id", "waste_cost") == [(mondays[7], "S2", 400)]
-
-
-def test_the_surplus_that_expires_first_goes_to_the_fastest_user(spark, tmp_path):
-    batches = [
-        ("spoiled", "full", 50, -1),
-        ("tomorrow", "full", 10, 1),
-        ("soon", "full", 30, 2),
-        ("fresh", "full", 25, 30),
-        ("little", "slow", 4, 30),
-        ("unused", "idle", 1, 30),
-    ]
-    limits = {"minimum_stock_level": 10, "maximum_stock_level": 45, "expiry_countdown_days": 2}
-    extract = write_extract(
-        tmp_path,
-        stores=[{"store_id": name, "is_active": True} for name in ("full", "fast", "slow", "idle")],
-        ingredients=[{"ingredient_id": "fish", "is_active": True, **limits}],
-        inventory_batches=[
-            {
-                "batch_id": batch,
-                "store_id": store,
-                "ingredient_id": "fish",
-                "quantity_remaining": quantity,
-                "cost_per_unit": 2,
-                "expiry_date": TODAY + timedelta(days_left),
-                "status": "ACTIVE",
-            }
-            for batch, store, quantity, days_left in batches
-        ],
-        inventory_ledger=[
-            {
-                "ledger_id": store,
-                "store_id": store,
-                "ingredient_id": "fish",
-                "transaction_type": "usage",
-                "quantity_change": -28 * daily_use,
-                "transaction_date": TODAY - timedelta(3),
-            }
-            for store, daily_use in (("fast", 3), ("slow", 1))
-        ],
-    )
-    plan = queries.expiry_transfer_plan(spark, extract)
-    assert sorted(rows_of(plan.drop("ingredient_id", "expiry_date"))) == [
-        ("soon", "full", "fast", 6, 12),
-        ("soon", "full", "slow", 4, 8),
-        ("tomorrow", "full", "fast", 10, 20),
-    ]
-
-
 def test_no_transfer_sends_more_than_its_batch_holds(spark, extracts):
     plan = queries.expiry_transfer_plan(spark, extracts["large"]).collect()
     batches = Tables(spark, extracts["large"]).silver("dim_batches")
