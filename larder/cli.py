@@ -14,6 +14,8 @@ from larder.jobs import PACKAGES, all_jobs, jobs_of
 from larder.plans.rebuild import inventory, open_warehouse, rebuild_warehouse, update_warehouse
 from larder.session import build_session
 from larder.storage.warehouse import Warehouse
+from larder.streaming.live import follow_landing
+from larder.streaming.run import await_all
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name in _job_options(options).keys() - accepted:
             parser.error(f"{options.job} has no use for --{name.replace('_', '-')}")
     result = options.action(build_session(options.master), options)
+    if result is None:
+        return
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -47,6 +51,11 @@ def _update(spark: SparkSession, options: Namespace) -> DataFrame:
     return load_report(warehouse)
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Stream the landed files into a built warehouse's live tables."""
+    await_all(follow_landing(Warehouse(spark, options.target), options.landing, options.every))
+
+
 def _rejects(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the records that the loads skipped."""
     return rejected_rows(Warehouse(spark, options.target))
@@ -95,6 +104,7 @@ def _parser() -> ArgumentParser:
         "folder": {"help": "a warehouse or an extract"},
         "--target": {"help": "the warehouse that a storing job writes to; by default a trial one"},
         "--run-time": {"help": "such as 2024-04-05T06:00", "type": datetime.fromisoformat},
+        "--every": {"help": "keep looking for files at this interval, such as '1 minute'"},
     }
     parser = ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -102,6 +112,7 @@ def _parser() -> ArgumentParser:
     for name, action, wanted in (
         ("rebuild", _rebuild, ["landing", "target", "--run-time"]),
         ("update", _update, ["landing", "target", "--run-time"]),
+        ("follow", _follow, ["landing", "target", "--every"]),
         ("rejects", _rejects, ["target"]),
         ("superseded", _superseded, ["target"]),
         ("sql", _sql, ["target", "query"]),

@@ -44,7 +44,7 @@ _WITH_EXPIRING = """
 
 # Each store meets the ingredients in blocks of about a thousand. Each resulting shelf receives its
 # busy days as one array and fills in the quiet ones itself, so the full grid, by far the largest
-# table here, is produced last and is never shuffled.
+# table here, is produced last, and is shuffled only by a reader who sorts it.
 _EVERY_DAY_AND_SHELF = """,
     busy_days AS (
         SELECT store_id, ingredient_id,

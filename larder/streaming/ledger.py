@@ -22,4 +22,4 @@ def ingest_ledger(warehouse: Warehouse, landing: str, every: str | None = None)
     checked = stream_landed(warehouse.spark, landing, INVENTORY_LEDGER)
     movements = valued_movements(csv.accepted(checked, INVENTORY_LEDGER))
     table = warehouse.table("silver", LIVE_MOVEMENTS)
-    return resumable(movements, table.root, every).start(table.sink_folder(movements), "parquet")
+    return resumable(movements, table, every).start(table.sink_folder(movements), "parquet")

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans.revenue_refresh import BranchRevenue, sale_parts
+from larder.plans.revenue_refresh import sale_parts
 from larder.sources.extract import Extract
 from larder.storage.warehouse import Warehouse
-from larder.streaming.corrections import HourlyTakings, StockLevels
+from larder.streaming import live
 from larder.streaming.ledger import LIVE_MOVEMENTS, ingest_ledger
 from larder.streaming.run import keep_current
-from larder.streaming.waste import track_waste
 from larder.tables import Tables
 
 
@@ -32,38 +31,31 @@ def stream_branch_revenue(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Daily branch revenue from separate streams of sale headers and lines."""
-    stream, silver = Extract(spark, data_dir).stream, Tables(spark, data_dir).silver
-    table = Warehouse(spark, target).table("gold", "live_branch_revenue")
-    revenue = BranchRevenue(table, silver("dim_date"), silver("dim_stores"))
-    parts = sale_parts(stream("transactions"), stream("transaction_lines"))
-    keep_current(revenue, parts).awaitTermination()
-    return revenue.read()
+    stream = Extract(spark, data_dir).stream
+    report = live.branch_revenue(Warehouse(spark, target), Tables(spark, data_dir))
+    sales = sale_parts(stream("transactions"), stream("transaction_lines"))
+    keep_current(report, sales).awaitTermination()
+    return report.read()
 
 
 def stream_hourly_takings(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Hourly takings per store from a till feed that resends and corrects its sale headers."""
-    takings = HourlyTakings(Warehouse(spark, target).table("gold", "live_hourly_takings"))
-    keep_current(takings, Extract(spark, data_dir).stream("transactions")).awaitTermination()
-    return takings.read()
+    report = live.hourly_takings(Warehouse(spark, target))
+    keep_current(report, Extract(spark, data_dir).stream("transactions")).awaitTermination()
+    return report.read()
 
 
 def stream_waste_cost(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Waste cost per day, store and category from a stream of ledger rows, late ones included."""
-    silver = Tables(spark, data_dir).silver
-    table = Warehouse(spark, target).table("gold", "live_waste_cost")
-    ledger = Extract(spark, data_dir).stream("inventory_ledger")
-    track_waste(
-        table, ledger, silver("dim_date"), silver("dim_stores"), silver("dim_ingredients")
-    ).awaitTermination()
-    return table.read()
+    report = live.waste_cost(Warehouse(spark, target), Tables(spark, data_dir))
+    report.track(Extract(spark, data_dir).stream("inventory_ledger")).awaitTermination()
+    return report.read()
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each store's stock status from a stream of batch snapshots that may come out of order."""
-    silver = Tables(spark, data_dir).silver
-    table = Warehouse(spark, target).table("gold", "live_stock_levels")
-    levels = StockLevels(table, silver("dim_stores"), silver("dim_ingredients"))
-    keep_current(levels, Extract(spark, data_dir).stream("inventory_batches")).awaitTermination()
-    return levels.read()
+    report = live.stock_levels(Warehouse(spark, target), Tables(spark, data_dir))
+    keep_current(report, Extract(spark, data_dir).stream("inventory_batches")).awaitTermination()
+    return report.read()

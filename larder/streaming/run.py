@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.plans.incremental import IncrementalReport
+from larder.storage.table import Table
 
 #: After this many micro-batches, their small log files are merged.
 BATCHES_PER_MERGE = 100
 
 
-def resumable(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
-    """A writer that resumes from ``folder``.
+def resumable(stream: DataFrame, table: Table, every: str | None) -> DataStreamWriter:
+    """A writer that carries on where the last stream into ``table`` stopped.
 
     It runs ``every`` given interval, such as ``"1 minute"``; without one, it works off what has
     arrived and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger)
+    writer = stream.writeStream.queryName(table.name).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{table.root}/_progress")
 
 
 def keep_current(
@@ -35,4 +39,15 @@ def keep_current(
         report.add(label, batch)
         report.merge_log(keep=label, at=batches_per_merge)
 
-    return resumable(stream, report.table.root, every).foreachBatch(add).start()
+    return resumable(stream, report.table, every).foreachBatch(add).start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,49 +19,52 @@ from larder.streaming.run import resumable
 _KEYS = ("waste_date", "store_id", "category")
 
 
-def track_waste(
-    report: Table,
-    ledger: DataFrame,
-    dim_date: DataFrame,
-    dim_stores: DataFrame,
-    dim_ingredients: DataFrame,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep ``report`` current from the stream ``ledger``.
+@dataclass(frozen=True)
+class WasteCost:
+    """A report, stored in ``table``, whose running totals live in Spark's state store.
 
-    The running totals live in Spark's state store. There is no watermark, since a movement counts
-    on its own date however late it is booked; the state has one entry per row of the report.
+    There is no watermark, since a movement counts on its own date however late it is booked. The
+    state has one entry per row of the report.
     """
-    totals = (
-        valued_movements(ledger)
-        .where(IS_WASTE)
-        .withColumnRenamed("transaction_date", "waste_date")
-        .join(dim_date.select(F.col("date").alias("waste_date")), "waste_date", "left_semi")
-        .join(dim_ingredients.select("ingredient_id", "category"), "ingredient_id")
-        .groupBy(*_KEYS)
-        .agg(
-            F.count("*").alias("movement_count"),
-            sum_or_zero(-F.col("transaction_value")).alias("waste_cost"),
-        )
-    )
 
-    def store(updated: DataFrame, _batch_id: int) -> None:
-        # Stores are matched after the grouping, when even the busiest one has few rows left.
-        known = updated.join(dim_stores, "store_id", "left_semi").select(updated.columns)
-        # A stream with state runs without adaptive execution, which the report's write relies on.
-        _upsert(report, materialize(known, reader=report.spark))
+    table: Table
+    dim_date: DataFrame
+    dim_stores: DataFrame
+    dim_ingredients: DataFrame
 
-    return resumable(totals, report.root, every).outputMode("update").foreachBatch(store).start()
+    def track(self, ledger: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Keep the report current from the stream ``ledger``."""
+        totals = (
+            valued_movements(ledger)
+            .where(IS_WASTE)
+            .withColumnRenamed("transaction_date", "waste_date")
+            .join(self.dim_date.selectExpr("date AS waste_date"), "waste_date", "left_semi")
+            .join(self.dim_ingredients.select("ingredient_id", "category"), "ingredient_id")
+            .groupBy(*_KEYS)
+            .agg(
+                F.count("*").alias("movement_count"),
+                sum_or_zero(-F.col("transaction_value")).alias("waste_cost"),
+            )
+        )
+        writer = resumable(totals, self.table, every).outputMode("update")
+        return writer.foreachBatch(self._store).start()
 
+    def read(self) -> DataFrame:
+        """The report as it stands."""
+        return self.table.read()
 
-def _upsert(report: Table, updated: DataFrame) -> None:
-    """Put in new totals. They are whole values, not increments, so a repeat does no harm."""
-    week = week_start("waste_date")
-    if report.version() is None:
-        report.replace(updated, week)
-        return
-    weeks = partition_labels(updated, week)
-    stored = report.read(weeks)
-    same_key = [stored[key].eqNullSafe(updated[key]) for key in _KEYS]
-    kept = stored.join(updated, same_key, "left_anti")
-    report.replace_partitions(weeks, kept.unionByName(updated), week)
+    def _store(self, totals: DataFrame, _batch_id: int) -> None:
+        """Put in new totals. They are whole values, not increments, so a repeat does no harm."""
+        # Stores are matched after the grouping, when even the busiest one has few rows left.
+        known = totals.join(self.dim_stores, "store_id", "left_semi").select(totals.columns)
+        # A stream with state runs without adaptive execution, which the table's write relies on.
+        updated = materialize(known, reader=self.table.spark)
+        week = week_start("waste_date")
+        if self.table.version() is None:
+            self.table.replace(updated, week)
+            return
+        weeks = partition_labels(updated, week)
+        stored = self.table.read(weeks)
+        same_key = [stored[key].eqNullSafe(updated[key]) for key in _KEYS]
+        kept = stored.join(updated, same_key, "left_anti")
+        self.table.replace_partitions(weeks, kept.unionByName(updated), week)

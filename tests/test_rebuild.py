@@ -73,6 +73,16 @@ def test_the_commands_build_update_and_query_a_warehouse(spark, landing, target,
     assert rows_of(run("run", "total_profit_trend", target), "tot_prf") == [(10,)]
 
 
+def test_following_the_landing_area_keeps_the_live_reports_current(spark, landing, target):
+    warehouse = rebuild_warehouse(spark, str(landing), target, RUN_TIME)
+    cli.main(["follow", str(landing), target])
+    _land(landing / "tuesday", transaction_lines=[LINE, "broken"])
+    cli.main(["follow", str(landing), target])
+    revenue = warehouse.read("gold", "live_branch_revenue")
+    assert rows_of(revenue, "line_count", "tot_rev", "tot_prf") == [(2, 20, 10)]
+    assert rows_of(warehouse.read("gold", "live_hourly_takings"), "sale_count") == [(1,)]
+
+
 def test_every_job_is_listed(capsys):
     cli.main(["list"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}

@@ -17,7 +17,7 @@ from larder.storage.warehouse import Warehouse
 from larder.streaming import queries
 from larder.streaming.corrections import HourlyTakings
 from larder.streaming.ledger import LIVE_MOVEMENTS, ingest_ledger
-from larder.streaming.run import keep_current
+from larder.streaming.run import await_all, keep_current
 from tests.support import assert_as_specified, csv_record, rows_of, stop_at, write_extract
 
 
@@ -118,3 +118,12 @@ def test_a_running_stream_takes_a_file_however_old_it_is(spark, tmp_path, wareho
         stream.stop()
     stored = warehouse.read("silver", LIVE_MOVEMENTS)
     assert sorted(rows_of(stored, "ledger_id")) == [("part1",), ("part2",)]
+
+
+def test_one_failing_stream_stops_the_others(spark):
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    broken = ticks.where("raise_error('no way') IS NULL")
+    streams = [rows.writeStream.format("noop").start() for rows in (ticks, broken)]
+    with pytest.raises(StreamingQueryException, match="no way"):
+        await_all(streams)
+    assert not any(stream.isActive for stream in streams)
