@@ -1,24 +1,33 @@
-"""Plan transfers of stock near expiry from overstocked stores to stores that are short."""
+"""Plan transfers of stock near expiry from overstocked stores to stores that are short.
+
+A store above an ingredient's maximum offers active batches that are near expiry, until it is down
+to the maximum. A store below the minimum asks for its usual use on each of the next days, as far
+as it has room. Stock arrives tomorrow and serves only days up to its expiry date, so a transfer
+saves stock instead of moving the waste to another store.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.analytics.stock import IS_USAGE, SHELF
 from larder.functions.measures import sum_or_zero
 from larder.gold.stock import IN_STOCK
-from larder.operators.allocation import allocate
-from larder.operators.running import look_back
+from larder.operators.allocation import allocate, take_up_to
 from larder.storage.scratch import materialize
 
 #: A store's daily use is its mean over this many days.
 USAGE_DAYS = 28
+#: A store is sent at most its use of this many days.
+PLANNING_DAYS = 7
 #: Quantities are planned in whole thousandths of a unit, so that they add up exactly.
 STEPS_PER_UNIT = 1000
 
+_SOONEST_FIRST = ["expiry_date", "batch_id"]
+
 
 def plan_transfers(
     dim_batches: DataFrame,
@@ -29,40 +38,32 @@ def plan_transfers(
 ) -> DataFrame:
     """One row per batch and receiving store, with the quantity to send and its value.
 
-    A store above an ingredient's maximum offers active batches that are near expiry but last
-    beyond today, until it is down to the maximum. A store below the minimum that uses the
-    ingredient takes what brings it to the minimum after the warning period's use, and never more
-    than fits. The batches that expire first go to the stores that use the ingredient fastest.
+    The batches that expire first serve the earliest days, and on each day the busiest stores.
     """
     is_good = F.coalesce(F.col("expiry_date") >= today, F.lit(True))
     usable = materialize(dim_batches.where(f"{IN_STOCK} AND quantity_remaining > 0").where(is_good))
     shelves = materialize(_shelves(usable, movements, dim_stores, dim_ingredients, today))
-    room = F.least(
-        F.expr("minimum_stock_level + daily_use * expiry_countdown_days"), "maximum_stock_level"
-    )
-    needs = shelves.where("on_hand < minimum_stock_level AND daily_use > 0").select(
-        *SHELF, "daily_use", _steps(room - F.col("on_hand")).alias("amount")
-    )
-    allocations = allocate(
-        materialize(_offers(usable, shelves, today)),
-        needs.where("amount > 0"),
-        ["ingredient_id"],
-        offer_order=["expiry_date", "batch_id"],
-        need_order=[F.desc("daily_use"), "store_id"],
-    )
-    return allocations.selectExpr(
-        "ingredient_id",
-        "offer.batch_id",
-        "offer.expiry_date",
-        "offer.store_id AS from_store_id",
-        "need.store_id AS to_store_id",
-        f"amount / {STEPS_PER_UNIT} AS quantity",
-        f"amount / {STEPS_PER_UNIT} * offer.cost_per_unit AS value",
+    needs = _daily_needs(shelves)
+    offers = _wanted_in_time(materialize(_surplus(usable, shelves, today)), needs)
+    busiest_first = ["day", F.desc("daily_use"), "store_id"]
+    return (
+        allocate(materialize(offers), needs, ["ingredient_id"], _SOONEST_FIRST, busiest_first)
+        .groupBy("ingredient_id", "offer", F.col("need.store_id").alias("to_store_id"))
+        .agg((F.sum("amount") / STEPS_PER_UNIT).alias("quantity"))
+        .selectExpr(
+            "ingredient_id",
+            "offer.batch_id",
+            "offer.expiry_date",
+            "offer.store_id AS from_store_id",
+            "to_store_id",
+            "quantity",
+            "quantity * offer.cost_per_unit AS value",
+        )
     )
 
 
-def _steps(quantity: Column) -> Column:
-    return F.floor(F.round(quantity * STEPS_PER_UNIT, 3))
+def _steps(quantity: str) -> Column:
+    return F.floor(F.round(F.expr(quantity) * STEPS_PER_UNIT, 3))
 
 
 def _shelves(
@@ -91,25 +92,50 @@ def _shelves(
     )
 
 
-def _offers(usable: DataFrame, shelves: DataFrame, today: date) -> DataFrame:
-    """The batches that make up each overstocked shelf's surplus, soonest expiry first."""
+def _daily_needs(shelves: DataFrame) -> DataFrame:
+    """The ``amount`` that each short shelf can take for each ``day``; 1 is tomorrow."""
+    per_day = _steps("daily_use")
+    room_left = _steps("maximum_stock_level - on_hand") - per_day * (F.col("day") - 1)
+    return (
+        shelves.where("on_hand < minimum_stock_level")
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(PLANNING_DAYS))))
+        .select(*SHELF, "day", "daily_use", F.least(per_day, room_left).alias("amount"))
+        .where("amount > 0")
+    )
+
+
+def _surplus(usable: DataFrame, shelves: DataFrame, today: date) -> DataFrame:
+    """The batches that make up each shelf's surplus, with the last ``day`` that they can serve."""
     days_left = F.datediff("expiry_date", F.lit(today))
-    candidates = materialize(
+    candidates = (
         usable.where("status = 'ACTIVE'")
         .join(shelves.where("on_hand > maximum_stock_level"), SHELF)
         .where(days_left.between(1, F.col("expiry_countdown_days")))
         .select(
             *SHELF,
-            "batch_id",
-            "expiry_date",
+            *_SOONEST_FIRST,
             "cost_per_unit",
-            _steps(F.col("quantity_remaining")).alias("held"),
-            _steps(F.col("on_hand") - F.col("maximum_stock_level")).alias("surplus"),
+            F.least(days_left, F.lit(PLANNING_DAYS)).alias("day"),
+            _steps("quantity_remaining").alias("amount"),
+            _steps("on_hand - maximum_stock_level").alias("surplus"),
         )
     )
-    return (
-        look_back(candidates, SHELF, ["expiry_date", "batch_id"], sums={"offered": F.col("held")})
-        .withColumn("amount", F.expr("least(held, surplus - offered)"))
-        .where("amount > 0")
-        .drop("held", "surplus", "offered")
+    return take_up_to(candidates, SHELF, _SOONEST_FIRST, "surplus")
+
+
+def _wanted_in_time(offers: DataFrame, needs: DataFrame) -> DataFrame:
+    """Cut the offers so that no more expires by any day than all short stores use until then."""
+    keys = ["ingredient_id", "day"]
+    so_far = Window.partitionBy("ingredient_id").orderBy("day")
+    quotas = (
+        offers.selectExpr(*keys, "amount AS offered", "0 AS wanted")
+        .union(needs.selectExpr(*keys, "0 AS offered", "amount AS wanted"))
+        .groupBy(*keys)
+        .agg(F.sum("offered").alias("offered"), F.sum("wanted").alias("wanted"))
+        .withColumn("excess", F.sum(F.col("offered") - F.col("wanted")).over(so_far))
+        # What had no taker in time is gone for good, even if later days have spare demand.
+        .withColumn("lost", F.greatest(F.max("excess").over(so_far), F.lit(0)))
+        .withColumn("lost_before", F.lag("lost", default=0).over(so_far))
+        .selectExpr(*keys, "offered - (lost - lost_before) AS quota")
     )
+    return take_up_to(offers.join(materialize(quotas), keys), keys, _SOONEST_FIRST, "quota")

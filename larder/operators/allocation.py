@@ -11,6 +11,21 @@ from larder.operators.running import look_back
 from larder.storage.scratch import materialize
 
 
+def take_up_to(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: str
+) -> DataFrame:
+    """The first rows of each key whose ``amount`` adds up to the column ``limit``.
+
+    The row that reaches the limit keeps only the part of its amount that fits.
+    """
+    return (
+        look_back(rows, keys, order, sums={"_taken": F.col("amount")})
+        .withColumn("amount", F.least("amount", F.col(limit) - F.col("_taken")))
+        .where("amount > 0")
+        .drop(limit, "_taken")
+    )
+
+
 def allocate(
     offers: DataFrame,
     needs: DataFrame,

@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out weeks, see nothing of those weeks, and take odd data."""
 
 import math
+from collections import Counter
 from itertools import product
 from pathlib import Path
 
@@ -119,12 +120,18 @@ def test_segments_are_settled_and_close_to_the_best_possible(spark, extracts):
     assert np.square(distances).sum() <= 1.5 * (np.square(mixes).sum() - explained.max())
 
 
-def test_no_transfer_sends_more_than_its_batch_holds(spark, extracts):
-    plan = queries.expiry_transfer_plan(spark, extracts["large"]).collect()
-    batches = Tables(spark, extracts["large"]).silver("dim_batches")
-    left = dict(rows_of(batches, "batch_id", "quantity_remaining"))
+def test_transfers_fit_their_batches_and_are_used_before_they_expire(spark, extracts):
+    tables = Tables(spark, extracts["large"])
+    left = dict(rows_of(tables.silver("dim_batches"), "batch_id", "quantity_remaining"))
+    usage = specified_rows("recent_daily_use", extracts["large"])
+    daily_use, received = {row[:2]: row[2] for row in usage}, Counter()
+    plan = queries.expiry_transfer_plan(spark, extracts["large"]).orderBy("expiry_date").collect()
     assert plan
     for transfer in plan:
+        shelf = transfer.to_store_id, transfer.ingredient_id
+        days_left = (transfer.expiry_date - tables.today).days
         left[transfer.batch_id] -= transfer.quantity
+        received[shelf] += transfer.quantity
         assert transfer.quantity > 0 and left[transfer.batch_id] > -1e-9
+        assert received[shelf] < daily_use[shelf] * days_left + 1e-9
         assert transfer.from_store_id != transfer.to_store_id

@@ -145,7 +145,22 @@ def test_a_spike_is_unusual_but_a_large_store_or_a_busy_week_is_not(spark):
     assert rows_of(flagged, "week_start", "store_id", "waste_cost") == [(mondays[7], "S2", 400)]
 
 
-def test_the_surplus_that_expires_first_goes_to_the_fastest_user(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("fast_use", "expected"),
+    [
+        pytest.param(
+            3,
+            {"tomorrow": {"fast": 3, "slow": 1}, "soon": {"fast": 3, "slow": 1}},
+            id="limited by use before expiry",
+        ),
+        pytest.param(
+            12,
+            {"tomorrow": {"fast": 10}, "soon": {"fast": 9, "slow": 1}},
+            id="limited by the surplus",
+        ),
+    ],
+)
+def test_a_surplus_goes_to_the_stores_that_use_it_in_time(spark, tmp_path, fast_use, expected):
     batches = [
         ("spoiled", "full", 50, -1),
         ("tomorrow", "full", 10, 1),
@@ -180,12 +195,12 @@ def test_the_surplus_that_expires_first_goes_to_the_fastest_user(spark, tmp_path
                 "quantity_change": -28 * daily_use,
                 "transaction_date": TODAY - timedelta(3),
             }
-            for store, daily_use in (("fast", 3), ("slow", 1))
+            for store, daily_use in (("fast", fast_use), ("slow", 1))
         ],
     )
     plan = queries.expiry_transfer_plan(spark, extract)
-    assert sorted(rows_of(plan.drop("ingredient_id", "expiry_date"))) == [
-        ("soon", "full", "fast", 6, 12),
-        ("soon", "full", "slow", 4, 8),
-        ("tomorrow", "full", "fast", 10, 20),
-    ]
+    assert sorted(rows_of(plan.drop("ingredient_id", "expiry_date"))) == sorted(
+        (batch, "full", store, quantity, 2 * quantity)
+        for batch, receivers in expected.items()
+        for store, quantity in receivers.items()
+    )

@@ -1,6 +1,7 @@
 """Plans read only what they need, and a key with a third of the rows does not fall to one task."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from larder.jobs import all_jobs
 from larder.operators.joins import lookup, salted_join
 from larder.operators.running import look_back
 from larder.tables import Tables
-from tests.support import assert_as_specified, final_plan
+from tests.support import assert_as_specified, final_plan, rows_of, write_extract
 
 ROWS = 60_000
 
@@ -53,6 +54,36 @@ def test_a_running_sum_spreads_a_hot_group(skewed):
     assert _largest_share(counted.where("before >= 0")) < 1 / 5
 
 
+@pytest.fixture(scope="module")
+def one_sale_resent(tmp_path_factory):
+    """One sale whose header and line were both sent so often that they make billions of pairs."""
+    noon, sale = datetime(2024, 3, 1, 12), {"transaction_id": "T"}
+    return write_extract(
+        tmp_path_factory.mktemp("resent"),
+        dates=[{"date": noon.date()}],
+        stores=[{"store_id": "S", "is_active": True}],
+        products=[{"product_id": "P", "category": "rolls"}],
+        transactions=[{**sale, "store_id": "S", "transaction_datetime": noon}] * ROWS,
+        transaction_lines=[{**sale, "product_id": "P", "line_total": 1}] * ROWS,
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("branch_revenue_profit", "tot_rev"),
+        ("stream_branch_revenue", "line_count"),
+        ("payment_channel_mix", "line_count"),
+        ("customization_demand", "line_count"),
+        ("product_margin_monthly", "revenue"),
+        ("approx_distinct_sales", "line_count"),
+        ("store_segments", "line_count"),
+    ],
+)
+def test_copies_on_both_sides_multiply_as_numbers(spark, one_sale_resent, name, column):
+    assert set(rows_of(all_jobs()[name](spark, one_sale_resent), column)) == {(ROWS * ROWS,)}
+
+
 def test_versions_are_thinned_out_before_the_shuffle(spark, extracts):
     plan = final_plan(Tables(spark, extracts["small"]).silver("dim_batches"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
