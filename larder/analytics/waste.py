@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import week_start
-from larder.functions.measures import sum_or_zero
+from larder.functions.measures import HALF_CENT, sum_or_zero
 from larder.storage.scratch import materialize
 
 _PARTS = ("store_id", "category", "ingredient_id")
@@ -55,7 +55,7 @@ def weekly_share_of_revenue(
             "store_id",
             "revenue",
             "waste_cost",
-            "IF(revenue > 0.005, waste_cost / revenue, NULL) AS waste_share",
+            f"IF(revenue > {HALF_CENT}, waste_cost / revenue, NULL) AS waste_share",
             "waste_rate",
         )
     )

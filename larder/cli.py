@@ -62,10 +62,10 @@ def _rejects(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the folders that no table uses any more."""
+    """List the files and folders that no table uses any more."""
     tables = Warehouse(spark, options.target).stored_tables()
-    folders = [(table.name, folder) for table in tables for folder in table.superseded_folders()]
-    return spark.createDataFrame(folders, "table_name string, folder string")
+    paths = [(table.name, path) for table in tables for path in table.superseded_paths()]
+    return spark.createDataFrame(paths, "table_name string, path string")
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:

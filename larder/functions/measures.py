@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Amounts of money that differ by no more than this count as equal.
+HALF_CENT = 0.005
+
 
 def or_zero(value: Column | str) -> Column:
     """``value``, or 0 where it is null."""

@@ -1,72 +1,79 @@
-"""Find the weeks in which a shelf wasted far more than its sales, history and peers explain."""
+"""Find the weeks in which a shelf wasted far more than its sales, history and peers explain.
+
+Waste is expected in proportion to the store's revenue that week: at the rate of the other stores,
+and at the shelf's own earlier rate. A week's score is its excess over the higher of the two, in
+standard deviations. Waste comes in lumps, so the variance is that of a compound Poisson sum with
+one lump to spare, and a single loss of ordinary size is never flagged.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.analytics.stock import SHELF
 from larder.functions.dates import week_start
-from larder.functions.measures import or_zero
+from larder.functions.measures import HALF_CENT, or_zero
 from larder.storage.scratch import materialize
 
 
 def unusual_weeks(
     waste_costs: DataFrame, branch_revenue: DataFrame, threshold: float = 3.0
 ) -> DataFrame:
-    """The shelves and weeks whose waste cost has a ``score`` of at least ``threshold``.
-
-    Waste is expected in proportion to the store's revenue that week: at the rate of the other
-    stores, and at the shelf's own earlier rate. The score is the excess over the higher of the
-    two, in standard deviations. Waste comes in lumps, so the variance is that of a compound
-    Poisson sum with one lump to spare, and a single loss of ordinary size is never flagged.
-    """
+    """The shelves and weeks whose waste cost has a ``score`` of at least ``threshold``."""
     sales = materialize(_weekly_sales(branch_revenue))
-    losses = materialize(
-        waste_costs.groupBy(week_start("waste_date").alias("week_start"), *SHELF)
-        .agg(F.sum("waste_cost").alias("waste_cost"))
-        .where(F.round("waste_cost", 2) > 0)
-    )
-    cost, revenue = F.col("waste_cost"), F.col("revenue")
+    losses = materialize(_weekly_losses(waste_costs))
+    cost = F.col("waste_cost")
     ingredients = losses.groupBy("ingredient_id").agg(
-        F.sum(cost).alias("all_cost"), F.sum(cost * cost).alias("all_squares")
+        F.sum(cost).alias("chain_cost"), F.sum(cost * cost).alias("chain_squares")
     )
-    shelf = Window.partitionBy(*SHELF)
-    earlier = shelf.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
-    other_stores_revenue = sales.agg(F.sum(revenue)).scalar() - F.col("store_revenue")
-    other_stores_cost = F.col("all_cost") - F.col("shelf_cost")
-    peer_rate = F.when(other_stores_revenue > 0.005, other_stores_cost / other_stores_revenue)
-    by_peers = revenue * or_zero(peer_rate)
-    # The week itself counts at the peers' rate, which gives a shelf without history a start.
-    own_rate = F.try_divide(F.col("earlier_cost") + by_peers, F.col("earlier_revenue") + revenue)
-    by_history = revenue * or_zero(own_rate)
+    expectations = _expectations(chain_revenue=sales.agg(F.sum("revenue")).scalar())
+    expected = F.greatest(*expectations)
     # The week is left out of the typical lump, so that a huge loss cannot excuse itself.
-    lump = F.try_divide(F.col("all_squares") - cost * cost, F.col("all_cost") - cost)
-    expected = F.greatest(by_peers, by_history)
+    lump = F.try_divide(F.col("chain_squares") - cost * cost, F.col("chain_cost") - cost)
     return (
-        losses.withColumn("shelf_cost", F.sum(cost).over(shelf))
-        .withColumn("earlier_cost", or_zero(F.sum(cost).over(earlier)))
-        .join(sales, ["store_id", "week_start"])
-        .join(ingredients, "ingredient_id")
-        .select(
-            "week_start",
-            *SHELF,
-            "waste_cost",
-            "revenue",
-            by_history.alias("expected_by_history"),
-            by_peers.alias("expected_by_peers"),
-            F.try_divide(cost - expected, F.sqrt(lump * (expected + lump))).alias("score"),
-        )
+        losses.join(sales, ["store_id", "week_start"])
+        .join(materialize(ingredients), "ingredient_id")
+        .withColumns(expectations)
+        .withColumn("score", F.try_divide(cost - expected, F.sqrt(lump * (expected + lump))))
         .where(F.col("score") >= threshold)
+        .select("week_start", *SHELF, "waste_cost", "revenue", *expectations, "score")
+    )
+
+
+def _expectations(chain_revenue: Column) -> dict[str, Column]:
+    """The waste cost that a week's revenue would bring at the shelf's and at its peers' rate."""
+    revenue = F.col("revenue")
+    peer_revenue = chain_revenue - F.col("total_revenue")
+    peer_cost = F.col("chain_cost") - F.col("total_waste_cost")
+    by_peers = revenue * or_zero(F.when(peer_revenue > HALF_CENT, peer_cost / peer_revenue))
+    # The week itself counts at the peers' rate, which gives a shelf without history a start.
+    own_rate = F.try_divide(
+        F.col("earlier_waste_cost") + by_peers, F.col("earlier_revenue") + revenue
     )
+    return {"expected_by_history": revenue * or_zero(own_rate), "expected_by_peers": by_peers}
 
 
 def _weekly_sales(branch_revenue: DataFrame) -> DataFrame:
-    store = Window.partitionBy("store_id")
-    earlier = store.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        branch_revenue.groupBy("store_id", week_start("date").alias("week_start"))
-        .agg(F.greatest(F.sum("tot_rev"), F.lit(0)).alias("revenue"))
-        .withColumn("store_revenue", F.sum("revenue").over(store))
-        .withColumn("earlier_revenue", or_zero(F.sum("revenue").over(earlier)))
+    weeks = branch_revenue.groupBy("store_id", week_start("date").alias("week_start")).agg(
+        F.greatest(F.sum("tot_rev"), F.lit(0)).alias("revenue")
+    )
+    return _with_history(weeks, ["store_id"], "revenue")
+
+
+def _weekly_losses(waste_costs: DataFrame) -> DataFrame:
+    weeks = waste_costs.groupBy(*SHELF, week_start("waste_date").alias("week_start")).agg(
+        F.sum("waste_cost").alias("waste_cost")
+    )
+    return _with_history(weeks.where(F.col("waste_cost") > HALF_CENT), SHELF, "waste_cost")
+
+
+def _with_history(weeks: DataFrame, keys: list[str], amount: str) -> DataFrame:
+    """Add an amount's sum over all weeks of its key, and over the earlier ones."""
+    all_weeks = Window.partitionBy(*keys)
+    earlier = all_weeks.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    return weeks.select(
+        "*",
+        F.sum(amount).over(all_weeks).alias(f"total_{amount}"),
+        or_zero(F.sum(amount).over(earlier)).alias(f"earlier_{amount}"),
     )

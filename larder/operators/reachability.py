@@ -27,7 +27,7 @@ def reach_from_roots(edges: DataFrame) -> DataFrame:
         .join(edges.select(F.col("target").alias("node")).distinct(), "node", "left_anti")
         .selectExpr("node AS root", "node", "0L AS hops")
     )
-    chains = _contract_chains(edges)
+    chains = _anchor_chains(edges)
     anchors = roots.union(_search(roots, _edges_into_junctions(edges, chains)))
     followers = (
         anchors.toDF("root", "anchor", "to_anchor")
@@ -37,7 +37,7 @@ def reach_from_roots(edges: DataFrame) -> DataFrame:
     return anchors.union(followers)
 
 
-def _contract_chains(edges: DataFrame) -> DataFrame:
+def _anchor_chains(edges: DataFrame) -> DataFrame:
     """Each node with one parent, with its nearest ancestor that is a root or a junction.
 
     Nodes on or behind a closed ring have no such ancestor and are never ``anchored``.

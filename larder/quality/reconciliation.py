@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.measures import or_zero
+from larder.functions.measures import HALF_CENT, or_zero
 from larder.gold.waste import IS_WASTE
 from larder.operators.running import look_back
 
-#: Differences up to these sizes are put down to rounding.
-MONEY_TOLERANCE = 0.005
+#: Quantities that differ by no more than this count as equal.
 QUANTITY_TOLERANCE = 0.001
 
 
@@ -27,7 +26,7 @@ def unbalanced_sales(transactions: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("line_count") == 0, "no_lines")
         .when(F.col("header_count") > 1, "repeated_header")
         .when(difference.isNull(), "missing_amount")
-        .when(difference > MONEY_TOLERANCE, "total_mismatch")
+        .when(difference > HALF_CENT, "total_mismatch")
     )
     sales = (
         headers.unionByName(parts, allowMissingColumns=True)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from contextlib import suppress
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.concurrency import in_parallel
 from larder.sources import csv
 from larder.sources.landing import landed_path
 from larder.sources.schemas import SOURCES, Source
@@ -77,21 +78,28 @@ def unpack(
         .option("maxRecordsPerFile", 0)
         .text(staging, compression="none", lineSep="\n")
     )
-    _move_into_place(FileSystem(delivery.sparkSession, landing), staging, landing)
+    _move_into_place(delivery.sparkSession, staging, landing)
 
 
-def _move_into_place(files: FileSystem, staging: str, landing: str) -> None:
-    written = files.matches(f"{escape_glob(staging)}/part=*/part-*")
-    sources = {f"{landing}/{_destination(path)}": path for path in written}
-    for folder in {destination.rpartition("/")[0] for destination in sources}:
+def _move_into_place(spark: SparkSession, staging: str, landing: str) -> None:
+    files = FileSystem(spark, landing)
+    moves: dict[str, list[tuple[str, str]]] = {}
+    for written in files.matches(f"{escape_glob(staging)}/part=*/part-*"):
+        folder, name = _destination(written).split("/")
+        moves.setdefault(f"{landing}/{folder}", []).append((name, written))
+
+    def fill(folder: str) -> None:
         files.make_folder(folder)
-    # In this order a file's first volume comes last, which tells a load that the file is whole.
-    for destination in sorted(sources, reverse=True):
-        with suppress(FileExistsError):
-            files.move(sources[destination], destination)
+        # In this order a file's first volume comes last, which tells a load that it is whole.
+        for name, written in sorted(moves[folder], reverse=True):
+            with suppress(FileExistsError):
+                files.move(written, f"{folder}/{name}")
+
+    in_parallel(spark, fill, moves)
 
 
 def _destination(written: str) -> str:
+    """Where a file that Spark wrote belongs, as told by the name of its partition."""
     part = unquote(written.split("/")[-2].removeprefix("part="))
     folder, file_name, volume = map(unquote_plus, part.split("~"))
     return landed_path(folder, file_name, int(volume))

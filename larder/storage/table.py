@@ -9,7 +9,7 @@ see the table as it was. Nothing is deleted, and a table has one writer at a tim
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,12 @@ class Version:
     #: For a table that is kept up to date, the folder of each input that it has taken in.
     log: Folders
 
+    def with_paths(self, change: Callable[[str], str]) -> Version:
+        """The same state with ``change`` applied to the path of each folder."""
+        folders = {label: change(path) for label, path in self.folders.items()}
+        log = {label: change(path) for label, path in self.log.items()}
+        return Version(self.number, self.columns, folders, log)
+
     def same_shape(self, other: Version) -> bool:
         """Whether both have the same columns and are both partitioned or both not."""
         return self.columns == other.columns and (WHOLE in self.folders) == (WHOLE in other.folders)
@@ -54,13 +60,17 @@ class Table:
     def __init__(self, spark: SparkSession, name: str, root: str) -> None:
         self.spark = spark
         self.name = name
-        self.root = root
         self.files = FileSystem(spark, root)
+        self.root = self.files.absolute(root)
+        self._version_files = f"{escape_glob(self.root)}/_versions/[0-9]*.json"
 
     def version(self) -> Version | None:
         """The table's current state, None if it has never been stored."""
-        path = self.files.last_match(f"{escape_glob(self.root)}/_versions/[0-9]*.json")
-        return Version(**json.loads(self.files.read_text(path))) if path else None
+        path = self.files.last_match(self._version_files)
+        if path is None:
+            return None
+        recorded = Version(**json.loads(self.files.read_text(path)))
+        return recorded.with_paths(lambda folder: f"{self.root}/{folder}")
 
     def folders(self) -> Folders:
         """The folder of each partition, by its label."""
@@ -129,11 +139,12 @@ class Table:
         if current and not self._is_published(current):
             self._register(current)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of earlier or unfinished changes that the table does not use any more."""
+    def superseded_paths(self) -> list[str]:
+        """What earlier or unfinished changes left behind and the table does not use any more."""
         used = [*self.folders().values(), *self.log().values()]
         written = self.files.matches(f"{escape_glob(self.root)}/[0-9a-f]*")
-        return [folder for folder in written if not any(path.startswith(folder) for path in used)]
+        unused = [folder for folder in written if not any(path.startswith(folder) for path in used)]
+        return unused + self.files.matches(self._version_files)[:-1]
 
     def _stored_version(self) -> Version:
         current = self.version()
@@ -155,8 +166,10 @@ class Table:
     def _commit(self, columns: str, folders: Folders, log: Folders) -> None:
         current = self.version()
         version = Version(current.number + 1 if current else 1, columns, folders, log)
+        # Relative paths stay true when the warehouse is moved or reached under another name.
+        recorded = version.with_paths(lambda folder: folder.removeprefix(f"{self.root}/"))
         path = f"{self.root}/_versions/{version.number:012d}.json"
-        self.files.write_text(path, json.dumps(asdict(version), indent=1))
+        self.files.write_text(path, json.dumps(asdict(recorded), indent=1))
         if current and current.same_shape(version) and self._is_published(current):
             comment = self._comment(version)
             catalog.repoint_table(self.spark, self.name, comment, current.folders, folders)

@@ -65,7 +65,7 @@ def test_the_commands_build_update_and_query_a_warehouse(spark, landing, target,
     _land(landing / "tuesday", transaction_lines=[LINE])
     assert run("update", landing, target).count() == 5
     assert rows_of(run("rejects", target), "folder", "record_text") == [("monday", "broken")]
-    assert run("superseded", target).count() == 12
+    assert run("superseded", target).where("path NOT LIKE '%.json'").count() == 12
     warehouse = Warehouse(spark, target)
     warehouse.reset()
     query = f"SELECT tot_rev FROM {warehouse.namespace('gold')}.total_revenue_profit"

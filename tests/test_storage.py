@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all, and no file is ever removed."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -65,14 +66,22 @@ def test_a_table_can_be_published_again_from_its_files(spark, warehouse, table):
     assert _ids(warehouse) == [0, 1, 2]
 
 
-def test_superseded_folders_are_listed_but_kept(spark, table):
+def test_superseded_paths_are_listed_but_kept(spark, table):
     table.replace(spark.range(1))
     (old,) = table.folders().values()
     table.replace(spark.range(2), F.col("id"))
-    assert table.superseded_folders() == [old]
+    assert table.superseded_paths() == [old, f"{table.root}/_versions/000000000001.json"]
     assert spark.read.parquet(old).count() == 1
 
 
+def test_a_copy_of_a_warehouse_stands_on_its_own(spark, tmp_path, own_namespaces):
+    Warehouse(spark, str(tmp_path / "first")).table("silver", "numbers").replace(spark.range(2))
+    shutil.copytree(tmp_path / "first", tmp_path / "copy")
+    copied = Warehouse(spark, str(tmp_path / "copy")).table("silver", "numbers")
+    assert all("/copy/" in file for file in copied.read().inputFiles())
+    assert copied.superseded_paths() == []
+
+
 def test_a_table_that_was_never_stored_cannot_be_read(table):
     with pytest.raises(FileNotFoundError, match="numbers"):
         table.read()
