@@ -92,10 +92,6 @@ def _list_jobs() -> None:
 
 
 def _parser() -> ArgumentParser:
-    shared = ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master, if spark-submit does not give one")
-    shared.add_argument("--output", help="write the whole result to this new Parquet folder")
-    shared.add_argument("--show", type=int, default=50, help="otherwise print this many rows")
     arguments = {
         "landing": {"help": "the folder in which the CSV files land"},
         "target": {"help": "the warehouse's folder"},
@@ -105,21 +101,25 @@ def _parser() -> ArgumentParser:
         "--target": {"help": "the warehouse that a storing job writes to; by default a trial one"},
         "--run-time": {"help": "such as 2024-04-05T06:00", "type": datetime.fromisoformat},
         "--every": {"help": "keep looking for files at this interval, such as '1 minute'"},
+        "--output": {"help": "write the whole result to this new Parquet folder"},
+        "--show": {"help": "otherwise print this many rows", "type": int, "default": 50},
+        "--master": {"help": "the Spark master, if spark-submit does not give one"},
     }
+    result = ["--output", "--show"]
     parser = ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name and describe the jobs that run accepts.")
     for name, action, wanted in (
-        ("rebuild", _rebuild, ["landing", "target", "--run-time"]),
-        ("update", _update, ["landing", "target", "--run-time"]),
+        ("rebuild", _rebuild, ["landing", "target", "--run-time", *result]),
+        ("update", _update, ["landing", "target", "--run-time", *result]),
         ("follow", _follow, ["landing", "target", "--every"]),
-        ("rejects", _rejects, ["target"]),
-        ("superseded", _superseded, ["target"]),
-        ("sql", _sql, ["target", "query"]),
-        ("run", _run, ["job", "folder", "--target", "--run-time"]),
+        ("rejects", _rejects, ["target", *result]),
+        ("superseded", _superseded, ["target", *result]),
+        ("sql", _sql, ["target", "query", *result]),
+        ("run", _run, ["job", "folder", "--target", "--run-time", *result]),
     ):
-        command = commands.add_parser(name, parents=[shared], help=action.__doc__)
+        command = commands.add_parser(name, help=action.__doc__)
         command.set_defaults(action=action)
-        for flag in wanted:
+        for flag in [*wanted, "--master"]:
             command.add_argument(flag, metavar=flag.lstrip("-").upper(), **arguments[flag])
     return parser
