@@ -26,12 +26,12 @@ def create_namespace(spark: SparkSession, name: str, comment: str, location: str
 
 def clear_namespace(spark: SparkSession, namespace: str) -> None:
     """Take every view and table of a namespace out of the catalog."""
+    # Both listings also name the session's own views, and mistake one for a table if another thread
+    # has just dropped it. Under the namespace's name those do not exist, so they are passed over.
     for view in spark.sql(f"SHOW VIEWS IN {namespace}").collect():
-        if not view.isTemporary:
-            spark.sql(f"DROP VIEW {namespace}.`{view.viewName}`")
+        spark.sql(f"DROP VIEW IF EXISTS {namespace}.`{view.viewName}`")
     for table in spark.sql(f"SHOW TABLES IN {namespace}").collect():
-        if not table.isTemporary:
-            _unregister(spark, f"{namespace}.`{table.tableName}`")
+        _unregister(spark, f"{namespace}.`{table.tableName}`")
 
 
 def register_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
@@ -53,8 +53,7 @@ def register_table(
     folders: Mapping[str, str],
 ) -> None:
     """Make ``name`` an external Parquet table that consists of exactly ``folders``."""
-    if spark.catalog.tableExists(name):
-        _unregister(spark, name)
+    _unregister(spark, name)
     create = f"CREATE TABLE {name} ({columns}) USING parquet"
     if WHOLE in folders:
         spark.sql(f"{create} COMMENT {quote(comment)} LOCATION {quote(folders[WHOLE])}")
@@ -88,6 +87,8 @@ def repoint_table(
 
 
 def _unregister(spark: SparkSession, name: str) -> None:
+    if not spark.catalog.tableExists(name):
+        return
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not a table of the warehouse; dropping it would lose data")
     spark.sql(f"DROP TABLE {name}")

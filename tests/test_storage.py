@@ -87,6 +87,15 @@ def test_a_table_that_was_never_stored_cannot_be_read(table):
         table.read()
 
 
+def test_a_reset_leaves_the_views_of_the_session_alone(spark, warehouse, table):
+    table.replace(spark.range(1))
+    for name in ("numbers", "others"):
+        spark.range(5).createTempView(name)
+    warehouse.reset()
+    assert not warehouse.has("silver", "numbers")
+    assert spark.catalog.dropTempView("numbers") and spark.catalog.dropTempView("others")
+
+
 def test_a_reset_refuses_to_drop_a_table_that_owns_its_files(spark, warehouse):
     spark.range(1).write.saveAsTable(f"{warehouse.namespace('gold')}.notes")
     with pytest.raises(ValueError, match="would lose data"):
