@@ -83,11 +83,15 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """``write_bytes`` for text."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{unique_name()}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)
