@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.storage.filesystem import read_paths
@@ -59,6 +59,21 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_key(docs, keys, "left_anti")
 
 
+def single_rows(docs: DataFrame, among: DataFrame) -> DataFrame:
+    """``docs`` with one row for each id, always the same one, and with all rows that have no id.
+
+    ``among`` holds these rows and perhaps others. Where none of its ids repeats, which reading that
+    one column shows, no text is shuffled.
+    """
+    ids = among.select("doc_id").dropna().groupBy("doc_id").count()
+    if ids.where(F.col("count") > 1).isEmpty():
+        return docs
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
+    firsts = rows.dropna(subset="doc_id").withColumn("rank", rank).where(F.col("rank") == 1)
+    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+
+
 def _filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), *key_columns())
     return rows.join(keys.select(*KEY), KEY, how).select("row.*")

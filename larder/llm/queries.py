@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.decontamination import find_contamination
 from larder.llm.documents import read_table, whole_text
+from larder.llm.expressions import words_of
+from larder.llm.jaccard import Similarity, similarity_groups
+from larder.llm.licenses import labels_of, scan_licenses
 from larder.llm.lines import drop_shared_lines
 from larder.llm.mixing import balanced_mix, plan_mix
 from larder.llm.quality import BASE_RULES, assess_quality
 from larder.llm.sharding import write_shards
+from larder.llm.substrings import remove_repeated_passages
+from larder.llm.token_counts import count_tokens
+from larder.llm.token_files import read_token_files, write_token_files
 from larder.storage.scratch import scratch_folder
 
+#: The license report lists every place of these names, even inside a longer notice.
+BASE_PHRASES = ("mit license", "apache license", "general public license")
+#: The id that closes each document in the token files.
+END_ID = 2
+#: The context length against which token counts are reported.
+TOKEN_LIMIT = 512
+
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
@@ -41,6 +55,34 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document mentions, and where it names the three commonest."""
+    detections = F.col("detections")
+    base = F.filter(detections, lambda found: found.rule.isin(*BASE_PHRASES))
+    return scan_licenses(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base.label, "licenses")), ",").alias("labels"),
+        "score",
+    )
+
+
+def token_output(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the documents as token sequences, and report each one's place and checksum as read."""
+    folder = target or scratch_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir), folder, END_ID)
+    return read_token_files(spark, folder).select(
+        "doc_id",
+        "start",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
 def sharding(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the documents as shards, and report from the files where each document lies."""
     folder = target or scratch_folder(spark, "shards")
@@ -50,3 +92,35 @@ def sharding(spark: SparkSession, data_dir: str, target: str | None = None) -> D
     return placed.select(
         "doc_id", "n_bytes", "shard_id", "prefix", "depth", "shard_bytes", "oversized"
     )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains an item of ``benchmark``, as it is or with other values."""
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
+        "doc_id", "contaminated", "n_items", "item_id", "matched_tokens", "coverage", "match_kind"
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking texts whose 4-word shingles are at least 85% alike."""
+    grouped = similarity_groups(read_table(spark, data_dir), Similarity(4, 0.85))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that earlier ones have."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir), window=50)
+    kept = cleaned.select("doc_id", "n_removed", words_of(F.col("text")).alias("words"))
+    return kept.select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "words"), 256).alias("kept_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it exceeds the context length."""
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return count_tokens(read_table(spark, data_dir)).select("doc_id", "n_bytes", "n_tokens", over_limit)
