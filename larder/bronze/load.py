@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from larder.concurrency import in_parallel
 from larder.functions.measures import sum_or_zero
 from larder.settings import FILES_PER_LOAD
-from larder.sources.landing import list_files, read_landed
-from larder.sources.schemas import SOURCE_OF_FILE, SOURCES
+from larder.sources.landing import list_files, read_volumes
+from larder.sources.schemas import SOURCE_OF_FILE, SOURCES, Source
 from larder.storage.catalog import PARTITION
 from larder.storage.filesystem import read_paths
+from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
 
 # What a load's folder holds.
@@ -31,6 +33,40 @@ _REJECTED = "rows/outcome=rejected"
 _FILE_LIST = "files.json"
 
 
+@dataclass(frozen=True)
+class Load:
+    """A complete load's folder, which counts for nothing until it is appended or replaces all."""
+
+    table: Table
+    source: Source
+    folder: str
+
+    def rows(self) -> DataFrame:
+        """The accepted rows."""
+        return read_paths(self.table.spark, [f"{self.folder}/{_ACCEPTED}"], self.source.ddl)
+
+    def append(self) -> None:
+        """Add the rows to the table."""
+        self.table.add_partition(f"{self.folder}/{_ACCEPTED}")
+
+    def replace_all(self) -> None:
+        """Make this the table's only load."""
+        self.table.reset(self.source.ddl, f"{self.folder}/{_ACCEPTED}")
+
+
+def write_load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> Load:
+    """Write the rows and the list of some landed files to a new folder."""
+    volumes = (volume for file in files for volume in file.volumes)
+    checked = read_volumes(warehouse.spark, volumes, SOURCES[source])
+    outcome = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
+    return _write(warehouse, source, checked.withColumn("outcome", outcome), files)
+
+
+def seed_table(warehouse: Warehouse, source: str, rows: DataFrame) -> None:
+    """Start a bronze table with typed rows that came from no landed file."""
+    _write(warehouse, source, rows.withColumn("outcome", F.lit("accepted")), []).replace_all()
+
+
 def reset_tables(warehouse: Warehouse, sources: Iterable[str] = SOURCES) -> None:
     """Create the bronze tables empty, with their declared columns and no load history."""
     in_parallel(
@@ -52,6 +88,14 @@ def pending_files(
     )
 
 
+def latest_export(warehouse: Warehouse, landing: str, source: str) -> Row | None:
+    """The source's landed file whose folder sorts last, unless a later one has been loaded."""
+    (loaded,) = load_history(warehouse, [source]).agg(F.max("folder")).first()
+    files = list_files(warehouse.spark, landing)
+    exports = files.where(F.col("file_name").isin(*SOURCES[source].file_names))
+    return exports.where(F.col("folder") >= (loaded or "")).orderBy(F.desc("folder")).first()
+
+
 def load_files(
     warehouse: Warehouse,
     landing: str,
@@ -59,7 +103,7 @@ def load_files(
     max_files: int | None = None,
 ) -> int:
     """Load the files that are not loaded yet, or only ``max_files``; return their number."""
-    in_parallel(warehouse.spark, lambda source: _open_table(warehouse, source), sources)
+    in_parallel(warehouse.spark, lambda source: open_table(warehouse, source), sources)
     waiting = islice(pending_files(warehouse, landing, sources).toLocalIterator(), max_files)
     loaded = 0
     while step := list(islice(waiting, FILES_PER_LOAD.of(warehouse.spark))):
@@ -128,7 +172,7 @@ def rejected_rows(warehouse: Warehouse) -> DataFrame:
     return _loaded_paths(warehouse).join(rejects, "file_path").drop("file_path")
 
 
-def _open_table(warehouse: Warehouse, source: str) -> None:
+def open_table(warehouse: Warehouse, source: str) -> None:
     """Make a bronze table known to the catalog, creating it if need be."""
     table = warehouse.table("bronze", source)
     if table.version():
@@ -137,15 +181,12 @@ def _open_table(warehouse: Warehouse, source: str) -> None:
         table.reset(SOURCES[source].ddl)
 
 
-def _load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> None:
-    """Write the rows and the list of some files to a new folder, then add it to the table."""
+def _write(warehouse: Warehouse, source: str, rows: DataFrame, files: Sequence[Row]) -> Load:
     table = warehouse.table("bronze", source)
     folder = table.new_folder()
-    outcome = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
-    checked = read_landed(warehouse.spark, files, SOURCES[source])
-    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{folder}/rows")
-    for rows in (_ACCEPTED, _REJECTED):
-        table.files.make_folder(f"{folder}/{rows}")
+    rows.write.partitionBy("outcome").parquet(f"{folder}/rows")
+    for outcome in (_ACCEPTED, _REJECTED):
+        table.files.make_folder(f"{folder}/{outcome}")
     entries = (
         {
             "folder": file.folder,
@@ -156,7 +197,11 @@ def _load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> None:
         for file in files
     )
     table.files.write_text(f"{folder}/{_FILE_LIST}", "\n".join(map(json.dumps, entries)))
-    table.add_partition(f"{folder}/{_ACCEPTED}")
+    return Load(table, SOURCES[source], folder)
+
+
+def _load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> None:
+    write_load(warehouse, source, files).append()
 
 
 def _load_folders(warehouse: Warehouse, sources: Iterable[str]) -> list[str]:

@@ -19,8 +19,9 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_layer_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Empty the bronze tables, load every landed file and report the outcome per file."""
+    """Empty all three layers, load every landed file and report the outcome per file."""
     warehouse = Warehouse(spark, target)
+    warehouse.reset()
     load.reset_tables(warehouse)
     load.load_files(warehouse, Extract(spark, data_dir).land())
     return load.load_report(warehouse)

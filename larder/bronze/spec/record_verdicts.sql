@@ -14,7 +14,7 @@ WITH split AS (
 ), faults AS (
     SELECT record_id, arg_min(rule[1], place) AS column_name
     FROM (
-        SELECT *, text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?' AS is_number
+        SELECT *, text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AS is_number
         FROM cells
     )
     WHERE text IS NOT NULL AND CASE rule[2]

@@ -27,8 +27,7 @@ def _if_written_as(pattern: str, value: str) -> str:
     return rf"IF($text RLIKE r'\A{pattern}\z', {value}, NULL)"
 
 
-# No type needs a longer exponent, and rounding 1e-99999999 would stall a task for minutes.
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DAY = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d++)?"
 
@@ -56,7 +55,10 @@ JSON = ValueType(
 
 def _whole_number(spark_type: str, digits: int) -> ValueType:
     rounded = f"try_cast(try_cast($text AS decimal({digits}, 0)) AS {spark_type})"
-    return ValueType(spark_type, _if_written_as(_DECIMAL, rounded))
+    # Rounding 1e-99999999 as a decimal would stall a task for minutes, so the size comes first.
+    size = "abs(try_cast($text AS double))"
+    value = f"CASE WHEN {size} < 0.1 THEN 0 WHEN {size} < 1e20 THEN {rounded} END"
+    return ValueType(spark_type, _if_written_as(_DECIMAL, value))
 
 
 BIGINT = _whole_number("bigint", 19)

@@ -21,7 +21,7 @@ _WITH_EXPIRING = """
         GROUP BY ALL
     ),
     warnings AS (
-        SELECT /*+ REPARTITION({tasks}, store_id, ingredient_id) */ *,
+        SELECT /*+ REPARTITION({tasks} store_id, ingredient_id) */ *,
                greatest(datediff(expiry_date, (SELECT max(date) FROM {dim_date})), 0) AS least_left,
                least(datediff(expiry_date, (SELECT min(date) FROM {dim_date})),
                      expiry_countdown_days) AS most_left
@@ -42,48 +42,59 @@ _WITH_EXPIRING = """
         GROUP BY ALL
     )"""
 
-# Each store meets the ingredients in blocks of about a thousand. Each resulting shelf receives its
-# busy days as one array and fills in the quiet ones itself, so the full grid, by far the largest
-# table here, is produced last, and is shuffled only by a reader who sorts it.
+# The stores are dealt into buckets, and each bucket gets a copy of the ingredients; the resulting
+# shelves meet the days in the same way. So no join has a hot key, the copies grow only with the
+# root of the chain's size, and a filter on the date reaches the calendar. A shelf brings its
+# figures as an array indexed by day, so the full grid comes last and is shuffled only to sort it.
 _EVERY_DAY_AND_SHELF = """,
     busy_days AS (
-        SELECT store_id, ingredient_id,
-               collect_list(struct(snapshot_date AS date, cost, quantity, batches)) AS busy
+        SELECT store_id, ingredient_id, min(snapshot_date) AS first_day,
+               sort_array(collect_list(struct(snapshot_date AS day, cost, quantity, batches)))
+                   AS busy
         FROM expiring
         GROUP BY ALL
     ),
-    block_count AS (SELECT count(*) DIV 1000 + 1 FROM {dim_ingredients}),
-    ingredient_blocks AS (
-        SELECT block, collect_list(struct(ingredient_id, ingredient_name, category)) AS ingredients
-        FROM (
-            SELECT *, pmod(xxhash64(ingredient_id), (SELECT * FROM block_count)) AS block
-            FROM {dim_ingredients}
-        )
-        GROUP BY block
+    diaries AS (
+        SELECT store_id, ingredient_id, first_day,
+               flatten(transform(busy, (entry, place) -> array_append(
+                   array_repeat(IF(false, entry, NULL),
+                                ifnull(datediff(entry.day, get(busy, place - 1).day) - 1, 0)),
+                   entry))) AS diary
+        FROM busy_days
     ),
-    store_blocks AS (
-        SELECT *, explode(sequence(0, (SELECT * FROM block_count) - 1)) AS block
-        FROM (SELECT /*+ REPARTITION({tasks}) */ * FROM {dim_stores})
+    buckets AS (SELECT ceil(8 * sqrt(count(*))) + 1 FROM {dim_stores}),
+    dealt_stores AS (
+        SELECT /*+ REPARTITION({tasks} bucket) */
+               store_id, store_name, pmod(xxhash64(store_id), (SELECT * FROM buckets)) AS bucket
+        FROM {dim_stores}
     ),
-    shelves AS (
-        SELECT /*+ REPARTITION({tasks}, store_id, ingredient_id) */
-               store_id, store_name, inline(ingredients)
-        FROM store_blocks
-        JOIN ingredient_blocks USING (block)
+    copied_ingredients AS (
+        SELECT ingredient_id, ingredient_name, category,
+               explode(sequence(0, (SELECT * FROM buckets) - 1)) AS bucket
+        FROM {dim_ingredients}
     ),
-    shelf_days AS (
-        SELECT *, coalesce(busy, array()) AS known,
-               array_except((SELECT collect_set(date) FROM {dim_date}), known.date) AS quiet
-        FROM shelves
-        LEFT JOIN busy_days USING (store_id, ingredient_id)
+    dealt_shelves AS (
+        SELECT /*+ REPARTITION({tasks} shelf_bucket) */
+               *, pmod(xxhash64(store_id, ingredient_id), (SELECT * FROM buckets)) AS shelf_bucket
+        FROM dealt_stores
+        JOIN copied_ingredients USING (bucket)
+        LEFT JOIN diaries USING (store_id, ingredient_id)
+    ),
+    copied_days AS (
+        SELECT date AS snapshot_date,
+               explode(sequence(0, (SELECT * FROM buckets) - 1)) AS shelf_bucket
+        FROM (SELECT DISTINCT date FROM {dim_date} WHERE date IS NOT NULL)
     )
     SELECT snapshot_date, store_id, store_name, ingredient_id, ingredient_name, category,
            coalesce(figures.cost, 0) AS expiring_cost,
            coalesce(figures.quantity, 0) AS remaining_quantity,
            coalesce(figures.batches, 0) AS batch_count_near_expiry,
            {run_time} AS processed_at
-    FROM shelf_days
-    LATERAL VIEW inline(arrays_zip(concat(known.date, quiet), known)) AS snapshot_date, figures"""
+    FROM (
+        SELECT *, get(diary, datediff(snapshot_date, first_day)) AS figures
+        FROM dealt_shelves
+        JOIN copied_days USING (shelf_bucket)
+    )"""
 
 _ONLY_DAYS_WITH_BATCHES = """
     SELECT snapshot_date, store_id, store_name, ingredient_id, ingredient_name, category,

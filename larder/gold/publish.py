@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.measures import sum_or_zero
 from larder.gold import expiry, revenue, stock, waste
+from larder.gold.report import Report
 from larder.operators.keys import faulty_keys
 from larder.storage import catalog
 from larder.storage.warehouse import Warehouse
@@ -47,26 +48,35 @@ def check_calendar(calendar: DataFrame) -> None:
 
 
 def publish_reports(warehouse: Warehouse, run_time: datetime | None = None) -> None:
-    """Create or replace the nine views. A faulty calendar stops the job before any is touched."""
-    check_calendar(warehouse.read("silver", "dim_date"))
+    """Create or replace the nine sorted views, over silver tables whose calendar was checked."""
     names = {
         **{name: f"{warehouse.namespace('silver')}.{name}" for name in SILVER_INPUTS},
-        **{name: f"{warehouse.namespace('gold')}.{name}" for name in REPORTS},
+        **{name: _unsorted(warehouse, report) for name, report in REPORTS.items()},
     }
-    for report in REPORTS.values():
-        query = report.sql(warehouse.spark, names, run_time)
-        catalog.register_view(warehouse.spark, names[report.name], report.comment, query)
+    for name, report in REPORTS.items():
+        view, query = f"{warehouse.namespace('gold')}.{name}", report.view_sql(names, run_time)
+        catalog.register_view(warehouse.spark, view, report.comment, query)
 
 
 def read_report(warehouse: Warehouse, name: str) -> DataFrame:
-    """A published report, sorted for display."""
-    return REPORTS[name].in_order(warehouse.read("gold", name))
+    """A published report, in its order."""
+    return warehouse.read("gold", name)
+
+
+def first_dates(warehouse: Warehouse) -> DataFrame:
+    """For each sorted report that has rows, the date in the first row that a plain read gives."""
+    firsts = (
+        read_report(warehouse, name).limit(1).select(F.lit(name), report.order[0])
+        for name, report in REPORTS.items()
+        if report.order
+    )
+    return reduce(DataFrame.union, firsts).toDF("report", "first_date")
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """For each published report, its number of rows and the sum of its money column."""
     totals = (
-        warehouse.read("gold", name).agg(
+        warehouse.spark.sql(f"SELECT * FROM {_unsorted(warehouse, report)}").agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             sum_or_zero(report.amount).alias("amount"),
@@ -74,3 +84,18 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         for name, report in REPORTS.items()
     )
     return reduce(DataFrame.union, totals)
+
+
+def _unsorted(warehouse: Warehouse, report: Report) -> str:
+    """SQL for the rows of a published view that does not pay for its sort.
+
+    Spark keeps a sort below a sum of doubles but drops one below a join. Joining the small calendar
+    changes no row, since each row's date is in it exactly once.
+    """
+    view = f"{warehouse.namespace('gold')}.{report.name}"
+    if not report.order:
+        return view
+    return f"""(
+        SELECT shown.* FROM {view} AS shown
+        JOIN {warehouse.namespace("silver")}.dim_date AS day ON day.date = shown.{report.order[0]}
+    )"""

@@ -6,7 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.gold.publish import REPORTS, SILVER_INPUTS, control_totals, publish_reports
+from larder.gold.publish import (
+    REPORTS,
+    SILVER_INPUTS,
+    check_calendar,
+    control_totals,
+    publish_reports,
+)
 from larder.silver.build import store_tables
 from larder.storage.warehouse import Warehouse
 from larder.tables import Tables
@@ -17,9 +23,11 @@ def gold_layer_publish(
 ) -> DataFrame:
     """Store what the nine reports read, publish them, and give each one's rows and control sum.
 
-    Without a ``target`` the job works in a new scratch warehouse.
+    Without a ``target`` the job works in a new scratch warehouse. A faulty calendar stops it before
+    any table or view is touched.
     """
     tables, warehouse = Tables(spark, data_dir, run_time), Warehouse(spark, target)
+    check_calendar(tables.bronze("dates"))
     store_tables(warehouse, tables.bronze, tables.run_time, SILVER_INPUTS)
     publish_reports(warehouse, tables.run_time)
     return control_totals(warehouse)

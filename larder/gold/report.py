@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from string import Formatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import wall_clock_sql
@@ -18,7 +18,9 @@ from larder.session import shuffle_partitions
 class Report:
     """A named query whose ``{placeholders}`` are tables, other reports, ``run_time`` or ``tasks``.
 
-    The query itself is unsorted, so that reports built on it do not pay for a sort.
+    The query itself is unsorted, so that reports built on it do not pay for a sort. ``tasks`` opens
+    the arguments of a repartition hint. A stored view leaves it empty, so that the number of tasks
+    follows the reader's session and not the publisher's.
     """
 
     name: str
@@ -26,6 +28,7 @@ class Report:
     query: str
     #: The money column whose total serves as the report's control sum.
     amount: str
+    #: The columns by which it is shown. The first is a day of the calendar.
     order: tuple[str, ...] = ()
     descending: bool = False
 
@@ -35,18 +38,25 @@ class Report:
         fields = {field for _, field, _, _ in Formatter().parse(self.query)}
         return sorted(fields - {None, "run_time", "tasks"})
 
-    def sql(self, spark: SparkSession, names: Mapping[str, str], run_time: datetime | None) -> str:
-        """The query over the given names. Without ``run_time`` it shows the time of each read."""
-        moment = wall_clock_sql(run_time) if run_time else "localtimestamp()"
-        return self.query.format(**names, run_time=moment, tasks=shuffle_partitions(spark))
+    def view_sql(self, names: Mapping[str, str], run_time: datetime | None) -> str:
+        """The sorted query over the given names. Without ``run_time`` it shows each read's time."""
+        direction = "DESC NULLS FIRST" if self.descending else "ASC NULLS LAST"
+        order = ", ".join(f"{column} {direction}" for column in self.order)
+        query = self._filled_in(names, run_time, tasks="")
+        return f"{query}\nORDER BY {order}" if order else query
 
     def over(self, run_time: datetime | None = None, **inputs: DataFrame) -> DataFrame:
         """The report's rows, unsorted, over one DataFrame for each of its ``inputs``."""
         spark = next(iter(inputs.values())).sparkSession
-        placeholders = {name: f"{{{name}}}" for name in inputs}
-        return spark.sql(self.sql(spark, placeholders, run_time), **inputs)
+        names = {name: f"{{{name}}}" for name in inputs}
+        query = self._filled_in(names, run_time, tasks=f"{shuffle_partitions(spark)},")
+        return spark.sql(query, **inputs)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The report's rows in the order in which they are shown."""
         direction = F.desc_nulls_first if self.descending else F.asc_nulls_last
         return rows.orderBy(*map(direction, self.order)) if self.order else rows
+
+    def _filled_in(self, names: Mapping[str, str], run_time: datetime | None, tasks: str) -> str:
+        moment = wall_clock_sql(run_time) if run_time else "localtimestamp()"
+        return self.query.format(**names, run_time=moment, tasks=tasks)

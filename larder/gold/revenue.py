@@ -17,7 +17,7 @@ BRANCH_REVENUE_PROFIT = Report(
         ),
         store_days AS (
             SELECT *, explode((SELECT collect_set(date) FROM {dim_date})) AS date
-            FROM (SELECT /*+ REPARTITION({tasks}) */ * FROM {dim_stores})
+            FROM (SELECT /*+ REPARTITION({tasks} store_id) */ * FROM {dim_stores})
         )
         SELECT concat(date_format(date, 'yyyyMMdd'), substring(store_id, 5)) AS rev_prf_id,
                date, store_id, store_name,

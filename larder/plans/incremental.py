@@ -15,12 +15,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.plans.entry_log import EntryLog
 from larder.storage.filesystem import read_paths
-from larder.storage.scratch import materialize
+from larder.storage.scratch import cached
 from larder.storage.table import Table, partition_labels
 
-_MERGED = "merged-"
-
 
 class IncrementalReport(ABC):
     """A report that is stored in ``table`` and takes in one arrival after another."""
@@ -34,6 +33,7 @@ class IncrementalReport(ABC):
     def __init__(self, table: Table) -> None:
         self.spark = table.spark
         self.table = table
+        self.log = EntryLog(table, self.entry_id)
 
     @abstractmethod
     def partition_by(self) -> Column:
@@ -72,32 +72,19 @@ class IncrementalReport(ABC):
             report = self.first_report(self._total(self.figures(new)))
             self.table.replace(report, self.partition_by(), {label: folder})
             return
-        change = materialize(self._change(read_paths(self.spark, log.values(), new.schema), new))
-        touched = partition_labels(change, self.partition_by())
-        totals = self._total(self.table.read(touched).select(change.columns).union(change))
-        self.table.replace_partitions(
-            touched, self.finish(totals), self.partition_by(), {**log, label: folder}
-        )
-
-    def merge_log(self, keep: str, at: int) -> None:
-        """Once there are ``at`` arrivals besides ``keep``, merge them into files sorted by id.
-
-        Their labels are forgotten, so they must not be offered again.
-        """
-        log = dict(self.table.log())
-        small = [label for label in log if label != keep and not label.startswith(_MERGED)]
-        if len(small) >= at:
-            parts = [log.pop(label) for label in small]
-            entries, folder = read_paths(self.spark, parts), self.table.new_folder()
-            self.condense(entries).orderBy(self.entry_id).write.parquet(folder)
-            self.table.replace_log({**log, f"{_MERGED}{keep}": folder})
-
-    def _change(self, logged: DataFrame, new: DataFrame) -> DataFrame:
-        """What the ``new`` entries add to each key whose sums they change."""
-        # Ids mostly rise with time, so their range lets the scan skip most of the log's files.
-        lowest, highest = new.agg(F.min(self.entry_id), F.max(self.entry_id)).first()
-        in_range = logged.where(F.col(self.entry_id).between(lowest, highest))
-        earlier = materialize(in_range.join(new, self.entry_id, "left_semi"))
+        candidates = self.log.candidates(new)
+        with (
+            cached(candidates.join(new, self.entry_id, "left_semi")) as earlier,
+            cached(self._change(earlier, new)) as change,
+        ):
+            partition = self.partition_by()
+            touched = partition_labels(change, partition)
+            totals = self._total(self.table.read(touched).select(change.columns).union(change))
+            logged = {**log, label: folder}
+            self.table.replace_partitions(touched, self.finish(totals), partition, logged)
+
+    def _change(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """What ``new`` entries add to each key whose sums they change, given ``earlier`` ones."""
         before = self.figures(self.condense(earlier))
         after = self.figures(self.condense(earlier.unionByName(new)))
         taken_back = before.withColumns({name: -F.col(name) for name in self.sums})

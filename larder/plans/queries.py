@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.gold.publish import first_dates
 from larder.plans.batch_upsert import merge_batches, store_batches, takes_merges
-from larder.plans.rebuild import inventory, rebuild_warehouse
-from larder.plans.revenue_refresh import BranchRevenueRefresh, sale_parts
-from larder.sources.extract import EXTRACT_TIME, Extract
+from larder.plans.rebuild import adopt_tables, inventory, rebuild_warehouse, update_warehouse
+from larder.plans.revenue_refresh import BranchRevenueRefresh
+from larder.sources.extract import DELIVERED_ONLY, EXTRACT_TIME, Extract
 from larder.sources.schemas import INVENTORY_BATCHES
+from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 from larder.tables import Tables
 
@@ -22,6 +24,28 @@ def warehouse_full_rebuild(
     return inventory(rebuild_warehouse(spark, Extract(spark, data_dir).land(), target, run_time))
 
 
+def warehouse_routine_update(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Add the delivery to a live warehouse, and list the 35 objects with sizes before and after.
+
+    The first run on a target publishes the warehouse from the extract's bronze tables.
+    ``first_date`` is the date in the first row that a plain read of a report gives.
+    """
+    extract = Extract(spark, data_dir)
+
+    def loaded(source: str) -> DataFrame:
+        rows = extract.bronze(source)
+        return rows.limit(0) if source in DELIVERED_ONLY else rows
+
+    warehouse = adopt_tables(spark, loaded, target, run_time)
+    key = ["layer", "object_name"]
+    before = materialize(inventory(warehouse).selectExpr(*key, "row_count AS rows_before"))
+    update_warehouse(warehouse, extract.land(), run_time)
+    firsts = first_dates(warehouse).selectExpr("'gold' AS layer", "*").toDF(*key, "first_date")
+    return before.join(inventory(warehouse), key).join(firsts, key, "left")
+
+
 def dim_batches_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -47,12 +71,12 @@ def branch_revenue_late_refresh(
 ) -> DataFrame:
     """Bring the stored branch revenue report up to date with the delivered sales.
 
-    The first run on a target stores the report from the extract's bronze tables. A delivery that
-    the report has already taken in adds nothing.
+    The first run on a target stores the report from the extract's bronze tables. A file, known by
+    its folder and name, counts once however many deliveries bring it.
     """
     extract, silver = Extract(spark, data_dir), Tables(spark, data_dir).silver
     table = Warehouse(spark, target).table("gold", "branch_revenue_refreshed")
     revenue = BranchRevenueRefresh(table, silver("dim_date"), silver("dim_stores"))
-    for label, read in (("history", extract.bronze), (extract.delivery_id(), extract.delivered)):
-        revenue.add(label, sale_parts(read("transactions"), read("transaction_lines")))
+    revenue.start_from(extract.bronze("transactions"), extract.bronze("transaction_lines"))
+    revenue.take_in(extract.delivery())
     return revenue.read()

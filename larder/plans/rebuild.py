@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.bronze import load
+from larder.concurrency import in_parallel
 from larder.functions.phone import register_format_phone
 from larder.gold import publish
-from larder.silver.build import SILVER_TABLES, rebuild_silver
+from larder.silver.build import SILVER_TABLES, Bronze, rebuild_silver
 from larder.sources.schemas import SOURCES
 from larder.storage.warehouse import Warehouse
 
@@ -21,28 +22,59 @@ def rebuild_warehouse(
 ) -> Warehouse:
     """Build all three layers below ``target`` afresh from the files in ``landing``.
 
-    Nothing of an earlier run is reused, so the job can simply be run again after a stop.
+    Nothing of an earlier run is reused, so the job can simply be run again after a stop. All
+    landed calendar exports count, so no two of them may have a day in common.
     """
     warehouse = Warehouse(spark, target)
     warehouse.reset()
     load.reset_tables(warehouse)
-    update_warehouse(warehouse, landing, run_time)
+    load.load_files(warehouse, landing)
+    refine_warehouse(warehouse, run_time)
     return warehouse
 
 
 def update_warehouse(warehouse: Warehouse, landing: str, run_time: datetime) -> None:
     """Load the files that are new, then rebuild silver and gold. The reports stay readable.
 
+    The calendar is not appended to. The export whose folder sorts last replaces it, and is read on
+    every run in case it has been overwritten. A faulty one stops the job before anything changes.
+    """
+    if export := load.latest_export(warehouse, landing, "dates"):
+        calendar = load.write_load(warehouse, "dates", [export])
+        publish.check_calendar(calendar.rows())
+        calendar.replace_all()
+    load.open_table(warehouse, "dates")
+    load.load_files(warehouse, landing, SOURCES.keys() - {"dates"})
+    refine_warehouse(warehouse, run_time)
+
+
+def refine_warehouse(warehouse: Warehouse, run_time: datetime) -> None:
+    """Rebuild silver from the stored bronze tables, and publish the reports.
+
     A faulty calendar stops the job before silver is touched, since published views read silver.
     """
-    load.load_files(warehouse, landing)
     bronze = partial(warehouse.read, "bronze")
     publish.check_calendar(bronze("dates"))
     rebuild_silver(warehouse, bronze, run_time)
     publish.publish_reports(warehouse, run_time)
 
 
-def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
+def adopt_tables(
+    spark: SparkSession, bronze: Bronze, target: str | None, run_time: datetime
+) -> Warehouse:
+    """A published warehouse that starts from existing typed tables instead of landed files.
+
+    Whatever ``target`` already holds stays, so after a stop this only makes what is missing.
+    """
+    warehouse = open_warehouse(spark, target)
+    missing = [source for source in SOURCES if not warehouse.has("bronze", source)]
+    in_parallel(spark, lambda source: load.seed_table(warehouse, source, bronze(source)), missing)
+    if not all(warehouse.has("silver", name) for name in SILVER_TABLES):
+        refine_warehouse(warehouse, run_time)
+    return warehouse
+
+
+def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """Make a built warehouse known to a session whose catalog does not outlive it."""
     warehouse = Warehouse(spark, target)
     for table in warehouse.stored_tables():

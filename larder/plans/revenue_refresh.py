@@ -9,8 +9,13 @@ from larder.functions.dates import week_start
 from larder.functions.measures import or_zero, sum_or_zero
 from larder.gold.revenue import BRANCH_REVENUE_PROFIT
 from larder.plans.incremental import IncrementalReport
+from larder.sources.delivery import FILE, accepted_records
+from larder.sources.schemas import TRANSACTION_LINES, TRANSACTIONS
+from larder.storage.filesystem import read_paths, unique_name
 from larder.storage.table import Table
 
+_HISTORY = "history"
+
 
 def sale_parts(transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """Headers and lines as rows of one table or stream. Only a header has a store and a date."""
@@ -70,6 +75,25 @@ class BranchRevenueRefresh(BranchRevenue):
     sale lines that later deliveries brought, and so shows which figures have been restated.
     """
 
+    def start_from(self, transactions: DataFrame, lines: DataFrame) -> None:
+        """Store the report for these sales, unless it has been started already."""
+        self.add(_HISTORY, sale_parts(transactions, lines))
+
+    def take_in(self, delivery: DataFrame) -> None:
+        """Add the sales in those files of a delivery that no earlier delivery has brought.
+
+        Their list is stored under the arrival's label, so it counts exactly when the sales do.
+        """
+        sources, label = (TRANSACTIONS, TRANSACTION_LINES), unique_name()
+        names = [name for source in sources for name in source.file_names]
+        delivered = delivery.where(F.col("file_name").isin(names)).select(*FILE).distinct()
+        known = self._files_of(*self.table.log().keys() - {_HISTORY})
+        delivered.join(known, FILE, "left_anti").write.parquet(self._file_list(label))
+        new = self._files_of(label)
+        if not new.isEmpty():
+            records = delivery.join(new, FILE, "left_semi")
+            self.add(label, sale_parts(*(accepted_records(records, source) for source in sources)))
+
     def first_report(self, totals: DataFrame) -> DataFrame:
         report = BRANCH_REVENUE_PROFIT.over(
             dim_date=self.dim_date,
@@ -84,3 +108,10 @@ class BranchRevenueRefresh(BranchRevenue):
         return self.table.read().selectExpr(
             *self.keys, "tot_rev", "tot_prf", "line_count AS added_lines"
         )
+
+    def _file_list(self, label: str) -> str:
+        return f"{self.table.root}/taken/{label}"
+
+    def _files_of(self, *labels: str) -> DataFrame:
+        lists = map(self._file_list, labels)
+        return read_paths(self.spark, lists, "folder string, file_name string")

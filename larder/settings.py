@@ -26,9 +26,11 @@ class Setting(Generic[Value]):
 WAREHOUSE_NAME = Setting("spark.larder.warehouseName", "larder")
 #: A key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = Setting("spark.larder.hotKeyRows", 100_000)
-#: Up to this size one task reads a CSV file; beyond it, many do.
-LARGE_FILE_BYTES = Setting("spark.larder.largeFileBytes", 512 * 1024**2)
+#: Up to this size one task reads a CSV file; beyond it, many do, with the same result.
+LARGE_FILE_BYTES = Setting("spark.larder.largeFileBytes", 32 * 1024**2)
 #: A load commits after this many files, so a stop costs no more work than that.
 FILES_PER_LOAD = Setting("spark.larder.filesPerLoad", 50_000)
 #: A stream takes at most this many files into one micro-batch.
 FILES_PER_BATCH = Setting("spark.larder.filesPerBatch", 1000)
+#: An incremental report finds an id's history by reading about this many rows of each merged log.
+LOG_BUCKET_ROWS = Setting("spark.larder.logBucketRows", 100_000)

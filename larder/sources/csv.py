@@ -1,19 +1,20 @@
-"""Read CSV by position into a source's declared types, and say what is wrong with the rest.
+"""Read CSV records by position into a source's declared types, and say what is wrong with others.
 
-The readers return *checked* rows: the source's typed columns and three more, ``reason``,
+The result is *checked* rows: the source's typed columns and three more, ``reason``,
 ``column_name`` and ``record_text``, which are null for a sound record. ``reason`` is
-``field_count`` or ``bad_value``; for a bad value, ``column_name`` is the leftmost one at fault.
+``field_count``, which includes a quote left open, or ``bad_value``; for a bad value,
+``column_name`` is the leftmost one at fault.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from larder.functions.values import TEXT
+from larder.sources.records import QUOTED_TEXT
 from larder.sources.schemas import Source
 from larder.storage.catalog import quote
 
@@ -21,30 +22,9 @@ from larder.storage.catalog import quote
 NULL_TOKENS = ("null",)
 
 _MALFORMED = "_malformed"
-# Quotes inside a quoted field are doubled, so a backslash is ordinary text.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
-
-
-def read_files(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | list[str],
-    source: Source,
-    header: bool = True,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-) -> DataFrame:
-    """Checked rows, each with its ``file_path``, from CSV files read in a batch or as a stream."""
-    fields = (
-        reader.schema(_text_schema(source))
-        .options(**_DIALECT, header=header, multiLine=True)
-        .csv(paths)
-        .withColumn("file_path", F.col("_metadata.file_path"))
-    )
-    # The file reader keeps a record's own text only when the field count is wrong.
-    rewritten = F.to_csv(
-        F.struct(*source.columns),
-        {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    )
-    return _check(fields, source, F.coalesce(_MALFORMED, rewritten), ["file_path"], null_tokens)
+# A field with the comma before it. One whose quote is never closed takes the rest of the record.
+_FIELD = rf',((?:"{QUOTED_TEXT}"?+)?+[^,]*+)'
+_UNCLOSED = rf'\A"{QUOTED_TEXT}\z'
 
 
 def parse_records(
@@ -52,9 +32,21 @@ def parse_records(
 ) -> DataFrame:
     """Checked rows from whole CSV records in the column ``record_text``; other columns are kept."""
     kept = [column for column in records.columns if column != "record_text"]
+    texts = {name: _without_tokens(name, null_tokens) for name in source.columns}
+    values = {name: f"_value_{name}" for name in source.columns}
+    typed = [f"{kind.read(texts[name])} AS {values[name]}" for name, kind in source.fields.items()]
     # As a generator the split runs once, where filters would each get their own copy of it.
-    fields = records.selectExpr("*", f"inline(array({_split_record(source)}))")
-    return _check(fields, source, F.col("record_text"), kept, null_tokens)
+    return (
+        records.selectExpr("*", f"inline({_split_record(source)})")
+        .selectExpr("*", *typed)
+        .selectExpr("*", f"{_fault(source, _MALFORMED, texts, values)} AS _fault")
+        .selectExpr(
+            *(f"{value} AS {name}" for name, value in values.items()),
+            *kept,
+            "_fault.*",
+            "IF(_fault IS NULL, NULL, record_text) AS record_text",
+        )
+    )
 
 
 def accepted(checked: DataFrame, source: Source) -> DataFrame:
@@ -70,21 +62,24 @@ def verdict(source: Source, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     texts = {name: _without_tokens(f"record.{name}", null_tokens) for name in source.columns}
     values = {name: kind.read(texts[name]) for name, kind in source.fields.items()}
     fault = _fault(source, f"record.{_MALFORMED}", texts, values)
-    return F.expr(f"transform(array({_split_record(source)}), record -> {fault})[0]")
-
-
-def _text_schema(source: Source) -> str:
-    """Every field as text, and the column that Spark fills when the field count is wrong."""
-    return ", ".join(f"{name} string" for name in [*source.columns, _MALFORMED])
+    return F.expr(f"transform({_split_record(source)}, record -> {fault})[0]")
 
 
 def _split_record(source: Source) -> str:
-    """SQL that cuts ``record_text`` into a struct of the text schema."""
-    # from_csv lets an empty record pass for any number of fields, and takes the noncharacter
-    # U+FFFF for the end of a line.
-    text = """IF(record_text = '', '""', replace(record_text, '\\uFFFF', '\\uFFFD'))"""
-    options = ", ".join(quote(item) for option in _DIALECT.items() for item in option)
-    return f"from_csv({text}, '{_text_schema(source)}', map({options}))"
+    """SQL for an array of one struct: each field of ``record_text``, and whether any is amiss.
+
+    Spark's own CSV parser is not used, since it alters line breaks and some characters in values.
+    """
+    unquoted = """IF(field LIKE '"%"',
+        replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    named = (
+        f"'{name}', {unquoted.replace('field', f'get(fields, {place})')}"
+        for place, name in enumerate(source.columns)
+    )
+    left_open = f"element_at(fields, -1) RLIKE r'{_UNCLOSED}'"
+    malformed = f"size(fields) != {len(source.columns)} OR {left_open}"
+    return f"""transform(array(regexp_extract_all(',' || record_text, r'{_FIELD}')),
+        fields -> named_struct({", ".join(named)}, '{_MALFORMED}', {malformed}))"""
 
 
 def _without_tokens(field: str, null_tokens: Sequence[str]) -> str:
@@ -104,29 +99,5 @@ def _fault(source: Source, malformed: str, texts: dict[str, str], values: dict[s
         for name, kind in source.fields.items()
         if kind != TEXT
     )
-    miscounted = f"WHEN {malformed} IS NOT NULL THEN {blame('field_count', 'NULL')}"
+    miscounted = f"WHEN {malformed} THEN {blame('field_count', 'NULL')}"
     return f"CASE {miscounted} {' '.join(unreadable)} END"
-
-
-def _check(
-    fields: DataFrame,
-    source: Source,
-    record_text: Column,
-    kept: Sequence[str],
-    null_tokens: Sequence[str],
-) -> DataFrame:
-    """Turn rows of the text schema into checked rows, with the columns ``kept`` carried along."""
-    texts = {name: _without_tokens(name, null_tokens) for name in source.columns}
-    values = {name: f"_value_{name}" for name in source.columns}
-    typed = [f"{kind.read(texts[name])} AS {values[name]}" for name, kind in source.fields.items()]
-    return (
-        fields.selectExpr("*", *typed)
-        .selectExpr("*", f"{_fault(source, _MALFORMED, texts, values)} AS _fault")
-        .withColumn("record_text", F.when(F.col("_fault").isNotNull(), record_text))
-        .selectExpr(
-            *(f"{value} AS {name}" for name, value in values.items()),
-            *kept,
-            "_fault.*",
-            "record_text",
-        )
-    )

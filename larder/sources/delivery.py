@@ -6,18 +6,16 @@ and ``record_text``. It can be parsed as it is, or unpacked into a landing area.
 
 from __future__ import annotations
 
-from contextlib import suppress
-from urllib.parse import unquote, unquote_plus
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.concurrency import in_parallel
 from larder.sources import csv
-from larder.sources.landing import landed_path
+from larder.sources.landing import LANDED, list_files, volume_label
 from larder.sources.schemas import SOURCES, Source
-from larder.storage.filesystem import FileSystem, escape_glob, unique_name
+from larder.storage.filesystem import FileSystem, unique_name
 
+#: What identifies a file, in a delivery as in the landing area.
+FILE = ["folder", "file_name"]
 DELIVERY_DDL = (
     "record_id bigint, folder string, file_name string, record_no bigint, record_text string"
 )
@@ -61,45 +59,23 @@ def unpack(
     """Write the delivery's files into the landing area. Files that are already there stay.
 
     A long file is cut into volumes, so that neither writing nor reading it falls to one task.
-    Spark writes into a hidden folder, and each volume gets its name only when it is complete.
-    CSV readers pass over blank lines, so unless ``verbatim``, an empty record is written in quotes.
+    The tasks write into a hidden folder, and one rename of that folder lands all files together.
+    Readers pass over blank lines, so unless ``verbatim``, an empty record is written in quotes.
     """
+    spark, name = delivery.sparkSession, f"delivery-{unique_name()}"
+    files = FileSystem(spark, landing)
+    if files.exists(landing):
+        delivery = delivery.join(list_files(spark, landing), FILE, "left_anti")
     if not verbatim:
         delivery = delivery.replace("", '""', "record_text")
-    staging = f"{landing}/_unpacking-{unique_name()}"
     volume = F.floor((F.col("record_no") - 1) / records_per_volume)
-    part = F.concat_ws("~", F.url_encode("folder"), F.url_encode("file_name"), volume)
     (
-        delivery.repartition("folder", "file_name", volume)
-        .withColumn("part", part)
-        .sortWithinPartitions("part", "record_no", "record_id")
-        .select("part", "record_text")
-        .write.partitionBy("part")
+        delivery.repartition(*FILE, volume)
+        .withColumn(LANDED, volume_label(*FILE, volume))
+        .sortWithinPartitions(LANDED, "record_no", "record_id")
+        .select(LANDED, "record_text")
+        .write.partitionBy(LANDED)
         .option("maxRecordsPerFile", 0)
-        .text(staging, compression="none", lineSep="\n")
+        .text(f"{landing}/_{name}", compression="none", lineSep="\n")
     )
-    _move_into_place(delivery.sparkSession, staging, landing)
-
-
-def _move_into_place(spark: SparkSession, staging: str, landing: str) -> None:
-    files = FileSystem(spark, landing)
-    moves: dict[str, list[tuple[str, str]]] = {}
-    for written in files.matches(f"{escape_glob(staging)}/part=*/part-*"):
-        folder, name = _destination(written).split("/")
-        moves.setdefault(f"{landing}/{folder}", []).append((name, written))
-
-    def fill(folder: str) -> None:
-        files.make_folder(folder)
-        # In this order a file's first volume comes last, which tells a load that it is whole.
-        for name, written in sorted(moves[folder], reverse=True):
-            with suppress(FileExistsError):
-                files.move(written, f"{folder}/{name}")
-
-    in_parallel(spark, fill, moves)
-
-
-def _destination(written: str) -> str:
-    """Where a file that Spark wrote belongs, as told by the name of its partition."""
-    part = unquote(written.split("/")[-2].removeprefix("part="))
-    folder, file_name, volume = map(unquote_plus, part.split("~"))
-    return landed_path(folder, file_name, int(volume))
+    files.move(f"{landing}/_{name}", f"{landing}/{name}")

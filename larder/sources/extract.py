@@ -49,11 +49,6 @@ class Extract:
         """The typed rows that the delivery brings for a source."""
         return delivery.accepted_records(self.delivery(), SOURCES[source])
 
-    def delivery_id(self) -> str:
-        """A name that depends only on the delivery's content, to recognize it if it comes again."""
-        (checksum,) = self.delivery().selectExpr("hex(bit_xor(xxhash64(*)))").first()
-        return f"delivery-{checksum}"
-
     def land(
         self, source: str | None = None, landing: str | None = None, verbatim: bool = False
     ) -> str:

@@ -4,87 +4,66 @@ A landed file is known by its folder, relative to the landing area, and its name
 come in volumes that are cut between records: ``x.csv`` with the header, then ``x.csv~1``,
 ``x.csv~2`` and so on. It has landed once ``x.csv`` is there, so that volume must come last.
 Characters that file systems dislike are percent-encoded in names.
+
+Spark's tasks cannot choose the names of the files they write. So a volume may also be the one file
+in a folder called ``landed=<folder>~<name>~<number of the volume>``, wherever that lies.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import reduce
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from larder.settings import FILES_PER_BATCH, LARGE_FILE_BYTES
 from larder.sources import csv
-from larder.sources.large_files import split_records
+from larder.sources.records import read_records
 from larder.sources.schemas import Source
 from larder.storage.filesystem import FileSystem, escape_glob
 
-VOLUME_MARK = "~"
-# The folder, the file's name and the suffix of a later volume.
-_LANDED_PATH = rf"(?s)^(?:(.*)/)?(.*?)({VOLUME_MARK}\d+)?\z"
-
+#: The partition column by which Spark writes volumes.
+LANDED = "landed"
+# In both layouts: the folder, the file's name, and something that only a later volume has.
+_NAMED_FILE = r"(?s)^(?:(.*)/)?(.*?)(~\d+)?\z"
+_NAMED_FOLDER = rf"(?:^|/){LANDED}=([^/~]*)~([^/~]*)~0?(\d*)/[^/]*\z"
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-def landed_path(folder: str, file_name: str, volume: int = 0) -> str:
-    """Where a file belongs below the landing area. No name can hide the file or lead outside."""
 
-    def segment(name: str) -> str:
-        return re.sub(f"^[._]|{VOLUME_MARK}", lambda odd: f"%{ord(odd[0]):X}", quote(name, safe=""))
-
-    return f"{segment(folder)}/{segment(file_name)}{f'{VOLUME_MARK}{volume}' if volume else ''}"
+def volume_label(folder: str, file_name: str, volume: Column) -> Column:
+    """The value of ``LANDED`` for a volume. No name can hide the file or lead outside."""
+    return F.concat_ws("~", F.url_encode(folder), F.url_encode(file_name), volume)
 
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
     """One row ``(folder, file_name, size_bytes, volumes)`` per landed file; no file is opened."""
-    relative = _path_below(FileSystem(spark, landing).depth(landing))
-    folder, file_name, volume_suffix = (
-        F.regexp_extract(relative, _LANDED_PATH, group) for group in (1, 2, 3)
-    )
-    # Readers want the plain path, whereas the rows that they return name their file by its URI.
-    volume = F.struct(
-        "path",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        (volume_suffix == "").alias("has_header"),
-    )
     return (
-        spark.read.load(escape_glob(landing), "binaryFile", recursiveFileLookup=True)
-        .withColumn("volume", volume)
-        .groupBy(_decode(folder).alias("folder"), _decode(file_name).alias("file_name"))
-        .agg(F.sum("length").alias("size_bytes"), F.collect_list("volume").alias("volumes"))
+        _volumes(spark, spark.read, landing)
+        .groupBy("folder", "file_name")
+        .agg(
+            F.sum("volume.size_bytes").alias("size_bytes"),
+            F.collect_list("volume").alias("volumes"),
+        )
         .where(F.array_contains("volumes.has_header", True))
     )
 
 
-def _path_below(depth: int) -> Column:
-    """A listed file's path without its scheme, its host and its first ``depth`` folders."""
-    start = rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
-    return _decode(F.regexp_replace("_metadata.file_path", start, ""))
-
-
-def _decode(text: Column) -> Column:
-    """Undo percent-encoding. A plus stays a plus, and text that is not encoded stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def stream_volumes(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream with one row ``(folder, file_name, volume)`` per volume that lands."""
+    return _volumes(spark, file_stream(spark), landing)
 
 
-def read_landed(spark: SparkSession, files: Sequence[Row], source: Source) -> DataFrame:
-    """The checked rows of some of the files that ``list_files`` found."""
+def read_volumes(spark: SparkSession, volumes: Iterable[Row], source: Source) -> DataFrame:
+    """The checked rows of some listed volumes, each with its ``file_path``."""
     large_file_bytes = LARGE_FILE_BYTES.of(spark)
     groups: dict[tuple[bool, bool], list[str]] = {}
-    for file in files:
-        for volume in file.volumes:
-            kind = (volume.has_header, volume.size_bytes > large_file_bytes)
-            groups.setdefault(kind, []).append(escape_glob(volume.path))
-    checked = [
-        csv.parse_records(split_records(spark, paths, header), source)
-        if large
-        else csv.read_files(spark.read, paths, source, header)
-        for (header, large), paths in groups.items()
-    ]
-    return reduce(DataFrame.unionByName, checked)
+    for volume in volumes:
+        kind = (volume.has_header, volume.size_bytes > large_file_bytes)
+        groups.setdefault(kind, []).append(escape_glob(volume.path))
+    records = (read_records(spark, paths, *kind) for kind, paths in groups.items())
+    return csv.parse_records(reduce(DataFrame.union, records), source)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -94,12 +73,33 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return reader.option("maxFileAge", "36500d")
 
 
-def stream_landed(spark: SparkSession, landing: str, source: Source) -> DataFrame:
-    """The checked rows of a source's files as a stream, in the order in which they land."""
+def _volumes(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str
+) -> DataFrame:
+    relative = _path_below(FileSystem(spark, landing).depth(landing))
+
+    def name_part(group: int) -> Column:
+        labelled = F.try_url_decode(_decode(F.regexp_extract("relative", _NAMED_FOLDER, group)))
+        named = _decode(F.regexp_extract("relative", _NAMED_FILE, group))
+        return F.when(F.col("relative").rlike(_NAMED_FOLDER), labelled).otherwise(named)
+
+    # Readers want the plain path, whereas the rows that they return name their file by its URI.
+    volume = F.struct("path", "file_path", "size_bytes", (name_part(3) == "").alias("has_header"))
+    return (
+        reader.load(escape_glob(landing), "binaryFile", _LISTING, recursiveFileLookup=True)
+        .select("path", "_metadata.file_path", "length", relative)
+        .toDF("path", "file_path", "size_bytes", "relative")
+        .select(name_part(1), name_part(2), volume)
+        .toDF("folder", "file_name", "volume")
+    )
 
-    def volumes(suffix: str, header: bool) -> DataFrame:
-        names = f"{{{','.join(source.file_names)}}}{suffix}"
-        reader = file_stream(spark).options(recursiveFileLookup=True, pathGlobFilter=names)
-        return csv.read_files(reader, escape_glob(landing), source, header)
 
-    return volumes("", header=True).unionByName(volumes(f"{VOLUME_MARK}[0-9]*", header=False))
+def _path_below(depth: int) -> Column:
+    """A listed file's path without its scheme, its host and its first ``depth`` folders."""
+    start = rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
+    return _decode(F.regexp_replace("_metadata.file_path", start, ""))
+
+
+def _decode(text: Column) -> Column:
+    """Undo percent-encoding. A plus stays a plus, and text that is not encoded stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -45,3 +47,12 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     """``materialize``, and how many of the rows meet ``condition``: one step of an iteration."""
     stored = materialize(rows)
     return stored, stored.where(condition).count()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while and leave no files. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -92,9 +92,9 @@ class Table:
         """A path for files that count for nothing until a change refers to them."""
         return f"{self.root}/{unique_name()}"
 
-    def reset(self, columns: str) -> None:
-        """Start again as an empty partitioned table with the given DDL columns."""
-        self._commit(columns, {}, {})
+    def reset(self, columns: str, *folders: str) -> None:
+        """Start again as a partitioned table with the given DDL columns and only these folders."""
+        self._commit(columns, {unique_name(): folder for folder in folders}, {})
 
     def replace(
         self, rows: DataFrame, partition_by: Column | None = None, log: Folders | None = None

@@ -10,20 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import hour_start, week_start
-from larder.functions.measures import or_zero
 from larder.gold.stock import IN_STOCK, STOCK_STATUS
 from larder.plans.incremental import IncrementalReport
 from larder.silver.dimensions import current_versions
 from larder.sources.schemas import INVENTORY_BATCHES, TRANSACTIONS
 from larder.storage.table import Table
+from larder.streaming.amounts import ReversibleSum
 
-#: The stock report is stored in this many parts, by store.
-STORE_BUCKETS = 16
+#: The stock report is stored in parts of about this many of the stores that it starts with.
+STORES_PER_PART = 16
 
-
-def _exact(amount: str) -> Column:
-    """An amount as a decimal, so that taking it back leaves no rounding error in the total."""
-    return or_zero(F.col(amount).try_cast("decimal(38, 15)"))
+_TAKINGS, _TAX, _QUANTITY = map(ReversibleSum, ("takings", "tax", "quantity"))
 
 
 class HourlyTakings(IncrementalReport):
@@ -31,7 +28,7 @@ class HourlyTakings(IncrementalReport):
 
     entry_id = "transaction_id"
     keys = ("store_id", "hour_start")
-    sums = ("sale_count", "takings", "tax")
+    sums = ("sale_count", *_TAKINGS.columns, *_TAX.columns)
 
     def partition_by(self) -> Column:
         return week_start("hour_start")
@@ -44,16 +41,15 @@ class HourlyTakings(IncrementalReport):
             "store_id",
             hour_start("transaction_datetime").alias("hour_start"),
             F.lit(1).alias("sale_count"),
-            _exact("total_amount").alias("takings"),
-            _exact("tax_amount").alias("tax"),
+            *_TAKINGS.parts("total_amount"),
+            *_TAX.parts("tax_amount"),
         )
 
     def finish(self, totals: DataFrame) -> DataFrame:
-        return totals.where("sale_count > 0")
+        return totals.where("sale_count > 0").withColumns(_TAKINGS.settled() | _TAX.settled())
 
     def read(self) -> DataFrame:
-        amounts = {name: F.col(name).cast("double") for name in ("takings", "tax")}
-        return self.table.read().withColumns(amounts)
+        return self.table.read().select(*self.keys, "sale_count", "takings", "tax")
 
 
 class StockLevels(IncrementalReport):
@@ -61,7 +57,7 @@ class StockLevels(IncrementalReport):
 
     entry_id = "batch_id"
     keys = ("store_id", "ingredient_id")
-    sums = ("batch_count", "measured_batches", "quantity")
+    sums = ("batch_count", "measured_batches", *_QUANTITY.columns)
 
     def __init__(self, table: Table, dim_stores: DataFrame, dim_ingredients: DataFrame) -> None:
         super().__init__(table)
@@ -69,7 +65,12 @@ class StockLevels(IncrementalReport):
         self.dim_ingredients = dim_ingredients
 
     def partition_by(self) -> Column:
-        return F.pmod(F.xxhash64("store_id"), F.lit(STORE_BUCKETS))
+        # The labels say how many parts there are, so that a later run divides the stores alike.
+        if label := min(self.table.folders(), default=None):
+            parts = int(label.partition("of")[2])
+        else:
+            parts = self.dim_stores.count() // STORES_PER_PART + 1
+        return F.concat(F.pmod(F.xxhash64("store_id"), F.lit(parts)), F.lit(f"of{parts}"))
 
     def condense(self, rows: DataFrame) -> DataFrame:
         return current_versions(rows, INVENTORY_BATCHES)
@@ -79,19 +80,20 @@ class StockLevels(IncrementalReport):
             *self.keys,
             F.lit(1).alias("batch_count"),
             F.col("quantity_remaining").isNotNull().cast("int").alias("measured_batches"),
-            _exact("quantity_remaining").alias("quantity"),
+            *_QUANTITY.parts("quantity_remaining"),
         )
 
     def finish(self, totals: DataFrame) -> DataFrame:
-        on_hand = F.when(F.col("measured_batches") > 0, F.col("quantity").cast("double"))
+        on_hand = F.when(F.col("measured_batches") > 0, F.col("quantity"))
         return (
             totals.where("batch_count > 0")
             .join(self.dim_stores, "store_id", "left_semi")
             .join(self.dim_ingredients, "ingredient_id")
+            .withColumns(_QUANTITY.settled())
             .withColumn("total_quantity_on_hand", on_hand)
             .withColumn("stock_status", F.expr(STOCK_STATUS))
             .select(*self.keys, *self.sums, "total_quantity_on_hand", "stock_status")
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("measured_batches", "quantity")
+        return self.table.read().drop("measured_batches", *_QUANTITY.columns)

@@ -1,25 +1,24 @@
-"""Load ledger files as they land."""
+"""Value stock movements as they arrive."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.silver.facts import valued_movements
-from larder.sources import csv
-from larder.sources.landing import stream_landed
-from larder.sources.schemas import INVENTORY_LEDGER
 from larder.storage.warehouse import Warehouse
 from larder.streaming.run import resumable
 
 LIVE_MOVEMENTS = "live_inventory_transactions"
 
 
-def ingest_ledger(warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
-    """Append the valued movements of landed ledger files to the silver table ``LIVE_MOVEMENTS``.
+def ingest_ledger(
+    warehouse: Warehouse, ledger: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append the valued movements of the stream ``ledger`` to the silver table ``LIVE_MOVEMENTS``.
 
     The stream has no state and no shuffle. Spark's file sink commits each batch exactly once.
     """
-    checked = stream_landed(warehouse.spark, landing, INVENTORY_LEDGER)
-    movements = valued_movements(csv.accepted(checked, INVENTORY_LEDGER))
+    movements = valued_movements(ledger)
     table = warehouse.table("silver", LIVE_MOVEMENTS)
-    return resumable(movements, table, every).start(table.sink_folder(movements), "parquet")
+    return resumable(movements, table.root, every).start(table.sink_folder(movements), "parquet")

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans.revenue_refresh import BranchRevenue, sale_parts
-from larder.sources import csv
-from larder.sources.landing import stream_landed
-from larder.sources.schemas import SOURCES
+from larder.sources.schemas import (
+    INVENTORY_BATCHES,
+    INVENTORY_LEDGER,
+    TRANSACTION_LINES,
+    TRANSACTIONS,
+)
 from larder.storage.warehouse import Warehouse
 from larder.streaming.corrections import HourlyTakings, StockLevels
+from larder.streaming.feed import Feed
 from larder.streaming.ledger import ingest_ledger
 from larder.streaming.run import keep_current
 from larder.streaming.waste import WasteCost
 from larder.tables import Tables
 
 
+def landing_feed(warehouse: Warehouse) -> Feed:
+    """The feed of all the sources that live tables are made from."""
+    sources = [TRANSACTIONS, TRANSACTION_LINES, INVENTORY_LEDGER, INVENTORY_BATCHES]
+    return Feed(warehouse.spark, warehouse.folder("feed"), sources)
+
+
 def branch_revenue(warehouse: Warehouse, tables: Tables) -> BranchRevenue:
     """``live_branch_revenue``, for the calendar and stores of ``tables``."""
     table = warehouse.table("gold", "live_branch_revenue")
@@ -43,20 +52,17 @@ def stock_levels(warehouse: Warehouse, tables: Tables) -> StockLevels:
 def follow_landing(
     warehouse: Warehouse, landing: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Start all five streams on the CSV files in ``landing``.
+    """Start the feed of the CSV files in ``landing``, and the five streams that read it.
 
     They use the dimensions that the built warehouse holds at their start.
     """
-    tables = Tables(warehouse.spark, warehouse.target)
-
-    def landed(name: str) -> DataFrame:
-        return csv.accepted(stream_landed(warehouse.spark, landing, SOURCES[name]), SOURCES[name])
-
-    sales = sale_parts(landed("transactions"), landed("transaction_lines"))
+    tables, feed = Tables(warehouse.spark, warehouse.target), landing_feed(warehouse)
+    sales = sale_parts(feed.stream(TRANSACTIONS), feed.stream(TRANSACTION_LINES))
     return [
-        ingest_ledger(warehouse, landing, every),
+        feed.start(landing, every),
+        ingest_ledger(warehouse, feed.stream(INVENTORY_LEDGER), every),
         keep_current(branch_revenue(warehouse, tables), sales, every),
-        keep_current(hourly_takings(warehouse), landed("transactions"), every),
-        keep_current(stock_levels(warehouse, tables), landed("inventory_batches"), every),
-        waste_cost(warehouse, tables).track(landed("inventory_ledger"), every),
+        keep_current(hourly_takings(warehouse), feed.stream(TRANSACTIONS), every),
+        keep_current(stock_levels(warehouse, tables), feed.stream(INVENTORY_BATCHES), every),
+        waste_cost(warehouse, tables).track(feed.stream(INVENTORY_LEDGER), every),
     ]

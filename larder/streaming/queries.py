@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.revenue_refresh import sale_parts
 from larder.sources.extract import Extract
+from larder.sources.schemas import INVENTORY_LEDGER
 from larder.storage.warehouse import Warehouse
 from larder.streaming import live
 from larder.streaming.ledger import LIVE_MOVEMENTS, ingest_ledger
@@ -23,7 +24,9 @@ def stream_ledger_ingest(
     """Land the delivered ledger files and stream them into a table of valued movements."""
     warehouse = Warehouse(spark, target)
     landing = Extract(spark, data_dir).land("inventory_ledger", warehouse.folder("landing"))
-    ingest_ledger(warehouse, landing).awaitTermination()
+    feed = live.landing_feed(warehouse)
+    feed.start(landing)
+    ingest_ledger(warehouse, feed.stream(INVENTORY_LEDGER)).awaitTermination()
     return warehouse.table("silver", LIVE_MOVEMENTS).read()
 
 

@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.plans.incremental import IncrementalReport
-from larder.storage.table import Table
 
-#: After this many micro-batches, their small log files are merged.
-BATCHES_PER_MERGE = 100
+#: After this many micro-batches at the latest, their small log files are merged.
+BATCHES_PER_MERGE = 16
 
 
-def resumable(stream: DataFrame, table: Table, every: str | None) -> DataStreamWriter:
-    """A writer that carries on where the last stream into ``table`` stopped.
+def resumable(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
+    """A writer that carries on where the last stream into ``folder`` stopped.
 
     It runs ``every`` given interval, such as ``"1 minute"``; without one, it works off what has
     arrived and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.queryName(table.name).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{table.root}/_progress")
+    writer = stream.writeStream.queryName(folder).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/_progress")
 
 
 def keep_current(
@@ -37,9 +36,9 @@ def keep_current(
         # After a stop, Spark offers the last batch again under the same id.
         label = f"batch-{batch_id}"
         report.add(label, batch)
-        report.merge_log(keep=label, at=batches_per_merge)
+        report.log.merge(keep=label, at=batches_per_merge)
 
-    return resumable(stream, report.table, every).foreachBatch(add).start()
+    return resumable(stream, report.table.root, every).foreachBatch(add).start()
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:

@@ -46,7 +46,7 @@ class WasteCost:
                 sum_or_zero(-F.col("transaction_value")).alias("waste_cost"),
             )
         )
-        writer = resumable(totals, self.table, every).outputMode("update")
+        writer = resumable(totals, self.table.root, every).outputMode("update")
         return writer.foreachBatch(self._store).start()
 
     def read(self) -> DataFrame:

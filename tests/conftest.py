@@ -13,6 +13,16 @@ from tests.awkward import write_awkward_extract
 from tests.support import write_extract
 
 
+class _Extracts(dict):
+    """Looks for the realistic extracts only when a test asks for one."""
+
+    def __missing__(self, name):
+        folder = {"small": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}[name]
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds {folder}", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], folder))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
@@ -40,14 +50,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def extracts(tmp_path_factory):
     """The folders of three realistic extracts, of one full of odd rows and of an empty one."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(samples / "sf0.001"),
-        "sample": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "awkward": write_awkward_extract(tmp_path_factory.mktemp("awkward"), seed=1),
-        "empty": write_extract(tmp_path_factory.mktemp("empty")),
-    }
+    return _Extracts(
+        awkward=write_awkward_extract(tmp_path_factory.mktemp("awkward"), seed=1),
+        empty=write_extract(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Build small inputs and compare results."""
 
 import math
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -8,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from larder.sources.extract import DELIVERED_ONLY
 from larder.sources.schemas import SOURCES
@@ -34,6 +36,11 @@ DELIVERY_SCHEMA = pa.schema(
 )
 
 
+def records(columns, *rows):
+    """Dicts from tuples, given their column names in one string."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def arrow_table(source, rows):
     """Rows of a source, given as dicts; the columns that they leave out are null."""
     fields = SOURCES[source].fields
@@ -129,11 +136,25 @@ def final_plan(result):
     return _physical_plan(result).split("== Initial Plan ==")[0]
 
 
-def assert_scalable(result):
-    """The plan pairs no rows without a key and sends none through Python one at a time."""
-    plan = _physical_plan(result)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+@contextmanager
+def written_plans():
+    """A context that lists the physical plan of every DataFrame written in it, by any thread."""
+    plans, original = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(_physical_plan(rows))
+        original(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
+
+
+def assert_scalable(*plans):
+    """No plan or DataFrame pairs rows without a key, or sends them through Python one at a time."""
+    for plan in plans:
+        plan = plan if isinstance(plan, str) else _physical_plan(plan)
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan, plan
 
 
 class Stop(Exception):

@@ -33,8 +33,9 @@ CONVERSIONS = {
     ),
     "bigint": (
         values.BIGINT,
-        {"2.5": 3, "-2.5": -3, "2.49": 2, "0800": 800, "1e2": 100, str(2**63 - 1): 2**63 - 1},
-        [str(2**63), "1e30", "1e2147483647", "1e-999999999", "ten", "1 "],
+        {"2.5": 3, "-2.5": -3, "2.49": 2, "0800": 800, "1e2": 100, str(2**63 - 1): 2**63 - 1}
+        | {"1e0002": 100, "5e-0001": 1, "1e-999999999": 0, "0e99999999999": 0},
+        [str(2**63), "1e30", "1e2147483647", "ten", "1 "],
     ),
     "two digits": (values.int_of(2), {"12": 12, "-99": -99, "99.4": 99}, ["100", "99.5"]),
     "three characters": (values.text_of(3), {"Mär": "Mär", "😀😀😀": "😀😀😀"}, ["Sept", "Mar "]),

@@ -1,14 +1,16 @@
 """The reports on a hand-worked chain of two stores and three days, row for row and in order."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
+from larder.bronze.queries import bronze_layer_load
 from larder.gold import queries
-from larder.gold.publish import REPORTS, CalendarKeyError, read_report
+from larder.gold.publish import REPORTS, CalendarKeyError
 from larder.sources.extract import EXTRACT_TIME
 from larder.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, write_extract
+from tests.support import assert_same_rows, final_plan, records, rows_of, write_extract
 
 FIRST, SECOND, THIRD = (date(2024, 3, day) for day in (1, 2, 3))
 ONE, TWO, CLOSED = "STR_001", "STR_002", "STR_003"
@@ -49,38 +51,34 @@ EXPECTED = {
 }
 
 
-def _rows(columns, *rows):
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
-
-
 @pytest.fixture(scope="module")
 def chain(tmp_path_factory):
     return write_extract(
         tmp_path_factory.mktemp("chain"),
-        dates=_rows("date", [THIRD], [FIRST], [SECOND]),
-        stores=_rows(
+        dates=records("date", [THIRD], [FIRST], [SECOND]),
+        stores=records(
             "store_id is_active fixed_profit_rate",
             (TWO, True, None),
             (ONE, True, 0.25),
             (CLOSED, False, 0.5),
         ),
-        ingredients=_rows(
+        ingredients=records(
             "ingredient_id category is_active minimum_stock_level maximum_stock_level"
             " expiry_countdown_days",
             ("I1", "fish", True, 5, 20, 1),
             ("I2", "dry", True, 10, 50, None),
         ),
-        transactions=_rows(
+        transactions=records(
             "transaction_id store_id transaction_datetime",
             ("T1", ONE, datetime(2024, 3, 1, 23, 59, 59)),
             ("T2", TWO, datetime(2024, 3, 2)),
             ("T3", CLOSED, datetime(2024, 3, 1, 12)),
             ("T4", ONE, datetime(2024, 3, 3, 12)),
         ),
-        transaction_lines=_rows(
+        transaction_lines=records(
             "transaction_id line_total", ("T1", 30), ("T1", 10), ("T2", 8), ("T3", 5)
         ),
-        inventory_ledger=_rows(
+        inventory_ledger=records(
             "ledger_id store_id ingredient_id transaction_date transaction_type quantity_change"
             " unit_cost",
             ("L1", ONE, "I1", FIRST, "waste", -2, 3),
@@ -89,7 +87,7 @@ def chain(tmp_path_factory):
             ("L4", ONE, "I2", SECOND, "waste", -4, None),
             ("L5", TWO, "I1", SECOND, "usage", -7, 3),
         ),
-        inventory_batches=_rows(
+        inventory_batches=records(
             "batch_id store_id ingredient_id quantity_remaining cost_per_unit expiry_date status",
             ("K1", ONE, "I1", 4, 2, SECOND, "ACTIVE"),
             ("K2", ONE, "I1", 3, 10, THIRD, "EXPIRED"),
@@ -123,21 +121,29 @@ def test_a_summary_and_its_detail_can_be_queried_by_name(spark, chain):
     assert rows_of(spark.sql(sums)) == [(36, 36)]
 
 
-def test_publishing_again_gives_the_same_nine_views(spark, chain, target):
+def test_published_views_are_sorted_and_outlast_a_refused_calendar(spark, chain, tmp_path, target):
     for _ in range(2):
         queries.gold_layer_publish(spark, chain, target)
+    for days in ([FIRST, FIRST], [FIRST, None]):
+        faulty = write_extract(tmp_path / "faulty", dates=[{"date": day} for day in days])
+        with pytest.raises(CalendarKeyError):
+            queries.gold_layer_publish(spark, faulty, target)
     warehouse = Warehouse(spark, target)
     assert _views(warehouse) == REPORTS.keys()
     for name, expected in EXPECTED.items():
-        assert rows_of(read_report(warehouse, name)) == expected
+        view = f"{warehouse.namespace('gold')}.{name}"
+        rows = spark.sql(f"SELECT * FROM {view}")
+        assert rows_of(rows) == expected
+        assert final_plan(rows).count("rangepartitioning") == 1
+        (definition,) = spark.sql(f"SHOW CREATE TABLE {view}").first()
+        assert not re.search(r"REPARTITION\(\s*\d", definition)
 
 
-@pytest.mark.parametrize("days", [[FIRST, FIRST], [FIRST, None]], ids=["repeated", "null"])
-def test_a_faulty_calendar_publishes_nothing(spark, tmp_path, target, days):
-    extract = write_extract(tmp_path / "extract", dates=[{"date": day} for day in days])
-    with pytest.raises(CalendarKeyError):
-        queries.gold_layer_publish(spark, extract, target)
-    assert not _views(Warehouse(spark, target))
+def test_a_fresh_bronze_load_empties_all_three_layers(spark, chain, target):
+    queries.gold_layer_publish(spark, chain, target)
+    bronze_layer_load(spark, chain, target)
+    warehouse = Warehouse(spark, target)
+    assert not _views(warehouse) and not warehouse.has("silver", "dim_date")
 
 
 def _views(warehouse):

@@ -1,15 +1,28 @@
 """Merges and refreshes can be repeated or interrupted, and rewrite only what changes."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
+from math import inf, isnan
 
 import pytest
 
 from larder.plans.batch_upsert import merge_batches, store_batches
 from larder.plans.queries import branch_revenue_late_refresh, dim_batches_upsert
+from larder.settings import LOG_BUCKET_ROWS
 from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
-from larder.streaming.corrections import HourlyTakings
-from tests.support import Stop, assert_as_specified, assert_same_rows, frame, rows_of, stop_at
+from larder.streaming.corrections import HourlyTakings, StockLevels
+from tests.support import (
+    Stop,
+    assert_as_specified,
+    assert_same_rows,
+    csv_record,
+    frame,
+    records,
+    rows_of,
+    stop_at,
+    write_extract,
+)
 
 RUN_TIME = datetime(2024, 4, 5)
 
@@ -26,6 +39,29 @@ def test_a_restarted_or_repeated_refresh_adds_nothing_twice(spark, extracts, tar
     assert_as_specified(job(spark, extract, target), job.__name__, extract)
 
 
+def test_a_file_counts_once_in_grown_renumbered_and_overlapping_deliveries(spark, tmp_path, target):
+    sale = {"transaction_id": "T", "store_id": "S", "transaction_datetime": "2024-03-01 12:00:00"}
+
+    def lines(folder, total):
+        line = csv_record("transaction_lines", {"transaction_id": "T", "line_total": total})
+        return {(folder, "transaction_lines.csv"): ["header", line]}
+
+    header = csv_record("transactions", sale)
+    first = {("a", "transactions.csv"): ["header", header], **lines("a", 10)}
+    deliveries = [
+        (first, 10),
+        (first | {("a", "stores.csv"): ["header"]}, 10),
+        (dict(reversed(first.items())), 10),
+        (first | lines("b", 10), 20),
+        (lines("b", 10) | lines("c", 5), 25),
+    ]
+    dates, stores = [{"date": date(2024, 3, 1)}], [{"store_id": "S", "is_active": True}]
+    for number, (files, revenue) in enumerate(deliveries):
+        extract = write_extract(tmp_path / str(number), files, dates=dates, stores=stores)
+        refreshed = branch_revenue_late_refresh(spark, extract, target)
+        assert rows_of(refreshed, "tot_rev") == [(revenue,)]
+
+
 def test_a_restarted_merge_finishes_and_a_repeated_one_changes_nothing(spark, extracts, target):
     job, extract = dim_batches_upsert, extracts["awkward"]
     assert_as_specified(_after_a_stop(spark, job, extract, target), job.__name__, extract)
@@ -83,3 +119,59 @@ def test_a_correction_leaves_no_trace_of_the_mistake(spark, warehouse):
         takings.add(label, frame(spark, "transactions", headers))
     hours = takings.read().selectExpr("hour(hour_start)", "sale_count", "takings")
     assert sorted(rows_of(hours)) == [(9, 2, 0.3), (15, 1, 5.0)]
+
+
+def test_huge_and_infinite_amounts_count_and_can_be_taken_back(spark, warehouse):
+    amounts = {"huge": [1e24, 2e24], "infinite": [inf, 1.5], "both": [inf, -inf]}
+    takings = HourlyTakings(warehouse.table("gold", "takings"))
+    stock = StockLevels(
+        warehouse.table("gold", "stock"),
+        frame(spark, "stores", [{"store_id": store} for store in amounts]),
+        frame(spark, "ingredients", [{"ingredient_id": "I", "maximum_stock_level": 9}]),
+    )
+
+    def totals(sent, entries):
+        sales = [(name, store, RUN_TIME, amount, sent) for name, store, amount in entries]
+        columns = "transaction_id store_id transaction_datetime total_amount created_at"
+        takings.add(str(sent.day), frame(spark, "transactions", records(columns, *sales)))
+        batches = [(*entry, "I", "ACTIVE", sent.date()) for entry in entries]
+        columns = "batch_id store_id quantity_remaining ingredient_id status created_at"
+        stock.add(str(sent.day), frame(spark, "inventory_batches", records(columns, *batches)))
+        yield dict(rows_of(takings.read(), "store_id", "takings"))
+        yield dict(rows_of(stock.read(), "store_id", "total_quantity_on_hand"))
+
+    entries = [(f"{store} {n}", store, amounts[store][n]) for store in amounts for n in (0, 1)]
+    for found in totals(datetime(2024, 3, 1), entries):
+        assert (found["huge"], found["infinite"]) == (1e24 + 2e24, inf) and isnan(found["both"])
+    assert set(rows_of(stock.read(), "stock_status")) == {("OVER_STOCK",)}
+    for found in totals(datetime(2024, 3, 2), [(f"{store} 0", store, 1) for store in amounts]):
+        assert found == {"huge": pytest.approx(2e24), "infinite": 2.5, "both": -inf}
+
+
+def test_an_arrival_costs_no_more_after_a_sixteen_times_longer_history(spark, warehouse, configure):
+    configure({LOG_BUCKET_ROWS.key: "50"})
+    draw = random.Random(1)
+
+    def week(number, count):
+        at = datetime(2020, 1, 6, 12) + timedelta(weeks=number)
+        sales = [(f"{draw.getrandbits(60):x}", f"S{n}", at, 1, at) for n in range(count)]
+        columns = "transaction_id store_id transaction_datetime total_amount created_at"
+        return records(columns, *sales)
+
+    def rows_read_and_rewritten(weeks):
+        takings = HourlyTakings(warehouse.table("gold", f"takings_{weeks}"))
+        history = [sale for number in range(weeks) for sale in week(number, 100)]
+        takings.add("history", frame(spark, "transactions", history))
+        takings.log.merge(keep="none", at=1)
+        correction = {**history[0], "total_amount": 5, "created_at": RUN_TIME}
+        arrival = frame(spark, "transactions", [correction, *week(weeks, 3)])
+        read = spark.read.parquet(*takings.log.candidates(arrival).inputFiles()).count()
+        before = takings.table.folders()
+        takings.add("arrival", arrival)
+        assert sum(amount for (amount,) in rows_of(takings.read(), "takings")) == 100 * weeks + 7
+        rewritten = dict(takings.table.folders().items() - before.items())
+        return read, takings.table.read(rewritten).count()
+
+    for weeks in (2, 32):
+        read, rewritten = rows_read_and_rewritten(weeks)
+        assert read < 300 and rewritten == 103

@@ -8,6 +8,7 @@ from larder import cli
 from larder.analytics.queries import sales_by_branch
 from larder.gold.publish import CalendarKeyError
 from larder.jobs import all_jobs
+from larder.plans.queries import warehouse_routine_update
 from larder.plans.rebuild import rebuild_warehouse, update_warehouse
 from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
@@ -47,13 +48,39 @@ def test_a_rebuild_after_a_stop_counts_everything_once(spark, landing, target):
     assert rows_of(sales_by_branch(spark, target), "store_id", "revenue") == [("S", 10)]
 
 
-def test_a_repeated_day_leaves_the_published_reports_as_they_were(spark, landing, target):
+def test_the_last_calendar_export_supersedes_and_a_faulty_one_changes_nothing(
+    spark, landing, target, tmp_path
+):
     warehouse = rebuild_warehouse(spark, str(landing), target, RUN_TIME)
-    _land(landing / "tuesday", dim_date_with_weather=[DAY], transaction_lines=[LINE])
+    _land(landing / "tuesday", dim_date_with_weather=[DAY, DAY], transaction_lines=[LINE])
+    versions = [table.version() for table in warehouse.stored_tables()]
     with pytest.raises(CalendarKeyError, match="2024-03-01"):
         update_warehouse(warehouse, str(landing), RUN_TIME)
+    assert [table.version() for table in warehouse.stored_tables()] == versions
     assert _revenue(warehouse) == [(10, 5)]
 
+    longer = ["header", DAY, csv_record("dates", {"date": "2024-03-02"})]
+    (landing / "tuesday" / "dim_date_with_weather.csv").write_text("\n".join(longer))
+    update_warehouse(warehouse, str(landing), RUN_TIME)
+    assert _revenue(warehouse) == [(20, 10), (0, 0)]
+
+    _land(tmp_path / "straggler" / "monday", dim_date_with_weather=[DAY])
+    update_warehouse(warehouse, str(tmp_path / "straggler"), RUN_TIME)
+    assert _revenue(warehouse) == [(20, 10), (0, 0)]
+    with pytest.raises(CalendarKeyError):
+        rebuild_warehouse(spark, str(landing), target, RUN_TIME)
+
+
+def test_a_routine_update_adds_a_restarted_or_repeated_delivery_once(spark, tmp_path, target):
+    files = {("monday", "transaction_lines.csv"): ["header", LINE]}
+    extract = write_extract(tmp_path / "extract", files, transaction_lines=[{"line_total": 1}])
+    with pytest.raises(Stop), stop_at(Table, "_commit", call=5):
+        warehouse_routine_update(spark, extract, target)
+    for rows_before in (1, 2):
+        report = warehouse_routine_update(spark, extract, target)
+        lines = report.where("object_name = 'transaction_lines'")
+        assert rows_of(lines, "rows_before", "row_count") == [(rows_before, 2)]
+
 
 def test_the_commands_build_update_and_query_a_warehouse(spark, landing, target, tmp_path):
     def run(command, *arguments):

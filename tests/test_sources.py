@@ -2,14 +2,16 @@
 
 import random
 from datetime import datetime
+from itertools import batched
 
 import pytest
 
 from larder.settings import LARGE_FILE_BYTES
 from larder.sources import csv, delivery, landing
 from larder.sources.extract import Extract
-from larder.sources.large_files import split_records
+from larder.sources.records import read_records
 from larder.sources.schemas import TRANSACTION_LINES
+from larder.streaming.feed import Feed
 from tests.support import assert_same_rows, rows_of, write_extract
 
 HEADER = '"any\nnames",will,do'
@@ -22,9 +24,14 @@ ACCEPTED = {
     "#3, NULL ,,,,,NULL,": ("#3", " NULL ", *[None] * 4, "NULL", None),
     'T4,,,,,,12" roll,': ("T4", *[None] * 5, '12" roll', None),
     f'T5,,,,,,"{"long, " * 20_000}",': ("T5", *[None] * 5, "long, " * 20_000, None),
+    'T10,12" roll,,,,,"a\nb",': ("T10", '12" roll', *[None] * 4, "a\nb", None),
+    'T11,,1e0002,,,,"a\r\nb\rc",': ("T11", None, 100, *[None] * 3, "a\r\nb\rc", None),
+    "T12,,,,,,a\uffffb\x00,": ("T12", *[None] * 5, "a\uffffb\x00", None),
     ",,,,,,,": (None,) * 8,
 }
 REJECTED = {
+    'BAD,P,1,1,1,,"oops,': ("field_count", None),
+    'BAD,P,1,1,1,,,"oops': ("field_count", None),
     "T6,P,1,1,1,,": ("field_count", None),
     "T7,P,1,1,1,,,,": ("field_count", None),
     "T8,P,NULL,$1,1,,,": ("bad_value", "quantity"),
@@ -36,28 +43,34 @@ def _extract(spark, folder, files):
     return Extract(spark, write_extract(folder / "extract", files))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def _read(spark, area):
+    (file,) = landing.list_files(spark, str(area)).collect()
+    return landing.read_volumes(spark, file.volumes, TRANSACTION_LINES)
+
+
+@pytest.mark.parametrize(("line_end", "per_volume"), [("\n", 100), ("\r\n", 100), ("\n", 7)])
 @pytest.mark.parametrize("large_file_bytes", ["1", "1000000"])
-def test_files_are_read_by_position_and_bad_records_named(
-    spark, tmp_path, configure, large_file_bytes, line_end
+def test_loads_and_streams_read_the_same_records_at_any_size(
+    spark, tmp_path, configure, large_file_bytes, line_end, per_volume
 ):
     configure({LARGE_FILE_BYTES.key: large_file_bytes})
-    records = ["any,names", *REJECTED, *ACCEPTED, ""]
-    (tmp_path / "transaction_lines.csv").write_bytes(line_end.join(records).encode())
-    files = landing.list_files(spark, str(tmp_path)).collect()
-    checked = landing.read_landed(spark, files, TRANSACTION_LINES)
-    assert_same_rows(rows_of(csv.accepted(checked, TRANSACTION_LINES)), ACCEPTED.values())
+    area = tmp_path / "landing"
+    area.mkdir()
+    for number, records in enumerate(batched([HEADER, *REJECTED, "", *ACCEPTED], per_volume)):
+        name = f"transaction_lines.csv{f'~{number}' if number else ''}"
+        (area / name).write_bytes(line_end.join([*records, ""]).encode())
+    checked = _read(spark, area)
+    rows = csv.accepted(checked, TRANSACTION_LINES)
+    assert_same_rows(rows_of(rows), ACCEPTED.values())
+    assert rows.count() == len(ACCEPTED)
     assert_same_rows(
         rows_of(checked.dropna(subset="reason"), "record_text", "reason", "column_name"),
         [(text, *fault) for text, fault in REJECTED.items()],
     )
-
-
-def test_a_verdict_does_not_depend_on_the_columns_read(spark, tmp_path):
-    file = tmp_path / "lines.csv"
-    file.write_text("\n".join([HEADER, *REJECTED, *ACCEPTED]))
-    rows = csv.accepted(csv.read_files(spark.read, str(file), TRANSACTION_LINES), TRANSACTION_LINES)
-    assert rows.count() == len(rows_of(rows, "transaction_id")) == len(ACCEPTED)
+    feed = Feed(spark, str(tmp_path / "feed"), [TRANSACTION_LINES])
+    feed.start(str(area))
+    streamed = spark.read.parquet(f"{feed.root}/transaction_lines/batch-*")
+    assert_same_rows(rows_of(streamed), ACCEPTED.values())
 
 
 def test_a_delivery_is_parsed_like_its_files(spark, tmp_path):
@@ -81,10 +94,20 @@ def test_records_survive_being_cut_into_blocks(spark, tmp_path, configure, as_if
         records[50:50] = ['a stray " quote', 'a lone 12" roll,x']
         (tmp_path / name).write_text("\n".join([HEADER, *records]))
         expected += [(name, record) for record in records]
-    found = rows_of(split_records(spark, [str(tmp_path)]))
+    found = rows_of(read_records(spark, [str(tmp_path)], header=True, large=True))
     assert_same_rows([(path.rpartition("/")[2], text) for path, text in found], expected)
 
 
+def test_both_routes_cut_even_nonsense_alike(spark, tmp_path):
+    draw = random.Random(2)
+    pieces = ['"', '"', ",", ",", "\n", "\n", "\r", "a", '""']
+    for number in range(5):
+        nonsense = "\ufeff" * (number % 2) + "".join(draw.choices(pieces, k=5000))
+        (tmp_path / f"{number}.csv").write_bytes(nonsense.encode())
+    small, large = (read_records(spark, [str(tmp_path)], False, route) for route in (False, True))
+    assert_same_rows(rows_of(small), rows_of(large))
+
+
 def test_a_long_file_lands_in_volumes_that_make_it_up(spark, tmp_path):
     records = [HEADER, *(f'T{number},,,,,,"é\n{number}",' for number in range(10))]
     extract = _extract(spark, tmp_path, {("day", "transaction_lines.csv"): records})
@@ -92,12 +115,12 @@ def test_a_long_file_lands_in_volumes_that_make_it_up(spark, tmp_path):
     for _ in range(2):
         delivery.unpack(extract.delivery(), str(area), records_per_volume=4)
     content = "".join(f"{record}\n" for record in records).encode()
-    volumes = sorted(area.glob("day/transaction_lines.csv*"))
+    volumes = sorted(area.glob("*/landed=day~transaction_lines.csv~*/part-*"))
     assert len(volumes) == 3
     assert b"".join(volume.read_bytes() for volume in volumes) == content
     (file,) = landing.list_files(spark, str(area)).collect()
     assert file[:3] == ("day", "transaction_lines.csv", len(content))
-    loaded = landing.read_landed(spark, [file], TRANSACTION_LINES)
+    loaded = _read(spark, area)
     assert_same_rows(rows_of(loaded, "transaction_id"), [(f"T{number}",) for number in range(10)])
 
 
@@ -112,11 +135,3 @@ def test_no_delivered_name_leads_outside_the_landing_area(spark, tmp_path):
     area = extract.land(landing=str(tmp_path / "inner" / "landing [1]"))
     assert [path.name for path in (tmp_path / "inner").iterdir()] == ["landing [1]"]
     assert_same_rows(rows_of(landing.list_files(spark, area), "folder", "file_name"), names)
-
-
-def test_a_delivery_is_recognized_by_its_content(spark, tmp_path):
-    first, copy, other = (
-        _extract(spark, tmp_path / name, {("day", "stores.csv"): [text]}).delivery_id()
-        for name, text in (("first", "a"), ("copy", "a"), ("other", "b"))
-    )
-    assert first == copy != other

@@ -12,16 +12,18 @@ from pyspark.errors import StreamingQueryException
 
 from larder.settings import FILES_PER_BATCH
 from larder.sources.extract import Extract
+from larder.sources.schemas import INVENTORY_LEDGER
 from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
 from larder.streaming import queries
 from larder.streaming.corrections import HourlyTakings
 from larder.streaming.ledger import LIVE_MOVEMENTS, ingest_ledger
+from larder.streaming.live import landing_feed
 from larder.streaming.run import await_all, keep_current
 from tests.support import assert_as_specified, csv_record, rows_of, stop_at, write_extract
 
 
-class Feed:
+class Arrivals:
     """A copy of an extract in which some tables arrive shuffled, one file at a time."""
 
     def __init__(self, extract, folder, sources, parts):
@@ -55,7 +57,7 @@ class Feed:
 def test_a_stream_resumes_after_stops_before_and_after_a_commit(
     spark, extracts, tmp_path, target, job, sources
 ):
-    feed = Feed(extracts["awkward"], tmp_path / "feed", sources, parts=3)
+    feed = Arrivals(extracts["awkward"], tmp_path / "feed", sources, parts=3)
     feed.deliver_next()
     job(spark, feed.folder, target)
     for step in ("_commit", "_is_published"):
@@ -67,7 +69,7 @@ def test_a_stream_resumes_after_stops_before_and_after_a_commit(
 
 def test_merging_the_log_changes_no_result(spark, extracts, tmp_path, warehouse, configure):
     configure({FILES_PER_BATCH.key: "1"})
-    feed = Feed(extracts["awkward"], tmp_path, ["transactions"], parts=4)
+    feed = Arrivals(extracts["awkward"], tmp_path, ["transactions"], parts=4)
     while feed.waiting:
         feed.deliver_next()
     takings = HourlyTakings(warehouse.table("gold", "takings"))
@@ -96,8 +98,9 @@ def test_a_ledger_batch_that_is_run_again_adds_no_rows(spark, tmp_path, target):
     # What a crash can leave: a stray file of a failed task, and a batch not marked as done.
     written = Path(urlparse(file).path)
     shutil.copy(written, written.with_name("part-stray.parquet"))
-    (written.parents[1] / "_progress" / "commits" / "0").unlink()
-    (written.parents[1] / "_progress" / "commits" / ".0.crc").unlink()
+    for stream in (written.parents[1], Path(target, "feed")):
+        (stream / "_progress" / "commits" / "0").unlink()
+        (stream / "_progress" / "commits" / ".0.crc").unlink()
     assert queries.stream_ledger_ingest(spark, extract, target).count() == 1
     assert Warehouse(spark, target).read("silver", LIVE_MOVEMENTS).count() == 1
 
@@ -109,13 +112,19 @@ def test_a_running_stream_takes_a_file_however_old_it_is(spark, tmp_path, wareho
         os.utime(draft, (modified, modified))
         draft.rename(tmp_path / f"inventory_ledger_{part}.csv")
 
-    stream = ingest_ledger(warehouse, str(tmp_path), every="100 milliseconds")
+    feed, every = landing_feed(warehouse), "100 milliseconds"
+    streams = [
+        feed.start(str(tmp_path), every),
+        ingest_ledger(warehouse, feed.stream(INVENTORY_LEDGER), every),
+    ]
     try:
         for part, modified in (("part1", 1_700_000_000), ("part2", 1_000_000_000)):
             land(part, modified)
-            stream.processAllAvailable()
+            for stream in streams:
+                stream.processAllAvailable()
     finally:
-        stream.stop()
+        for stream in streams:
+            stream.stop()
     stored = warehouse.read("silver", LIVE_MOVEMENTS)
     assert sorted(rows_of(stored, "ledger_id")) == [("part1",), ("part2",)]
 
