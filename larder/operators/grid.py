@@ -1,8 +1,7 @@
 """Fill in the empty cells of reports that must show every day, or every ingredient, per store.
 
-The growing side stays partitioned, and each of its rows unfolds a short array. The work is
-proportional to the rows of the finished report, and nothing that grows with the chain is
-collected or broadcast.
+Such a grid is a product of tables. The growing side stays partitioned, the work is proportional to
+the rows of the finished report, and nothing that grows with the chain is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from larder.session import shuffle_partitions
 
-#: About how many items of a list are packed into one array.
-ITEMS_PER_BLOCK = 1000
+# Buckets land on tasks by hash, so it takes many per task to load the tasks evenly.
+_BUCKETS_PER_TASK = 32
 
 
 def each_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -25,23 +24,19 @@ def each_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return _spread(rows).withColumn(day, F.explode(calendar.agg(F.collect_set(day)).scalar()))
 
 
-def each_item(rows: DataFrame, items: DataFrame, block_size: int = ITEMS_PER_BLOCK) -> DataFrame:
-    """Each of ``rows`` once for every row of the list ``items``.
+def each_item(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Each of ``rows`` once for every row of the list ``items``, which may have any length.
 
-    The list is counted and packed into as many blocks as it needs, so it may have any length.
+    The rows are dealt into buckets by their first column, and each bucket gets a copy of the list,
+    so no key is hot. Spark would take the copies for as small as the list, and is told not to
+    broadcast them.
     """
-    blocks = items.agg(F.floor(F.count("*") / block_size) + 1).scalar()
-    packed = (
-        items.withColumn("_block", F.pmod(F.xxhash64(*items.columns), blocks))
-        .groupBy("_block")
-        .agg(F.collect_list(F.struct(*items.columns)).alias("_items"))
-    )
-    return (
-        _spread(rows)
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .join(packed, "_block")
-        .select(*rows.columns, F.inline("_items"))
-    )
+    tasks = shuffle_partitions(rows.sparkSession)
+    buckets = F.lit(_BUCKETS_PER_TASK * tasks).cast("long")
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(rows.columns[0]), buckets))
+    copies = items.withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
+    grid = dealt.repartition(tasks, "_bucket").join(copies.hint("shuffle_hash"), "_bucket")
+    return grid.drop("_bucket")
 
 
 def _spread(rows: DataFrame) -> DataFrame:

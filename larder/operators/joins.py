@@ -99,11 +99,19 @@ def as_of_join(
     """Add to each event the columns of its key's latest version at or before its ``time``.
 
     ``versions`` has one row per non-null ``key`` and ``since``. Events without one get nulls.
+    Only the events of keys with more than ``max_versions`` versions are sorted by time.
     """
+    columns = [*events.columns, *(column for column in versions.columns if column != key)]
     long_histories = versions.groupBy(key).count().where(F.col("count") > max_versions)
-    join = _join_to_periods if long_histories.isEmpty() else _join_along_timeline
-    added = [column for column in versions.columns if column != key]
-    return join(events, versions, key, time, since).select(*events.columns, *added)
+    if long_histories.isEmpty():
+        return _join_to_periods(events, versions, key, time, since).select(columns)
+    long_histories, events = materialize(long_histories), materialize(events)
+    short, long = (
+        [rows.join(long_histories, key, how) for rows in (events, versions)]
+        for how in ("left_anti", "left_semi")
+    )
+    by_periods = _join_to_periods(*short, key, time, since).select(columns)
+    return by_periods.union(_join_along_timeline(*long, key, time, since).select(columns))
 
 
 def _join_to_periods(

@@ -80,20 +80,21 @@ def _edges_into_junctions(edges: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _search(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """The least hops from each root to each junction; only improved paths are followed on."""
+    """The least hops from each root to each junction.
+
+    Each pass stores only the paths that it has improved, and only those are followed on.
+    """
     edges, improved = materialize_counting(edges, F.lit(True))
-    best, frontier = roots.limit(0), roots
+    found, frontier = roots.limit(0), roots
     while improved:
-        offers = frontier.join(edges, "node").selectExpr(
-            "root", "target AS node", "hops + step AS offer"
-        )
-        compared = (
-            best.unionByName(offers, allowMissingColumns=True)
-            .groupBy("root", "node")
-            .agg(F.min("hops").alias("known"), F.min("offer").alias("offer"))
-            .selectExpr("root", "node", "least(known, offer) AS hops", "known")
+        offers = (
+            frontier.join(edges, "node")
+            .groupBy("root", F.col("target").alias("node"))
+            .agg(F.min(F.col("hops") + F.col("step")).alias("hops"))
         )
-        is_better = ~F.col("hops").eqNullSafe(F.col("known"))
-        compared, improved = materialize_counting(compared, is_better)
-        best, frontier = compared.drop("known"), compared.where(is_better).drop("known")
-    return best
+        known = found.toDF("known_root", "known_node", "known_hops")
+        no_better = F.expr("root = known_root AND node = known_node AND hops >= known_hops")
+        better = offers.join(known, no_better, "left_anti")
+        frontier, improved = materialize_counting(better, F.lit(True))
+        found = found.union(frontier)
+    return found.groupBy("root", "node").agg(F.min("hops").alias("hops"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.concurrency import in_parallel
+from larder.functions.dates import month_start
 from larder.functions.phone import register_format_phone
 from larder.silver import dimensions, facts
 from larder.storage.warehouse import Warehouse
@@ -38,6 +39,11 @@ SILVER_TABLES: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "dim_ingredients": (dimensions.dim_ingredients, ["ingredients"]),
     "dim_date": (lambda dates, _run_time: dimensions.dim_date(dates), ["dates"]),
 }
+#: The two large facts are stored by month of this column, so a query on some dates skips the rest.
+PARTITION_DATES = {
+    "fact_sales_transactions": "transaction_datetime",
+    "fact_inventory_transactions": "transaction_date",
+}
 
 
 def derive(name: str, bronze: Bronze, run_time: datetime) -> DataFrame:
@@ -52,7 +58,8 @@ def store_tables(
     """Replace some silver tables. They read only bronze, so they are built side by side."""
 
     def store(name: str) -> None:
-        warehouse.table("silver", name).replace(derive(name, bronze, run_time))
+        month = month_start(PARTITION_DATES[name]) if name in PARTITION_DATES else None
+        warehouse.table("silver", name).replace(derive(name, bronze, run_time), month)
 
     in_parallel(warehouse.spark, store, sorted(names, key=list(SILVER_TABLES).index))
 

@@ -157,7 +157,7 @@ def test_as_of_join_finds_the_version_in_force(spark, either_route, max_versions
 def test_grids_hold_every_combination_once(spark, item_count):
     days = [date(2024, 2, 29), date(2024, 3, 5)]
     calendar = spark.createDataFrame([(day,) for day in days * 2], "date date")
-    shelves = each_item(spark.range(3).toDF("store"), spark.range(item_count).toDF("item"), 4)
+    shelves = each_item(spark.range(3).toDF("store"), spark.range(item_count).toDF("item"))
     expected = product(range(3), range(item_count), days)
     assert_same_rows(rows_of(each_day(shelves, calendar)), list(expected))
 

@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from larder.gold.expiry import EXPIRY_COST_METRICS
 from larder.jobs import all_jobs
+from larder.operators.grid import each_item
 from larder.operators.joins import lookup, salted_join
 from larder.operators.running import look_back
 from larder.tables import Tables
@@ -54,6 +56,19 @@ def test_a_running_sum_spreads_a_hot_group(skewed):
     assert _largest_share(counted.where("before >= 0")) < 1 / 5
 
 
+def test_a_grid_is_built_evenly_without_broadcasts(spark, as_if_large):
+    grid = each_item(spark.range(ROWS // 60), spark.range(60).toDF("payload"))
+    assert _largest_share(grid) < 2 / 8
+
+
+def test_the_expiry_grid_is_built_evenly_and_only_for_the_days_asked(spark, extracts, as_if_large):
+    report = Tables(spark, extracts["sample"]).gold(EXPIRY_COST_METRICS)
+    tasks = rows_of(report.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(tasks)[0] < 2 / 8 * sum(size for (size,) in tasks)
+    plan = final_plan(report.where("snapshot_date = DATE '2024-03-01'"))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(date,2024-03-01\)", plan)
+
+
 @pytest.fixture(scope="module")
 def one_sale_resent(tmp_path_factory):
     """One sale whose header and line were both sent so often that they make billions of pairs."""
