@@ -3,7 +3,7 @@
 One shelf's history is short and lumpy, so a single regression is fitted over all shelves. It sees
 the shelf's recent use, the use that the store's size and the ingredient's popularity suggest, and
 the stock that is there to be used. Its examples are the same features as they stood at the start
-of each of the last few weeks, with the use that then followed. The busier a shelf is, the less the
+of every earlier week, with the use that then followed. The busier a shelf is, the less the
 other shelves can tell about it, and the more its forecast rests on its own recent use instead.
 """
 
@@ -11,17 +11,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.analytics.stock import IS_RECEIPT, IS_USAGE, SHELF
-from larder.functions.measures import or_zero
+from larder.functions.measures import or_zero, sum_or_zero
 from larder.models.learning import finite, fit_linear
-from larder.operators.grid import each_item
+from larder.operators.grid import each_day, each_item
 from larder.storage.scratch import materialize
 
-#: The regression learns from this many past weeks.
-TRAINING_WEEKS = 4
+#: An example counts half as much as one that is this many weeks younger.
+HALF_LIFE_WEEKS = 3
 #: A shelf's own recent use counts half once it rests on this many movements.
 MOVEMENTS_FOR_HALF_TRUST = 300
 
@@ -48,7 +48,7 @@ def _fit(examples: DataFrame) -> Column:
     own_part = trust * (F.col("last_week") + F.col("baseline")) / 2
     features = [(1 - trust) * feature for feature in _features()]
     # Errors grow with turnover; the weights keep a few busy shelves from ruling the fit.
-    weight = 1 / (1 + F.abs("peer_use"))
+    weight = F.pow(0.5, F.col("weeks_back") / HALF_LIFE_WEEKS) / (1 + F.abs("peer_use"))
     rest = F.col("actual") - own_part
     return own_part + fit_linear(examples, features, rest, 0.01, weight, intercept=False)
 
@@ -69,18 +69,8 @@ def _features() -> list[Column]:
 
 
 def _weekly_states(shelves: DataFrame, movements: DataFrame, start: date) -> DataFrame:
-    """Each shelf as it stood at ``start`` and at the start of each training week, in one pass."""
-
-    def state(back: int) -> Column:
-        return F.expr(f"""struct(
-            sum(IF(week = {-back}, used, 0)) AS actual,
-            sum(IF(week = {-back - 1}, used, 0)) AS last_week,
-            sum(IF(week BETWEEN {-back - 4} AND {-back - 1}, used, 0)) / 4 AS baseline,
-            count_if(week BETWEEN {-back - 4} AND {-back - 1} AND used > 0) AS movements,
-            sum(IF(week = {-back - 1}, received, 0)) AS received,
-            greatest(sum(IF(week < {-back}, quantity_change, 0)), 0) AS stock)""")
-
-    histories = (
+    """Each shelf as it stood at ``start`` and at the start of every earlier week with movements."""
+    weekly = materialize(
         movements.selectExpr(
             *SHELF,
             "quantity_change",
@@ -88,15 +78,37 @@ def _weekly_states(shelves: DataFrame, movements: DataFrame, start: date) -> Dat
             f"IF({IS_USAGE}, -quantity_change, 0) AS used",
             f"IF({IS_RECEIPT}, quantity_change, 0) AS received",
         )
-        .groupBy(*SHELF)
-        .agg(F.array(*map(state, range(TRAINING_WEEKS + 1))).alias("states"))
+        .where("week <= 0")
+        .groupBy(*SHELF, "week")
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in ("quantity_change", "used", "received")),
+            F.count_if(F.col("used") > 0).alias("movements"),
+        )
     )
+    weeks = weekly.select("week").union(weekly.sparkSession.range(1))
+    # In the chain's first weeks, a mean over four would count weeks before there were any books.
+    on_record = F.least(F.col("week") - weeks.agg(F.min("week")).scalar(), F.lit(4))
+    mean_over = F.when(F.col("week") < 0, F.greatest(on_record, F.lit(1))).otherwise(4)
+
+    def since(first: int, column: str) -> Column:
+        earlier = Window.partitionBy(*SHELF).orderBy("week").rangeBetween(first, -1)
+        return or_zero(F.sum(column).over(earlier))
+
+    balance = since(Window.unboundedPreceding, "quantity_change")
     return (
-        shelves.join(histories, SHELF, "left")
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_WEEKS})) AS weeks_back")
-        .selectExpr(*SHELF, "weeks_back", "states[weeks_back] AS state")
-        .select(*SHELF, "weeks_back", "state.*")
-        .fillna(0)
+        each_day(shelves, weeks)
+        .join(weekly, [*SHELF, "week"], "left")
+        .withColumn("mean_over", mean_over)
+        .select(
+            *SHELF,
+            (-F.col("week")).alias("weeks_back"),
+            or_zero("used").alias("actual"),
+            since(-1, "used").alias("last_week"),
+            (since(-4, "used") / F.col("mean_over")).alias("baseline"),
+            since(-4, "movements").alias("movements"),
+            since(-1, "received").alias("received"),
+            F.greatest(balance, F.lit(0)).alias("stock"),
+        )
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 #: Categories are hashed into this many weights, so the model's size does not grow with the data.
 HASHED_WEIGHTS = 1 << 16
-#: Each step of the logistic fit reads all examples; the ranking has settled after this many.
-LOGISTIC_STEPS = 20
+#: The logistic fit ends when its loss improves by less than this share, however long that takes.
+LOGISTIC_TOLERANCE = 1e-4
+_NO_LIMIT = 2**31 - 1
 
 
 def finite(value: Column | str) -> Column:
@@ -60,7 +61,10 @@ def with_risk(
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_WEIGHTS)
     training = hasher.transform(examples).withColumn("label", F.col(outcome).cast("double"))
     model = LogisticRegression(
-        regParam=1 / (count * spread**2), standardization=False, maxIter=LOGISTIC_STEPS, tol=1e-4
+        regParam=1 / (count * spread**2),
+        standardization=False,
+        maxIter=_NO_LIMIT,
+        tol=LOGISTIC_TOLERANCE,
     ).fit(training)
     predicted = model.transform(hasher.transform(scored))
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("risk"))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.concurrency import in_parallel
-from larder.functions.measures import or_zero
 from larder.operators.joins import counted_join
+from larder.operators.running import look_back
 from larder.storage.scratch import materialize
 
-#: A store's mix has one number per menu category; a menu with more than this is a data error.
-MAX_CATEGORIES = 10_000
 #: K-means can settle in a poor optimum, so it is started from this many seeds.
 STARTS = 4
 
@@ -41,13 +42,12 @@ def segment_stores(
         .agg(F.sum("line_count").alias("lines"))
         .join(dim_stores, "store_id", "left_semi")
     )
-    mixes = _mixes(counts)
-    centres = F.lit(_centres(mixes, segments)).cast("array<array<double>>")
-    distances = """transform(centres, centre -> sqrt(aggregate(
-        zip_with(mix, centre, (share, mean) -> pow(share - mean, 2)), 0D, (sum, x) -> sum + x)))"""
+    names = counts.select("category").distinct().withColumn("menu", F.lit(0))
+    numbered = materialize(look_back(names, ["menu"], ["category"], sums={"place": F.lit(1)}))
+    mixes = _mixes(counts.join(numbered, "category"))
+    distances = map(_distance_to, _centres(mixes, numbered.count(), segments))
     return (
-        mixes.withColumn("centres", centres)
-        .withColumn("distances", F.expr(distances))
+        mixes.withColumn("distances", F.array(*distances).cast("array<double>"))
         .selectExpr(
             "store_id",
             "line_count",
@@ -58,30 +58,37 @@ def segment_stores(
 
 
 def _mixes(counts: DataFrame) -> DataFrame:
-    names = [name for (name,) in counts.select("category").distinct().take(MAX_CATEGORIES + 1)]
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"the menu has more than {MAX_CATEGORIES} categories")
-    mix = F.transform(
-        F.lit(sorted(names)).cast("array<string>"),
-        lambda name: or_zero(F.try_element_at("by_category", name)) / F.col("line_count"),
-    )
+    """Each store's ``mix``: the ``place`` and ``share`` of just the categories that it sells."""
+    entries = F.sort_array(F.collect_list(F.struct("place", "lines")))
+    mix = "transform(sold, x -> struct(int(x.place) AS place, x.lines / line_count AS share))"
     return (
         counts.groupBy("store_id")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.map_from_entries(F.collect_list(F.struct("category", "lines"))).alias("by_category"),
-        )
-        .select("store_id", "line_count", mix.alias("mix"))
+        .agg(F.sum("lines").alias("line_count"), entries.alias("sold"))
+        .selectExpr("store_id", "line_count", f"{mix} AS mix")
     )
 
 
-def _centres(mixes: DataFrame, segments: int) -> list[list[float]]:
+def _distance_to(centre: list[float]) -> Column:
+    """The distance from the mix, by correcting the centre's length in the categories sold."""
+    means = F.from_json(F.lit(json.dumps(centre)), "array<double>")
+
+    def correct(square: Column, entry: Column) -> Column:
+        return square + entry.share * (entry.share - 2 * F.get(means, entry.place))
+
+    square = F.aggregate("mix", F.lit(sum(mean * mean for mean in centre)), correct)
+    return F.sqrt(F.greatest(F.round(square, 15), F.lit(0.0)))
+
+
+def _centres(mixes: DataFrame, n_categories: int, segments: int) -> list[list[float]]:
     """The centres of the best of several runs, each continued until no store changes segment."""
-    points = materialize(mixes.groupBy("mix").count())
-    few = points.take(segments + 1)
+    # Spark has no function that makes a sparse vector, but reads one from its JSON form.
+    parts = f"0 AS type, {n_categories} AS size, mix.place AS indices, mix.share AS values"
+    sparse = F.expr(f"to_json(struct(struct({parts}) AS features))")
+    features = F.from_json(sparse, StructType().add("features", VectorUDT()))["features"]
+    training = materialize(mixes.groupBy("mix").count().select(features.alias("features"), "count"))
+    few = training.take(segments + 1)
     if len(few) <= segments:
-        return sorted(point.mix for point in few)
-    training = points.select(array_to_vector("mix").alias("features"), "count")
+        return sorted(point.features.toArray().tolist() for point in few)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(

@@ -21,8 +21,6 @@ from larder.storage.scratch import materialize
 
 #: A store's daily use is its mean over this many days.
 USAGE_DAYS = 28
-#: A store is sent at most its use of this many days.
-PLANNING_DAYS = 7
 #: Quantities are planned in whole thousandths of a unit, so that they add up exactly.
 STEPS_PER_UNIT = 1000
 
@@ -43,8 +41,9 @@ def plan_transfers(
     is_good = F.coalesce(F.col("expiry_date") >= today, F.lit(True))
     usable = materialize(dim_batches.where(f"{IN_STOCK} AND quantity_remaining > 0").where(is_good))
     shelves = materialize(_shelves(usable, movements, dim_stores, dim_ingredients, today))
-    needs = _daily_needs(shelves)
-    offers = _wanted_in_time(materialize(_surplus(usable, shelves, today)), needs)
+    surplus = materialize(_surplus(usable, shelves, today))
+    needs = _daily_needs(shelves, surplus)
+    offers = _wanted_in_time(surplus, needs)
     busiest_first = ["day", F.desc("daily_use"), "store_id"]
     return (
         allocate(materialize(offers), needs, ["ingredient_id"], _SOONEST_FIRST, busiest_first)
@@ -92,13 +91,19 @@ def _shelves(
     )
 
 
-def _daily_needs(shelves: DataFrame) -> DataFrame:
-    """The ``amount`` that each short shelf can take for each ``day``; 1 is tomorrow."""
-    per_day = _steps("daily_use")
-    room_left = _steps("maximum_stock_level - on_hand") - per_day * (F.col("day") - 1)
+def _daily_needs(shelves: DataFrame, surplus: DataFrame) -> DataFrame:
+    """The ``amount`` that each short shelf can take for each ``day``; 1 is tomorrow.
+
+    The days end when the shelf would be full or the last batch on offer expires.
+    """
+    per_day, room = _steps("daily_use"), _steps("maximum_stock_level - on_hand")
+    room_left = room - per_day * (F.col("day") - 1)
+    horizons = surplus.groupBy("ingredient_id").agg(F.max("day").alias("last_day"))
+    last_day = F.least("last_day", F.greatest(F.ceil(room / per_day), F.lit(1))).cast("int")
     return (
-        shelves.where("on_hand < minimum_stock_level")
-        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(PLANNING_DAYS))))
+        shelves.where((F.col("on_hand") < F.col("minimum_stock_level")) & (per_day > 0))
+        .join(horizons, "ingredient_id")
+        .withColumn("day", F.explode(F.sequence(F.lit(1), last_day)))
         .select(*SHELF, "day", "daily_use", F.least(per_day, room_left).alias("amount"))
         .where("amount > 0")
     )
@@ -115,7 +120,7 @@ def _surplus(usable: DataFrame, shelves: DataFrame, today: date) -> DataFrame:
             *SHELF,
             *_SOONEST_FIRST,
             "cost_per_unit",
-            F.least(days_left, F.lit(PLANNING_DAYS)).alias("day"),
+            days_left.alias("day"),
             _steps("quantity_remaining").alias("amount"),
             _steps("on_hand - maximum_stock_level").alias("surplus"),
         )

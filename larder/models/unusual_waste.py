@@ -3,7 +3,8 @@
 Waste is expected in proportion to the store's revenue that week: at the rate of the other stores,
 and at the shelf's own earlier rate. A week's score is its excess over the higher of the two, in
 standard deviations. Waste comes in lumps, so the variance is that of a compound Poisson sum with
-one lump to spare, and a single loss of ordinary size is never flagged.
+one lump to spare, and a single loss of ordinary size is never flagged. The size of a lump comes
+from quantiles, so that one spike cannot hide another.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from larder.functions.dates import week_start
 from larder.functions.measures import HALF_CENT, or_zero
 from larder.storage.scratch import materialize
 
+#: An ingredient with fewer weekly losses than this is measured by the lumps of the whole chain.
+FEWEST_LOSSES = 20
+
 
 def unusual_weeks(
     waste_costs: DataFrame, branch_revenue: DataFrame, threshold: float = 3.0
@@ -25,12 +29,12 @@ def unusual_weeks(
     losses = materialize(_weekly_losses(waste_costs))
     cost = F.col("waste_cost")
     ingredients = losses.groupBy("ingredient_id").agg(
-        F.sum(cost).alias("chain_cost"), F.sum(cost * cost).alias("chain_squares")
+        F.sum(cost).alias("chain_cost"),
+        F.when(F.count("*") >= FEWEST_LOSSES, _typical_lump(cost)).alias("lump"),
     )
     expectations = _expectations(chain_revenue=sales.agg(F.sum("revenue")).scalar())
     expected = F.greatest(*expectations)
-    # The week is left out of the typical lump, so that a huge loss cannot excuse itself.
-    lump = F.try_divide(F.col("chain_squares") - cost * cost, F.col("chain_cost") - cost)
+    lump = F.coalesce("lump", losses.agg(_typical_lump(cost)).scalar())
     return (
         losses.join(sales, ["store_id", "week_start"])
         .join(materialize(ingredients), "ingredient_id")
@@ -41,6 +45,15 @@ def unusual_weeks(
     )
 
 
+def _typical_lump(cost: Column) -> Column:
+    """A robust stand-in for the mean loss weighted by its cost, which is what the variance needs.
+
+    It is the median, raised by how far the upper quartile lies above it if there are enough losses.
+    """
+    median, upper = (F.percentile_approx(cost, [0.5, 0.75])[place] for place in (0, 1))
+    return F.when(F.count("*") >= FEWEST_LOSSES, upper * upper / median).otherwise(median)
+
+
 def _expectations(chain_revenue: Column) -> dict[str, Column]:
     """The waste cost that a week's revenue would bring at the shelf's and at its peers' rate."""
     revenue = F.col("revenue")

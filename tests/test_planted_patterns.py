@@ -1,13 +1,12 @@
 """Each model finds a pattern that was planted in a few rows, among odd ones."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from larder.models import queries
-from larder.models.unusual_waste import unusual_weeks
 from larder.sources.extract import EXTRACT_TIME
-from tests.support import rows_of, write_extract
+from tests.support import records, rows_of, write_extract
 
 TODAY = EXTRACT_TIME.date()
 MOMENTS = [datetime(2024, 1, 1, 12) + timedelta(day) for day in range(95)]
@@ -125,24 +124,70 @@ def test_no_segment_mixes_stores_with_different_favourites(spark, tmp_path, favo
     assert sorted(segment for segment, _ in groups) == list(range(min(4, len(stores))))
 
 
-def test_a_spike_is_unusual_but_a_large_store_or_a_busy_week_is_not(spark):
-    mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(10)]
-    revenue = {(monday, f"S{store}"): 1000.0 for monday in mondays for store in range(10)}
-    revenue |= {(monday, "large"): 10_000.0 for monday in mondays}
-    revenue[mondays[5], "S1"] = 8000.0
-    waste = {key: amount / 100 for key, amount in revenue.items()}
-    waste[mondays[7], "S2"] = 400.0
-    flagged = unusual_weeks(
-        spark.createDataFrame(
-            [(*key, "fish", cost) for key, cost in waste.items()],
-            "waste_date date, store_id string, ingredient_id string, waste_cost double",
+def test_segments_take_any_number_of_categories(spark, tmp_path):
+    stores, products = [f"S{number}" for number in range(6)], list(map(str, range(12_000)))
+    extract = write_extract(
+        tmp_path,
+        stores=_active("store_id", *stores),
+        products=[{"product_id": name, "category": name} for name in products],
+        transactions=[{"transaction_id": f"T{n % 4}", "store_id": x} for n, x in enumerate(stores)]
+        + [{"transaction_id": "extra", "store_id": "S5"}],
+        transaction_lines=[{"transaction_id": f"T{int(x) % 4}", "product_id": x} for x in products]
+        + [{"transaction_id": "extra", "product_id": "1"}],
+    )
+    segments = dict(rows_of(queries.store_segments(spark, extract), "store_id", "segment"))
+    assert {segments[store] for store in stores[:4]} == {0, 1, 2, 3}
+    assert (segments["S4"], segments["S5"]) == (segments["S0"], segments["S1"])
+
+
+@pytest.mark.parametrize("n_spikes", [1, 2, 5])
+def test_spikes_are_unusual_but_a_large_store_or_a_busy_week_is_not(spark, tmp_path, n_spikes):
+    mondays, stores = MOMENTS[:70:7], [f"S{store}" for store in range(10)]
+    revenue = {(monday, store): 1000 for monday in mondays for store in stores}
+    revenue |= {(monday, "large"): 10_000 for monday in mondays} | {(mondays[5], "S9"): 8000}
+    spikes = {(mondays[4 + n], f"S{n % 3}", "fish"): 4000 for n in range(n_spikes)}
+    spikes[mondays[0], "S4", "never lost before"] = 99_999
+    waste = {(*key, "fish"): amount / 100 for key, amount in revenue.items()} | spikes
+    extract = write_extract(
+        tmp_path,
+        dates=[{"date": monday.date()} for monday in mondays],
+        stores=_active("store_id", "large", *stores),
+        ingredients=_active("ingredient_id", "fish", "never lost before"),
+        transactions=records(
+            "transaction_id transaction_datetime store_id", *((str(key), *key) for key in revenue)
+        ),
+        transaction_lines=records(
+            "transaction_id line_total", *((str(key), total) for key, total in revenue.items())
         ),
-        spark.createDataFrame(
-            [(*key, amount) for key, amount in revenue.items()],
-            "date date, store_id string, tot_rev double",
+        inventory_ledger=records(
+            "ledger_id transaction_type quantity_change transaction_date store_id ingredient_id"
+            " unit_cost",
+            *(("L", "waste", -1, at.date(), *shelf, cost) for (at, *shelf), cost in waste.items()),
         ),
     )
-    assert rows_of(flagged, "week_start", "store_id", "waste_cost") == [(mondays[7], "S2", 400)]
+    flagged = queries.unusual_waste_detection(spark, extract)
+    assert sorted(rows_of(flagged, "week_start", "store_id", "ingredient_id")) == sorted(
+        (at.date(), *shelf) for at, *shelf in spikes
+    )
+
+
+def test_a_batch_that_lasts_serves_more_than_a_week(spark, tmp_path):
+    limits = {"minimum_stock_level": 5, "maximum_stock_level": 20, "expiry_countdown_days": 30}
+    extract = write_extract(
+        tmp_path,
+        stores=_active("store_id", "full", "short"),
+        ingredients=[{"ingredient_id": "fish", "is_active": True, **limits}],
+        inventory_batches=records(
+            "batch_id store_id ingredient_id quantity_remaining expiry_date status",
+            ("B", "full", "fish", 100, TODAY + timedelta(12), "ACTIVE"),
+        ),
+        inventory_ledger=records(
+            "ledger_id store_id ingredient_id transaction_type quantity_change transaction_date",
+            ("L", "short", "fish", "usage", -28, TODAY - timedelta(3)),
+        ),
+    )
+    plan = queries.expiry_transfer_plan(spark, extract)
+    assert rows_of(plan, "to_store_id", "quantity") == [("short", 12)]
 
 
 @pytest.mark.parametrize(
