@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.measures import HALF_CENT, or_zero
@@ -84,40 +84,52 @@ def waste_log_against_ledger(movements: DataFrame, waste_log: DataFrame) -> Data
 
 def unbooked_receipts(order_lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ingredients of each order for which purchasing and the ledger show other quantities."""
-    received = order_lines.where("received_date IS NOT NULL").selectExpr(
-        "purchase_order_id", "ingredient_id", "double(quantity_received) AS received_quantity"
+    received = _distinct_rows(order_lines.where("received_date IS NOT NULL")).selectExpr(
+        "purchase_order_id", "ingredient_id", "double(quantity_received) AS quantity", "copies"
     )
-    booked = ledger.where("transaction_type = 'purchase'").selectExpr(
-        "reference_id AS purchase_order_id", "ingredient_id", "quantity_change AS booked_quantity"
+    booked = _distinct_rows(ledger.where("transaction_type = 'purchase'")).selectExpr(
+        "reference_id AS purchase_order_id",
+        "ingredient_id",
+        "quantity_change AS quantity",
+        "copies",
     )
     return _disagreements(["purchase_order_id", "ingredient_id"], received=received, booked=booked)
 
 
 def unbalanced_transfers(ledger: DataFrame) -> DataFrame:
-    """The transfers that took another quantity out of one store than they brought into the next."""
-    sent = ledger.where("transaction_type = 'transfer_out'").selectExpr(
-        "reference_id AS transfer_id", "-quantity_change AS sent_quantity"
+    """The transfers that lack a side, or took out another quantity than they brought in."""
+    sent = _distinct_rows(ledger.where("transaction_type = 'transfer_out'")).selectExpr(
+        "reference_id AS transfer_id", "-quantity_change AS quantity", "copies"
     )
-    received = ledger.where("transaction_type = 'transfer_in'").selectExpr(
-        "reference_id AS transfer_id", "quantity_change AS received_quantity"
+    received = _distinct_rows(ledger.where("transaction_type = 'transfer_in'")).selectExpr(
+        "reference_id AS transfer_id", "quantity_change AS quantity", "copies"
     )
     return _disagreements(["transfer_id"], sent=sent, received=received)
 
 
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def _disagreements(keys: list[str], **sides: DataFrame) -> DataFrame:
-    """The ``keys`` for which two sides' columns ``<side>_quantity`` add up differently.
+    """The ``keys`` that lack one of two sides, or for which their ``quantity`` adds up differently.
 
-    A side without rows has a null total, and the ``problem`` is then ``not_<side>``.
+    A side without rows has a null total, and the ``problem`` is then ``not_<side>``. It is
+    ``resent`` if the sides agree once exact copies count only once: nothing was lost there.
     """
-    columns = {side: f"{side}_quantity" for side in sides}
-    one, other = (rows.fillna(0, columns[side]) for side, rows in sides.items())
-    totals = (
+    one, other = (rows.withColumn(side, or_zero("quantity")) for side, rows in sides.items())
+    totals = [F.sum(F.col(side) * F.col("copies")).alias(f"{side}_quantity") for side in sides]
+
+    def agree(first: Column, second: Column) -> Column:
+        return F.abs(first - second) <= QUANTITY_TOLERANCE
+
+    absent = (F.when(F.count(side) == 0, f"not_{side}") for side in sides)
+    cause = F.when(agree(*map(F.sum, sides)), "resent").otherwise("different")
+    problem = F.coalesce(*absent, F.when(~agree(*totals), cause))
+    return (
         one.unionByName(other, allowMissingColumns=True)
         .dropna(subset=keys)
         .groupBy(*keys)
-        .agg(*(F.sum(column).alias(column) for column in columns.values()))
+        .agg(*totals, problem.alias("problem"))
+        .dropna(subset="problem")
     )
-    one_total, other_total = map(or_zero, columns.values())
-    absent = (F.when(F.col(column).isNull(), f"not_{side}") for side, column in columns.items())
-    different = totals.where(F.abs(one_total - other_total) > QUANTITY_TOLERANCE)
-    return different.withColumn("problem", F.coalesce(*absent, F.lit("different")))
