@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import (
     baskets,
+    closing,
     expiry,
     lineage,
     purchasing,
@@ -204,3 +205,22 @@ def batch_transfer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier lot, traced through any number of store-to-store transfers."""
     bronze = Tables(spark, data_dir).bronze
     return lineage.trace_lots(bronze("inventory_ledger"), bronze("inventory_batches"))
+
+
+def inventory_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's stock books per month, from opening to closing value, and its food cost."""
+    tables = Tables(spark, data_dir)
+    movements = tables.silver("fact_inventory_transactions")
+    return closing.month_close(movements, tables.gold(BRANCH_REVENUE_PROFIT))
+
+
+def menu_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portions of each menu item that each store's stock allows, and what runs out first."""
+    tables = Tables(spark, data_dir)
+    return recipes.portions_in_stock(
+        tables.silver("dim_stores"),
+        tables.silver("dim_products"),
+        tables.silver("dim_recipes"),
+        tables.silver("bridge_recipes_ingredients"),
+        tables.gold(STOCK_LEVEL_METRICS),
+    )

@@ -1,14 +1,14 @@
-"""What recipes cost, and whether the kitchens use what the recipes call for."""
+"""What recipes cost, what the stock suffices for, and whether kitchens use what they call for."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.analytics.stock import IS_USAGE, SHELF
 from larder.functions.dates import month_start, week_start
-from larder.functions.measures import sum_or_zero, sum_where, weighted_mean
-from larder.operators.grid import each_day
+from larder.functions.measures import or_zero, sum_or_zero, sum_where, weighted_mean
+from larder.operators.grid import each_day, each_item
 from larder.operators.joins import counted_join
 from larder.storage.scratch import materialize
 
@@ -26,6 +26,58 @@ def _required(links: DataFrame) -> DataFrame:
     )
 
 
+def _menu(dim_recipes: DataFrame, links: DataFrame) -> DataFrame:
+    """What one portion of each product requires, by its recipe with the greatest id."""
+    recipes = dim_recipes.groupBy("product_id").agg(F.max("recipe_id").alias("recipe_id"))
+    return recipes.join(_required(links), "recipe_id")
+
+
+def portions_in_stock(
+    dim_stores: DataFrame,
+    dim_products: DataFrame,
+    dim_recipes: DataFrame,
+    links: DataFrame,
+    stock_levels: DataFrame,
+) -> DataFrame:
+    """How many portions of each product each store could make, and which ingredient limits that.
+
+    Each product is judged alone, as if it had all the stock. A store brings its stock as one map
+    and a product its needs as one array, so no row is made per store, product and ingredient.
+    """
+    amounts = links.where("ingredient_id IS NOT NULL AND quantity_required > 0")
+    needs = (
+        _menu(dim_recipes, amounts)
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("ingredient_id", "per_portion")).alias("needs"))
+    )
+    held = F.collect_list(F.struct("ingredient_id", "total_quantity_on_hand"))
+    stock = (
+        stock_levels.dropna(subset=SHELF)
+        .where("total_quantity_on_hand > 0")
+        .groupBy("store_id")
+        .agg(F.map_from_entries(held).alias("stock"))
+    )
+
+    def allowance(need: Column) -> Column:
+        share = or_zero(F.try_element_at("stock", need.ingredient_id)) / need.per_portion
+        portions = F.floor(F.round(share, 6))
+        return F.struct(portions.alias("portions"), need.ingredient_id.alias("id"))
+
+    stores = dim_stores.select("store_id").join(stock, "store_id", "left")
+    products = dim_products.select("product_id").join(needs, "product_id", "left")
+    return (
+        each_item(stores, products)
+        .withColumn("allowed", F.transform(F.coalesce("needs", F.array()), allowance))
+        .selectExpr(
+            "store_id",
+            "product_id",
+            "array_min(allowed).portions AS portions",
+            "array_min(allowed).id AS limiting_ingredient_id",
+            "bigint(size(filter(allowed, x -> x.portions = 0))) AS missing_ingredients",
+        )
+    )
+
+
 def portion_costs(
     dim_recipes: DataFrame, links: DataFrame, order_lines: DataFrame, dim_ingredients: DataFrame
 ) -> DataFrame:
@@ -71,9 +123,8 @@ def usage_variance(
         "transaction_id", "store_id", week_start("transaction_datetime").alias("week_start")
     )
     portions = lines.select("transaction_id", "product_id", "quantity")
-    recipes = dim_recipes.groupBy("product_id").agg(F.max("recipe_id").alias("recipe_id"))
     # Stored, the menu has a known size, so the sales need not be shuffled by their few products.
-    menu = materialize(recipes.join(_required(links), "recipe_id"))
+    menu = materialize(_menu(dim_recipes, links))
     expected = (
         counted_join(headers.dropna(), portions, "transaction_id", sums=["quantity"])
         .groupBy("week_start", "store_id", "product_id")
