@@ -39,11 +39,15 @@ class Ragged(NamedTuple):
         """The same lists with only the wanted values."""
         return Ragged(self.values.take(np.flatnonzero(wanted)), bounds_of(wanted)[self.bounds])
 
+    def take(self, lists: np.ndarray) -> Ragged:
+        """The lists with these numbers."""
+        sizes = self.bounds[lists + 1] - self.bounds[lists]
+        return Ragged(self.values.take(ranges(self.bounds[lists], sizes)), bounds_of(sizes))
+
     def expand(self, parts: Ragged) -> Ragged:
-        """The same lists with each value ``n`` replaced by the values of list ``n`` of ``parts``."""
-        starts = parts.bounds[self.values]
-        sizes = parts.bounds[self.values + 1] - starts
-        return Ragged(parts.values.take(ranges(starts, sizes)), bounds_of(sizes)[self.bounds])
+        """The same lists with each value ``n`` replaced by the values of part ``n``."""
+        values, bounds = parts.take(self.values)
+        return Ragged(values, bounds[self.bounds])
 
     def to_arrow(self) -> pa.ListArray:
         """A list column; unsigned hashes become the signed numbers that Spark has."""
@@ -55,6 +59,12 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def bounds_of_runs(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    changes = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return np.concatenate([[0], changes, [len(values)]]) if len(values) else np.zeros(1, np.int64)
+
+
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for each pair, laid end to end."""
     bounds = bounds_of(sizes)

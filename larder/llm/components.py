@@ -1,22 +1,30 @@
-"""Connected components of a table of links, by joins alone."""
+"""Connected components of a table of links of any size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.working import KeyCounts, n_rows, store
+from larder.llm.tasks import ship_library
+from larder.llm.working import KeyCounts, n_rows, store_measuring
+
+#: One task may be given this many links, which take 16 MB.
+LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``id`` and ``component``, the smallest id it can reach, for each id linked with another.
 
-    ``links`` has two id columns. Each pass moves both ends of every link to their smallest
-    neighbours, which keeps the components, never adds a link and about halves the length of a
-    chain. It ends when every component is a star around its smallest id.
+    ``links`` has two id columns. While they are too many for one task, each pass of joins moves
+    both ends of every link to their smallest neighbours. That keeps the components, never adds a
+    link and about halves the length of a chain, until each component is a star around its first id.
     """
-    links = _distinct_links(links, *(F.col(name) for name in links.columns))
-    while True:
+    links, (count,) = store_measuring(_ordered(links, *map(F.col, links.columns)), n_rows())
+    while count > links_per_task:
         ends = links.select(F.explode(F.array("high", "low")).alias("id"), "low")
         nodes = KeyCounts(ends.groupBy("id").agg(F.min("low").alias("least"), n_rows()), ["id"])
         if nodes.table.where((F.col("least") < F.col("id")) & (F.col("n_rows") > 1)).isEmpty():
@@ -26,9 +34,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = found.withColumnRenamed("least", f"{end}_least").drop("id", "n_rows")
         # An id stays on the link to its own smallest neighbour, or it would be cut off.
         high = F.when(F.col("low") == F.col("high_least"), F.col("high"))
-        links = _distinct_links(links, high.otherwise(F.col("high_least")), F.col("low_least"))
-
-
-def _distinct_links(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    ordered = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    return store(rows.where(one != other).select(*ordered).distinct())
+        moved = _ordered(links, high.otherwise(F.col("high_least")), F.col("low_least"))
+        links, (count,) = store_measuring(moved.distinct(), n_rows())
+    ship_library(links.sparkSession)
+    return links.coalesce(1).mapInArrow(_in_memory, "id long, component long")
+
+
+def _ordered(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(*ends)
+
+
+def _in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = np.hstack([np.zeros((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    ids, ends = np.unique(pairs.ravel(), return_inverse=True)
+    parent = np.arange(len(ids))
+    while not np.array_equal(*(roots := parent[ends.reshape(2, -1)])):
+        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+    yield pa.record_batch({"id": ids, "component": ids[parent]})

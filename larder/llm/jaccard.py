@@ -3,16 +3,12 @@
 1. Every document gets its PartEnum signatures. One with too many that no other document has
    cannot be similar to any, which settles most of a corpus with a single aggregate.
 2. Documents with the same shingles are represented by the first of them.
-3. The remaining sets meet in one bucket per signature. A few *pivots* of each bucket are compared
-   with its other members, exactly, and a bucket is closed once all its members are connected. So a
-   family of near copies costs about one comparison per member, not one per pair. Buckets that stay
-   open get ever more pivots, until no pair that could join two groups is left.
+3. The remaining documents fall into one bucket per signature, and the buckets with the same first
+   member form a neighbourhood, in which the shingles themselves are compared.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,51 +18,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from larder.llm.arrays import Ragged, bounds_of, hash_words, ranges, sliding
+from larder.llm.arrays import Ragged, bounds_of_runs
 from larder.llm.components import connected_components
 from larder.llm.documents import KEY, NO_ID, attach, keyed_texts, only, single_rows
-from larder.llm.partenum import PartEnum
+from larder.llm.neighbourhoods import link_neighbourhoods
+from larder.llm.shingles import Similarity
 from larder.llm.tasks import Columns, map_texts
-from larder.llm.working import KeyCounts, n_rows, store
+from larder.llm.working import KeyCounts, n_rows, store, store_measuring
 
-#: Each pass takes about this many times as many pivots from an open bucket as the one before.
-_PIVOT_GROWTH = 16
+#: The corpus's signatures are cut into ranges of about this many, and each range is sorted apart.
+_RANGE_SIGNATURES = 250_000
 _ENTRY = "id long, tag long, band long, n_needed long"
 _PROFILE = f"{_ENTRY}, n_signatures long, n_shingles long, fingerprint binary"
-_SIGNED = f"{_ENTRY}, signatures array<long>"
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if their sets of shingles have this Jaccard similarity or more.
-
-    A shingle is ``shingle_words`` words in a row, with A-Z in lower case. A text with fewer words
-    is one shingle. A null or empty text, or one of blanks, has none and is linked with nothing.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    @cached_property
-    def scheme(self) -> PartEnum:
-        """The signature scheme for this threshold."""
-        return PartEnum(self.threshold)
-
-    def shingle_sets(self, texts: pa.Array) -> Ragged:
-        """Each text's distinct shingles, as sorted 64-bit hashes."""
-        words = hash_words(pc.ascii_lower(texts))
-        # Zeros after each text fill up the one shingle of a short text.
-        spaced = bounds_of(words.sizes + self.shingle_words - 1)
-        padded = np.zeros(spaced[-1], np.uint64)
-        padded[ranges(spaced[:-1], words.sizes)] = words.values
-        counts = np.maximum(words.sizes - self.shingle_words + 1, words.sizes > 0)
-        hashes = sliding(padded, self.shingle_words)[ranges(spaced[:-1], counts)]
-        shingles = Ragged(hashes, bounds_of(counts))
-        for start, stop in pairwise(shingles.bounds.tolist()):
-            hashes[start:stop].sort()
-        is_new = hashes != np.roll(hashes, 1)
-        is_new[shingles.starts[counts > 0]] = True
-        return shingles.where(is_new)
 
 
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,28 +51,27 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = keyed_texts(docs)
-    profiles = store(map_texts(texts, lambda block: _profiles(block, similarity), _PROFILE))
-    has_id = F.col("id") != NO_ID
+    texts, has_id = keyed_texts(docs), F.col("id") != NO_ID
+    profiled = map_texts(texts, lambda block: _profiles(block, similarity), _PROFILE)
+    profiles, (n_signatures,) = store_measuring(profiled, F.sum("n_signatures"))
     sets = profiles.where(has_id & (F.col("n_shingles") > 0))
     copies = store(_copies(sets))
-    hopeful = store(_hopeful_ids(texts.where(has_id), sets, similarity))
-    wanted = sets.join(hopeful, "id", "left_semi").join(copies, KEY, "left_anti")
+    n_shared = _shared_signatures(texts.where(has_id), n_signatures, similarity)
+    entries = sets.withColumn("side", F.col("band").bitwiseAND(1)).join(n_shared, ["id", "side"])
+    hopeful = entries.where("n_shared >= n_needed")
+    wanted = store(hopeful.select(*KEY).join(copies, KEY, "left_anti"))
     suspects = store(texts.join(wanted, KEY, "left_semi").dropDuplicates(KEY))
-    linked = _link_buckets(_buckets(suspects, similarity), suspects, similarity)
-    components = connected_components(linked.union(copies.select("id", "first_id")))
-    return (
-        profiles.select(*KEY, "n_shingles")
-        .distinct()
-        .join(components, "id", "left")
-        .select(*KEY, "n_shingles", F.when(has_id, F.coalesce("component", "id")).alias("component_id"))
-    )
+    links = link_neighbourhoods(_neighbourhoods(suspects, similarity), suspects, similarity)
+    components = connected_components(links.union(copies.select("id", "first_id")))
+    labelled = profiles.select(*KEY, "n_shingles").distinct().join(components, "id", "left")
+    component = F.when(has_id, F.coalesce("component", "id"))
+    return labelled.select(*KEY, "n_shingles", component.alias("component_id"))
 
 
 def _profiles(block: pa.RecordBatch, similarity: Similarity) -> Columns:
     sets = similarity.shingle_sets(block["text"])
     entries = similarity.scheme.entries(sets.sizes)
-    fingerprints = [xxh3_128_digest(sets.values[start:stop]) for start, stop in pairwise(sets.bounds)]
+    fingerprints = [xxh3_128_digest(sets.values[slice(*span)]) for span in pairwise(sets.bounds)]
     return {
         **{name: block[name].take(entries.owner) for name in KEY},
         **entries._asdict(),
@@ -119,22 +81,6 @@ def _profiles(block: pa.RecordBatch, similarity: Similarity) -> Columns:
     }
 
 
-def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per entry and signature."""
-
-    def sign(block: pa.RecordBatch) -> Columns:
-        sets = similarity.shingle_sets(block["text"])
-        entries = similarity.scheme.entries(sets.sizes)
-        return {
-            **{name: block[name].take(entries.owner) for name in KEY},
-            **entries._asdict(),
-            "signatures": similarity.scheme.signatures(sets, entries).to_arrow(),
-        }
-
-    signed = map_texts(texts, sign, _SIGNED)
-    return signed.withColumn("signature", F.explode("signatures")).drop("signatures")
-
-
 def _copies(sets: DataFrame) -> DataFrame:
     """The documents with the same shingles as one with a smaller id, and the first such id."""
     first, last = F.min("id").alias("first_id"), F.max("id").alias("last_id")
@@ -143,83 +89,68 @@ def _copies(sets: DataFrame) -> DataFrame:
     return members.where("first_id < id").select(*KEY, "first_id")
 
 
-def _hopeful_ids(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids that share as many signatures with the corpus as a single similar set would."""
-    holders = _signatures(texts, similarity).groupBy("signature").agg(n_rows(), F.min("id").alias("id"))
-    unshared = (
-        holders.where(F.col("n_rows") == 1)
-        .groupBy("id", F.col("signature").bitwiseAND(1).alias("side"))
-        .agg(F.count("*").alias("n_unshared"))
-    )
-    entries = sets.groupBy("id", F.col("band").bitwiseAND(1).alias("side")).agg(
-        (F.sum("n_signatures") - F.min("n_needed")).alias("n_spare")
-    )
-    judged = entries.join(unshared, ["id", "side"], "left")
-    return judged.where(F.coalesce("n_unshared", F.lit(0)) <= F.col("n_spare")).select("id")
+def _shared_signatures(texts: DataFrame, n_signatures: int, similarity: Similarity) -> DataFrame:
+    """Per ``id`` and ``side`` (the band's lowest bit), how many signatures another row has too.
+
+    These are the job's largest data, so they travel as one array per block of texts and range. A
+    signature that repeats within a block is known to be shared, and is sent to its range only once.
+    """
+    n_ranges = np.uint64(n_signatures // _RANGE_SIGNATURES + 1)
 
+    def pack(block: pa.RecordBatch) -> Columns:
+        sets = similarity.shingle_sets(block["text"])
+        entries = similarity.scheme.entries(sets.sizes)
+        signed = similarity.scheme.signatures(sets, entries)
+        order = np.argsort(signed.values)
+        values = signed.values[order]
+        ids = np.repeat(block["id"].to_numpy()[entries.owner], signed.sizes)[order]
+        runs = Ragged(values, bounds_of_runs(values))
+        distinct, repeats = values[runs.starts], np.repeat(runs.sizes > 1, runs.sizes)
+        ranges = (distinct >> np.uint64(32)) * n_ranges >> np.uint64(32)
+        # The holders of repeats go to any one range, with only their sides, which repeat there too.
+        ranges = np.append(ranges, np.full(repeats.sum(), values.sum() % n_ranges)).astype(np.int64)
+        bounds = bounds_of_runs(ranges)
+        owners = np.append(np.where(runs.sizes > 1, NO_ID, ids[runs.starts]), ids[repeats])
+        sent = np.append(distinct, values[repeats] & np.uint64(1))
+        return {
+            "range": ranges[bounds[:-1]],
+            "signatures": Ragged(sent, bounds).to_arrow(),
+            "ids": Ragged(owners, bounds).to_arrow(),
+        }
 
-def _buckets(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """``signature`` and ``id``, such that any two similar sets are together in some bucket.
+    def find_shared(packs: pa.Table) -> pa.Table:
+        values, ids = (pc.list_flatten(packs[name]) for name in ("signatures", "ids"))
+        ordered = np.sort(values.to_numpy())
+        is_shared = pc.is_in(values, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+        return pa.table({"id": ids, "side": pc.bit_wise_and(values, 1)}).filter(is_shared)
+
+    packs = map_texts(texts, pack, "range long, signatures array<long>, ids array<long>")
+    shared = packs.groupBy("range").applyInArrow(find_shared, "id long, side long")
+    return shared.groupBy("id", "side").agg(F.count("*").alias("n_shared"))
+
+
+def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """``leader``, ``KEY`` and ``n_bytes``, such that any two similar texts share a leader.
 
     Two entries that share ``n_needed`` signatures still share one after each has left out its
     ``n_needed - 1`` commonest. That keeps boilerplate from bringing unrelated texts together.
     """
-    signed = store(_signatures(suspects, similarity))
-    shared = signed.groupBy("signature").agg(n_rows()).where(F.col("n_rows") > 1)
+
+    def sign(block: pa.RecordBatch) -> Columns:
+        sets = similarity.shingle_sets(block["text"])
+        entries = similarity.scheme.entries(sets.sizes)
+        return {
+            **{name: block[name].take(entries.owner) for name in KEY},
+            **entries._asdict(),
+            "n_bytes": pc.binary_length(block["text"]).take(entries.owner),
+            "signatures": similarity.scheme.signatures(sets, entries).to_arrow(),
+        }
+
+    entries = store(map_texts(suspects, sign, f"{_ENTRY}, n_bytes long, signatures array<long>"))
+    signed = entries.withColumn("signature", F.explode("signatures")).drop("signatures")
+    buckets = signed.groupBy("signature").agg(n_rows(), F.min("id").alias("leader"))
+    members = KeyCounts(buckets.where(F.col("n_rows") > 1), ["signature"]).join(signed)
     commonest_first = Window.partitionBy(*KEY, "band").orderBy(F.desc("n_rows"), "signature")
-    ranked = KeyCounts(shared, ["signature"]).join(signed)
-    ranked = ranked.withColumn("rank", F.row_number().over(commonest_first))
-    return store(ranked.where(F.col("rank") >= F.col("n_needed")).select("signature", "id"))
-
-
-def _link_buckets(buckets: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id`` and ``component`` of the bucket members that are linked with another."""
-
-    def shingle(block: pa.RecordBatch) -> Columns:
-        return {"id": block["id"], "shingles": similarity.shingle_sets(block["text"]).to_arrow()}
-
-    shingles = store(map_texts(suspects, shingle, "id long, shingles array<long>"))
-    members = buckets.withColumn("component", F.col("id"))
-    components = members.select("id", "component").where(F.lit(False))
-    n_pivots = 1
-    while (unsettled := _open_buckets(members)).total:
-        # The lot depends on the id alone, so that buckets with the same members pick the same pairs.
-        lot = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(2**53)
-        is_pivot = (F.col("id") == F.col("first_id")) | (lot * F.col("n_rows") < n_pivots - 1)
-        members = store(unsettled.join(members).withColumn("is_pivot", is_pivot).drop("first_id"))
-        links = store(_similar(_pivot_pairs(members, unsettled), shingles, similarity))
-        if not links.isEmpty():
-            components = connected_components(links.union(components))
-        others = members.where(~F.col("is_pivot")).select("signature", "id")
-        relabelled = others.join(components, "id", "left")
-        members = store(relabelled.withColumn("component", F.coalesce("component", "id")))
-        n_pivots *= _PIVOT_GROWTH
-    return components
-
-
-def _open_buckets(members: DataFrame) -> KeyCounts:
-    divided = (F.min("component") < F.max("component")).alias("divided")
-    summary = members.groupBy("signature").agg(n_rows(), F.min("id").alias("first_id"), divided)
-    return KeyCounts(summary.where("divided").drop("divided"), ["signature"])
-
-
-def _pivot_pairs(members: DataFrame, buckets: KeyCounts) -> DataFrame:
-    """Each pivot with the members of its buckets that it is not yet connected with."""
-    pivots = members.where("is_pivot").select(
-        "signature", "n_rows", F.col("id").alias("pivot"), F.col("component").alias("pivot_component")
-    )
-    once = ~F.col("is_pivot") | (F.col("pivot") < F.col("id"))
-    met = buckets.join(members.drop("n_rows"), pivots)
-    apart = met.where(once & (F.col("component") != F.col("pivot_component")))
-    return store(apart.select("pivot", "id").distinct())
-
-
-def _similar(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose sets reach the threshold, in whole numbers."""
-    pivots = KeyCounts(pairs.groupBy("pivot").agg(n_rows()), ["pivot"])
-    pivot_sets = pivots.table.join(shingles.toDF("pivot", "pivot_shingles"), "pivot")
-    common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    total = F.size("shingles").cast("long") + F.size("pivot_shingles")
-    shared, whole = similarity.scheme.threshold.as_integer_ratio()
-    compared = pivots.join(pairs, pivot_sets).join(shingles, "id")
-    return compared.where(common * (whole + shared) >= total * shared).select("pivot", "id")
+    ranked = members.withColumn("rank", F.row_number().over(commonest_first))
+    kept = ranked.where("rank >= n_needed OR id = leader")
+    return kept.select("leader", *KEY, "n_bytes").distinct()

@@ -75,13 +75,13 @@ class PartEnum:
 
         The lowest bit of a signature is that of its band, which tells a set's two entries apart.
         """
-        members = Ragged(entries.owner, np.arange(len(entries.owner) + 1)).expand(sets)
+        members = sets.take(entries.owner)
         entry, cells = members.owners(), bounds_of(entries.n_parts * _CELLS)
         leading_bits = (members.values >> np.uint64(34)).astype(np.int64)
         cell = cells[entry] + (leading_bits * np.diff(cells)[entry] >> 30)
         # Cells are ranges of hashes, so a sorted set passes through them in order.
-        content = _digests(Ragged(members.values, bounds_of(np.bincount(cell, minlength=cells[-1]))))
-        parts = content.reshape(-1, _CELLS)
+        contents = Ragged(members.values, bounds_of(np.bincount(cell, minlength=cells[-1])))
+        parts = _digests(contents).reshape(-1, _CELLS)
         subsets = np.stack([parts[:, subset].sum(axis=1) for subset in _SUBSETS], axis=1).ravel()
         band = np.repeat(entries.band, entries.n_signatures).astype(np.uint64)
         place = band << np.uint64(40) | ranges(0, entries.n_signatures).astype(np.uint64)
@@ -96,5 +96,5 @@ class PartEnum:
 
 def _digests(sets: Ragged) -> np.ndarray:
     """A hash of each set that adds up over disjoint sets."""
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(combine(sets.values, np.uint64(1)))])
+    running = np.insert(np.cumsum(combine(sets.values, np.uint64(1))), 0, 0)
     return np.diff(running[sets.bounds])

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from larder.llm.decontamination import find_contamination
 from larder.llm.documents import read_table, whole_text
 from larder.llm.expressions import words_of
-from larder.llm.jaccard import Similarity, similarity_groups
+from larder.llm.jaccard import similarity_groups
 from larder.llm.licenses import labels_of, scan_licenses
 from larder.llm.lines import drop_shared_lines
 from larder.llm.mixing import balanced_mix, plan_mix
 from larder.llm.quality import BASE_RULES, assess_quality
 from larder.llm.sharding import write_shards
+from larder.llm.shingles import Similarity
 from larder.llm.substrings import remove_repeated_passages
 from larder.llm.token_counts import count_tokens
 from larder.llm.token_files import read_token_files, write_token_files
@@ -30,7 +31,8 @@ TOKEN_LIMIT = 512
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     cleaned = drop_shared_lines(read_table(spark, data_dir), min_documents=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +125,5 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds the context length."""
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
-    return count_tokens(read_table(spark, data_dir)).select("doc_id", "n_bytes", "n_tokens", over_limit)
+    counted = count_tokens(read_table(spark, data_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import larder
+from larder.llm.arrays import bounds_of_runs
 from larder.storage.filesystem import FileSystem
 from larder.storage.scratch import scratch_folder
 
@@ -52,9 +53,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def cut_batch(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` in which the rows' ``sizes`` add up to about ``BLOCK_BYTES``."""
-    block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
-    starts = np.flatnonzero(np.diff(block, prepend=-1))
-    for start, stop in pairwise([*starts, len(sizes)]):
+    for start, stop in pairwise(bounds_of_runs(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES)):
         yield batch.slice(start, stop - start)
 
 

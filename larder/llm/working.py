@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.session import shuffle_partitions
@@ -30,6 +30,14 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def store_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """``store``, and some aggregates of the rows, 0 for null, without a job of their own."""
+    observation = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = store(rows.observe(observation, *(named[name].alias(name) for name in named)))
+    return stored, [observation.get[name] or 0 for name in named]
+
+
 class KeyCounts:
     """A summary with one row per key, whose column ``n_rows`` says how many rows have that key.
 
@@ -38,13 +46,11 @@ class KeyCounts:
     """
 
     def __init__(self, summary: DataFrame, keys: list[str]) -> None:
-        self.table = store(summary)
+        self.table, (total, most) = store_measuring(summary, F.sum("n_rows"), F.max("n_rows"))
         self.keys = keys
-        total, most = self.table.agg(F.sum("n_rows"), F.max("n_rows")).first()
-        self.total = total or 0
         slices = _SLICES_PER_TASK * shuffle_partitions(summary.sparkSession)
-        self._slice_rows = max(_SMALLEST_SLICE, -(-self.total // slices))
-        self._has_hot_keys = (most or 0) > self._slice_rows
+        self._slice_rows = max(_SMALLEST_SLICE, -(-total // slices))
+        self._has_hot_keys = most > self._slice_rows
 
     def hot(self) -> DataFrame:
         """The summary's rows for the hot keys."""
