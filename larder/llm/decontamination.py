@@ -132,7 +132,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
     schema = f"item_tag long, item_id long, item_tokens long, {_WINDOW}"
     windows = map_texts(distinct.withColumn("item_tag", F.xxhash64("text")), cut, schema)
-    return windows.withColumnsRenamed({"position": "item_position", "slots": "item_slots"}).drop("verbatim")
+    own_names = {"position": "item_position", "slots": "item_slots"}
+    return windows.withColumnsRenamed(own_names).drop("verbatim")
 
 
 def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -181,8 +182,8 @@ def _views(tokens: Canonical, length: int) -> Iterator[tuple[bool, np.ndarray]]:
 
 def _window_rows(block: pa.RecordBatch, tokens: Canonical, chosen: list[tuple]) -> Columns:
     """Rows for groups of windows, each given as starts, hashes, length and view."""
-    fields = [np.zeros((4, 0), np.int64), *(np.stack(np.broadcast_arrays(*group)) for group in chosen)]
-    starts, hashes, lengths, verbatim = np.concatenate(fields, axis=1)
+    groups = (np.stack(np.broadcast_arrays(*group)) for group in chosen)
+    starts, hashes, lengths, verbatim = np.hstack([np.zeros((4, 0), np.int64), *groups])
     row = np.searchsorted(tokens.bounds, starts, "right") - 1
     return {
         **{name: block[name].take(row) for name in block.schema.names if name != "text"},

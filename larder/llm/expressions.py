@@ -44,6 +44,6 @@ def outside_runs(items: Column, runs: Column) -> Column:
     def gaps(items: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), runs.stop)
         stops = F.concat(runs.start, F.array(F.size(items)))
-        return F.zip_with(starts, stops, lambda start, stop: F.slice(items, start + 1, stop - start))
+        return F.zip_with(starts, stops, lambda at, stop: F.slice(items, at + 1, stop - at))
 
     return F.flatten(let(items, gaps))

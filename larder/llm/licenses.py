@@ -45,8 +45,8 @@ class Signature:
 
         def blot(group: re.Match) -> str:
             choices = group[1].split("|")
-            whole_words = all(x.endswith(" ") for x in choices) or all(x.startswith(" ") for x in choices)
-            return " " if whole_words else "#"
+            has_own_space = (all(x[edge:][:1] == " " for x in choices) for edge in (0, -1))
+            return " " if any(has_own_space) else "#"
 
         outline, found = self.pattern, True
         while found:
@@ -64,7 +64,8 @@ class Signature:
 @cache
 def standard_signatures() -> tuple[Signature, ...]:
     """The rules that come with the library, in order."""
-    lines = files(__package__).joinpath("license_rules.txt").read_text(encoding="utf-8").splitlines()
+    table = files(__package__).joinpath("license_rules.txt")
+    lines = table.read_text(encoding="utf-8").splitlines()
     rows = (line.split(maxsplit=2) for line in lines if line and not line.startswith("#"))
     return tuple(Signature(label, int(priority), pattern) for label, priority, pattern in rows)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.documents import KEY, attach, key_columns, only, whole_text
 from larder.llm.expressions import WORD
-from larder.llm.working import KeyCounts, n_rows, store
+from larder.llm.working import KeyCounts, n_rows, store, store_measuring
 
 #: Up to this many cells are raked in memory; more are raked by joins, with the same result.
 IN_MEMORY_CELLS = 200_000
@@ -91,8 +91,8 @@ def plan_mix(docs: DataFrame, mix: Mix, in_memory_cells: int = IN_MEMORY_CELLS)
         for number, margin in enumerate(mix.margins)
         if margin.value is not None
     ]
-    draws = _draws(docs, mix, in_memory_cells)
-    return attach(docs, draws.select(*KEY, *derived, "n_tokens", "weight", "probability", "sampled"))
+    added = [*derived, "n_tokens", "weight", "probability", "sampled"]
+    return attach(docs, _draws(docs, mix, in_memory_cells).select(*KEY, *added))
 
 
 def sample_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -139,26 +139,29 @@ def _features(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def _with_targets(cells: DataFrame, margins: Sequence[Margin]) -> DataFrame:
     """The cells that can be drawn from, with each margin's ``group_N`` and its ``target_N``."""
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    cells = cells.where(F.col("tokens") > 0)
-    for number, margin in enumerate(margins):
-        value = F.col(f"value_{number}")
-        cells = cells.withColumn(f"group_{number}", F.to_json(F.array(value)))
+    values, tokens = [F.col(f"value_{number}") for number in range(len(margins))], F.col("tokens")
+    total = cells.agg(F.sum(tokens)).scalar()
+    cells = cells.where(tokens > 0)
+    for margin, value in zip(margins, values):
         if margin.targets is not None:
             cells = cells.where(_listed_weight(margin.targets, value) > 0)
-    targeted = cells
+    memberships = cells.select(F.posexplode(F.array(*values)).alias("margin", "value"), tokens)
+    own_groups = [F.col("margin") == number for number in range(len(margins))]
+    groups, means = store_measuring(
+        memberships.groupBy("margin", "value").agg(F.sum(tokens).alias("tokens")),
+        *(F.avg(F.when(is_own, tokens)) for is_own in own_groups),
+    )
     for number, margin in enumerate(margins):
-        group, value, tokens = f"group_{number}", f"value_{number}", F.col("tokens")
-        groups = cells.groupBy(group, value).agg(F.sum(tokens).alias("tokens"))
         if margin.targets is None:
-            mean = groups.agg(F.avg(tokens)).first()[0] or 1.0
+            mean = means[number] or 1.0
             wanted = F.least(tokens, mean * F.pow(tokens / mean, margin.damping))
         else:
-            wanted = _listed_weight(margin.targets, F.col(value))
-        all_wanted = groups.agg(F.sum(wanted)).first()[0] or 1.0
-        target = (wanted * (total / all_wanted)).alias(f"target_{number}")
-        targeted = targeted.join(groups.select(group, target), group)
-    return store(targeted)
+            wanted = _listed_weight(margin.targets, F.col("value"))
+        own, group = groups.where(own_groups[number]), f"group_{number}"
+        target = wanted * total / own.agg(F.sum(wanted)).scalar()
+        targets = own.select(F.to_json(F.array("value")), target).toDF(group, f"target_{number}")
+        cells = cells.withColumn(group, F.to_json(F.array(values[number]))).join(targets, group)
+    return cells
 
 
 def _listed_weight(targets: Mapping[str | None, float], value: Column) -> Column:
@@ -172,10 +175,12 @@ def _listed_weight(targets: Mapping[str | None, float], value: Column) -> Column
 
 def _rake(cells: DataFrame, n_margins: int, in_memory_cells: int) -> DataFrame:
     """Each cell's ``tokens`` and fitted ``weight``."""
-    fit = _rake_in_memory if cells.count() <= in_memory_cells else _rake_by_joins
+    cells, (n_cells,) = store_measuring(cells, n_rows())
+    fit = _rake_in_memory if n_cells <= in_memory_cells else _rake_by_joins
     raked, miss = fit(cells, n_margins)
     if miss > _NOTICEABLE_MISS:
-        warnings.warn(f"the margins contradict each other by {miss:.1%} of the tokens", stacklevel=4)
+        message = f"the margins contradict each other by {miss:.1%} of the tokens"
+        warnings.warn(message, stacklevel=4)
     return raked.select("cell", "tokens", "weight")
 
 
@@ -212,7 +217,8 @@ def _rake_by_joins(cells: DataFrame, n_margins: int) -> tuple[DataFrame, float]:
             scaled = mass * F.col(f"target_{number}") / F.col("reached")
             step = {"mass": scaled, f"miss_{number}": F.abs(scaled - mass)}
             cells = store(cells.join(sums, f"group_{number}").withColumns(step).drop("reached"))
-        changes = [F.abs(mass - F.col("before")), *(f"miss_{number}" for number in range(n_margins))]
+        corrections = (f"miss_{number}" for number in range(n_margins))
+        changes = [F.abs(mass - F.col("before")), *corrections]
         shares = cells.agg(*(F.sum(change) / F.sum(mass) for change in changes)).first()
         moved, *misses = (share or 0.0 for share in shares)
     return cells.withColumn("weight", mass / F.col("tokens")), max(misses, default=0.0)

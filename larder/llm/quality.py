@@ -6,7 +6,7 @@ tasks, with no shuffle and no user function.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Callable, Mapping, Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -139,7 +139,7 @@ def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: Mapping[str, Se
     return let(let(parts, counts), judge)
 
 
-def _count(items: Column, condition) -> Column:
+def _count(items: Column, condition: Callable[..., Column]) -> Column:
     return F.size(F.filter(items, condition))
 
 
@@ -168,10 +168,13 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda key, at: F.struct(key.alias("window"), at.alias("start")))
+        def placed(window: Column, at: Column) -> Column:
+            return F.struct(window.alias("window"), at.alias("start"))
+
+        starts = let(F.sort_array(F.transform(windows, placed)), repeated_starts)
         # Most texts repeat nothing, and need no sorting.
         repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+        return F.when(repeats, let(starts, covered)).otherwise(0)
 
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     return F.when(F.size(words) > REPEAT_WINDOW, let(let(hashes, windows), count)).otherwise(0)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.documents import whole_text
-from larder.llm.working import KeyCounts, n_rows, store
+from larder.llm.working import KeyCounts, n_rows, store, store_measuring
 from larder.storage.filesystem import read_paths
 
 SHARD_BYTES = 16 * 1024**2
@@ -39,14 +39,15 @@ def shard_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     sizes = store(docs.select(_path().alias("path"), F.octet_length(whole_text()).alias("bytes")))
     shards = []
     for depth in range(_BITS_PER_PASS, _PATH_BITS + 1, _BITS_PER_PASS):
-        buckets = store(_buckets(sizes, depth, max_bytes))
+        overflows = F.col("splits") & (F.col("depth") == depth)
+        buckets = _buckets(sizes, depth, max_bytes)
+        buckets, (n_open,) = store_measuring(buckets, F.count_if(overflows))
         shards.append(buckets.where(F.col("exists") & ~F.col("splits")))
-        overflowing = buckets.where(F.col("splits") & (F.col("depth") == depth))
-        if overflowing.isEmpty():
+        if not n_open:
             break
         placed = sizes.withColumn("shard_id", _bucket(F.col("path"), depth))
-        unsettled = KeyCounts(overflowing.select("shard_id", "n_rows"), ["shard_id"]).join(placed)
-        sizes = store(unsettled.select("path", "bytes"))
+        overflowing = KeyCounts(buckets.where(overflows).select("shard_id", "n_rows"), ["shard_id"])
+        sizes = store(overflowing.join(placed).select("path", "bytes"))
     return reduce(DataFrame.unionByName, shards).select(
         "shard_id",
         F.substr(F.bin("shard_id"), F.lit(2)).alias("prefix"),
@@ -70,7 +71,8 @@ def assign_shards(
     prefixes = F.array(*(_bucket(F.col("path"), depth) for depth in depths)).cast("array<long>")
     shards = directory.select("shard_id")
     if n_shards <= broadcast_shards:
-        found = rows.withColumn("shard_id", F.explode(prefixes)).join(F.broadcast(shards), "shard_id")
+        tried = rows.withColumn("shard_id", F.explode(prefixes))
+        found = tried.join(F.broadcast(shards), "shard_id")
     else:
         paths = rows.select("path").distinct().withColumn("shard_id", F.explode(prefixes))
         found = rows.join(paths.join(shards, "shard_id"), "path")
@@ -114,7 +116,10 @@ def _buckets(sizes: DataFrame, deepest: int, max_bytes: int) -> DataFrame:
     """The possible buckets on the levels of one pass, whether each ``splits``, and whether it
     ``exists``, which it does if its parent splits."""
     cells = sizes.groupBy(_bucket(F.col("path"), deepest)).agg(
-        n_rows(), F.sum("bytes").alias("bytes"), F.min("path").alias("low"), F.max("path").alias("high")
+        n_rows(),
+        F.sum("bytes").alias("bytes"),
+        F.min("path").alias("low"),
+        F.max("path").alias("high"),
     )
     shallowest = 0 if deepest == _BITS_PER_PASS else deepest - _BITS_PER_PASS + 1
     levels = [

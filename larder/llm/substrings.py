@@ -22,7 +22,7 @@ from larder.llm.arrays import bounds_of, combine, hash_words, ranges, sliding
 from larder.llm.documents import KEY, attach, keyed_texts, whole_text
 from larder.llm.expressions import WORD, merged_runs, outside_runs, run_total
 from larder.llm.tasks import Columns, map_texts
-from larder.llm.working import KeyCounts, n_rows, store
+from larder.llm.working import KeyCounts, n_rows, store, store_measuring
 
 #: Two 64-bit hashes. The second is filled only at the last level, where a collision would matter.
 _WINDOW = ["window_hash", "window_check"]
@@ -30,7 +30,9 @@ _ANCHORS = "window_hash long, window_check long, id long, tag long, start int, s
 _WORD_WITH_BLANKS = rf"{WORD}[\x20\x09-\x0D]*"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, first_window: int = 16) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, first_window: int = 16
+) -> DataFrame:
     """``docs`` without the words in any ``window`` words that a smaller id also has in a row.
 
     Windows are judged on the input, so the first document keeps a passage, and one that repeats
@@ -50,12 +52,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_window: in
     marked = attach(docs, passages.unionByName(copies.withColumn("removed_runs", F.array())))
     n_words = F.regexp_count(whole_text(), F.lit(WORD))
     everything = F.array(F.struct(F.lit(0).alias("start"), n_words.alias("stop")))
-    runs = F.when(F.array_size("removed_runs") == 0, F.filter(everything, lambda run: run.stop >= window))
-    marked = marked.withColumn("removed_runs", F.coalesce(runs, "removed_runs", F.array()))
     runs = F.col("removed_runs")
+    whole = F.when(F.array_size(runs) == 0, F.filter(everything, lambda run: run.stop >= window))
     words = F.regexp_extract_all(whole_text(), F.lit(_WORD_WITH_BLANKS), 0)
     shortened = F.when(F.size(runs) > 0, F.concat_ws("", outside_runs(words, runs)))
-    return marked.withColumns({"text": shortened.otherwise(whole_text()), "n_removed": run_total(runs)})
+    return marked.withColumn("removed_runs", F.coalesce(whole, runs, F.array())).withColumns(
+        {"text": shortened.otherwise(whole_text()), "n_removed": run_total(runs)}
+    )
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
@@ -73,10 +76,11 @@ def _repeated_starts(texts: DataFrame, copies: DataFrame, window: int, length: i
     while length < window:
         longer = min(2 * length, window)
         repeated = _shared_anchors(candidates, length, longer)
-        survivors = store(_as_runs(repeated).join(copies, KEY, "left_anti"))
-        if survivors.isEmpty():
-            return survivors
-        candidates = store(candidates.select(*KEY, "text").join(survivors, KEY))
+        survivors = _as_runs(repeated).join(copies, KEY, "left_anti")
+        extended = candidates.select(*KEY, "text").join(survivors, KEY)
+        candidates, (n_candidates,) = store_measuring(extended, n_rows())
+        if not n_candidates:
+            return candidates
         length = longer
     later = _shared_anchors(candidates, window, window).where("first_id < id")
     return store(_as_runs(later).join(copies, KEY, "left_anti"))
@@ -91,7 +95,7 @@ def _shared_anchors(candidates: DataFrame, length: int, longer: int) -> DataFram
 
 
 def _anchors(block: pa.RecordBatch, length: int, longer: int) -> Columns:
-    """One row per range ``[start, stop)`` of ``longer`` windows with one anchor of ``length`` words.
+    """One row per range ``[start, stop)`` of ``longer`` windows with the same shorter anchor.
 
     A longer window is formed only if all the short ones in it start in the document's ``runs``.
     Before the first level there is no such column, and all windows are candidates.
@@ -122,7 +126,7 @@ def _anchors(block: pa.RecordBatch, length: int, longer: int) -> Columns:
 
 
 def _as_runs(anchors: DataFrame) -> DataFrame:
-    # A document's anchors are scattered by hash, so combining them before the shuffle gains nothing.
+    # A document's anchors are scattered by hash, so there is little to combine before the shuffle.
     together = anchors.select(*KEY, "start", "stop").repartition(*KEY)
     runs = merged_runs(F.collect_list("start"), F.collect_list("stop"))
     return together.groupBy(*KEY).agg(runs.alias("runs"))

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from larder.llm.arrays import Ragged, hash_strings, split_words
 from larder.llm.stop_words import STOP_WORDS
 
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen half twice""".split()
+NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
+    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
+    eighty ninety hundred thousand million billion dozen half twice""".split()
 UNITS = """% percent $ € £ ¥ dollar dollars euro euros cent cents yen ° degree degrees
     mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres centimeter
     centimeters inch inches foot feet ft yard yards mile miles mph kph
@@ -58,15 +58,15 @@ def canonicalise(texts: pa.Array) -> Canonical:
     spellings = split_words(texts)
     coded = pc.ascii_trim(spellings.values, ".,;:!?").dictionary_encode()
     tokens = split_words(pc.replace_substring_regex(coded.dictionary, _BORDER, r" \1 "))
-    lower = pc.utf8_lower(tokens.values)
+    lower, initial = pc.utf8_lower(tokens.values), pc.utf8_slice_codeunits(tokens.values, 0, 1)
 
     def among(words: list[str]) -> pa.Array:
         return pc.is_in(lower, value_set=pa.array(words, lower.type))
 
     types = {
-        _NUMBER: pc.or_(pc.utf8_is_numeric(pc.utf8_slice_codeunits(lower, 0, 1)), among(NUMBER_WORDS)),
+        _NUMBER: pc.or_(pc.utf8_is_numeric(initial), among(NUMBER_WORDS)),
         _UNIT: among(UNITS),
-        _NAME: pc.and_not(pc.utf8_is_upper(pc.utf8_slice_codeunits(tokens.values, 0, 1)), among(_NOT_NAMES)),
+        _NAME: pc.and_not(pc.utf8_is_upper(initial), among(_NOT_NAMES)),
         _PRONOUN: among(PRONOUNS),
     }
     words = hash_strings(lower)

@@ -65,12 +65,15 @@ def _pieces(texts: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
     """Each distinct ``pre_token`` with its ``occurrences`` and ``n_pieces``."""
 
     def tally(block: pa.RecordBatch) -> Columns:
-        pre_tokens, occurrences = encoder().pre_tokens(block["text"]).values.value_counts().flatten()
-        return {"text": pre_tokens, "occurrences": occurrences}
+        counted = encoder().pre_tokens(block["text"]).values.value_counts()
+        return {"text": counted.field("values"), "occurrences": counted.field("counts")}
 
     def count(block: pa.RecordBatch) -> Columns:
-        n_pieces = encoder().count_pieces(block["text"])
-        return {"pre_token": block["text"], "occurrences": block["occurrences"], "n_pieces": n_pieces}
+        return {
+            "pre_token": block["text"],
+            "occurrences": block["occurrences"],
+            "n_pieces": encoder().count_pieces(block["text"]),
+        }
 
     tallies = map_texts(texts.select("text"), tally, "text string, occurrences long")
     distinct = tallies.groupBy("text").agg(F.sum("occurrences").alias("occurrences"))
@@ -83,7 +86,8 @@ def _frequencies(texts: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
     def tally(block: pa.RecordBatch) -> Columns:
         parts = encoder().pre_tokens(block["text"])
         coded = parts.values.dictionary_encode()
-        pairs, frequency = np.unique(parts.owners() << 32 | coded.indices.to_numpy(), return_counts=True)
+        occurrences = parts.owners() << 32 | coded.indices.to_numpy()
+        pairs, frequency = np.unique(occurrences, return_counts=True)
         return {
             **{name: block[name].take(pairs >> 32) for name in KEY},
             "pre_token": coded.dictionary.take(pairs & 0xFFFFFFFF),

@@ -68,7 +68,8 @@ def write_token_files(
 
     ship_library(spark)
     rows = docs.select(F.col("doc_id").cast("long"), *key_columns(), whole_text().alias("text"))
-    places = store(rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY).mapInArrow(write, _PLACES))
+    ordered = rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    places = store(ordered.mapInArrow(write, _PLACES))
     # There is one file per shuffle partition, so their list is small.
     sizes = places.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
@@ -89,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         opened = lru_cache(maxsize=1)(lambda name: TokenFile(f"{location}/{name}"))
         for batch in batches:
             for block in cut_batch(batch, 4 * batch["n_tokens"].to_numpy()):
-                places = zip(*block.select(["file", "file_offset", "n_tokens"]).to_pydict().values())
+                places = zip(*(block[x].to_pylist() for x in ("file", "file_offset", "n_tokens")))
                 ids = [opened(name).ids(*place).astype("<u4").tobytes() for name, *place in places]
                 yield block.append_column("ids", pa.array(ids, pa.binary()))
 
@@ -151,7 +152,8 @@ class _SequenceWriter:
 
     def _write(self, ids: np.ndarray) -> None:
         if len(ids):
-            padded = (np.pad(x, (0, -len(ids) % self._length)) for x in (ids, np.ones(len(ids), bool)))
+            padding = (0, -len(ids) % self._length)
+            padded = np.pad(ids, padding), np.pad(np.ones(len(ids), bool), padding)
             columns = [pa.FixedSizeListArray.from_arrays(values, self._length) for values in padded]
             self._stream.write_batch(pa.record_batch(columns, schema=self._schema))
 
