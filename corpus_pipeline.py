@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm.decontamination import drop_contaminated
 from larder.llm.documents import read_table
-from larder.llm.jaccard import Similarity, drop_near_copies
+from larder.llm.jaccard import drop_near_copies
 from larder.llm.mixing import balanced_mix, sample_mix
 from larder.llm.quality import drop_low_quality
 from larder.llm.sharding import arrange_in_shards
+from larder.llm.shingles import Similarity
 from larder.llm.working import store
 
 
