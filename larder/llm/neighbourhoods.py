@@ -34,11 +34,11 @@ def link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Simila
     ``members`` has a ``leader`` and the ``KEY`` and ``n_bytes`` of one of the ``texts``.
     """
     load = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
-    loaded = members.select("leader", *KEY, F.least(load, F.lit(1)).alias("load"))
-    members, (total,) = store_measuring(loaded, F.sum("load"))
-    blocks = F.ceil(F.sum("load")).alias("n_blocks")
-    members = KeyCounts(members.groupBy("leader").agg(n_rows(), blocks), ["leader"]).join(members)
-    members, (most_blocks,) = store_measuring(members.drop("n_rows"), F.max("n_blocks"))
+    members = store(members.select("leader", *KEY, F.least(load, F.lit(1)).alias("load")))
+    summary = members.groupBy("leader").agg(n_rows(), F.sum("load").alias("all_load"))
+    summary = summary.withColumn("n_blocks", F.ceil("all_load"))
+    leaders = KeyCounts(summary, ["leader"], F.sum("all_load"), F.max("n_blocks"))
+    members, (total, most_blocks) = leaders.join(members), leaders.measured
     everywhere = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
     block = F.explode(everywhere.otherwise(F.array(_block_among("n_blocks"))))
     tiles = members.withColumn("block", block).select(*KEY, F.xxhash64("leader", "block"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.session import shuffle_partitions
@@ -30,12 +30,12 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def store_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
-    """``store``, and some aggregates of the rows, 0 for null, without a job of their own."""
-    observation = Observation()
-    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
-    stored = store(rows.observe(observation, *(named[name].alias(name) for name in named)))
-    return stored, [observation.get[name] or 0 for name in named]
+def store_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """``store``, and some aggregates of the stored rows, with 0 for null."""
+    # An Observation would save this small job, but in Spark 4.1 it leaves the session unable to
+    # apply fitted MLlib models.
+    stored = store(rows)
+    return stored, [value or 0 for value in stored.agg(*measures).collect()[0]]
 
 
 class KeyCounts:
@@ -45,8 +45,10 @@ class KeyCounts:
     holds, so there are at most two for each shuffle partition and their list may be broadcast.
     """
 
-    def __init__(self, summary: DataFrame, keys: list[str]) -> None:
-        self.table, (total, most) = store_measuring(summary, F.sum("n_rows"), F.max("n_rows"))
+    def __init__(self, summary: DataFrame, keys: list[str], *measures: Column) -> None:
+        """Further aggregates of the summary may be asked for, and are then in ``measured``."""
+        sizes = F.sum("n_rows"), F.max("n_rows")
+        self.table, (total, most, *self.measured) = store_measuring(summary, *sizes, *measures)
         self.keys = keys
         slices = _SLICES_PER_TASK * shuffle_partitions(summary.sparkSession)
         self._slice_rows = max(_SMALLEST_SLICE, -(-total // slices))
