@@ -51,12 +51,15 @@ class Mix:
     """What to draw from a corpus.
 
     Without a ``token_budget`` the sample is the largest that meets the targets and repeats no
-    document. A larger budget takes the scarce cells whole, and so falls short in them. ``tokens``
-    gives a row's number of tokens, by default its words. ``seed`` picks another sample.
+    document. A larger budget takes the scarce cells whole, and so falls short in them. So does
+    ``trim``, for the scarcest cells that hold this share of the corpus, which keeps a few odd
+    documents from shrinking the whole sample. ``tokens`` gives a row's number of tokens, by default
+    its words. ``seed`` picks another sample.
     """
 
     margins: Sequence[Margin]
     token_budget: int | None = None
+    trim: float = 0.0
     tokens: Column | None = None
     seed: int = 0
 
@@ -74,7 +77,7 @@ def vocabulary_topic(n_topics: int = 8) -> Column:
 def balanced_mix() -> Mix:
     """A mix in which no source, language or topic dominates as much as it does in the corpus."""
     topic = Margin("topic", vocabulary_topic(), damping=0.8)
-    return Mix([Margin("source"), Margin("lang", damping=0.7), topic])
+    return Mix([Margin("source"), Margin("lang", damping=0.7), topic], trim=0.01)
 
 
 def plan_mix(docs: DataFrame, mix: Mix, in_memory_cells: int = IN_MEMORY_CELLS) -> DataFrame:
@@ -106,17 +109,28 @@ def _draws(docs: DataFrame, mix: Mix, in_memory_cells: int) -> DataFrame:
     totals = features.groupBy("cell", *values).agg(n_rows(), F.sum("n_tokens").alias("tokens"))
     cells = KeyCounts(totals, ["cell"])
     raked = _rake(_with_targets(cells.table, mix.margins), len(values), in_memory_cells)
-    tokens, heaviest = raked.agg(F.sum(F.col("weight") * F.col("tokens")), F.max("weight")).first()
-    scale = 1 / (heaviest or 1) if mix.token_budget is None else mix.token_budget / (tokens or 1)
     weights = cells.table.select("cell", "n_rows").join(raked.drop("tokens"), "cell", "left")
     weight = F.when(F.col("n_tokens") > 0, F.coalesce("weight", F.lit(0.0))).otherwise(0.0)
-    probability = F.least(weight * scale, F.lit(1.0))
+    probability = F.least(weight * _calibration(raked, mix), F.lit(1.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), *KEY), 11) / float(2**53)
     return cells.join(features, weights).withColumns(
         {"weight": weight, "probability": probability, "sampled": draw < probability}
     )
 
 
+def _calibration(raked: DataFrame, mix: Mix) -> float:
+    """The factor that turns weights into probabilities."""
+    weight = F.col("weight")
+    if mix.token_budget is not None:
+        factor = mix.token_budget / F.sum(weight * F.col("tokens"))
+    elif mix.trim:
+        # Rounded, the weights take a bounded number of values however many cells there are.
+        factor = F.exp(-F.percentile(F.round(F.log(weight), 3), 1 - mix.trim, F.col("tokens")))
+    else:
+        factor = 1 / F.max(weight)
+    return raked.agg(factor).first()[0] or 0.0
+
+
 def _features(docs: DataFrame, mix: Mix) -> DataFrame:
     """One row per document with its value of each margin, the name of its cell and its tokens."""
     values = {

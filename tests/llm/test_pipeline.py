@@ -19,8 +19,8 @@ def _folder(spark, folder, rows):
 
 
 def test_each_stage_removes_what_it_is_for(spark, tmp_path):
-    clean = [(n, prose(n, 60), "en", "web" if n < 160 else f"site{n % 4}") for n in range(200)]
-    planted = [(300, "buy### " * 40), (301, prose(7, 61)), (302, f"{prose(302, 50)} {ITEM}")]
+    clean = [(n, prose(n, 600), "en", "web" if n < 160 else f"site{n % 4}") for n in range(200)]
+    planted = [(300, "buy### " * 40), (301, prose(7, 610)), (302, f"{prose(302, 50)} {ITEM}")]
     removed = {}
 
     def watched(name, stage):
