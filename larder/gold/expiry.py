@@ -62,7 +62,7 @@ _EVERY_DAY_AND_SHELF = """,
                    entry))) AS diary
         FROM busy_days
     ),
-    buckets AS (SELECT ceil(8 * sqrt(count(*))) + 1 FROM {dim_stores}),
+    buckets AS (SELECT ceil(8 * sqrt(count(*))) + 128 FROM {dim_stores}),
     dealt_stores AS (
         SELECT /*+ REPARTITION({tasks} bucket) */
                store_id, store_name, pmod(xxhash64(store_id), (SELECT * FROM buckets)) AS bucket

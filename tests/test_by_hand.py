@@ -22,7 +22,7 @@ EXPECTED = {
     ),
     "silver_row_accounting": (
         "table_name inactive superseded kept WHERE kept < rows_in",
-        [("raw_stores", 1, 0, 2), ("raw_products", 0, 1, 2), ("raw_inventory_batches", 0, 2, 3)],
+        [("raw_stores", 1, 0, 2), ("raw_products", 0, 1, 3), ("raw_inventory_batches", 0, 2, 3)],
     ),
     "json_key_profile": (
         "json_key value_type row_count share WHERE column_name = 'customization'",

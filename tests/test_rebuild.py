@@ -10,9 +10,10 @@ from larder.gold.publish import CalendarKeyError
 from larder.jobs import all_jobs
 from larder.plans.queries import warehouse_routine_update
 from larder.plans.rebuild import rebuild_warehouse, update_warehouse
+from larder.silver.build import SILVER_TABLES
 from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
-from tests.support import Stop, csv_record, rows_of, stop_at
+from tests.support import Stop, csv_record, rows_of, stop_at, write_extract
 
 RUN_TIME = datetime(2024, 3, 2, 6)
 DAY = csv_record("dates", {"date": "2024-03-01"})
@@ -92,7 +93,9 @@ def test_the_commands_build_update_and_query_a_warehouse(spark, landing, target,
     _land(landing / "tuesday", transaction_lines=[LINE])
     assert run("update", landing, target).count() == 5
     assert rows_of(run("rejects", target), "folder", "record_text") == [("monday", "broken")]
-    assert run("superseded", target).where("path NOT LIKE '%.json'").count() == 12
+    replaced = run("superseded", target).where("path NOT LIKE '%.json'")
+    names = {name.partition(".")[2] for (name,) in rows_of(replaced, "table_name")}
+    assert names == {*SILVER_TABLES, "dates"}
     warehouse = Warehouse(spark, target)
     warehouse.reset()
     query = f"SELECT tot_rev FROM {warehouse.namespace('gold')}.total_revenue_profit"
