@@ -11,6 +11,8 @@ from larder.storage.filesystem import read_paths
 KEY = ["id", "tag"]
 #: Stands for a null id, so that it joins like any other and sorts last.
 NO_ID = 2**63 - 1
+#: A sieve has at most this many 64-bit words, however many keys it stands for.
+_SIEVE_WORDS = 2**22
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,15 +38,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text().alias("text"))
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, results: DataFrame, few: bool = False) -> DataFrame:
     """``docs`` with the other columns of ``results``, which has at most one row per ``KEY``.
 
     The columns are null where there is no result. Those of ``docs`` pass through the join under
-    numbered names, so they may be called anything.
+    numbered names, so they may be called anything. If stored results concern only a ``few`` of the
+    documents, the others are ``sifted`` out and go past the shuffle.
     """
     added = [name for name in results.columns if name not in KEY]
     carried = {f"carried_{number}": name for number, name in enumerate(docs.columns)}
-    joined = docs.select("*", *key_columns()).toDF(*carried, *KEY).join(results, KEY, "left")
+    rows = docs.select("*", *key_columns()).toDF(*carried, *KEY)
+    if few:
+        concerned = sifted(rows, results).join(results.hint("merge"), KEY, "left")
+        joined = concerned.unionByName(sifted(rows, results, "left_anti"), allowMissingColumns=True)
+    else:
+        joined = rows.join(results, KEY, "left")
     kept = [F.col(held).alias(name) for held, name in carried.items() if name.lower() not in added]
     return joined.select(*kept, *added)
 
@@ -59,6 +67,19 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_key(docs, keys, "left_anti")
 
 
+def sifted(texts: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``KEY`` is in ``keys`` and a few others, or with an anti join all the rest.
+
+    A bitmap of bounded size is broadcast, so an exact join after it has few texts left to move.
+    """
+    spot = F.xxhash64(*KEY)
+    word, bit = F.pmod(F.shiftright(spot, 6), F.lit(_SIEVE_WORDS)), spot.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_marked = (F.col("word") == word) & (F.bit_get("bits", bit) == 1)
+    return texts.join(F.broadcast(sieve), is_marked, how)
+
+
 def single_rows(docs: DataFrame, among: DataFrame) -> DataFrame:
     """``docs`` with one row for each id, always the same one, and with all rows that have no id.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import bounds_of, combine, hash_words, ranges, sliding
-from larder.llm.documents import KEY, attach, keyed_texts, whole_text
+from larder.llm.documents import KEY, attach, keyed_texts, sifted, whole_text
 from larder.llm.expressions import WORD, merged_runs, outside_runs, run_total
 from larder.llm.tasks import Columns, map_texts
 from larder.llm.working import KeyCounts, n_rows, store, store_measuring
@@ -49,7 +49,8 @@ def remove_repeated_passages(
     found = _repeated_starts(texts, copies, window, min(first_window, window))
     passages = found.select(*KEY, _covered_words(F.col("runs"), window).alias("removed_runs"))
     # An empty list stands for the whole text of a copy, whose words have not been counted yet.
-    marked = attach(docs, passages.unionByName(copies.withColumn("removed_runs", F.array())))
+    removals = passages.unionByName(copies.withColumn("removed_runs", F.array()))
+    marked = attach(docs, removals, few=True)
     n_words = F.regexp_count(whole_text(), F.lit(WORD))
     everything = F.array(F.struct(F.lit(0).alias("start"), n_words.alias("stop")))
     runs = F.col("removed_runs")
@@ -77,10 +78,11 @@ def _repeated_starts(texts: DataFrame, copies: DataFrame, window: int, length: i
         longer = min(2 * length, window)
         repeated = _shared_anchors(candidates, length, longer)
         survivors = _as_runs(repeated).join(copies, KEY, "left_anti")
-        extended = candidates.select(*KEY, "text").join(survivors, KEY)
-        candidates, (n_candidates,) = store_measuring(extended, n_rows())
-        if not n_candidates:
-            return candidates
+        survivors, (n_survivors,) = store_measuring(survivors, n_rows())
+        if not n_survivors:
+            return survivors
+        texts = sifted(candidates.select(*KEY, "text"), survivors)
+        candidates = store(texts.join(survivors.hint("merge"), KEY))
         length = longer
     later = _shared_anchors(candidates, window, window).where("first_id < id")
     return store(_as_runs(later).join(copies, KEY, "left_anti"))
