@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from larder.llm.arrays import Ragged, bounds_of_runs
 from larder.llm.components import connected_components
-from larder.llm.documents import KEY, NO_ID, attach, keyed_texts, only, single_rows
+from larder.llm.documents import KEY, NO_ID, attach, keyed_texts, only, sifted, single_rows
 from larder.llm.neighbourhoods import link_neighbourhoods
 from larder.llm.shingles import Similarity
 from larder.llm.tasks import Columns, map_texts
@@ -60,7 +60,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     entries = sets.withColumn("side", F.col("band").bitwiseAND(1)).join(n_shared, ["id", "side"])
     hopeful = entries.where("n_shared >= n_needed")
     wanted = store(hopeful.select(*KEY).join(copies, KEY, "left_anti"))
-    suspects = store(texts.join(wanted, KEY, "left_semi").dropDuplicates(KEY))
+    suspects = store(sifted(texts, wanted).join(wanted, KEY, "left_semi").dropDuplicates(KEY))
     links = link_neighbourhoods(_neighbourhoods(suspects, similarity), suspects, similarity)
     components = connected_components(links.union(copies.select("id", "first_id")))
     labelled = profiles.select(*KEY, "n_shingles").distinct().join(components, "id", "left")
