@@ -4,24 +4,23 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, islice
 from pathlib import Path
 from string import punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from larder.llm.arrays import Ragged, bounds_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-#: A process remembers the ids of pre-tokens up to this many bytes in all.
-_MEMORY_BYTES = 24 * 1024**2
+#: A process remembers the ids of at most this many pre-tokens, of at most this many characters.
+_REMEMBERED, _REMEMBERED_LENGTH = 1_000_000, 32
 _ENCODE_BATCH = 4096
 
 
@@ -52,7 +51,7 @@ class Encoder:
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         settings = json.loads(definition)
         self._borders = _ByteLevelBorders(settings) if _ByteLevelBorders.suit(settings) else None
-        self._forget()
+        self._known: dict[str, bytes] = {}
 
     def pre_tokens(self, texts: pa.Array) -> Ragged:
         """Each text cut into parts that the tokenizer encodes independently of each other.
@@ -66,7 +65,7 @@ class Encoder:
         content, offsets = content[offsets[0] : offsets[-1]], offsets - offsets[0]
         is_cut = np.zeros(len(content) + 1, bool)
         if self._borders:
-            self._borders.mark(content, is_cut)
+            self._borders.mark(content.to_pybytes(), is_cut)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
@@ -74,39 +73,32 @@ class Encoder:
 
     def count_pieces(self, pre_tokens: pa.Array) -> list[int]:
         """The number of tokens of each string."""
-        return [len(encoding) for encoding in self._encodings(pre_tokens)]
+        return list(map(len, self._encodings(pre_tokens.to_numpy(zero_copy_only=False))))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        if self._known.nbytes > _MEMORY_BYTES:
-            self._forget()
         parts = self.pre_tokens(texts)
         coded = parts.values.dictionary_encode()
-        entries = self._learn(coded.dictionary.cast(pa.string()))
-        return Ragged(entries[coded.indices.to_numpy()], parts.bounds).expand(self._known_ids)
-
-    def _learn(self, distinct: pa.Array) -> np.ndarray:
-        """Each pre-token's place among the known ones, after encoding those that are new."""
-        places = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._known) + np.arange(len(new))
-        ids = [encoding.ids for encoding in self._encodings(new)]
-        values, bounds = self._known_ids
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = Ragged(
-            np.concatenate([values, np.fromiter(chain.from_iterable(ids), np.uint32)]),
-            np.concatenate([bounds[:-1], bounds[-1] + bounds_of([len(piece) for piece in ids])]),
-        )
-        return entries
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._known_ids = Ragged(np.zeros(0, np.uint32), bounds_of([]))
-
-    def _encodings(self, strings: pa.Array):
-        for batch in batched(strings.to_numpy(zero_copy_only=False), _ENCODE_BATCH):
+        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids = Ragged(np.frombuffer(b"".join(packed), np.uint32), bounds_of(sizes))
+        return Ragged(coded.indices.to_numpy(), parts.bounds).expand(ids)
+
+    def _packed_ids(self, distinct: np.ndarray) -> list[bytes]:
+        """Each pre-token's ids as 32-bit integers, encoding only those that are not remembered."""
+        packed = list(map(self._known.get, distinct))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, encoding in zip(new, self._encodings(distinct[new])):
+            packed[place] = array("I", encoding.ids).tobytes()
+            if len(distinct[place]) <= _REMEMBERED_LENGTH:
+                self._known[distinct[place]] = packed[place]
+        if len(self._known) > _REMEMBERED:
+            # Common pre-tokens turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), _REMEMBERED // 2))
+        return packed
+
+    def _encodings(self, strings: Iterable[str]) -> Iterator[Encoding]:
+        for batch in batched(strings, _ENCODE_BATCH):
             yield from self._tokenizer.encode_batch_fast(list(batch), add_special_tokens=False)
 
 
@@ -130,13 +122,13 @@ class _ByteLevelBorders:
         )
 
     def __init__(self, settings: dict) -> None:
-        self._added = [re.escape(token["content"].encode()) for token in settings["added_tokens"]]
+        self._added = [token["content"].encode() for token in settings["added_tokens"]]
         self._is_blank = np.isin(np.arange(256), list(whitespace.encode()))
         self._may_begin = self._is_blank | np.isin(np.arange(256), list(punctuation.encode()))
         self._may_end_space = self._endings(filter(str.isspace, map(chr, range(0x10000))))
         self._ends_word = self._endings(filter(str.isalnum, map(chr, range(0x800))))
 
-    def mark(self, content: pa.Buffer, is_cut: np.ndarray) -> None:
+    def mark(self, content: bytes, is_cut: np.ndarray) -> None:
         """Set ``is_cut`` at such places of UTF-8 ``content``, except inside added tokens."""
         data = np.frombuffer(content, np.uint8)
         places = np.flatnonzero(self._may_begin[data])
@@ -144,11 +136,12 @@ class _ByteLevelBorders:
         blank = self._is_blank[data[places]]
         is_cut[places] = np.where(blank, ~self._may_end_space[ending], self._ends_word[ending])
         for token in self._added:
-            for found in re.finditer(b"(?=(%b))" % token, content) if re.search(token, content) else ():
-                is_cut[found.start() + 1 : found.end(1)] = False
+            found = -1
+            while (found := content.find(token, found + 1)) >= 0:
+                is_cut[found + 1 : found + len(token)] = False
 
     @staticmethod
-    def _endings(characters) -> np.ndarray:
+    def _endings(characters: Iterable[str]) -> np.ndarray:
         """Which pairs of bytes can be the end of a text that ends in one of the characters."""
         table = np.zeros((256, 256), bool)
         for encoded in map(str.encode, characters):
