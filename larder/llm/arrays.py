@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +59,12 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def concatenated(parts: Iterable[Ragged]) -> Ragged:
+    """The lists of all ``parts``, one after the other."""
+    values, sizes = zip(*((part.values, part.sizes) for part in parts))
+    return Ragged(np.concatenate(values), bounds_of(np.concatenate(sizes)))
+
+
 def bounds_of_runs(values: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal values."""
     changes = np.flatnonzero(values[1:] != values[:-1]) + 1

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 from larder.llm.arrays import Ragged, bounds_of_runs
 from larder.llm.components import connected_components
 from larder.llm.documents import KEY, NO_ID, attach, keyed_texts, only, sifted, single_rows
-from larder.llm.neighbourhoods import link_neighbourhoods
+from larder.llm.neighbourhoods import Neighbourhoods
 from larder.llm.shingles import Similarity
 from larder.llm.tasks import Columns, map_texts
 from larder.llm.working import KeyCounts, n_rows, store, store_measuring
@@ -37,6 +37,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Links join ids. So rows with one id share a component even if their texts differ, and a row
     without an id is linked with nothing and has a null ``component_id``.
+    Long texts are read whole, an empty table stays empty, and added columns replace namesakes.
     """
     return attach(docs, _groups(docs, similarity))
 
@@ -50,7 +51,31 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return single_rows(only(docs, firsts), among=docs)
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves, each once: ``doc_id``, the greater ``other_id``, and ``is_copy``.
+
+    A document with the same shingles as an earlier one is listed only as a copy of the first, whose
+    links it shares. All links between different sets are listed, so unlike ``similarity_groups``
+    this is quadratic in the size of a family of near copies. Rows without an id are left out.
+    """
+    _, copies, neighbourhoods = _candidates(docs, similarity)
+    links = neighbourhoods.all_links().where("one < other").select("*", F.lit(False))
+    both = links.union(copies.select("first_id", "id", F.lit(True)))
+    return both.toDF("doc_id", "other_id", "is_copy").distinct()
+
+
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    sizes, copies, neighbourhoods = _candidates(docs, similarity)
+    links = neighbourhoods.connecting_links().union(copies.select("id", "first_id"))
+    labelled = sizes.join(connected_components(links), "id", "left")
+    component = F.when(F.col("id") != NO_ID, F.coalesce("component", "id"))
+    return labelled.select(*KEY, "n_shingles", component.alias("component_id"))
+
+
+def _candidates(
+    docs: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, Neighbourhoods]:
+    """Each document's ``n_shingles``, the ``_copies``, and the others that have to be compared."""
     texts, has_id = keyed_texts(docs), F.col("id") != NO_ID
     profiled = map_texts(texts, lambda block: _profiles(block, similarity), _PROFILE)
     profiles, (n_signatures,) = store_measuring(profiled, F.sum("n_signatures"))
@@ -61,11 +86,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = entries.where("n_shared >= n_needed")
     wanted = store(hopeful.select(*KEY).join(copies, KEY, "left_anti"))
     suspects = store(sifted(texts, wanted).join(wanted, KEY, "left_semi").dropDuplicates(KEY))
-    links = link_neighbourhoods(_neighbourhoods(suspects, similarity), suspects, similarity)
-    components = connected_components(links.union(copies.select("id", "first_id")))
-    labelled = profiles.select(*KEY, "n_shingles").distinct().join(components, "id", "left")
-    component = F.when(has_id, F.coalesce("component", "id"))
-    return labelled.select(*KEY, "n_shingles", component.alias("component_id"))
+    neighbourhoods = Neighbourhoods(_members(suspects, similarity), suspects, similarity)
+    return profiles.select(*KEY, "n_shingles").distinct(), copies, neighbourhoods
 
 
 def _profiles(block: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -129,7 +151,7 @@ def _shared_signatures(texts: DataFrame, n_signatures: int, similarity: Similari
     return shared.groupBy("id", "side").agg(F.count("*").alias("n_shared"))
 
 
-def _neighbourhoods(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _members(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """``leader``, ``KEY`` and ``n_bytes``, such that any two similar texts share a leader.
 
     Two entries that share ``n_needed`` signatures still share one after each has left out its

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import bounds_of_runs
+from larder.llm.arrays import bounds_of_runs, concatenated
 from larder.llm.components import connected_components
 from larder.llm.documents import KEY
 from larder.llm.shingles import Similarity
+from larder.llm.tasks import text_blocks
 from larder.llm.working import KeyCounts, n_rows, store, store_measuring
 
 #: A block holds about this much text at most, and about this many texts.
@@ -28,67 +29,82 @@ BLOCK_BYTES, BLOCK_TEXTS = 4 * 1024**2, 500
 _BINS_PER_BLOCK = 8
 
 
-def link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of similar ids that connect every two ids which are similar and share a neighbourhood.
-
-    ``members`` has a ``leader`` and the ``KEY`` and ``n_bytes`` of one of the ``texts``.
-    """
-    load = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
-    members = store(members.select("leader", *KEY, F.least(load, F.lit(1)).alias("load")))
-    summary = members.groupBy("leader").agg(n_rows(), F.sum("load").alias("all_load"))
-    summary = summary.withColumn("n_blocks", F.ceil("all_load"))
-    leaders = KeyCounts(summary, ["leader"], F.sum("all_load"), F.max("n_blocks"))
-    members, (total, most_blocks) = leaders.join(members), leaders.measured
-    everywhere = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    block = F.explode(everywhere.otherwise(F.array(_block_among("n_blocks"))))
-    tiles = members.withColumn("block", block).select(*KEY, F.xxhash64("leader", "block"))
-    links = _compare(tiles, total, texts, similarity)
-    if most_blocks <= 1:
-        return links
-    components = store(connected_components(links))
-    across = _tiles_across_blocks(members.where(F.col("n_blocks") > 1), components)
-    tiles, (total,) = store_measuring(across, F.sum("load"))
-    return components.union(_compare(tiles.drop("load"), total, texts, similarity))
+class Neighbourhoods:
+    """``members`` pairs a ``leader`` with the ``KEY`` and ``n_bytes`` of one of the ``texts``."""
+
+    def __init__(self, members: DataFrame, texts: DataFrame, similarity: Similarity) -> None:
+        self._texts, self._similarity = texts, similarity
+        # A member's load is the part of a block that it fills.
+        load = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
+        members = store(members.select("leader", *KEY, F.least(load, F.lit(1)).alias("load")))
+        summary = members.groupBy("leader").agg(n_rows(), F.sum("load").alias("all_load"))
+        summary = summary.withColumn("n_blocks", F.ceil("all_load"))
+        leaders = KeyCounts(summary, ["leader"], F.sum("all_load"), F.max("n_blocks"))
+        self._members, (self._load, self._most_blocks) = leaders.join(members), leaders.measured
+
+    def connecting_links(self) -> DataFrame:
+        """Pairs of ids that connect just those ids which chains of similar texts connect."""
+        all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+        own_block = F.array(_block_among("n_blocks"))
+        block = F.explode(F.when(F.col("id") == F.col("leader"), all_blocks).otherwise(own_block))
+        placed = self._members.withColumn("block", block)
+        links = self._compare(placed.withColumn("tile", F.xxhash64("leader", "block")), self._load)
+        if self._most_blocks <= 1:
+            return links
+        components = store(connected_components(links))
+        tiles, (load,) = store_measuring(self._outsider_tiles(components), F.sum("load"))
+        return components.union(self._compare(tiles, load))
+
+    def all_links(self) -> DataFrame:
+        """The ids of every two similar texts, the smaller first, perhaps more than once."""
+        tiles = _meetings(self._members, _block_among("n_blocks"), F.col("n_blocks"))
+        tiles, (load,) = store_measuring(tiles, F.sum("load"))
+        return self._compare(tiles, load, every=True)
+
+    def _outsider_tiles(self, components: DataFrame) -> DataFrame:
+        """Tiles in which each block of a neighbourhood's outsiders meets each of its blocks."""
+        large = self._members.where(F.col("n_blocks") > 1).select("leader", *KEY, "load")
+        labelled = large.join(components, "id", "left")
+        members = store(labelled.withColumn("component", F.coalesce("component", "id")))
+        parts = members.groupBy("leader", "component").agg(n_rows(), F.sum("load").alias("load"))
+        summary = parts.groupBy("leader").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.max_by("component", "load").alias("main"),
+            F.ceil(F.max("load")).alias("n_inner"),
+            F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
+        )
+        is_outside, n_outer = F.col("component") != F.col("main"), F.col("n_outer")
+        divided = KeyCounts(summary.where(n_outer > 0), ["leader"]).join(members)
+        own = F.when(is_outside, _block_among(n_outer)).otherwise(n_outer + _block_among("n_inner"))
+        return _meetings(divided, own, n_outer + F.when(is_outside, F.col("n_inner")).otherwise(0))
+
+    def _compare(self, tiles: DataFrame, load: float, every: bool = False) -> DataFrame:
+        """The links within each ``tile``, given members that fill ``load`` blocks in all."""
+        similarity = self._similarity
+
+        def link(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([("tile", "ascending"), ("id", "ascending")])
+            blocks = text_blocks(rows.to_batches())
+            sets = concatenated(similarity.shingle_sets(block["text"]) for block in blocks)
+            pairs = (
+                (start + one, start + other)
+                for start, stop in pairwise(bounds_of_runs(rows["tile"].to_numpy()))
+                for one, other in similarity.links(sets.take(np.arange(start, stop)), every)
+            )
+            ends = rows["id"].to_numpy()[np.fromiter(pairs, (np.int64, 2))]
+            return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
+
+        rows = tiles.select(*KEY, "tile").join(self._texts, KEY)
+        binned = rows.withColumn("bin", F.pmod("tile", F.lit(int(load * _BINS_PER_BLOCK) + 1)))
+        return binned.groupBy("bin").applyInArrow(link, "one long, other long")
 
 
 def _block_among(count: Column | str) -> Column:
     return F.pmod(F.xxhash64("leader", *KEY), count)
 
 
-def _tiles_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which each block of a neighbourhood's outsiders meets each of its blocks."""
-    labelled = members.join(components, "id", "left")
-    members = store(labelled.withColumn("component", F.coalesce("component", "id")))
-    parts = members.groupBy("leader", "component").agg(n_rows(), F.sum("load").alias("load"))
-    summary = parts.groupBy("leader").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.max_by("component", "load").alias("main"),
-        F.ceil(F.max("load")).alias("n_inner"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
-    )
-    divided = KeyCounts(summary.where(F.col("n_outer") > 0), ["leader"]).join(members)
-    is_outsider, n_outer = F.col("component") != F.col("main"), F.col("n_outer")
-    own = F.when(is_outsider, _block_among(n_outer)).otherwise(n_outer + _block_among("n_inner"))
-    n_met = F.when(is_outsider, n_outer + F.col("n_inner")).otherwise(n_outer)
-    tile = F.xxhash64("leader", F.least(own, "met"), F.greatest(own, "met"))
-    meetings = divided.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+def _meetings(members: DataFrame, own_block: Column, n_met: Column) -> DataFrame:
+    """Each member in one *tile* for each of the first ``n_met`` blocks that its own block meets."""
+    tile = F.xxhash64("leader", F.least(own_block, "met"), F.greatest(own_block, "met"))
+    meetings = members.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
     return meetings.select(*KEY, tile.alias("tile"), "load")
-
-
-def _compare(tiles: DataFrame, load: float, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links within each tile, given rows of key and tile that fill ``load`` blocks in all."""
-
-    def link(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("tile", "ascending"), ("id", "ascending")])
-        sets = similarity.shingle_sets(rows["text"].combine_chunks())
-        pairs = [
-            (start + one, start + other)
-            for start, stop in pairwise(bounds_of_runs(rows["tile"].to_numpy()))
-            for one, other in similarity.spanning_links(sets.take(np.arange(start, stop)))
-        ]
-        ends = rows["id"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)]
-        return pa.table({"one": ends[:, 0], "other": ends[:, 1]})
-
-    rows = tiles.toDF(*KEY, "tile").join(texts, KEY)
-    binned = rows.withColumn("bin", F.pmod("tile", F.lit(int(load * _BINS_PER_BLOCK) + 1)))
-    return binned.groupBy("bin").applyInArrow(link, "one long, other long")

@@ -47,8 +47,8 @@ class Similarity:
         is_new[shingles.starts[counts > 0]] = True
         return shingles.where(is_new)
 
-    def spanning_links(self, sets: Ragged) -> Iterator[tuple[int, int]]:
-        """Enough similar pairs of some non-empty sets to connect all that any such pairs connect.
+    def links(self, sets: Ragged, every: bool = False) -> Iterator[tuple[int, int]]:
+        """``every`` similar pair of some non-empty sets, or just enough to connect the same sets.
 
         Each set that has been reached is compared with those that have not. A family of near copies
         is reached from its first member, and its other members are never compared with each other.
@@ -68,7 +68,7 @@ class Similarity:
             common = np.add.reduceat(marked[others.values], others.starts, dtype=np.int64)
             marked[own] = False
             similar = common * (whole + shared) >= (sizes[one] + sizes[waiting]) * shared
-            if similar.any():
-                yield from ((one, other) for other in waiting[similar])
+            yield from ((one, other) for other in waiting[similar])
+            if similar.any() and not every:
                 reached.extend(waiting[similar])
                 waiting, others = waiting[~similar], None

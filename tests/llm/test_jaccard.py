@@ -10,7 +10,7 @@ import pytest
 
 from larder.llm.arrays import Ragged, bounds_of
 from larder.llm.components import connected_components
-from larder.llm.jaccard import drop_near_copies, similarity_groups
+from larder.llm.jaccard import drop_near_copies, similar_pairs, similarity_groups
 from larder.llm.partenum import PartEnum
 from larder.llm.shingles import Similarity
 from tests.llm.corpus import ODD_ROWS, corpus, lower, prose, results, words
@@ -92,6 +92,16 @@ def test_groups_are_those_of_comparing_all_pairs(spark, length, threshold, block
     assert_same_rows(found, _expected(rows, length, threshold))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows, firsts = _families(6), {}
+    sets = {doc_id: frozenset(_shingles(text, 5)) for doc_id, text in rows}
+    expected = [(firsts[x], n, True) for n, x in sets.items() if firsts.setdefault(x, n) != n]
+    pairs = combinations(firsts.items(), 2)
+    expected += [(m, n, False) for (a, m), (b, n) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
+    with patch("larder.llm.neighbourhoods.BLOCK_TEXTS", 40):
+        assert_same_rows(rows_of(similar_pairs(corpus(spark, [*rows, *ODD_ROWS]))), expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     # 16 of 20 shingles are exactly enough, and 15 of 19 are not.
     rows = [(2, prose(1, 24)), (1, prose(1, 20)), (4, prose(2, 23)), (3, prose(2, 19)), *ODD_ROWS]
