@@ -63,7 +63,8 @@ def assign_shards(
 ) -> DataFrame:
     """``docs`` with the ``shard_id`` that their ``shard_directory`` gives each row.
 
-    Every row is kept, also repeated ones and those with a null id or text.
+    Every row is kept, also repeated ones and those with a null id or text. An empty table stays
+    empty, and a column that is already called ``shard_id`` is replaced.
     """
     n_shards, depths = directory.agg(F.count("*"), F.collect_set("depth")).first()
     others = docs.drop("shard_id").columns

@@ -41,7 +41,8 @@ def write_token_files(
 
     Every row is written: a repeated row twice, a null or empty text as the end id alone, and rows
     without an id last. Rows with the same id are ordered by a hash of their texts. A long text runs
-    on over several sequences. An empty table gives an empty index and no files.
+    on over several sequences. An empty table gives an empty index and no files. Columns other than
+    ``doc_id`` and ``text`` are ignored, whatever their names.
     """
     if sequence_length < 1 or not 0 <= end_id < 2**32:
         raise ValueError("sequence_length must be positive and end_id an unsigned 32-bit number")
