@@ -126,14 +126,15 @@ def assert_as_specified(result, name, folder):
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
-def _physical_plan(result):
+def physical_plan(result):
+    """The plan by which Spark would run ``result``."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan(result):
     """Run ``result`` and give the physical plan that Spark settled on."""
     result.collect()
-    return _physical_plan(result).split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 @contextmanager
@@ -142,7 +143,7 @@ def written_plans():
     plans, original = [], DataFrameWriter.__init__
 
     def recording(writer, rows):
-        plans.append(_physical_plan(rows))
+        plans.append(physical_plan(rows))
         original(writer, rows)
 
     with patch.object(DataFrameWriter, "__init__", recording):
@@ -152,7 +153,7 @@ def written_plans():
 def assert_scalable(*plans):
     """No plan or DataFrame pairs rows without a key, or sends them through Python one at a time."""
     for plan in plans:
-        plan = plan if isinstance(plan, str) else _physical_plan(plan)
+        plan = plan if isinstance(plan, str) else physical_plan(plan)
         for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert operator not in plan, plan
 

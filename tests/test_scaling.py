@@ -12,7 +12,7 @@ from larder.operators.grid import each_item
 from larder.operators.joins import lookup, salted_join
 from larder.operators.running import look_back
 from larder.tables import Tables
-from tests.support import assert_as_specified, final_plan, rows_of, write_extract
+from tests.support import assert_as_specified, final_plan, physical_plan, rows_of, write_extract
 
 ROWS = 60_000
 
@@ -65,7 +65,7 @@ def test_the_expiry_grid_is_built_evenly_and_only_for_the_days_asked(spark, extr
     report = Tables(spark, extracts["sample"]).gold(EXPIRY_COST_METRICS)
     tasks = rows_of(report.groupBy(F.spark_partition_id()).count(), "count")
     assert max(tasks)[0] < 2 / 8 * sum(size for (size,) in tasks)
-    plan = final_plan(report.where("snapshot_date = DATE '2024-03-01'"))
+    plan = physical_plan(report.where("snapshot_date = DATE '2024-03-01'"))
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(date,2024-03-01\)", plan)
 
 
