@@ -131,7 +131,7 @@ def _anchors(block: pa.RecordBatch, length: int, longer: int) -> Columns:
 def _as_runs(anchors: DataFrame) -> DataFrame:
     # A document's anchors are scattered by hash, so there is little to combine before the shuffle.
     together = anchors.select(*KEY, "start", "stop").repartition(*KEY)
-    runs = merged_runs(F.collect_list("start"), F.collect_list("stop"))
+    runs = merged_runs(F.collect_set("start"), F.collect_set("stop"))
     return together.groupBy(*KEY).agg(runs.alias("runs"))
 
 

@@ -59,7 +59,7 @@ def write_token_files(
             return
         name = f"tokens-{TaskContext.get().partitionId():08d}.arrows"
         id_type = np.uint16 if max(encoder().n_ids - 1, end_id) < 2**16 else np.uint32
-        with _SequenceWriter(f"{location}/{name}", sequence_length, id_type) as writer:
+        with SequenceWriter(f"{location}/{name}", sequence_length, id_type) as writer:
             for block in chain([first], blocks):
                 ids = encoder().encode(block["text"])
                 offsets = writer.n_tokens + ids.starts + np.arange(len(block))
@@ -122,9 +122,12 @@ class TokenFile:
         return self._ids.slice(offset, count).to_numpy()
 
 
-class _SequenceWriter:
-    """Cuts a stream of ids into sequences. The file gets its name only when it is complete, and
-    every attempt at a task writes the same content, so retries and stragglers do no harm."""
+class SequenceWriter:
+    """Cuts a stream of ids into the sequences of one file.
+
+    The file gets its name only when it is complete, and every attempt at a task writes the same
+    content, so lost executors, retries and stragglers do no harm.
+    """
 
     def __init__(self, location: str, length: int, id_type: type) -> None:
         self._system, self._path = _locate(location)
@@ -133,7 +136,7 @@ class _SequenceWriter:
         ids, mask = pa.list_(pa.from_numpy_dtype(id_type), length), pa.list_(pa.bool_(), length)
         self._schema = pa.schema({"input_ids": ids, "mask": mask})
 
-    def __enter__(self) -> _SequenceWriter:
+    def __enter__(self) -> SequenceWriter:
         self._sink = self._system.open_output_stream(self._draft)
         self._stream = pa.ipc.new_stream(self._sink, self._schema)
         return self

@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 from larder.llm.documents import read_table
 from larder.llm.queries import token_counts, token_output
 from larder.llm.token_counts import count_tokens
-from larder.llm.token_files import TokenFile, read_token_files, write_token_files
+from larder.llm.token_files import SequenceWriter, TokenFile, read_token_files, write_token_files
 from larder.llm.tokenizer import DEFAULT_TOKENIZER, Encoder
 from tests.llm.corpus import ODD_ROWS, corpus, results
-from tests.support import assert_same_rows, rows_of
+from tests.support import Stop, assert_same_rows, rows_of
 
 PIECES = [
     *" \n\t\r'.,!<|sta1é日🙂 \u0085 　 ́\x1c\x00à²",
@@ -83,6 +83,19 @@ def test_files_give_back_every_row_in_order_of_id(spark, tmp_path, configure, en
     assert unmasked == [token for document in ids for token in document]
 
 
+def test_a_broken_off_attempt_shows_no_file_and_a_repeated_one_changes_nothing(tmp_path):
+    file = tmp_path / "tokens.arrows"
+    with pytest.raises(Stop), SequenceWriter(str(file), 4, np.uint16) as writer:
+        writer.append(np.arange(5))
+        raise Stop
+    assert not file.exists()
+    for _ in range(2):
+        with SequenceWriter(str(file), 4, np.uint16) as writer:
+            writer.append(np.arange(5))
+            writer.append(np.arange(5, 6))
+        assert TokenFile(str(file)).ids(0, 8).tolist() == [0, 1, 2, 3, 4, 5, 0, 0]
+
+
 def test_an_empty_table_gives_no_files_and_a_used_folder_is_refused(spark, tmp_path):
     empty, folder = corpus(spark, []), str(tmp_path / "tokens")
     write_token_files(empty, folder, 2)
