@@ -89,13 +89,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def _unsorted(warehouse: Warehouse, report: Report) -> str:
     """SQL for the rows of a published view that does not pay for its sort.
 
-    Spark keeps a sort below a sum of doubles but drops one below a join. Joining the small calendar
-    changes no row, since each row's date is in it exactly once.
+    Spark keeps a sort below a sum of doubles but drops one below a join. Joining the calendar's
+    few dates changes no row, since each row has one of them.
     """
     view = f"{warehouse.namespace('gold')}.{report.name}"
     if not report.order:
         return view
-    return f"""(
-        SELECT shown.* FROM {view} AS shown
-        JOIN {warehouse.namespace("silver")}.dim_date AS day ON day.date = shown.{report.order[0]}
-    )"""
+    days = f"SELECT DISTINCT date AS day FROM {warehouse.namespace('silver')}.dim_date"
+    return f"(SELECT shown.* FROM {view} AS shown JOIN ({days}) ON day = {report.order[0]})"

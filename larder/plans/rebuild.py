@@ -82,6 +82,7 @@ def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     register_format_phone(spark, warehouse.namespace("silver"))
     has_inputs = all(warehouse.has("silver", name) for name in publish.SILVER_INPUTS)
     if has_inputs and not all(warehouse.has("gold", name) for name in publish.REPORTS):
+        publish.check_calendar(warehouse.read("silver", "dim_date"))
         publish.publish_reports(warehouse)
     return warehouse
 

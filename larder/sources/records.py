@@ -79,7 +79,8 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """Each line that shares its record with other lines, with the record's ``first_line``.
 
-    Only line numbers and three flags are sorted, and only those of lines that have a lone quote.
+    Only line numbers and three flags are sorted: those of the lines with a lone quote, in the files
+    where any line leaves a field open.
     """
     text, opens, ends, closes = map(F.col, ("text", "opens", "ends", "closes"))
     flagged = lines.select(
@@ -88,6 +89,8 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
         (~text.rlike(_STAYS_OPEN)).alias("ends"),
         (~text.rlike(_STAYS_OPEN) & text.rlike(_CLOSES)).alias("closes"),
     )
+    flagged = materialize(flagged.where(opens | ends))
+    open_files = flagged.where(opens).select("file_path").distinct()
 
     def scan(rows: DataFrame, **columns: dict) -> DataFrame:
         return look_back(materialize(rows), ["file_path"], ["line_no"], **columns)
@@ -95,7 +98,7 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     # After most lines it is plain whether a record is open. Those that could both close and open
     # one take turns at it, so their number since the last plain line decides.
     turns = opens & closes
-    counted = scan(flagged.where(opens | ends), sums={"turns": turns.cast("int")})
+    counted = scan(flagged.join(open_files, "file_path"), sums={"turns": turns.cast("int")})
     settled = scan(counted, latest={"plain": F.when(~turns, F.col("turns") + opens.cast("int"))})
     is_open = (F.col("turns") + or_zero("plain")) % 2 == 1
     begins = opens & (~is_open | ends)
