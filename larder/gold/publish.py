@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.measures import sum_or_zero
+from larder.concurrency import in_parallel
 from larder.gold import expiry, revenue, stock, waste
 from larder.gold.report import Report
 from larder.operators.keys import faulty_keys
 from larder.storage import catalog
+from larder.storage.scratch import snapshot
 from larder.storage.warehouse import Warehouse
 
 #: The published reports by name. A report comes after those that it reads.
@@ -32,6 +33,12 @@ REPORTS = {
 }
 #: The silver tables that the reports read.
 SILVER_INPUTS = {name for report in REPORTS.values() for name in report.inputs} - REPORTS.keys()
+#: Each detail report with the summaries that read it. Families do not depend on each other.
+_FAMILIES = [
+    [detail, *(report for report in REPORTS.values() if detail.name in report.inputs)]
+    for detail in REPORTS.values()
+    if SILVER_INPUTS.issuperset(detail.inputs)
+]
 
 
 class CalendarKeyError(ValueError):
@@ -53,9 +60,14 @@ def publish_reports(warehouse: Warehouse, run_time: datetime | None = None) -> N
         **{name: f"{warehouse.namespace('silver')}.{name}" for name in SILVER_INPUTS},
         **{name: _unsorted(warehouse, report) for name, report in REPORTS.items()},
     }
-    for name, report in REPORTS.items():
-        view, query = f"{warehouse.namespace('gold')}.{name}", report.view_sql(names, run_time)
-        catalog.register_view(warehouse.spark, view, report.comment, query)
+
+    def publish(family: list[Report]) -> None:
+        for report in family:
+            view = f"{warehouse.namespace('gold')}.{report.name}"
+            query = report.view_sql(names, run_time)
+            catalog.register_view(warehouse.spark, view, report.comment, query)
+
+    in_parallel(warehouse.spark, publish, _FAMILIES)
 
 
 def read_report(warehouse: Warehouse, name: str) -> DataFrame:
@@ -75,15 +87,19 @@ def first_dates(warehouse: Warehouse) -> DataFrame:
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """For each published report, its number of rows and the sum of its money column."""
-    totals = (
-        warehouse.spark.sql(f"SELECT * FROM {_unsorted(warehouse, report)}").agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            sum_or_zero(report.amount).alias("amount"),
-        )
-        for name, report in REPORTS.items()
-    )
-    return reduce(DataFrame.union, totals)
+    return snapshot(warehouse.spark, control_queries(warehouse))
+
+
+def control_queries(warehouse: Warehouse) -> list[str]:
+    """SQL for the ``control_totals``, one query per family so that its reports share scans."""
+
+    def totals(report: Report) -> str:
+        return f"""
+            SELECT '{report.name}' AS report, count(*) AS row_count,
+                   coalesce(sum({report.amount}), 0) AS amount
+            FROM {_unsorted(warehouse, report)}"""
+
+    return [" UNION ALL ".join(map(totals, family)) for family in _FAMILIES]
 
 
 def _unsorted(warehouse: Warehouse, report: Report) -> str:

@@ -12,7 +12,6 @@ from larder.plans.rebuild import adopt_tables, inventory, rebuild_warehouse, upd
 from larder.plans.revenue_refresh import BranchRevenueRefresh
 from larder.sources.extract import DELIVERED_ONLY, EXTRACT_TIME, Extract
 from larder.sources.schemas import INVENTORY_BATCHES
-from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 from larder.tables import Tables
 
@@ -40,7 +39,7 @@ def warehouse_routine_update(
 
     warehouse = adopt_tables(spark, loaded, target, run_time)
     key = ["layer", "object_name"]
-    before = materialize(inventory(warehouse).selectExpr(*key, "row_count AS rows_before"))
+    before = inventory(warehouse).selectExpr(*key, "row_count AS rows_before")
     update_warehouse(warehouse, extract.land(), run_time)
     firsts = first_dates(warehouse).selectExpr("'gold' AS layer", "*").toDF(*key, "first_date")
     return before.join(inventory(warehouse), key).join(firsts, key, "left")

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.bronze import load
 from larder.concurrency import in_parallel
@@ -14,6 +13,7 @@ from larder.functions.phone import register_format_phone
 from larder.gold import publish
 from larder.silver.build import SILVER_TABLES, Bronze, rebuild_silver
 from larder.sources.schemas import SOURCES
+from larder.storage.scratch import snapshot
 from larder.storage.warehouse import Warehouse
 
 
@@ -88,16 +88,15 @@ def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """Every table and report with its row count, and for reports their control sum."""
-    tables = (
-        warehouse.read(layer, name).selectExpr(
-            f"'{layer}' AS layer",
-            f"'{name}' AS object_name",
-            "count(*) AS row_count",
-            "double(NULL) AS amount",
+    """Every table and report with its present row count, and for reports their control sum."""
+    reports = [f"SELECT 'gold' AS layer, * FROM ({x})" for x in publish.control_queries(warehouse)]
+    tables = [
+        " UNION ALL ".join(
+            f"""SELECT '{layer}' AS layer, '{name}' AS name, count(*) AS n, double(NULL) AS amount
+                FROM {warehouse.namespace(layer)}.{name}"""
+            for name in names
         )
         for layer, names in (("bronze", SOURCES), ("silver", SILVER_TABLES))
-        for name in names
-    )
-    reports = publish.control_totals(warehouse).select(F.lit("gold"), "*")
-    return reduce(DataFrame.union, [*tables, reports])
+    ]
+    counted = snapshot(warehouse.spark, [*tables, *reports])
+    return counted.toDF("layer", "object_name", "row_count", "amount")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from larder.concurrency import in_parallel
 from larder.storage.filesystem import read_paths, unique_name
 
 
@@ -43,6 +45,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return read_paths(reader or rows.sparkSession, [folder], rows.schema)
 
 
+def snapshot(spark: SparkSession, queries: Iterable[str]) -> DataFrame:
+    """The rows of several SQL queries as they are now. Apart, they are planned side by side."""
+    parts = in_parallel(spark, lambda query: materialize(spark.sql(query)), queries)
+    return reduce(DataFrame.union, parts)
+
+
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """``materialize``, and how many of the rows meet ``condition``: one step of an iteration."""
     stored = materialize(rows)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.concurrency import in_parallel
 from larder.gold.publish import REPORTS
 from larder.gold.report import Report
 from larder.silver.build import derive
@@ -46,11 +47,8 @@ class Tables:
 
         With ``as_view``, it and the reports that it reads also become views of the session.
         """
-        inputs = {
-            name: self.gold(REPORTS[name], as_view) if name in REPORTS else self._for_reports(name)
-            for name in report.inputs
-        }
-        rows = report.over(self.run_time, **inputs)
+        inputs = in_parallel(self.spark, lambda name: self._input(name, as_view), report.inputs)
+        rows = report.over(self.run_time, **dict(zip(report.inputs, inputs)))
         if as_view:
             rows.createOrReplaceTempView(report.name)
         return rows
@@ -63,7 +61,9 @@ class Tables:
         """Purchase orders and their lines."""
         return self.bronze("purchase_orders"), self.bronze("purchase_order_lines")
 
-    def _for_reports(self, name: str) -> DataFrame:
+    def _input(self, name: str, as_view: bool) -> DataFrame:
+        if name in REPORTS:
+            return self.gold(REPORTS[name], as_view)
         if name == "fact_sales_transactions" and not self._table("silver", name).version():
             # The reports only sum this fact, so there is no need to derive it line by line.
             return sale_totals(*self.sales())
