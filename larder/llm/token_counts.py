@@ -18,8 +18,10 @@ from larder.llm.tasks import Columns, map_texts
 from larder.llm.tokenizer import Encoder, share_tokenizer
 from larder.llm.working import store
 
-#: At most this many pre-tokens, of at most this many bytes each, are broadcast.
-COMMON_PRE_TOKENS, _COMMON_BYTES = 200_000, 32
+#: At most this many pre-tokens are broadcast.
+COMMON_PRE_TOKENS = 200_000
+#: A pre-token of this many bytes or more is joined by its SHA-256 digest, which is just as long.
+_DIGEST_BYTES = 64
 
 
 def count_tokens(
@@ -31,14 +33,13 @@ def count_tokens(
     it. Each row gets the count of its own text, also if it is repeated or has no id.
     Long texts are read whole, an empty table stays empty, and added columns replace namesakes.
 
-    The ``n_common`` commonest pre-tokens are joined where the texts are read. Only the rare ones
-    are shuffled, so the join has no hot key and moves a small part of the corpus.
+    The ``n_common`` commonest pre-tokens, however long, are joined where the texts are read. Only
+    the rare ones are shuffled, so the join has no hot key and moves a small part of the corpus.
     """
     encoder = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = keyed_texts(docs)
     pieces = store(_pieces(texts, encoder))
-    short = pieces.where(F.octet_length("pre_token") <= _COMMON_BYTES)
-    common = short.orderBy(F.desc("occurrences")).limit(n_common).select("pre_token", "n_pieces")
+    common = pieces.orderBy(F.desc("occurrences")).limit(n_common).select("pre_token", "n_pieces")
     # Common pre-tokens add up to one row of tokens per document; rare ones keep their frequency.
     rare = F.when(F.col("n_pieces").isNull(), F.col("pre_token")).alias("pre_token")
     amounts = store(
@@ -78,7 +79,8 @@ def _pieces(texts: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
 
     tallies = map_texts(texts.select("text"), tally, "text string, occurrences long")
     distinct = tallies.groupBy("text").agg(F.sum("occurrences").alias("occurrences"))
-    return map_texts(distinct, count, "pre_token string, occurrences long, n_pieces long")
+    schema = "pre_token string, occurrences long, n_pieces long"
+    return _with_short_keys(map_texts(distinct, count, schema))
 
 
 def _frequencies(texts: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
@@ -95,4 +97,11 @@ def _frequencies(texts: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
             "frequency": frequency,
         }
 
-    return map_texts(texts, tally, "id long, tag long, pre_token string, frequency long")
+    schema = "id long, tag long, pre_token string, frequency long"
+    return _with_short_keys(map_texts(texts, tally, schema))
+
+
+def _with_short_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` with each long ``pre_token`` replaced by a digest that no shorter one can equal."""
+    digest = F.when(F.octet_length("pre_token") >= _DIGEST_BYTES, F.sha2("pre_token", 256))
+    return rows.withColumn("pre_token", F.coalesce(digest, "pre_token"))

@@ -18,6 +18,7 @@ from larder.llm.queries import token_counts, token_output
 from larder.llm.token_counts import count_tokens
 from larder.llm.token_files import SequenceWriter, TokenFile, read_token_files, write_token_files
 from larder.llm.tokenizer import DEFAULT_TOKENIZER, Encoder
+from larder.llm.working import store
 from tests.llm.corpus import ODD_ROWS, corpus, results
 from tests.support import Stop, assert_same_rows, rows_of
 
@@ -59,6 +60,16 @@ def test_counts_are_the_librarys(spark, n_common):
     assert_same_rows(results(counted, "doc_id", "n_bytes", "n_tokens"), expected)
 
 
+def test_a_long_pre_token_that_every_document_has_is_not_shuffled(spark):
+    rows, library = [(n, f"{'=' * 200} word{'-' * (55 + n)}") for n in range(20)], _library()
+    with patch("larder.llm.token_counts.store", wraps=store) as stored:
+        counted = count_tokens(corpus(spark, rows), n_common=2)
+    expected = [(n, len(library(text))) for n, text in rows]
+    assert_same_rows(rows_of(counted, "doc_id", "n_tokens"), expected)
+    shuffled = stored.call_args.args[0].dropna(subset="pre_token")
+    assert shuffled.count() == shuffled.select("pre_token").distinct().count() == len(rows)
+
+
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_files_give_back_every_row_in_order_of_id(spark, tmp_path, configure, end_id):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
