@@ -44,6 +44,11 @@ class Ragged(NamedTuple):
         sizes = self.bounds[lists + 1] - self.bounds[lists]
         return Ragged(self.values.take(ranges(self.bounds[lists], sizes)), bounds_of(sizes))
 
+    def between(self, start: int, stop: int) -> Ragged:
+        """A view of the lists from ``start`` up to ``stop``."""
+        bounds = self.bounds[start : stop + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def expand(self, parts: Ragged) -> Ragged:
         """The same lists with each value ``n`` replaced by the values of part ``n``."""
         values, bounds = parts.take(self.values)

@@ -1,16 +1,18 @@
 """Token ids as Arrow stream files of equal-length sequences, ready to be memory-mapped.
 
-The documents are encoded in order of id, each followed by an end id, and laid end to end. Every
-task writes one file with the columns ``input_ids`` and ``mask``, both fixed-size lists. Only a
+The documents are encoded in order of id, each followed by an end id, and laid end to end in files
+of bounded size. These have the columns ``input_ids`` and ``mask``, both fixed-size lists. Only a
 file's last sequence is padded, and there the mask is false. A Parquet table ``index`` beside the
 files says where each document lies; the output counts as complete once that table exists.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import groupby, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -20,14 +22,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.llm.arrays import Ragged, bounds_of, bounds_of_runs
 from larder.llm.documents import KEY, key_columns, whole_text
 from larder.llm.tasks import cut_batch, ship_library, text_blocks
-from larder.llm.tokenizer import share_tokenizer
+from larder.llm.tokenizer import Encoder, share_tokenizer
 from larder.llm.working import store
 from larder.storage.filesystem import FileSystem, read_paths, unique_name
 
-_PLACES = "doc_id long, file string, file_offset long, n_tokens long"
-_INDEX = f"{_PLACES}, start long"
+#: A file of this many 16-bit ids and their masks takes 136 MiB.
+FILE_TOKENS = 2**26
+_INDEX = "doc_id long, file string, file_offset long, n_tokens long, start long"
 
 
 def write_token_files(
@@ -36,6 +40,7 @@ def write_token_files(
     end_id: int,
     tokenizer_path: str | None = None,
     sequence_length: int = 2048,
+    file_tokens: int = FILE_TOKENS,
 ) -> None:
     """Encode ``docs`` into a new folder, which pyarrow must be able to reach from every executor.
 
@@ -43,9 +48,12 @@ def write_token_files(
     without an id last. Rows with the same id are ordered by a hash of their texts. A long text runs
     on over several sequences. An empty table gives an empty index and no files. Columns other than
     ``doc_id`` and ``text`` are ignored, whatever their names.
+
+    A file holds at most ``file_tokens`` ids and the rest of its last document, so it fits in memory
+    where it cannot be mapped. The files' names sort in the order of their contents.
     """
-    if sequence_length < 1 or not 0 <= end_id < 2**32:
-        raise ValueError("sequence_length must be positive and end_id an unsigned 32-bit number")
+    if min(sequence_length, file_tokens) < 1 or not 0 <= end_id < 2**32:
+        raise ValueError("lengths must be positive and end_id an unsigned 32-bit number")
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
     if files.exists(folder):
@@ -54,31 +62,61 @@ def write_token_files(
     location, encoder = files.absolute(folder), share_tokenizer(spark, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches)
-        if (first := next(blocks, None)) is None:
-            return
-        name = f"tokens-{TaskContext.get().partitionId():08d}.arrows"
-        id_type = np.uint16 if max(encoder().n_ids - 1, end_id) < 2**16 else np.uint32
-        with SequenceWriter(f"{location}/{name}", sequence_length, id_type) as writer:
-            for block in chain([first], blocks):
-                ids = encoder().encode(block["text"])
-                offsets = writer.n_tokens + ids.starts + np.arange(len(block))
-                writer.append(np.insert(ids.values, ids.bounds[1:], end_id))
-                places = [block["doc_id"], pa.repeat(name, len(block)), offsets, ids.sizes + 1]
-                yield pa.record_batch(places, ["doc_id", "file", "file_offset", "n_tokens"])
+        task = TaskContext.get().partitionId()
+        runs = _encoded_runs(batches, encoder, end_id, file_tokens)
+        for number, in_file in groupby(runs, attrgetter("file_number")):
+            name = f"tokens-{task:08d}-{number:08d}.arrows"
+            id_type = np.uint16 if max(encoder().n_ids - 1, end_id) < 2**16 else np.uint32
+            with SequenceWriter(f"{location}/{name}", sequence_length, id_type) as writer:
+                for run in in_file:
+                    places = {
+                        "doc_id": run.doc_ids,
+                        "file": pa.repeat(name, len(run.starts)),
+                        "file_offset": writer.n_tokens + run.ids.starts,
+                        "n_tokens": run.ids.sizes,
+                        "start": run.starts,
+                        "task": pa.repeat(task, len(run.starts)),
+                    }
+                    writer.append(run.ids.values)
+                    yield pa.record_batch(places)
 
     ship_library(spark)
     rows = docs.select(F.col("doc_id").cast("long"), *key_columns(), whole_text().alias("text"))
     ordered = rows.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    places = store(ordered.mapInArrow(write, _PLACES))
-    # There is one file per shuffle partition, so their list is small.
-    sizes = places.groupBy("file").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
-    starts = F.broadcast(sizes.select("file", before.alias("start")))
-    index = places.join(starts, "file").withColumn("start", F.col("start") + F.col("file_offset"))
+    places = store(ordered.mapInArrow(write, f"{_INDEX}, task long"))
+    # There is one task per shuffle partition, so their list is small.
+    sizes = places.groupBy("task").agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("task")) - F.col("size")
+    index = places.join(F.broadcast(sizes.select("task", before.alias("before"))), "task")
+    index = index.withColumn("start", F.col("before") + F.col("start")).drop("task", "before")
     index.write.parquet(f"{folder}/index")
 
 
+class _Run(NamedTuple):
+    """Consecutive documents of one file. Their ``starts`` count from their task's first id."""
+
+    file_number: int
+    doc_ids: pa.Array
+    starts: np.ndarray
+    ids: Ragged
+
+
+def _encoded_runs(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int, file_tokens: int
+) -> Iterator[_Run]:
+    """A task's documents. Their files follow from their starts alone, so a retry cuts alike."""
+    n_before = 0
+    for block in text_blocks(batches):
+        ids = encoder().encode(block["text"])
+        closed = Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.sizes + 1))
+        starts = n_before + closed.starts
+        numbers = starts // file_tokens
+        for first, stop in pairwise(bounds_of_runs(numbers)):
+            doc_ids = block["doc_id"][first:stop]
+            yield _Run(numbers[first], doc_ids, starts[first:stop], closed.between(first, stop))
+        n_before += len(closed.values)
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The index of a written folder, with each document's ``ids`` as read from the files.
 

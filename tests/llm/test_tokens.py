@@ -94,6 +94,19 @@ def test_files_give_back_every_row_in_order_of_id(spark, tmp_path, configure, en
     assert unmasked == [token for document in ids for token in document]
 
 
+def test_files_stay_small_when_one_task_has_most_rows(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    rows, library = [*ODD_ROWS, *[(7, "one row, many times")] * 600], _library()
+    folder = str(tmp_path / "tokens")
+    write_token_files(corpus(spark, rows), folder, 2, sequence_length=16, file_tokens=500)
+    read = read_token_files(spark, folder).orderBy("file", "file_offset").collect()
+    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read]
+    assert_same_rows(found, [(n, [*library(text), 2]) for n, text in rows])
+    assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
+    assert max(row.file_offset for row in read) < 500
+    assert len({row.file for row in read if row.doc_id == 7}) > 5
+
+
 def test_a_broken_off_attempt_shows_no_file_and_a_repeated_one_changes_nothing(tmp_path):
     file = tmp_path / "tokens.arrows"
     with pytest.raises(Stop), SequenceWriter(str(file), 4, np.uint16) as writer:
