@@ -20,6 +20,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A rebuild or a micro-batch runs more generated classes than the 100 that Spark remembers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader for each session would have every stream compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
