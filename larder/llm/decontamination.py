@@ -23,8 +23,10 @@ from larder.llm.arrays import Ragged, bounds_of, ranges, sliding
 from larder.llm.documents import KEY, attach, keyed_texts, whole_text, without
 from larder.llm.tasks import Columns, map_texts
 from larder.llm.templates import Canonical, canonicalise
-from larder.llm.working import KeyCounts, n_rows, store
+from larder.llm.working import KeyCounts, n_rows, store, store_measuring
 
+#: A window that the benchmark has more often than this belongs to a stock phrase.
+STOCK_PHRASE_COUNT = 16
 _WINDOW = "window_hash long, verbatim boolean, position long, slots array<long>"
 #: The Bloom filter gets this many bits per benchmark window, within these bounds (1 to 64 MB).
 _BITS_PER_WINDOW, _LEAST_BITS, _MOST_BITS = 64, 2**23, 2**29
@@ -46,6 +48,11 @@ class Matching:
     enough_share: float = 0.5
     min_consistency: float = 0.8
 
+    def is_enough(self, n_tokens: Column) -> Column:
+        """Whether covering so many of a row's ``item_tokens`` makes a match."""
+        share = n_tokens / F.col("item_tokens")
+        return (n_tokens >= self.enough_tokens) | (share >= self.enough_share)
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -79,8 +86,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     """One row for each document and item that it contains."""
     items = store(_item_windows(benchmark, matching))
     found = store(_document_windows(keyed_texts(docs), items))
-    counts = KeyCounts(found.groupBy("window_hash").agg(n_rows()), ["window_hash"])
-    matches = counts.join(found, items.join(counts.table, "window_hash"))
+    matches = _matches(found, items, matching)
 
     place = F.col("item_position")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair.slots != 0)
@@ -103,8 +109,44 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
     coverage = matched / F.col("item_tokens")
     kind = F.when(F.col("verbatim_tokens") == matched, "verbatim").otherwise("template")
-    enough = (matched >= matching.enough_tokens) | (coverage >= matching.enough_share)
-    return totals.where(enough).withColumns({"coverage": coverage, "match_kind": kind})
+    leaks = totals.where(matching.is_enough(matched))
+    return leaks.withColumns({"coverage": coverage, "match_kind": kind})
+
+
+def _matches(found: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """All equal windows of each document and item that have more in common than a stock phrase.
+
+    A phrase such as "which of the following is the best answer" would pair each item that has it
+    with each such document. So it is looked up only for the pairs that other windows have formed.
+    """
+    is_stock = F.col("is_stock")
+    items, (n_stock,) = store_measuring(_mark_stock_phrases(items, matching), F.count_if(is_stock))
+    telling = _spread_join(found, items.where(~is_stock), "window_hash")
+    if not n_stock:
+        return telling
+    suspects = store(telling.select(*KEY, "item_tag").distinct())
+    wanted = _spread_join(suspects, items.where(is_stock), "item_tag")
+    return telling.unionByName(wanted.join(found, [*KEY, "window_hash"]))
+
+
+def _mark_stock_phrases(items: DataFrame, matching: Matching) -> DataFrame:
+    """``items`` with ``is_stock``, for a stretch that begins at an item's commonest window.
+
+    The stretch is too short to be a match by itself, so every match has an unmarked window too.
+    """
+    common = items.groupBy("window_hash").agg(n_rows()).where(F.col("n_rows") > STOCK_PHRASE_COUNT)
+    place, start = F.col("item_position"), F.col("phrase_start")
+    commonest = F.min_by(place, F.struct(-F.col("n_rows"), place)).alias("phrase_start")
+    phrases = KeyCounts(common, ["window_hash"]).join(items).groupBy("item_tag").agg(commonest)
+    within = (place >= start) & ~matching.is_enough(place + F.size("item_slots") - start)
+    marked = items.join(phrases, "item_tag", "left")
+    return marked.withColumn("is_stock", F.coalesce(within, F.lit(False))).drop("phrase_start")
+
+
+def _spread_join(rows: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """An inner join on a ``key`` that may be hot in ``rows``."""
+    counts = KeyCounts(rows.groupBy(key).agg(n_rows()), [key])
+    return counts.join(rows, items.join(counts.table, key))
 
 
 def _union(arrays: Column) -> Column:

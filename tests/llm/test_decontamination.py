@@ -1,7 +1,10 @@
 """Benchmark items planted in documents, as they are and re-parameterised. All are made up."""
 
+from unittest.mock import patch
+
 import pytest
 
+from larder.llm import decontamination
 from larder.llm.decontamination import drop_contaminated, find_contamination
 from larder.llm.documents import read_table
 from larder.llm.queries import benchmark_decontamination
@@ -62,6 +65,22 @@ def test_planted_items_are_found_and_look_alikes_are_not(spark, benchmark):
     assert_same_rows(results(kept, "doc_id"), [(n,) for n, leaks, *_ in expected if not leaks])
 
 
+def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_a_match(spark):
+    phrase = "which of the following is the best answer to this question"
+    items = [(n, f"{phrase} {prose(n, 30)}") for n in range(40)] + [(40, phrase)]
+    benchmark = corpus(spark, items).withColumnRenamed("doc_id", "item_id")
+    rows = [(1, f"{phrase} {prose(7, 2)}"), (2, f"{phrase} {prose(7, 1)}"), (3, items[9][1])]
+    rows += [(100 + n, f"{phrase} {prose(100 + n, 30)}") for n in range(50)]
+    with patch.object(decontamination, "_matches", wraps=decontamination._matches) as matches:
+        found = find_contamination(corpus(spark, rows), benchmark)
+    # Every row has the item that is only the phrase; 13 tokens of another are enough, 12 are not.
+    expected = [(1, 2, 40, 11), (2, 1, 40, 11), (3, 2, 9, 41)]
+    expected += [(doc_id, 1, 40, 11) for doc_id, _ in rows[3:]]
+    assert_same_rows(results(found, "doc_id", "n_items", "item_id", "matched_tokens"), expected)
+    paired = matches(*matches.call_args.args).where("item_id < 40").select("id", "item_id")
+    assert set(rows_of(paired)) == {(1, 7), (3, 9)}
+
+
 def test_empty_tables_have_no_leaks(spark, benchmark):
     assert find_contamination(corpus(spark, []), benchmark).isEmpty()
     assert drop_contaminated(corpus(spark, [(1, ITEM)]), benchmark.limit(0)).count() == 1
