@@ -30,13 +30,77 @@ _BITS_PER_PASS = 12
 def shard_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per shard: ``shard_id``, ``prefix``, ``depth``, ``n_rows``, ``shard_bytes``.
 
-    Sizes are UTF-8 bytes of text, 0 for a null text. Empty buckets are not listed. A text is never
-    cut, and rows that agree in id and text stay together: if they alone exceed ``max_bytes``, they
-    get a shard of their own that is marked ``oversized``. No other shard exceeds the limit.
+    Sizes are UTF-8 bytes of text, 0 for a null text; so that those cannot pile up, ``max_bytes``
+    limits a shard's number of rows too. Empty buckets are not listed. A text is never cut, and
+    here rows that agree in id and text stay together: if they alone exceed the limit, they get a
+    shard of their own that is marked ``oversized``. No other shard exceeds it.
     """
+    return _directory(_with_paths(docs), max_bytes).drop("path")
+
+
+def assign_shards(
+    docs: DataFrame, directory: DataFrame, broadcast_shards: int = BROADCAST_SHARDS
+) -> DataFrame:
+    """``docs`` with the ``shard_id`` that their ``shard_directory`` gives each row.
+
+    Every row is kept, also repeated ones and those with a null id or text. An empty table stays
+    empty, and a column that is already called ``shard_id`` is replaced.
+    """
+    return _assigned(_with_paths(docs), directory, broadcast_shards)
+
+
+def arrange_in_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``docs`` with their ``shard_id``, partitioned so that each shard lies together.
+
+    Rows are placed as by ``assign_shards``, except that a row which repeats too often for one shard
+    is scattered by where its repeats stand in the input. So only a shard that holds a single text
+    larger than ``max_bytes`` exceeds the limit.
+    """
+    return _sharded(docs, max_bytes)[0]
+
+
+def write_shards(
+    docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``arrange_in_shards`` and its directory into a new folder, and read both back.
+
+    Each shard is one Parquet file.
+    """
+    rows, directory = _sharded(docs, max_bytes)
+    rows.write.partitionBy("shard_id").parquet(f"{folder}/shards")
+    directory.write.parquet(f"{folder}/directory")
+    return (
+        read_paths(docs.sparkSession, [f"{folder}/shards"], rows.schema),
+        read_paths(docs.sparkSession, [f"{folder}/directory"], directory.schema),
+    )
+
+
+def _sharded(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``arrange_in_shards`` and their directory."""
+    rows = _with_paths(docs)
+    directory = _directory(rows, max_bytes)
+    crowded = directory.where(F.col("oversized") & (F.col("n_rows") > 1)).select("path")
+    if n_crowded := crowded.count():
+        rows = _scattered(rows, F.broadcast(crowded) if n_crowded <= BROADCAST_SHARDS else crowded)
+        directory = _directory(rows, max_bytes)
+    return _together(_assigned(rows, directory, BROADCAST_SHARDS)), directory.drop("path")
+
+
+def _scattered(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``rows`` with a path of its own for each row on a ``crowded`` one.
+
+    The new paths are stored, so a retried task cannot place a row differently from the directory.
+    """
+    own_path = _path("path", F.monotonically_increasing_id())
+    repeats = store(rows.join(crowded, "path", "left_semi").withColumn("path", own_path))
+    return rows.join(crowded, "path", "left_anti").unionByName(repeats)
+
+
+def _directory(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``shard_directory`` of rows that have their paths, with each shard's first ``path``."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    sizes = store(docs.select(_path().alias("path"), F.octet_length(whole_text()).alias("bytes")))
+    sizes = store(rows.select("path", "bytes"))
     shards = []
     for depth in range(_BITS_PER_PASS, _PATH_BITS + 1, _BITS_PER_PASS):
         overflows = F.col("splits") & (F.col("depth") == depth)
@@ -54,21 +118,14 @@ def shard_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         "depth",
         "n_rows",
         "shard_bytes",
-        (F.col("shard_bytes") > max_bytes).alias("oversized"),
+        "oversized",
+        F.col("low").alias("path"),
     )
 
 
-def assign_shards(
-    docs: DataFrame, directory: DataFrame, broadcast_shards: int = BROADCAST_SHARDS
-) -> DataFrame:
-    """``docs`` with the ``shard_id`` that their ``shard_directory`` gives each row.
-
-    Every row is kept, also repeated ones and those with a null id or text. An empty table stays
-    empty, and a column that is already called ``shard_id`` is replaced.
-    """
+def _assigned(rows: DataFrame, directory: DataFrame, broadcast_shards: int) -> DataFrame:
     n_shards, depths = directory.agg(F.count("*"), F.collect_set("depth")).first()
-    others = docs.drop("shard_id").columns
-    rows = docs.select(F.struct("*").alias("row"), _path().alias("path"))
+    others = rows.select("row.*").drop("shard_id").columns
     prefixes = F.array(*(_bucket(F.col("path"), depth) for depth in depths)).cast("array<long>")
     shards = directory.select("shard_id")
     if n_shards <= broadcast_shards:
@@ -80,28 +137,20 @@ def assign_shards(
     return found.select(*(F.col("row")[name].alias(name) for name in others), "shard_id")
 
 
-def arrange_in_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``docs`` with their ``shard_id``, partitioned so that each shard lies together."""
-    return _together(assign_shards(docs, shard_directory(docs, max_bytes)))
-
+def _with_paths(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``bytes`` and ``path``.
 
-def write_shards(
-    docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """Write one Parquet file per shard and the directory into a new folder, and read both back."""
-    directory = shard_directory(docs, max_bytes)
-    rows = _together(assign_shards(docs, directory))
-    rows.write.partitionBy("shard_id").parquet(f"{folder}/shards")
-    directory.write.parquet(f"{folder}/directory")
-    return (
-        read_paths(docs.sparkSession, [f"{folder}/shards"], rows.schema),
-        read_paths(docs.sparkSession, [f"{folder}/directory"], directory.schema),
+    The id is hashed with the text, so that neither copies nor rows without an id pile up.
+    """
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.octet_length(whole_text()).alias("bytes"),
+        _path("doc_id", whole_text()).alias("path"),
     )
 
 
-def _path() -> Column:
-    """The id is hashed with the text, so that neither copies nor rows without an id pile up."""
-    bits = F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 64 - _PATH_BITS)
+def _path(*hashed: Column | str) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64(*hashed), 64 - _PATH_BITS)
     return bits.bitwiseOR(F.lit(1 << _PATH_BITS))
 
 
@@ -138,11 +187,14 @@ def _buckets(sizes: DataFrame, deepest: int, max_bytes: int) -> DataFrame:
         )
     )
     parent = Window.partitionBy(F.shiftright("shard_id", 1))
-    parent_overflows = F.sum("shard_bytes").over(parent) > max_bytes
+    limited = ["shard_bytes", "n_rows"]
+    oversized = F.greatest(*limited) > max_bytes
+    parent_overflows = F.greatest(*(F.sum(name).over(parent) for name in limited)) > max_bytes
     parent_divisible = F.min("low").over(parent) < F.max("high").over(parent)
     return buckets.withColumns(
         {
-            "splits": (F.col("shard_bytes") > max_bytes) & (F.col("low") < F.col("high")),
+            "oversized": oversized,
+            "splits": oversized & (F.col("low") < F.col("high")),
             "exists": (F.col("depth") == 0) | (parent_overflows & parent_divisible),
         }
     )

@@ -56,6 +56,25 @@ def test_each_shard_is_one_file_and_all_rows_come_back(docs, tmp_path):
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) == directory.count() > 2
 
 
+def test_a_row_that_repeats_too_often_for_one_shard_is_scattered(spark, tmp_path):
+    limit = 3000
+    repeats = [(7, "x" * 100)] * 200 + [(None, "y" * 300)] * 50 + [(None, None)] * 4000
+    given = [*repeats, *[(8, "z" * 3001)] * 2, *((n, "é" * n) for n in range(10, 40))]
+    with written_plans() as plans:
+        rows, directory = write_shards(corpus(spark, given, ["bytes"]), str(tmp_path), limit)
+    assert_native(plans)
+    found = results(rows, "doc_id", "text", "shard_id")
+    assert Counter(row[:2] for row in found) == Counter(given)
+    counts, sizes = Counter(), Counter()
+    for _, text, shard in found:
+        counts[shard] += 1
+        sizes[shard] += len((text or "").encode())
+    listed = rows_of(directory, "shard_id", "n_rows", "shard_bytes", "oversized")
+    assert_same_rows(listed, [(n, counts[n], sizes[n], sizes[n] > limit) for n in counts])
+    assert [counts[shard] for shard in counts if sizes[shard] > limit] == [1, 1]
+    assert max(counts.values()) < 1000
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert arrange_in_shards(corpus(spark, [])).isEmpty()
     assert all(table.isEmpty() for table in write_shards(corpus(spark, []), str(tmp_path)))
