@@ -3,10 +3,11 @@
 Both sides are reduced to templates, and their windows are joined by hash. Matches that line up
 form an *alignment* of an item with a document. It counts if its slots are consistent: what is one
 value in the item is one value in the document, and different values stay different. That tells a
-re-parameterised question from an unrelated text with the same phrasing.
+re-parameterised question from an unrelated text with the same phrasing. It must also hold some
+fixed words, however far apart, since slots alone fit any list of numbers or names.
 
 Windows of the plain words are joined as well. They find copies whose case has been changed, in
-which names cannot be recognised, and copies of items that consist mostly of slots.
+which names cannot be recognised, and copies of items that consist only of slots.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from larder.llm.working import KeyCounts, n_rows, store, store_measuring
 
 #: A window that the benchmark has more often than this belongs to a stock phrase.
 STOCK_PHRASE_COUNT = 16
+_ITEM = ("item_tag", "item_id", "item_tokens", "item_fixed")
 _WINDOW = "window_hash long, verbatim boolean, position long, slots array<long>"
 #: The Bloom filter gets this many bits per benchmark window, within these bounds (1 to 64 MB).
 _BITS_PER_WINDOW, _LEAST_BITS, _MOST_BITS = 64, 2**23, 2**29
@@ -39,7 +41,8 @@ class Matching:
     Windows are ``window`` long. A shorter item is matched whole, and one shorter than
     ``shortest_item`` not at all, since it would turn up by chance. The consistent alignments must
     cover ``enough_tokens`` of the item or the share ``enough_share``. An alignment is consistent
-    if at least the share ``min_consistency`` of its pairs of slot values is one for one.
+    if at least the share ``min_consistency`` of its pairs of slot values is one for one. It needs
+    as many fixed words as fill half a window, or all those of an item that has fewer.
     """
 
     window: int = 8
@@ -53,6 +56,11 @@ class Matching:
         share = n_tokens / F.col("item_tokens")
         return (n_tokens >= self.enough_tokens) | (share >= self.enough_share)
 
+    def is_consistent(self, pairs: Column) -> Column:
+        """Whether these distinct pairs of an item's and a document's slot values fit together."""
+        n_values = (F.size(F.array_distinct(pairs[side])) for side in ("item_slots", "slots"))
+        return F.least(*n_values) >= self.min_consistency * F.size(pairs)
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -86,26 +94,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     """One row for each document and item that it contains."""
     items = store(_item_windows(benchmark, matching))
     found = store(_document_windows(keyed_texts(docs), items))
-    matches = _matches(found, items, matching)
-
-    place = F.col("item_position")
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair.slots != 0)
-    item = ["item_tag", "item_id", "item_tokens"]
-    alignments = matches.groupBy(*KEY, *item, "verbatim", F.col("position") - place).agg(
-        _union(F.sequence(place, place + F.size("slots") - 1)).alias("covered"),
-        _union(pairs).alias("pairs"),
-    )
-    n_values = (F.size(F.array_distinct(f"pairs.{side}")) for side in ("item_slots", "slots"))
-    consistent = F.least(*n_values) >= matching.min_consistency * F.size("pairs")
+    alignments = _alignments(_matches(found, items, matching), matching)
 
     matched, verbatim = F.col("matched_tokens"), F.when(F.col("verbatim"), F.col("covered"))
-    totals = (
-        alignments.where(F.col("verbatim") | consistent)
-        .groupBy(*KEY, *item)
-        .agg(
-            F.size(_union(F.col("covered"))).cast("long").alias("matched_tokens"),
-            F.size(_union(verbatim)).alias("verbatim_tokens"),
-        )
+    totals = alignments.groupBy(*KEY, *_ITEM).agg(
+        F.size(_union(F.col("covered"))).cast("long").alias("matched_tokens"),
+        F.size(_union(verbatim)).alias("verbatim_tokens"),
     )
     coverage = matched / F.col("item_tokens")
     kind = F.when(F.col("verbatim_tokens") == matched, "verbatim").otherwise("template")
@@ -113,31 +107,67 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     return leaks.withColumns({"coverage": coverage, "match_kind": kind})
 
 
+def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
+    """The alignments that count, each with the places in the item that it has ``covered``.
+
+    Where the whole is inconsistent, its windows of at least half fixed words are judged alone, so
+    that a copied sentence is not hidden by an unrelated list of numbers beside it.
+    """
+    place = F.col("item_position")
+    places = F.sequence(place, place + F.size("slots") - 1)
+    fixed = F.filter(places, lambda _, at: F.get("item_slots", at) == 0)
+    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair.slots != 0)
+    is_wordy = 2 * F.size(fixed) >= F.size("slots")
+    alignments = matches.groupBy(*KEY, *_ITEM, "verbatim", F.col("position") - place).agg(
+        F.size(_union(fixed)).alias("n_fixed"),
+        _union(places).alias("places"),
+        _union(pairs).alias("pairs"),
+        _union(F.when(is_wordy, places)).alias("wordy_places"),
+        _union(F.when(is_wordy, pairs)).alias("wordy_pairs"),
+    )
+    is_specific = F.col("n_fixed") >= F.least("item_fixed", F.lit(matching.window / 2))
+    counts_whole = F.col("verbatim") | (is_specific & matching.is_consistent(F.col("pairs")))
+    wordy_part = F.when(matching.is_consistent(F.col("wordy_pairs")), F.col("wordy_places"))
+    covered = F.when(counts_whole, F.col("places")).otherwise(wordy_part)
+    return alignments.withColumn("covered", covered).where(F.size("covered") > 0)
+
+
 def _matches(found: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """All equal windows of each document and item that have more in common than a stock phrase.
 
     A phrase such as "which of the following is the best answer" would pair each item that has it
     with each such document. So it is looked up only for the pairs that other windows have formed.
+    A *bare* template window, which is all slots, would fit everywhere in a table of numbers. It is
+    looked up only where it lines up with a window that has a fixed word.
     """
-    is_stock = F.col("is_stock")
-    items, (n_stock,) = store_measuring(_mark_stock_phrases(items, matching), F.count_if(is_stock))
-    telling = _spread_join(found, items.where(~is_stock), "window_hash")
-    if not n_stock:
-        return telling
-    suspects = store(telling.select(*KEY, "item_tag").distinct())
-    wanted = _spread_join(suspects, items.where(is_stock), "item_tag")
-    return telling.unionByName(wanted.join(found, [*KEY, "window_hash"]))
+    is_stock, is_bare = F.col("is_stock"), F.col("is_bare")
+    marked = _mark_stock_phrases(items, matching)
+    items, (n_stock, n_bare) = store_measuring(marked, F.count_if(is_stock), F.count_if(is_bare))
+    matches = telling = _spread_join(found, items.where(~is_stock & ~is_bare), "window_hash")
+    if n_stock:
+        suspects = store(telling.select(*KEY, "item_tag").distinct())
+        wanted = _spread_join(suspects, items.where(is_stock), "item_tag")
+        matches = matches.unionByName(wanted.join(found, [*KEY, "window_hash"]))
+    if n_bare:
+        place, anchors = F.col("item_position"), telling.where("has_bare and not verbatim")
+        starts = anchors.select(*KEY, "item_tag", (F.col("position") - place).alias("start"))
+        wanted = _spread_join(store(starts.distinct()), items.where(is_bare), "item_tag")
+        placed = wanted.withColumn("position", F.col("start") + place).drop("start")
+        matches = matches.unionByName(placed.join(found, [*KEY, "window_hash", "position"]))
+    return matches
 
 
 def _mark_stock_phrases(items: DataFrame, matching: Matching) -> DataFrame:
     """``items`` with ``is_stock``, for a stretch that begins at an item's commonest window.
 
     The stretch is too short to be a match by itself, so every match has an unmarked window too.
+    An item with bare windows gets no such stretch, since the two together could be a match.
     """
     common = items.groupBy("window_hash").agg(n_rows()).where(F.col("n_rows") > STOCK_PHRASE_COUNT)
     place, start = F.col("item_position"), F.col("phrase_start")
     commonest = F.min_by(place, F.struct(-F.col("n_rows"), place)).alias("phrase_start")
-    phrases = KeyCounts(common, ["window_hash"]).join(items).groupBy("item_tag").agg(commonest)
+    shared = KeyCounts(common, ["window_hash"]).join(items.where(~F.col("has_bare")))
+    phrases = shared.groupBy("item_tag").agg(commonest)
     within = (place >= start) & ~matching.is_enough(place + F.size("item_slots") - start)
     marked = items.join(phrases, "item_tag", "left")
     return marked.withColumn("is_stock", F.coalesce(within, F.lit(False))).drop("phrase_start")
@@ -155,28 +185,32 @@ def _union(arrays: Column) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each distinct item. A template window needs at least half fixed words."""
+    """All windows of each distinct item, with its numbers of tokens and of fixed words."""
 
     def cut(block: pa.RecordBatch) -> Columns:
         tokens = canonicalise(block["text"])
         sizes, n_slots = np.diff(tokens.bounds), bounds_of(tokens.slots > 0)
         lengths = np.where(sizes >= matching.shortest_item, np.minimum(sizes, matching.window), 0)
-        chosen = []
+        chosen, has_bare = [], np.zeros(len(sizes), bool)
         for length in np.unique(lengths[lengths > 0]):
             starts = ranges(tokens.bounds[:-1], np.where(lengths == length, sizes - length + 1, 0))
-            is_specific = 2 * (n_slots[starts + length] - n_slots[starts]) <= length
+            bare = starts[n_slots[starts + length] - n_slots[starts] == length]
+            has_bare[np.searchsorted(tokens.bounds, bare, "right") - 1] = True
             for verbatim, hashes in _views(tokens, length):
-                kept = starts[is_specific | verbatim]
-                chosen.append((kept, hashes[kept], length, verbatim))
-        return _window_rows(block.append_column("item_tokens", pa.array(sizes)), tokens, chosen)
+                chosen.append((starts, hashes[starts], length, verbatim))
+        n_fixed = sizes - np.diff(n_slots[tokens.bounds])
+        for name, values in ("item_tokens", sizes), ("item_fixed", n_fixed), ("has_bare", has_bare):
+            block = block.append_column(name, pa.array(values))
+        return _window_rows(block, tokens, chosen)
 
     distinct = benchmark.groupBy(whole_text().alias("text")).agg(
         F.min(F.col("item_id").cast("long")).alias("item_id")
     )
-    schema = f"item_tag long, item_id long, item_tokens long, {_WINDOW}"
+    schema = ", ".join([*(f"{name} long" for name in _ITEM), "has_bare boolean", _WINDOW])
     windows = map_texts(distinct.withColumn("item_tag", F.xxhash64("text")), cut, schema)
     own_names = {"position": "item_position", "slots": "item_slots"}
-    return windows.withColumnsRenamed(own_names).drop("verbatim")
+    is_bare = ~F.col("verbatim") & ~F.array_contains("slots", 0)
+    return windows.withColumn("is_bare", is_bare).withColumnsRenamed(own_names).drop("verbatim")
 
 
 def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:

@@ -81,6 +81,49 @@ def test_a_stock_phrase_pairs_nothing_by_itself_but_counts_towards_a_match(spark
     assert set(rows_of(paired)) == {(1, 7), (3, 9)}
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    race = "{} ran {} km in {} minutes. " * 3 + "Who was fastest?"
+    scores = "{} wrote down all the scores that {} got in the games of {}: {}"
+    items = [
+        (1, race.format("Tom", 3, 20, "Ann", 5, 30, "Raj", 8, 45)),
+        (2, "Convert 5 miles to km."),
+        (3, scores.format("Tom", "Ann", "May", "1 1 1 1 1 1 1 1 1 1")),
+    ]
+    passages = {
+        race.format("Zoë", 4, 21, "Kim", 6, 33, "Lee", 9, 50): (1, 24),
+        # These fit the item's first and second sentence, and also its second and third.
+        "Zoë ran 4 km in 21 minutes. Kim ran 6 km in 33 minutes.": (1, 21),
+        "Convert 12 feet to meters.": (2, 5),
+        scores.format("Zoë", "Kim", "June", "2 2 2 2 2 2 2 2 2 2"): (3, 24),
+        # Numbers that do not fit take nothing away from the sentence before them.
+        scores.format("Zoë", "Kim", "June", "2 2 2 3 4 5 6 7 8 9"): (3, 17),
+        race.format("Zoë", 4, 4, "Zoë", 4, 4, "Zoë", 4, 4): (None, None),
+        "Zoë ran 4 km in 21 minutes. Kim rested.": (None, None),
+        "Zoë Kim June" + " 2" * 30: (None, None),
+    }
+    rows = [(n, f"{prose(n, 30)} {passage} {prose(-n, 30)}") for n, passage in enumerate(passages)]
+    benchmark = corpus(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = find_contamination(corpus(spark, rows), benchmark)
+    expected = [(n, *match) for n, match in enumerate(passages.values())]
+    assert_same_rows(results(found, "doc_id", "item_id", "matched_tokens"), expected)
+    kept = drop_contaminated(corpus(spark, rows), benchmark)
+    assert_same_rows(results(kept, "doc_id"), [(n,) for n, item, _ in expected if item is None])
+
+
+def test_a_run_of_numbers_pairs_nothing_by_itself_but_counts_after_a_common_phrase(spark):
+    def numbers(first, count):
+        return " ".join(map(str, range(first, first + count)))
+
+    items = [(n, f"what is the sum of {numbers(20 * n, 12)}") for n in range(20)]
+    benchmark = corpus(spark, items).withColumnRenamed("doc_id", "item_id")
+    rows = [(1, f"what is the sum of {numbers(1000, 12)}"), (2, numbers(2000, 500))]
+    with patch.object(decontamination, "_matches", wraps=decontamination._matches) as matches:
+        found = find_contamination(corpus(spark, rows), benchmark)
+    expected = [(1, 20, 17), (2, 0, None)]
+    assert_same_rows(results(found, "doc_id", "n_items", "matched_tokens"), expected)
+    assert set(rows_of(matches(*matches.call_args.args), "id")) == {(1,)}
+
+
 def test_empty_tables_have_no_leaks(spark, benchmark):
     assert find_contamination(corpus(spark, []), benchmark).isEmpty()
     assert drop_contaminated(corpus(spark, [(1, ITEM)]), benchmark.limit(0)).count() == 1
