@@ -124,7 +124,7 @@ def _verdict(docs: DataFrame, rules: Sequence[Rule], stop_words: Mapping[str, Se
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_short_lines": _count(lines, lambda line: F.length(line) < SHORT_LINE),
-            "n_bullet_lines": _count(lines, lambda line: line.substr(1, 8).rlike(_BULLET)),
+            "n_bullet_lines": _count(lines, lambda line: line.rlike(_BULLET)),
             "n_ellipsis_lines": _count(lines, _is_cut_off),
         }
         return F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()))

@@ -57,6 +57,18 @@ def test_each_rule_catches_its_kind_of_junk(spark):
     assert found == {**{n: [name] for n, name in enumerate(junk)}, 20: [], 21: [], 22: []}
 
 
+def test_bullets_count_however_far_they_are_indented(spark):
+    indents = ["", " " * 7, " " * 8, "\t" * 9, " " * 500]
+    rows = [
+        (n, "\n".join(f"{indent}- {prose(line, 12)}" for line in range(10)))
+        for n, indent in enumerate(indents)
+    ]
+    docs = corpus(spark, rows)
+    found = rows_of(assess_quality(docs), "quality.counts.n_bullet_lines", "quality.failed_rules")
+    assert found == [(10, ["bullet_lines"])] * len(indents)
+    assert drop_low_quality(docs).isEmpty()
+
+
 def test_a_table_of_ones_own_becomes_a_plain_filter(spark, tmp_path):
     corpus(spark, ODD_ROWS, ["quality"]).write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
