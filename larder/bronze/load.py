@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 from larder.concurrency import in_parallel
@@ -28,8 +28,9 @@ from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
 
 # What a load's folder holds.
-_ACCEPTED = "rows/outcome=accepted"
-_REJECTED = "rows/outcome=rejected"
+_ROWS = "rows"
+_ACCEPTED = f"{_ROWS}/outcome=accepted"
+_REJECTED = f"{_ROWS}/outcome=rejected"
 _FILE_LIST = "files.json"
 
 
@@ -59,12 +60,13 @@ def write_load(warehouse: Warehouse, source: str, files: Sequence[Row]) -> Load:
     volumes = (volume for file in files for volume in file.volumes)
     checked = read_volumes(warehouse.spark, volumes, SOURCES[source])
     outcome = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
-    return _write(warehouse, source, checked.withColumn("outcome", outcome), files)
+    writer = checked.withColumn("outcome", outcome).write.partitionBy("outcome")
+    return _write(warehouse, source, writer, _ROWS, files)
 
 
 def seed_table(warehouse: Warehouse, source: str, rows: DataFrame) -> None:
     """Start a bronze table with typed rows that came from no landed file."""
-    _write(warehouse, source, rows.withColumn("outcome", F.lit("accepted")), []).replace_all()
+    _write(warehouse, source, rows.write, _ACCEPTED, []).replace_all()
 
 
 def reset_tables(warehouse: Warehouse, sources: Iterable[str] = SOURCES) -> None:
@@ -181,10 +183,12 @@ def open_table(warehouse: Warehouse, source: str) -> None:
         table.reset(SOURCES[source].ddl)
 
 
-def _write(warehouse: Warehouse, source: str, rows: DataFrame, files: Sequence[Row]) -> Load:
+def _write(
+    warehouse: Warehouse, source: str, writer: DataFrameWriter, place: str, files: Sequence[Row]
+) -> Load:
     table = warehouse.table("bronze", source)
     folder = table.new_folder()
-    rows.write.partitionBy("outcome").parquet(f"{folder}/rows")
+    writer.parquet(f"{folder}/{place}")
     for outcome in (_ACCEPTED, _REJECTED):
         table.files.make_folder(f"{folder}/{outcome}")
     entries = (

@@ -65,6 +65,17 @@ def lookup(rows: DataFrame, entries: DataFrame, key: str, how: How = "inner") ->
     return rows.join(entries.withColumn(key, F.concat(key, F.lit(""))), key, how)
 
 
+def possible_partners(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``, and any whose key only hashes like one.
+
+    The hashes meet first, so where the shared keys are few, the rows themselves are not shuffled.
+    """
+    hashed = F.xxhash64(key)
+    own, wanted = (side.dropna(subset=key).select(hashed.alias("_hash")) for side in (rows, others))
+    shared = materialize(own.join(wanted, "_hash", "left_semi").distinct())
+    return materialize(rows.join(shared, hashed == F.col("_hash"), "left_semi"))
+
+
 def counted_join(
     headers: DataFrame, lines: DataFrame, key: str, sums: Sequence[str] = (), how: How = "inner"
 ) -> DataFrame:

@@ -6,12 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.concurrency import side_by_side
 from larder.gold.publish import first_dates
 from larder.plans.batch_upsert import merge_batches, store_batches, takes_merges
 from larder.plans.rebuild import adopt_tables, inventory, rebuild_warehouse, update_warehouse
 from larder.plans.revenue_refresh import BranchRevenueRefresh
 from larder.sources.extract import DELIVERED_ONLY, EXTRACT_TIME, Extract
 from larder.sources.schemas import INVENTORY_BATCHES
+from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 from larder.tables import Tables
 
@@ -38,11 +40,17 @@ def warehouse_routine_update(
         return rows.limit(0) if source in DELIVERED_ONLY else rows
 
     warehouse = adopt_tables(spark, loaded, target, run_time)
+    before, landing = side_by_side(spark, lambda: inventory(warehouse, amounts=False), extract.land)
+    update_warehouse(warehouse, landing, run_time)
+    firsts, after = side_by_side(
+        spark, lambda: materialize(first_dates(warehouse)), lambda: inventory(warehouse)
+    )
     key = ["layer", "object_name"]
-    before = inventory(warehouse).selectExpr(*key, "row_count AS rows_before")
-    update_warehouse(warehouse, extract.land(), run_time)
-    firsts = first_dates(warehouse).selectExpr("'gold' AS layer", "*").toDF(*key, "first_date")
-    return before.join(inventory(warehouse), key).join(firsts, key, "left")
+    return (
+        before.withColumnRenamed("row_count", "rows_before")
+        .join(after, key)
+        .join(firsts.selectExpr("'gold' AS layer", "*").toDF(*key, "first_date"), key, "left")
+    )
 
 
 def dim_batches_upsert(

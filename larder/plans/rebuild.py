@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from larder.bronze import load
 from larder.concurrency import in_parallel
 from larder.functions.phone import register_format_phone
 from larder.gold import publish
-from larder.silver.build import SILVER_TABLES, Bronze, rebuild_silver
+from larder.silver.build import SILVER_TABLES, Bronze, update_silver
 from larder.sources.schemas import SOURCES
 from larder.storage.scratch import snapshot
 from larder.storage.warehouse import Warehouse
@@ -34,7 +33,7 @@ def rebuild_warehouse(
 
 
 def update_warehouse(warehouse: Warehouse, landing: str, run_time: datetime) -> None:
-    """Load the files that are new, then rebuild silver and gold. The reports stay readable.
+    """Load the files that are new, then update silver and gold. The reports stay readable.
 
     The calendar is not appended to. The export whose folder sorts last replaces it, and is read on
     every run in case it has been overwritten. A faulty one stops the job before anything changes.
@@ -49,13 +48,12 @@ def update_warehouse(warehouse: Warehouse, landing: str, run_time: datetime) ->
 
 
 def refine_warehouse(warehouse: Warehouse, run_time: datetime) -> None:
-    """Rebuild silver from the stored bronze tables, and publish the reports.
+    """Bring silver in line with the stored bronze tables, and publish the reports.
 
     A faulty calendar stops the job before silver is touched, since published views read silver.
     """
-    bronze = partial(warehouse.read, "bronze")
-    publish.check_calendar(bronze("dates"))
-    rebuild_silver(warehouse, bronze, run_time)
+    publish.check_calendar(warehouse.read("bronze", "dates"))
+    update_silver(warehouse, run_time)
     publish.publish_reports(warehouse, run_time)
 
 
@@ -87,8 +85,12 @@ def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     return warehouse
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """Every table and report with its present row count, and for reports their control sum."""
+def inventory(warehouse: Warehouse, amounts: bool = True) -> DataFrame:
+    """Every table and report with its present row count, and for reports their control sum.
+
+    The figures are computed at once, so dropping ``amount`` afterwards saves nothing. Without
+    ``amounts`` the same views are counted, and Spark prunes all that only their money needs.
+    """
     reports = [f"SELECT 'gold' AS layer, * FROM ({x})" for x in publish.control_queries(warehouse)]
     tables = [
         " UNION ALL ".join(
@@ -98,5 +100,9 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         )
         for layer, names in (("bronze", SOURCES), ("silver", SILVER_TABLES))
     ]
-    counted = snapshot(warehouse.spark, [*tables, *reports])
-    return counted.toDF("layer", "object_name", "row_count", "amount")
+    counts = "layer, object_name, row_count"
+    queries = (
+        f"SELECT {'*' if amounts else counts} FROM ({query}) AS objects ({counts}, amount)"
+        for query in (*tables, *reports)
+    )
+    return snapshot(warehouse.spark, queries)

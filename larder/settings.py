@@ -34,3 +34,5 @@ FILES_PER_LOAD = Setting("spark.larder.filesPerLoad", 50_000)
 FILES_PER_BATCH = Setting("spark.larder.filesPerBatch", 1000)
 #: An incremental report finds an id's history by reading about this many rows of each merged log.
 LOG_BUCKET_ROWS = Setting("spark.larder.logBucketRows", 100_000)
+#: A fact made from up to this many rows is shuffled by month, so that it has no tiny files.
+LARGE_FACT_ROWS = Setting("spark.larder.largeFactRows", 1_000_000)

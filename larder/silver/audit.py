@@ -13,3 +13,13 @@ def with_audit(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Add ``processed_at`` and ``dw_date``. The time is passed in, so a whole run shares it."""
     moment = wall_clock_sql(run_time)
     return rows.selectExpr("*", f"{moment} AS processed_at", f"to_date({moment}) AS dw_date")
+
+
+def is_stamped(rows: DataFrame, run_time: datetime) -> bool:
+    """Whether a table, whose rows all have the same audit columns, has those of ``run_time``."""
+    return rows.limit(1).where(f"processed_at != {wall_clock_sql(run_time)}").isEmpty()
+
+
+def restamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Stored rows with the audit columns of another run."""
+    return with_audit(rows.drop("processed_at", "dw_date"), run_time)

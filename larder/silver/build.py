@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from larder.concurrency import in_parallel
 from larder.functions.dates import month_start
 from larder.functions.phone import register_format_phone
+from larder.settings import LARGE_FACT_ROWS
 from larder.silver import dimensions, facts
+from larder.silver.audit import is_stamped, restamped
+from larder.storage.table import Folders
 from larder.storage.warehouse import Warehouse
 
 #: Gives the bronze table of a source's name.
@@ -56,12 +59,8 @@ def store_tables(
     warehouse: Warehouse, bronze: Bronze, run_time: datetime, names: Collection[str]
 ) -> None:
     """Replace some silver tables. They read only bronze, so they are built side by side."""
-
-    def store(name: str) -> None:
-        month = month_start(PARTITION_DATES[name]) if name in PARTITION_DATES else None
-        warehouse.table("silver", name).replace(derive(name, bronze, run_time), month)
-
-    in_parallel(warehouse.spark, store, sorted(names, key=list(SILVER_TABLES).index))
+    in_order = sorted(names, key=list(SILVER_TABLES).index)
+    in_parallel(warehouse.spark, lambda name: _store(warehouse, name, bronze, run_time), in_order)
 
 
 def rebuild_silver(warehouse: Warehouse, bronze: Bronze, run_time: datetime) -> None:
@@ -70,6 +69,27 @@ def rebuild_silver(warehouse: Warehouse, bronze: Bronze, run_time: datetime) ->
     store_tables(warehouse, bronze, run_time, SILVER_TABLES)
 
 
+def update_silver(warehouse: Warehouse, run_time: datetime) -> None:
+    """Give all twelve tables the rows that ``rebuild_silver`` makes of the stored bronze tables.
+
+    The two large facts log the bronze loads that they hold, and derive only what later loads add.
+    """
+
+    def bronze(source: str) -> DataFrame:
+        return warehouse.table("bronze", source).read()
+
+    def update(name: str) -> None:
+        loads = _loads(warehouse, name) if name in PARTITION_DATES else {}
+        held = warehouse.table("silver", name).log()
+        if held and held.keys() <= loads.keys():
+            _extend(warehouse, name, run_time, loads)
+        else:
+            _store(warehouse, name, bronze, run_time, loads)
+
+    register_format_phone(warehouse.spark, warehouse.namespace("silver"))
+    in_parallel(warehouse.spark, update, SILVER_TABLES)
+
+
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """For each stored silver table, its rows and the different ids in its first column."""
 
@@ -82,3 +102,54 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(counts, SILVER_TABLES))
+
+
+def _store(
+    warehouse: Warehouse, name: str, bronze: Bronze, run_time: datetime, log: Folders | None = None
+) -> None:
+    rows = derive(name, bronze, run_time)
+    if name in PARTITION_DATES:
+        size = sum(bronze(source).count() for source in SILVER_TABLES[name][1])
+        _replace_months(warehouse, name, rows, size, log)
+    else:
+        warehouse.table("silver", name).replace(rows)
+
+
+def _replace_months(
+    warehouse: Warehouse, name: str, rows: DataFrame, size: int, log: Folders | None
+) -> None:
+    """Store a fact of about ``size`` rows by month. The tasks of a large one write it directly."""
+    is_small = size <= LARGE_FACT_ROWS.of(warehouse.spark)
+    month = month_start(PARTITION_DATES[name])
+    warehouse.table("silver", name).replace(rows, month, log, rebalance=is_small)
+
+
+def _loads(warehouse: Warehouse, name: str) -> Folders:
+    """The loads of a silver table's sources, by paths that lead from its own folder."""
+    target = warehouse.folder("silver", name, "..", "..")
+    return {
+        label: target + folder.removeprefix(warehouse.target)
+        for source in SILVER_TABLES[name][1]
+        for label, folder in warehouse.table("bronze", source).folders().items()
+    }
+
+
+def _extend(warehouse: Warehouse, name: str, run_time: datetime, loads: Folders) -> None:
+    """Have a large fact take in the ``loads`` that it lacks. Rows and log change in one commit."""
+    fact = warehouse.table("silver", name)
+    stored, held = fact.read(), fact.log().keys()
+    build, sources = SILVER_TABLES[name]
+
+    def rows_of(labels: Collection[str]) -> list[DataFrame]:
+        return [warehouse.table("bronze", source).read(labels) for source in sources]
+
+    new = rows_of(loads.keys() - held)
+    if name == "fact_sales_transactions":
+        added = facts.added_sales(*rows_of(held), *new, run_time)
+    else:
+        added = build(*new, run_time)
+    if is_stamped(stored, run_time):
+        fact.append(added, month_start(PARTITION_DATES[name]), loads)
+    else:
+        rows = restamped(stored, run_time).unionByName(added)
+        _replace_months(warehouse, name, rows, stored.count(), loads)

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.concurrency import side_by_side
 from larder.functions.documents import unpack_json
 from larder.functions.measures import pro_rata
 from larder.functions.values import BOOLEAN, TEXT
-from larder.operators.joins import lookup, salted_join
+from larder.operators.joins import lookup, possible_partners, salted_join
 from larder.silver.audit import with_audit
 
 
@@ -88,6 +89,26 @@ def fact_sales_transactions(
     ).transform(with_audit, run_time)
 
 
+def added_sales(
+    old_headers: DataFrame,
+    old_lines: DataFrame,
+    headers: DataFrame,
+    lines: DataFrame,
+    run_time: datetime,
+) -> DataFrame:
+    """The rows that further ``headers`` and ``lines`` add to the sales fact of the old ones.
+
+    A new header pairs with old and new lines, and an old header with new lines only.
+    """
+    met_lines, met_headers = side_by_side(
+        headers.sparkSession,
+        lambda: possible_partners(old_lines, headers, "transaction_id"),
+        lambda: possible_partners(old_headers, lines, "transaction_id"),
+    )
+    of_new_headers = fact_sales_transactions(headers, met_lines.unionByName(lines), run_time)
+    return of_new_headers.union(fact_sales_transactions(met_headers, lines, run_time))
+
+
 def sale_totals(transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """The sales fact summed per header: store, time and ``line_total``.
 

@@ -97,10 +97,18 @@ class Table:
         self._commit(columns, {unique_name(): folder for folder in folders}, {})
 
     def replace(
-        self, rows: DataFrame, partition_by: Column | None = None, log: Folders | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Column | None = None,
+        log: Folders | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit(_columns(rows), self._write(rows, partition_by), log or {})
+        """Make ``rows`` the table's whole content.
+
+        Without ``rebalance`` nothing is shuffled, and each task writes a file for every partition
+        that it has rows of. That suits a large table with few partitions.
+        """
+        self._commit(_columns(rows), self._write(rows, partition_by, rebalance), log or {})
 
     def replace_partitions(
         self,
@@ -111,9 +119,16 @@ class Table:
     ) -> None:
         """Make ``rows`` the content of the partitions ``labels``; the others keep their files."""
         kept = {label: folder for label, folder in self.folders().items() if label not in labels}
-        written = self._write(rows, partition_by) if labels else {}
+        written = self._write(rows, partition_by, rebalance=True) if labels else {}
         self._commit(_columns(rows), {**kept, **written}, log or {})
 
+    def append(self, rows: DataFrame, partition_by: Column, log: Folders) -> None:
+        """Add ``rows`` as further partitions ``<label>~<suffix>``; the others keep their files."""
+        current, suffix = self._stored_version(), unique_name()
+        written = self._write(rows, partition_by, rebalance=True)
+        added = {f"{label}~{suffix}": folder for label, folder in written.items()}
+        self._commit(current.columns, {**current.folders, **added}, log)
+
     def add_partition(self, folder: str) -> None:
         """Add a complete folder of Parquet files as a new partition."""
         current = self._stored_version()
@@ -152,14 +167,16 @@ class Table:
             raise FileNotFoundError(f"table {self.name} has not been stored in {self.root}")
         return current
 
-    def _write(self, rows: DataFrame, partition_by: Column | None) -> Folders:
+    def _write(self, rows: DataFrame, partition_by: Column | None, rebalance: bool) -> Folders:
         folder = self.new_folder()
         if partition_by is None:
             rows.write.parquet(folder)
             return {WHOLE: folder}
         labelled = rows.withColumn(PARTITION, partition_label(partition_by))
-        # Rebalancing merges small partitions into one file and spreads large ones over many tasks.
-        labelled.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
+        if rebalance:
+            # This merges small partitions into one file and spreads large ones over many tasks.
+            labelled = labelled.hint("rebalance", PARTITION)
+        labelled.write.partitionBy(PARTITION).parquet(folder)
         written = self.files.matches(f"{escape_glob(folder)}/{PARTITION}=*")
         return {path.rpartition("=")[2]: path for path in written}
 
